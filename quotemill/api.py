@@ -69,12 +69,13 @@ class MarketQueries:
 
     def get_history(self, ticker: str, cutoff: Day) -> DataFrame:
         """The figures known on each of a ticker's price days up to the cutoff, newest first."""
-        wanted = (F.col("ticker") == ticker) & within("price_date", None, cutoff) & F.col("fiscal_date").isNotNull()
-        return self.gold["v_fundamental_history"].where(wanted).orderBy(F.desc("price_date"))
+        wanted = (F.col("ticker") == ticker) & F.col("fiscal_date").isNotNull()
+        days = self.gold["v_fundamental_history"].where(wanted).where(within("price_date", None, cutoff))
+        return days.orderBy(F.desc("price_date"))
 
     def get_quarterly(self, ticker: str, start_year: int = 2018) -> DataFrame:
         """A ticker's key figures for all periods from a year on, newest first."""
-        wanted = (F.col("ticker") == ticker) & within("fiscal_date", f"{start_year:04d}-01-01", None)
+        wanted = (F.col("ticker") == ticker) & (F.year("fiscal_date") >= start_year)
         periods = self.gold["fact_quarterly_fundamentals"].where(wanted)
         return periods.drop("book_value_per_share", "period_date").orderBy(F.desc("fiscal_date"))
 
@@ -115,7 +116,7 @@ class MarketQueries:
         return self.gold["dim_date"].where("is_trading_day").selectExpr("min(date) AS min_date", "max(date) AS max_date")
 
     def _ticker_days(self, name: str, ticker: str, start: Day, end: Day) -> DataFrame:
-        return self.gold[name].where((F.col("ticker") == ticker) & within("date", start, end))
+        return self.gold[name].where(F.col("ticker") == ticker).where(within("date", start, end))
 
 
 def _is_or_any(column: str, value: str | None) -> Column:

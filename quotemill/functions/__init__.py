@@ -1 +1,6 @@
-"""Column expressions shared by the sources and operators. All are Spark built-ins."""
+"""Expressions shared by the sources and operators, all made of Spark built-ins.
+
+They take and return SQL text, for ``selectExpr`` or ``F.expr``. An expression then reaches the JVM in one
+call; built from ``Column`` methods, the parsers alone take thousands of calls and about a second per plan.
+Only column names, constants and checked dates go into the text, never a ticker or other free text.
+"""

@@ -5,59 +5,46 @@ column. Here a file is one row, and its text is split into records and cells in
 A cell that starts with a double quote may hold commas, line breaks and doubled quotes.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from quotemill.functions.text import extract, matches
 
 # The quantifiers are possessive, so matching takes linear time and no stack on long files.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_QUOTED_PART_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 _CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
+_CLOSED_FILE = rf"\A{_CLOSED_CELL}(?:[,\n]{_CLOSED_CELL})*+\z"
 
 
-def once(value: Column) -> Column:
-    """A costly value as a generator of exactly one row; a ``select`` can hold one of these.
+def once(value: str) -> str:
+    """A costly value as a generator of exactly one row.
 
     That keeps the optimizer from copying the expression into each filter and per-element function that
-    uses its result, which would parse a file again for each of its lines.
+    uses its result, which could parse a file again for each of its lines.
     """
-    return F.explode(F.array(value))
+    return f"explode(array({value}))"
 
 
-def records(text: Column) -> Column:
+def records(text: str) -> str:
     """The non-empty records of a file as ``array<array<string>>``, without quoting, computed ``once``."""
-    plain = F.transform(F.array_remove(F.split(text, r"\r?\n"), ""), lambda line: F.split(line, ","))
-    lines = F.regexp_extract_all(text, F.lit(rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"), 1)
-    quoted = F.transform(F.array_remove(lines, ""), _cells)
-    return once(F.when(text.contains('"'), quoted).otherwise(plain))
+    inside, rest = (extract("cell", _QUOTED_PART_AND_REST, group) for group in (1, 2))
+    unquoted = f"""IF(startswith(cell, '"'), replace({inside}, '""', '"') || {rest}, cell)"""
+    cells = f"transform(regexp_extract_all(',' || record, r',({_CELL})'), cell -> {unquoted})"
+    with_quotes = f"transform(array_remove(regexp_extract_all({text}, r'{_RECORD}'), ''), record -> {cells})"
+    plain = rf"transform(array_remove(split({text}, r'\r?\n'), ''), record -> split(record, ','))"
+    return once(f"""IF(contains({text}, '"'), {with_quotes}, {plain})""")
 
 
-def _cells(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), _unquote)
-
-
-def _unquote(cell: Column) -> Column:
-    pattern = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-    inside = F.replace(F.regexp_extract(cell, pattern, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, pattern, 2))).otherwise(cell)
-
-
-def has_open_quote(text: Column) -> Column:
+def has_open_quote(text: str) -> str:
     """Whether the file ends inside a quoted cell."""
-    return text.contains('"') & ~text.rlike(rf"\A{_CLOSED_CELL}(?:[,\n]{_CLOSED_CELL})*+\z")
+    return f"""(contains({text}, '"') AND NOT {matches(text, _CLOSED_FILE)})"""
 
 
-def without_first(items: Column) -> Column:
+def without_first(items: str) -> str:
     """An array from its second element on, such as the records under a header."""
-    return F.slice(items, 2, F.greatest(F.size(items), F.lit(0)))
+    return f"slice({items}, 2, greatest(size({items}), 0))"
 
 
-def cell_at(cells: Column, position: Column | int) -> Column:
+def cell_at(cells: str, position: str | int) -> str:
     """The cell at a position counted from 0; null if it is empty or the record is too short."""
-    cell = F.get(cells, position)
-    return F.when(cell != "", cell)
-
-
-def cell_named(cells: Column, header: Column, name: Column | str) -> Column:
-    """The cell under the first header of that name; null if it is empty or there is none."""
-    return cell_at(cells, F.array_position(header, name).cast("int") - 1)
+    return f"nullif(get({cells}, {position}), '')"

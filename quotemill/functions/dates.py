@@ -3,18 +3,20 @@
 import datetime as dt
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 Day = dt.date | str
 
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SECONDS_PER_DAY = 86_400
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(text: str) -> str:
     """The date if the text is exactly a valid ``YYYY-MM-DD``, else null."""
-    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
+    return rf"IF({text} RLIKE r'\A{_ISO_DATE}\z', try_cast({text} AS date), NULL)"
+
+
+def days_late(received_at: str, date: str) -> str:
+    """Days from a trading day to the UTC day on which its row was received."""
+    return f"int(floor(unix_seconds({received_at}) / {_SECONDS_PER_DAY}) - unix_date({date}))"
 
 
 def as_date(day: Day) -> dt.date:
@@ -26,16 +28,7 @@ def as_date(day: Day) -> dt.date:
     return dt.date.fromisoformat(day)
 
 
-def within(column: str, start: Day | None, end: Day | None) -> Column:
+def within(column: str, start: Day | None, end: Day | None) -> str:
     """Whether a date column lies in a range, ends included; ``None`` leaves that end open."""
-    condition = F.lit(True)
-    if start is not None:
-        condition &= F.col(column) >= as_date(start)
-    if end is not None:
-        condition &= F.col(column) <= as_date(end)
-    return condition
-
-
-def days_late(received_at: Column, date: Column) -> Column:
-    """Days from a trading day to the UTC day on which its row was received."""
-    return (F.floor(F.unix_seconds(received_at) / _SECONDS_PER_DAY) - F.unix_date(date)).cast("int")
+    limits = [f"{column} {sign} DATE '{as_date(day)}'" for sign, day in ((">=", start), ("<=", end)) if day is not None]
+    return " AND ".join(limits) or "true"

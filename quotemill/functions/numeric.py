@@ -1,59 +1,63 @@
 """Arithmetic on prices and returns."""
 
-import math
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 TRADING_DAYS_PER_YEAR = 252
-ANNUAL_VOLATILITY_FACTOR = math.sqrt(TRADING_DAYS_PER_YEAR)
 
 # A variance this small beside the squared mean is floating-point noise in a constant series.
 _CONSTANT_VARIANCE_RATIO = 1e-28
 
 
-def price_change(new: Column, old: Column) -> Column:
+def price_change(new: str, old: str) -> str:
     """``(new - old) / old`` for six-decimal amounts; null if either is null or ``old`` is zero.
 
     The division is between whole numbers of millionths, so equal ratios give the very same double
-    and ties stay ties.
+    and ties stay ties. Adding zero turns a negative zero into a plain one.
     """
-    return F.try_divide(_millionths(new - old), _millionths(old)) + 0.0
+    return f"(try_divide({_millionths(new)} - {_millionths(old)}, {_millionths(old)}) + 0D)"
+
+
+def _millionths(amount: str) -> str:
+    return f"rint(double({amount}) * 1e6)"
 
 
-def _millionths(amount: Column) -> Column:
-    return F.rint(amount.cast("double") * 1e6)
+def annual_return(daily_mean: str) -> str:
+    """The yearly return that goes with a mean daily one, without compounding."""
+    return f"({daily_mean} * {TRADING_DAYS_PER_YEAR})"
 
 
-def rounded(value: Column, places: int) -> Column:
-    """Round a double, halves to even. Unlike ``round`` it builds no decimal for each row."""
-    scale = 10.0**places
-    return F.rint(value * scale) / scale + 0.0
+def annual_volatility(daily_variance: str) -> str:
+    """The yearly standard deviation that goes with a daily variance."""
+    return f"sqrt(({daily_variance}) * {TRADING_DAYS_PER_YEAR})"
+
+
+def rounded(value: str, places: int) -> str:
+    """A double to some decimal places, halves to even. Unlike the built-in it makes no decimal for each row."""
+    return f"(rint(({value}) * 1e{places}) / 1e{places} + 0D)"
+
+
+def clamp(value: str, low: float, high: float) -> str:
+    """Limit a non-null value to a range."""
+    return f"least(greatest({value}, {low}D), {high}D)"
 
 
 class LineFit(NamedTuple):
     """The least-squares line of y on x. All is null for a constant x, the correlation also for a constant y."""
 
-    intercept: Column
-    slope: Column
-    correlation: Column
+    intercept: str
+    slope: str
+    correlation: str
 
 
-def line_from_moments(mean_x: Column, mean_y: Column, var_x: Column, var_y: Column, covariance: Column) -> LineFit:
+def line_from_moments(mean_x: str, mean_y: str, var_x: str, var_y: str, covariance: str) -> LineFit:
     """Fit a line given the means, the variances and the covariance."""
-    x_varies = var_x > mean_x * mean_x * _CONSTANT_VARIANCE_RATIO
-    y_varies = var_y > mean_y * mean_y * _CONSTANT_VARIANCE_RATIO
-    slope = F.when(x_varies, F.try_divide(covariance, var_x))
-    ratio = F.try_divide(covariance, F.sqrt(var_x * var_y))
-    return LineFit(mean_y - slope * mean_x, slope, F.when(x_varies & y_varies, clamp(ratio, -1.0, 1.0)))
+    x_varies = f"{var_x} > pow({mean_x}, 2) * {_CONSTANT_VARIANCE_RATIO}"
+    y_varies = f"{var_y} > pow({mean_y}, 2) * {_CONSTANT_VARIANCE_RATIO}"
+    slope = f"IF({x_varies}, try_divide({covariance}, {var_x}), NULL)"
+    ratio = clamp(f"try_divide({covariance}, sqrt({var_x} * {var_y}))", -1, 1)
+    return LineFit(f"({mean_y} - {slope} * {mean_x})", slope, f"IF({x_varies} AND {y_varies}, {ratio}, NULL)")
 
 
 def line_fit(x: str, y: str) -> LineFit:
     """Aggregate expressions for the line through a group's points, which must have no nulls."""
-    return line_from_moments(F.avg(x), F.avg(y), F.var_pop(x), F.var_pop(y), F.covar_pop(x, y))
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a non-null value to a range."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return line_from_moments(f"avg({x})", f"avg({y})", f"var_pop({x})", f"var_pop({y})", f"covar_pop({x}, {y})")

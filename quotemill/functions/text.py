@@ -1,64 +1,74 @@
 """Strict conversions from text. What is not well formed becomes null and never raises."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from quotemill.schemas import PRICE_TYPE
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?\d++)?\z"
+# A decimal cast writes an exponent out digit by digit, so it is given only short ones.
+_CASTABLE = rf"\A{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?\z"
+_VANISHING = rf"\A(?:{_MANTISSA}[eE]-0*+\d{{4,}}+|[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++)\z"
+_WITHOUT_EXPONENT = r"\A[+-]?\d++(?:\.\d*+)?\z"
 _WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
-def strip(text: Column) -> Column:
+def matches(text: str, pattern: str) -> str:
+    """Whether a regular expression is found in the text."""
+    return f"({text} RLIKE r'{pattern}')"
+
+
+def extract(text: str, pattern: str, group: int = 1) -> str:
+    """A group of the first match, or the empty string."""
+    return f"regexp_extract({text}, r'{pattern}', {group})"
+
+
+def strip(text: str) -> str:
     """Remove Unicode white space, such as tabs and no-break spaces, from both ends."""
-    return F.regexp_replace(text, rf"\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z", "")
+    return rf"regexp_replace({text}, r'\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z', '')"
 
 
-def squeeze(text: Column) -> Column:
+def squeeze(text: str) -> str:
     """Make each run of white space one space, with none at either end."""
-    return F.trim(F.regexp_replace(text, f"{_WHITE_SPACE}+", " "))
+    return f"trim(regexp_replace({text}, r'{_WHITE_SPACE}+', ' '))"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """Whether the text is null, empty or only white space."""
-    return text.isNull() | text.rlike(rf"\A{_WHITE_SPACE}*+\z")
+    return matches(f"coalesce({text}, '')", rf"\A{_WHITE_SPACE}*+\z")
 
 
-def words(text: Column) -> Column:
-    """The maximal runs of Unicode letters, in order and as written."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+def words(text: str) -> str:
+    """The maximal runs of Unicode letters, in order and as written; none for null."""
+    return rf"regexp_extract_all(coalesce({text}, ''), r'\p{{L}}+', 0)"
 
 
-def file_name(path: Column) -> Column:
+def file_name(path: str) -> str:
     """The last part of a path."""
-    return F.substring_index(path, "/", -1)
+    return f"substring_index({path}, '/', -1)"
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(cell: str) -> str:
     """Whether a numeric cell says that there is no value."""
-    return cell.isNull() | cell.isin("", "NaN")
+    return f"(coalesce({cell}, '') IN ('', 'NaN'))"
 
 
-def finite_number(text: Column) -> Column:
+def finite_number(text: str) -> str:
     """A bare decimal number, with optional sign and exponent, as a finite double."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS double)"
+    return f"IF({matches(text, _NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)"
 
 
-def price(text: Column) -> Column:
-    """A bare decimal number that fits a price, rounded half away from zero."""
-    return _castable(text).try_cast(PRICE_TYPE)
+def price(text: str) -> str:
+    """A bare decimal number that fits a price, with halves going away from zero."""
+    return _decimal(text, PRICE_TYPE)
 
 
-def volume(text: Column) -> Column:
+def volume(text: str) -> str:
     """A bare decimal number that fits a 64-bit integer, with its fraction cut off."""
-    whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
-    any_notation = _castable(text).try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(text.rlike(r"\A[+-]?\d++(?:\.\d*+)?\z"), whole_part).otherwise(any_notation)
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
+    any_notation = f"try_cast({_decimal(text, 'decimal(38,19)')} AS bigint)"
+    return f"IF({matches(text, _WITHOUT_EXPONENT)}, {whole_part}, {any_notation})"
 
 
-def _castable(text: Column) -> Column:
-    """The text if it is a number. Extreme exponents are settled here: a decimal cast would write them out."""
-    size = F.abs(text.try_cast("double"))
-    has_exponent = text.contains("e") | text.contains("E")
-    return F.when(text.rlike(_NUMBER), F.when(~has_exponent, text).when(size < 1e-30, "0").when(size < 1e30, text))
+def _decimal(text: str, kind: str) -> str:
+    cast = f"IF({matches(text, _CASTABLE)}, try_cast({text} AS {kind}), NULL)"
+    return f"coalesce({cast}, IF({matches(text, _VANISHING)}, CAST(0 AS {kind}), NULL))"

@@ -14,7 +14,7 @@ from quotemill.schemas import BRONZE_PRICES, BRONZE_STATEMENTS, BRONZE_TRANSCRIP
 from quotemill.session import run_together
 from quotemill.sources import price_files, statements, transcripts
 from quotemill.sources.landing import Landing
-from quotemill.storage.scratch import cached
+from quotemill.storage.scratch import staged
 from quotemill.storage.store import Change, Store
 
 BRONZE_TABLES = (BRONZE_PRICES, BRONZE_STATEMENTS, BRONZE_TRANSCRIPTS, INGESTION_AUDIT)
@@ -47,7 +47,7 @@ def ingest_available(bronze: Store, landing: Landing) -> LoadReport:
         audit = change.read(INGESTION_AUDIT)
         if not audit.isEmpty():
             landing = landing.map(partial(_unaudited, audit))
-        with cached(inspect_deliveries(landing)) as receipts:
+        with staged(inspect_deliveries(landing), "receipts") as receipts:
             return load(change, receipts)
 
 
@@ -70,7 +70,7 @@ def inspect_deliveries(landing: Landing) -> DataFrame:
 
 
 def load(change: Change, receipts: DataFrame, *told_apart_by: str) -> LoadReport:
-    """Append cached receipts to the audit, and their rows to the Bronze table of their source.
+    """Append staged receipts to the audit, and their rows to the Bronze table of their source.
 
     If a file is loaded more than once, ``told_apart_by`` names the columns that give its rows distinct ids.
     """

@@ -24,9 +24,9 @@ class Lake(NamedTuple):
     gold: Store
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Lake":
+    def at(cls, spark: SparkSession, root: str, period: str = "month") -> "Lake":
         """The layers in the subfolders of ``root`` that bear their names."""
-        return cls(*(Store(spark, f"{root}/{layer}") for layer in cls._fields))
+        return cls(*(Store(spark, f"{root}/{layer}", period) for layer in cls._fields))
 
 
 class StageOutcome(NamedTuple):

@@ -16,7 +16,7 @@ from quotemill.operators.sentiment import score_texts
 from quotemill.session import run_together
 from quotemill.sources import calls, statements, transcripts
 from quotemill.sources.landing import Landing
-from quotemill.storage.scratch import cached
+from quotemill.storage.scratch import staged
 from quotemill.storage.store import Change, Store
 
 RESOURCES = ("all", "price", "fundamentals", "transcripts", "sentiment")
@@ -84,7 +84,7 @@ def _logged_issues(prices: DataFrame) -> DataFrame:
 
 def build_fundamentals(silver: Store, index: DataFrame, files: DataFrame) -> int:
     """Replace the long statement table unless no rows result; record and count the unreadable files."""
-    with silver.change() as change, cached(statements.open_statements(index, files)) as opened:
+    with silver.change() as change, staged(statements.open_statements(index, files), "statements") as opened:
         change.replace(schemas.SILVER_FUNDAMENTALS, statements.unpivot(opened), unless_empty=True)
         return _record_unreadable(change, schemas.UNREADABLE_STATEMENTS, opened)
 
@@ -105,7 +105,7 @@ def build_transcript_text(
         entries = transcripts.newest_entries(index)
         if not reread:
             entries = entries.join(change.read(schemas.SILVER_TEXT).select("file_id"), "file_id", "left_anti")
-        with cached(transcripts.extract_text(entries, files, read_pages)) as extracted:
+        with staged(transcripts.extract_text(entries, files, read_pages), "texts") as extracted:
             change.upsert(schemas.SILVER_TEXT, extracted.where("error_message IS NULL"))
             return _record_unreadable(change, schemas.UNREADABLE_TRANSCRIPTS, extracted)
 

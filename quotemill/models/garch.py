@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import TRADING_DAYS_PER_YEAR
+from quotemill.functions.numeric import annual_volatility
 from quotemill.kernels.garch import fit_batches
 from quotemill.operators.returns import return_series
 
@@ -18,6 +18,6 @@ def garch_volatility(returns: DataFrame, min_returns: int = 250) -> DataFrame:
             fit_batches,
             "ticker string, n_obs bigint, alpha double, beta double, log_likelihood double, next_variance double",
         )
-        .withColumn("next_vol", F.sqrt(F.col("next_variance") * TRADING_DAYS_PER_YEAR))
+        .withColumn("next_vol", F.expr(annual_volatility("next_variance")))
         .drop("next_variance")
     )

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import ANNUAL_VOLATILITY_FACTOR, TRADING_DAYS_PER_YEAR
+from quotemill.functions.numeric import annual_return, annual_volatility
 from quotemill.storage.scratch import materialize
 
 # Bins are even in the arctangent of each coordinate, so the histogram has at most 202 by 202 cells.
@@ -28,8 +28,8 @@ def cluster_risk_profiles(returns: DataFrame, clusters: int = 5, min_returns: in
 def _standardized_points(returns: DataFrame, min_returns: int) -> DataFrame:
     figures = returns.groupBy("ticker").agg(
         F.count("*").alias("n_obs"),
-        (F.avg("daily_return") * TRADING_DAYS_PER_YEAR).alias("annual_return"),
-        (F.stddev_samp("daily_return") * ANNUAL_VOLATILITY_FACTOR).alias("annual_vol"),
+        F.expr(annual_return("avg(daily_return)")).alias("annual_return"),
+        F.expr(annual_volatility("var_samp(daily_return)")).alias("annual_vol"),
     )
     figures = materialize(figures.where(F.col("n_obs") >= min_returns), "risk")
     axes = {"x": "annual_return", "y": "annual_vol"}

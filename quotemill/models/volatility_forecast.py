@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import Day, as_date
-from quotemill.functions.numeric import ANNUAL_VOLATILITY_FACTOR
+from quotemill.functions.numeric import annual_volatility
 from quotemill.operators.moments import Span, with_rolling_moments
 from quotemill.operators.returns import by_ticker, ticker_so_far
 from quotemill.schemas import PRICE_KEY
+from quotemill.storage.scratch import materialize
 
 HORIZON = 20
 LOOKBACKS = (5, 20, 60)
@@ -27,7 +28,7 @@ def forecast_volatility(returns: DataFrame, test_from: Day) -> DataFrame:
     A price that has not moved for a month is forecast to stay flat. So little history that no model can
     be fitted makes the trailing value the forecast.
     """
-    examples, moving = _examples(returns), F.col("trailing_vol") > 0
+    examples, moving = materialize(_examples(returns), "examples"), F.col("trailing_vol") > 0
     model = _fit(examples.where((F.col("realized_on") < as_date(test_from)) & moving & (F.col("realized_vol") > 0)))
     forecast = F.col("trailing_vol") if model is None else F.greatest(F.exp(model) - _FLOOR, F.lit(0.0))
     return examples.where(F.col("date") >= as_date(test_from)).select(
@@ -36,24 +37,29 @@ def forecast_volatility(returns: DataFrame, test_from: Day) -> DataFrame:
 
 
 def _examples(returns: DataFrame) -> DataFrame:
-    order, moved = by_ticker(), F.col("moved")
+    order = by_ticker()
     running = returns.withColumns(
         {"moved": F.sum(F.abs("daily_return")).over(ticker_so_far()), "seen": F.row_number().over(order)}
     )
-    trailing = with_rolling_moments(running, ["daily_return"], [HORIZON]).withColumn(
-        "trailing_vol", Span(HORIZON).deviation("daily_return") * ANNUAL_VOLATILITY_FACTOR
+    mean_moves = [*(f"(moved - moved_{length}_ago) / {length}" for length in LOOKBACKS), "moved / seen"]
+    levels = (f"ln({annual_volatility(f'pow({move}, 2)')} + {_FLOOR})" for move in mean_moves)
+    return (
+        with_rolling_moments(running, ["daily_return"], [HORIZON])
+        .withColumn("trailing_vol", F.expr(annual_volatility(Span(HORIZON).variance("daily_return"))))
+        .withColumns(
+            {f"moved_{length}_ago": F.lag("moved", length, 0.0).over(order) for length in LOOKBACKS}
+            | {"realized_vol": F.lead("trailing_vol", HORIZON).over(order)}
+            | {"realized_on": F.lead("date", HORIZON).over(order)}
+        )
+        .where(f"seen >= {max(LOOKBACKS)} AND realized_on IS NOT NULL")
+        .selectExpr(
+            *PRICE_KEY,
+            "trailing_vol",
+            "realized_vol",
+            "realized_on",
+            *(f"{level} AS {name}" for level, name in zip(levels, _FEATURES)),
+        )
     )
-    mean_moves = [(moved - F.lag(moved, length, 0.0).over(order)) / length for length in LOOKBACKS]
-    mean_moves.append(moved / F.col("seen"))
-    examples = trailing.select(
-        *PRICE_KEY,
-        "seen",
-        "trailing_vol",
-        F.lead("trailing_vol", HORIZON).over(order).alias("realized_vol"),
-        F.lead("date", HORIZON).over(order).alias("realized_on"),
-        *(F.log(move * ANNUAL_VOLATILITY_FACTOR + _FLOOR).alias(name) for name, move in zip(_FEATURES, mean_moves)),
-    )
-    return examples.where((F.col("seen") >= max(LOOKBACKS)) & F.col("realized_on").isNotNull())
 
 
 def _fit(training: DataFrame) -> Column | None:

@@ -30,15 +30,11 @@ class Holiday:
     weekday: int | None = None
     nth: int | None = None
 
-    def falls_on(self, date: Column) -> Column:
-        in_month = F.month(date) == self.month
+    def falls_on(self, date: str) -> Column:
         if self.day is not None:
-            return in_month & (F.dayofmonth(date) == self.day)
-        if self.nth == LAST:
-            in_week = F.datediff(F.last_day(date), date) < 7
-        else:
-            in_week = F.dayofmonth(date).between(7 * self.nth - 6, 7 * self.nth)
-        return in_month & in_week & (F.weekday(date) == self.weekday)
+            return F.expr(f"month({date}) = {self.month:d} AND day({date}) = {self.day:d}")
+        in_week = f"day({date}) + 7 > day(last_day({date}))" if self.nth == LAST else f"ceil(day({date}) / 7) = {self.nth:d}"
+        return F.expr(f"month({date}) = {self.month:d} AND weekday({date}) = {self.weekday:d} AND {in_week}")
 
 
 # The market holidays. One that falls on a weekend is not moved.
@@ -60,7 +56,7 @@ def dim_date(
     """One row per day. Monday is ``day_of_week`` 0, and ``trading_day_offset`` numbers trading days from 0."""
     start, end = as_date(start), as_date(end)
     date, holiday, trading = F.col("date"), F.col("holiday_name"), F.col("is_trading_day")
-    names = [F.when(rule.falls_on(date), rule.name) for rule in holidays]
+    names = [F.when(rule.falls_on("date"), rule.name) for rule in holidays]
     trading_days_so_far = F.count_if(trading).over(Window.orderBy(date).rowsBetween(Window.unboundedPreceding, 0))
     return (
         spark.range(0, (end - start).days + 1, numPartitions=1)
@@ -91,7 +87,8 @@ def price_gaps(prices: DataFrame, observed: DataFrame, calendar: DataFrame) -> D
     has_close, date = F.col("close").isNotNull(), F.col("date")
     whole_ticker = by_ticker().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = (
-        prices.dropna(subset="ticker")
+        prices.where("ticker IS NOT NULL")
+        .repartition("ticker")
         .join(F.broadcast(_numbered_days(observed, calendar)), "date")
         .withColumns(
             {

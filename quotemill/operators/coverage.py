@@ -64,7 +64,7 @@ def approx_price_coverage(log: DataFrame) -> DataFrame:
 
 def hourly_arrivals(log: DataFrame) -> DataFrame:
     """Per UTC hour of receipt, how many price rows came and how many were late or unusable. Works on streams too."""
-    delay = days_late(F.col("received_at"), F.col("date"))
+    delay = F.expr(days_late("received_at", "date"))
     hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
     return log.groupBy(hour_start.alias("hour_start")).agg(
         F.count("*").alias("rows_received"),

@@ -27,13 +27,13 @@ def sentiment_binned_returns(reactions: DataFrame) -> DataFrame:
     """The returns after positive, neutral and negative calls. Calls without prices are counted too."""
     return (
         reactions.where("sentiment_polarity IS NOT NULL")
-        .groupBy(sentiment_bucket(F.col("sentiment_polarity")).alias("sentiment_bucket"))
+        .groupBy(sentiment_bucket())
         .agg(
             F.count("*").alias("transcript_count"),
-            rounded(F.avg("next_1d_return"), 6).alias("avg_1d_return"),
-            rounded(F.avg("next_5d_return"), 6).alias("avg_5d_return"),
-            rounded(F.stddev_samp("next_1d_return"), 6).alias("std_1d_return"),
-            rounded(F.avg("sentiment_subjectivity"), 4).alias("avg_subjectivity"),
+            F.expr(rounded("avg(next_1d_return)", 6)).alias("avg_1d_return"),
+            F.expr(rounded("avg(next_5d_return)", 6)).alias("avg_5d_return"),
+            F.expr(rounded("stddev_samp(next_1d_return)", 6)).alias("std_1d_return"),
+            F.expr(rounded("avg(sentiment_subjectivity)", 4)).alias("avg_subjectivity"),
         )
     )
 
@@ -47,9 +47,9 @@ def sentiment_return_correlation(reactions: DataFrame, companies: DataFrame) ->
         .groupBy("sector", F.year("event_date").alias("year"))
         .agg(
             F.count("*").alias("calls"),
-            next_day.correlation.alias("corr_1d"),
-            line_fit("sentiment_polarity", "next_5d_return").correlation.alias("corr_5d"),
-            next_day.slope.alias("slope_1d"),
+            F.expr(next_day.correlation).alias("corr_1d"),
+            F.expr(line_fit("sentiment_polarity", "next_5d_return").correlation).alias("corr_5d"),
+            F.expr(next_day.slope).alias("slope_1d"),
         )
     )
 
@@ -61,7 +61,7 @@ def event_study(sentiment: DataFrame, returns: DataFrame, reach: int = 5) -> Dat
     is subtracted only after aggregating by day, so that join is between two calendar-sized tables.
     """
     calls = sentiment.where("sentiment_polarity IS NOT NULL").select(
-        "ticker", F.col("event_date").alias("date"), sentiment_bucket(F.col("sentiment_polarity")).alias("bucket")
+        "ticker", F.col("event_date").alias("date"), sentiment_bucket().alias("bucket")
     )
     order = by_ticker()
     nearby = F.array(*(F.lag("bucket", offset).over(order) for offset in range(-reach, reach + 1)))

@@ -37,7 +37,7 @@ def quarterly_fundamentals(
     dated = fundamentals.where("period_date IS NOT NULL")
     if freq is not None:
         dated = dated.where(F.col("freq") == _checked_frequency(freq))
-    number = finite_number(F.col("value"))
+    number = F.expr(finite_number("value"))
     return (
         dated.groupBy("ticker", F.col("period_date").alias("fiscal_date"), "report_type", "freq")
         .agg(*(F.max(F.when(F.col("metric").isin(*names), number)).alias(name) for name, names in figures.items()))
@@ -92,9 +92,10 @@ def trailing_valuation(prices: DataFrame, fundamentals: DataFrame, max_span_days
         "ticker",
         "fiscal_date",
         ((F.count("*").over(year) == 4) & (span <= max_span_days)).alias("is_full_year"),
-        rounded(eps, 6).alias("ttm_eps"),
+        eps.alias("eps"),
         F.when(revenue > 0, F.try_divide(income, revenue)).alias("net_margin"),
     )
+    trailing = trailing.withColumn("ttm_eps", F.expr(rounded("eps", 6)))
     valued = asof_join(
         prices.where("ticker IS NOT NULL AND close > 0").select(*PRICE_KEY, "close"),
         trailing,
@@ -117,7 +118,7 @@ def fundamentals_as_of(
         (F.col("freq") == _checked_frequency(freq))
         & F.col("report_type").isin(*REPORT_TYPES)
         & F.col("period_date").isNotNull()
-        & within("period_date", None, cutoff)
+        & F.expr(within("period_date", None, cutoff))
     ).join(listed, "ticker", "left_semi")
     key = ("ticker", "report_type", "metric", "period_date")
     return first_per_key(visible, key, [F.desc("received_at"), F.desc_nulls_last("value")]).select(*key, "value")
@@ -127,7 +128,7 @@ def restatements(fundamentals: DataFrame) -> DataFrame:
     """The figures whose number in the newest statement differs from that in the oldest."""
     key = ("ticker", "report_type", "freq", "metric", "period_date")
     return (
-        fundamentals.select(*key, "received_at", finite_number(F.col("value")).alias("number"))
+        fundamentals.selectExpr(*key, "received_at", f"{finite_number('value')} AS number")
         .dropna(subset=["metric", "period_date", "number"])
         .groupBy(*key)
         .agg(

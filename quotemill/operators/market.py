@@ -24,7 +24,7 @@ def market_daily_summary(daily: DataFrame) -> DataFrame:
     """``market_totals`` of the daily price fact, with the mean return."""
     return (
         daily.groupBy(F.col("date").alias("trade_date"))
-        .agg(*_daily_totals(), rounded(F.avg("daily_return"), 6).alias("avg_return"))
+        .agg(*_daily_totals(), F.expr(rounded("avg(daily_return)", 6)).alias("avg_return"))
         .select("trade_date", "number_of_tickers", "avg_close", "avg_return", "total_volume")
     )
 

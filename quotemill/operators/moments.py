@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _ORDER = "PARTITION BY ticker ORDER BY date"
 _LONGEST_SLIDING_FRAME = 6
@@ -20,25 +19,23 @@ _MERGE_WIDTHS = (3, 4, 5, 2, 7)
 
 @dataclass(frozen=True)
 class Span:
-    """Reads the moments that ``with_rolling_moments`` added for one frame length."""
+    """Expressions for the moments that ``with_rolling_moments`` added for one frame length."""
 
     length: int
 
     @property
-    def count(self) -> Column:
-        return F.col(f"n_{self.length}")
+    def count(self) -> str:
+        return f"n_{self.length}"
 
-    def mean(self, variable: str) -> Column:
-        return F.col(f"mean_{variable}_{self.length}")
+    def mean(self, variable: str) -> str:
+        return f"mean_{variable}_{self.length}"
 
-    def covariance(self, first: str, second: str) -> Column:
-        """The sample covariance; null with fewer than two values."""
-        products = F.col(f"products_{first}_{second}_{self.length}")
-        return F.when(self.count > 1, products / (self.count - 1))
+    def covariance(self, first: str, second: str) -> str:
+        """The sample covariance, which takes at least two values."""
+        return f"try_divide(products_{first}_{second}_{self.length}, greatest({self.count} - 1, 0))"
 
-    def deviation(self, variable: str) -> Column:
-        """The sample standard deviation; null with fewer than two values."""
-        return F.sqrt(self.covariance(variable, variable))
+    def variance(self, variable: str) -> str:
+        return self.covariance(variable, variable)
 
 
 def with_rolling_moments(rows: DataFrame, variables: Sequence[str], lengths: Sequence[int]) -> DataFrame:

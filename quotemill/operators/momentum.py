@@ -9,8 +9,8 @@ from quotemill.functions.numeric import price_change, rounded
 from quotemill.operators.returns import by_ticker, ticker_so_far
 from quotemill.schemas import PRICE_KEY
 
-# Momentum is ranked within bands on a logarithmic scale, each about 3% wide. A double spans 1,500
-# natural logarithms on either side of zero, so a day has under 100,000 bands whatever the data.
+# Momentum is ranked within bands on a logarithmic scale, each about 3% wide. A double spans under 1,500
+# natural logarithms for each sign, so a day has under 100,000 bands whatever the data.
 _BANDS_PER_LOG_UNIT = 32
 _LOG_OF_SMALLEST_DOUBLE = -746
 
@@ -23,36 +23,26 @@ def momentum_signals(
     A day is kept when the closes at all horizons exist. The averages come from running decimal totals,
     which cost the same for any span and are exact, so a flat price is neither above nor below them.
     """
-    order, close = by_ticker(), F.col("close")
-    running = prices.select(
-        *PRICE_KEY,
-        "close",
-        F.sum(close).over(ticker_so_far()).alias("total"),
-        F.count(close).over(ticker_so_far()).cast("int").alias("count"),
-        *(F.lag(close, horizon).over(order).alias(f"close_{horizon}") for horizon in horizons),
+    order, spans = by_ticker(), (short, long)
+    running = prices.select(*PRICE_KEY, "close").withColumns(
+        {"total": F.sum("close").over(ticker_so_far()), "count": F.count("close").over(ticker_so_far())}
+        | {f"close_{n}": F.lag("close", n).over(order) for n in horizons}
     )
-
-    def over_last(name: str, length: int) -> Column:
-        return F.col(name) - F.coalesce(F.lag(name, length).over(order), F.lit(0))
-
-    distances = running.withColumns(
-        {f"from_{n}": price_change(close * over_last("count", n), over_last("total", n)) for n in (short, long)}
-        | {f"side_{n}": F.signum(close * over_last("count", n) - over_last("total", n)) for n in (short, long)}
+    sums = running.withColumns(
+        {f"{name}_{n}": F.col(name) - F.lag(name, n, 0).over(order) for n in spans for name in ("total", "count")}
     )
-    near, far = F.col(f"side_{short}"), F.col(f"side_{long}")
-    trend = (
-        F.when((near > 0) & (far > 0), "STRONG_UPTREND")
-        .when((near < 0) & (far < 0), "STRONG_DOWNTREND")
-        .when(near > 0, "WEAK_UPTREND")
-        .when(near < 0, "WEAK_DOWNTREND")
-        .otherwise("NEUTRAL")
-    )
-    return distances.dropna(subset=[f"close_{horizon}" for horizon in horizons]).select(
+    # The close is above its mean if it is above the total when taken as many times.
+    scaled = {n: f"close * int(count_{n})" for n in spans}
+    trend = f"""CASE
+        WHEN {scaled[short]} > total_{short} THEN IF({scaled[long]} > total_{long}, 'STRONG_UPTREND', 'WEAK_UPTREND')
+        WHEN {scaled[short]} < total_{short} THEN IF({scaled[long]} < total_{long}, 'STRONG_DOWNTREND', 'WEAK_DOWNTREND')
+        ELSE 'NEUTRAL' END"""
+    return sums.dropna(subset=[f"close_{n}" for n in horizons]).selectExpr(
         *PRICE_KEY,
         "close",
-        *(rounded(price_change(close, F.col(f"close_{n}")), 6).alias(f"momentum_{n}d") for n in horizons),
-        *(rounded(F.col(f"from_{n}"), 6).alias(f"dist_pct_from_ma{n}") for n in (short, long)),
-        trend.alias("trend_signal"),
+        *(f"{rounded(price_change('close', f'close_{n}'), 6)} AS momentum_{n}d" for n in horizons),
+        *(f"{rounded(price_change(scaled[n], f'total_{n}'), 6)} AS dist_pct_from_ma{n}" for n in spans),
+        f"{trend} AS trend_signal",
     )
 
 
@@ -60,7 +50,7 @@ def trend_regimes(signals: DataFrame) -> DataFrame:
     """Condense each ticker's daily trend labels into spells, with the label that followed."""
     starts_spell = ~F.col("trend_signal").eqNullSafe(F.lag("trend_signal").over(by_ticker()))
     spells = (
-        signals.dropna(subset="ticker")
+        signals.where("ticker IS NOT NULL")
         .withColumn("starts_spell", starts_spell)
         .withColumn("spell", F.count_if("starts_spell").over(ticker_so_far()))
         .groupBy("ticker", "spell", "trend_signal")
@@ -68,7 +58,7 @@ def trend_regimes(signals: DataFrame) -> DataFrame:
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             F.count("*").alias("days"),
-            price_change(F.max_by("close", "date"), F.min_by("close", "date")).alias("price_change"),
+            F.expr(f"{price_change('max_by(close, date)', 'min_by(close, date)')} AS price_change"),
         )
     )
     next_signal = F.lead("trend_signal").over(Window.partitionBy("ticker").orderBy("spell"))
@@ -83,14 +73,17 @@ def momentum_quintile_returns(prices: DataFrame, lookback: int = 20, horizon: in
     A day holds every ticker, so it is never sorted in one place. Equal momenta are counted first, then
     ranked within narrow bands of value, and each band is offset by the number of tickers in lower bands.
     """
-    order, close = by_ticker(), F.col("close")
-    earlier, later = F.col("earlier"), F.col("later")
+    order = by_ticker()
     levels = (
-        prices.dropna(subset="ticker")
-        .withColumns({"earlier": F.lag(close, lookback).over(order), "later": F.lead(close, horizon).over(order)})
-        .where((close > 0) & (earlier > 0))
-        .withColumn("forward", F.when(later > 0, price_change(later, close)))
-        .groupBy("date", price_change(close, earlier).alias("momentum"))
+        prices.where("ticker IS NOT NULL")
+        .withColumns({"earlier": F.lag("close", lookback).over(order), "later": F.lead("close", horizon).over(order)})
+        .where("close > 0 AND earlier > 0")
+        .selectExpr(
+            "date",
+            f"{price_change('close', 'earlier')} AS momentum",
+            f"IF(later > 0, {price_change('later', 'close')}, NULL) AS forward",
+        )
+        .groupBy("date", "momentum")
         .agg(F.count("*").alias("n"), F.sum("forward").alias("forward_sum"), F.count("forward").alias("forward_n"))
         .withColumn("band", _band(F.col("momentum")))
     )

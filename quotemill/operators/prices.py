@@ -56,7 +56,7 @@ def price_revisions(log: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"),
         F.count_if(before.isNull()).alias("days"),
         F.count_if(quote.eqNullSafe(before)).alias("resends"),
-        F.count_if(before.isNull() & (days_late(F.col("received_at"), F.col("date")) > 0)).alias("late_days"),
+        F.expr(f"count_if(before IS NULL AND {days_late('received_at', 'date')} > 0) AS late_days"),
         F.max(_close_change(quote, before)).alias("max_close_change"),
         F.get(F.collect_list(F.when(is_cut & before.isNull(), quote)), 0).alias("quote"),
         F.get(F.collect_list(F.when(is_cut & F.col("is_last"), quote)), 0).alias("last_quote"),
@@ -92,11 +92,11 @@ def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: D
     Only the archive's tickers are compared, and only on the dates that both sides span. ``price_dates``
     may name a cheaper source of the prices' tickers and dates, such as the log they were chosen from.
     """
-    archived = first_per_key(archive.dropna(subset="ticker"), PRICE_KEY, [F.desc("line_no")])
-    prices = prices.dropna(subset="ticker")
+    archived = first_per_key(archive.where("ticker IS NOT NULL"), PRICE_KEY, [F.desc("line_no")])
+    prices = prices.where("ticker IS NOT NULL")
     spans = [
         side.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
-        for side in (archived, (prices if price_dates is None else price_dates).dropna(subset="ticker"))
+        for side in (archived, (prices if price_dates is None else price_dates).where("ticker IS NOT NULL"))
     ]
 
     def side(rows: DataFrame, name: str, other_span: Column) -> DataFrame:
@@ -113,4 +113,4 @@ def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: D
     )
     return both.select(
         *PRICE_KEY, finding.alias("finding"), "archive_close", "silver_close", "archive_volume", "silver_volume"
-    ).dropna(subset="finding")
+    ).where("finding IS NOT NULL")

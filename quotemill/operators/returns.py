@@ -19,15 +19,13 @@ def ticker_so_far() -> WindowSpec:
 
 def with_returns(prices: DataFrame) -> DataFrame:
     """Add the previous close, the daily return, and the returns to one and five rows later."""
-    order, close = by_ticker(), F.col("close")
-    previous = F.lag(close).over(order)
-    return prices.withColumns(
-        {
-            "prev_close": previous,
-            "daily_return": price_change(close, previous),
-            "next_1d_return": price_change(F.lead(close, 1).over(order), close),
-            "next_5d_return": price_change(F.lead(close, 5).over(order), close),
-        }
+    order = by_ticker()
+    offsets = {"prev_close": -1, "next_close": 1, "fifth_close": 5}
+    return prices.withColumns({name: F.lead("close", offset).over(order) for name, offset in offsets.items()}).selectExpr(
+        "* EXCEPT (next_close, fifth_close)",
+        f"{price_change('close', 'prev_close')} AS daily_return",
+        f"{price_change('next_close', 'close')} AS next_1d_return",
+        f"{price_change('fifth_close', 'close')} AS next_5d_return",
     )
 
 
@@ -39,10 +37,10 @@ def daily_returns(prices: DataFrame) -> DataFrame:
 def clean_returns(prices: DataFrame, *carry: str) -> DataFrame:
     """The daily returns that risk statistics use: of known tickers, and between two positive closes."""
     return (
-        prices.dropna(subset="ticker")
+        prices.where("ticker IS NOT NULL")
         .withColumn("prev_close", F.lag("close").over(by_ticker()))
         .where("close > 0 AND prev_close > 0")
-        .select(*PRICE_KEY, price_change(F.col("close"), F.col("prev_close")).alias("daily_return"), *carry)
+        .selectExpr(*PRICE_KEY, f"{price_change('close', 'prev_close')} AS daily_return", *carry)
     )
 
 

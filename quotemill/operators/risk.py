@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import (
-    ANNUAL_VOLATILITY_FACTOR,
-    TRADING_DAYS_PER_YEAR,
+    annual_return,
+    annual_volatility,
     line_fit,
     line_from_moments,
     price_change,
@@ -24,14 +24,11 @@ def rolling_volatility(daily: DataFrame, short: int = 20, long: int = 60) -> Dat
     There is no minimum history: a day is kept once its short span holds two returns.
     """
     spans = with_rolling_moments(daily.selectExpr(*PRICE_KEY, "close", "daily_return AS r"), ["r"], [short, long])
-    return spans.where(Span(short).count >= 2).select(
+    return spans.where(f"{Span(short).count} >= 2").selectExpr(
         *PRICE_KEY,
         "close",
-        *(
-            rounded(Span(length).deviation("r") * ANNUAL_VOLATILITY_FACTOR, 6).alias(f"annualized_vol_{length}d")
-            for length in (short, long)
-        ),
-        rounded(Span(short).mean("r") * TRADING_DAYS_PER_YEAR, 6).alias(f"annualized_return_{short}d"),
+        *(f"{rounded(annual_volatility(Span(n).variance('r')), 6)} AS annualized_vol_{n}d" for n in (short, long)),
+        f"{rounded(annual_return(Span(short).mean('r')), 6)} AS annualized_return_{short}d",
     )
 
 
@@ -43,29 +40,24 @@ def rolling_ar1(daily: DataFrame, length: int = 60, min_pairs: int = 20) -> Data
     """
     order = by_ticker()
     # Each row carries the pair before its own, so a frame that ends at the row excludes the row.
-    earlier = F.lag("daily_return", 2).over(order)
-    pairs = daily.dropna(subset="daily_return").select(
-        *PRICE_KEY,
-        "close",
-        "daily_return",
-        earlier.alias("x"),
-        F.when(earlier.isNotNull(), F.lag("daily_return").over(order)).alias("y"),
+    pairs = (
+        daily.where("daily_return IS NOT NULL")
+        .withColumns({"x": F.lag("daily_return", 2).over(order), "y": F.lag("daily_return").over(order)})
+        .selectExpr(*PRICE_KEY, "close", "daily_return", "x", "IF(x IS NULL, NULL, y) AS y")
     )
     span = Span(length)
-    fit = line_from_moments(
-        span.mean("x"), span.mean("y"), span.covariance("x", "x"), span.covariance("y", "y"), span.covariance("x", "y")
-    )
+    fit = line_from_moments(*map(span.mean, "xy"), *map(span.variance, "xy"), span.covariance("x", "y"))
     return (
         with_rolling_moments(pairs, ["x", "y"], [length])
-        .where(span.count >= min_pairs)
-        .select(
+        .where(F.col(span.count) >= min_pairs)
+        .selectExpr(
             *PRICE_KEY,
             "close",
             "daily_return",
-            rounded(fit.intercept, 8).alias("alpha_ar1"),
-            rounded(fit.slope, 8).alias("beta_ar1"),
-            rounded(F.pow(fit.correlation, 2), 6).alias("r_squared_ar1"),
-            span.count.alias("n_obs"),
+            f"{rounded(fit.intercept, 8)} AS alpha_ar1",
+            f"{rounded(fit.slope, 8)} AS beta_ar1",
+            f"{rounded(f'pow({fit.correlation}, 2)', 6)} AS r_squared_ar1",
+            f"{span.count} AS n_obs",
         )
     )
 
@@ -80,18 +72,18 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     if not 0 < decay < 1:
         raise ValueError(f"decay must lie between 0 and 1, got {decay}")
     block_length = max(int(-200 / math.log10(decay)), 1)
-    position, step = F.col("position"), F.col("position") % block_length
-    shock = F.when(position == 0, 1.0).otherwise(1 - decay) * F.pow("daily_return", 2)
-    in_block = Window.partitionBy("ticker", F.floor(position / block_length)).orderBy("date")
-    block_sum = F.sum(shock * F.pow(decay, -step)).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    left_over = F.last(F.when(step == block_length - 1, F.col("own")), ignorenulls=True).over(
-        by_ticker().rowsBetween(Window.unboundedPreceding, -1)
-    )
-    variance = F.col("own") + F.coalesce(left_over * F.pow(decay, step + 1), F.lit(0.0))
+    in_block = Window.partitionBy("ticker", "block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    before = by_ticker().rowsBetween(Window.unboundedPreceding, -1)
+    terms = F.expr("sum(IF(position = 0, 1, 1 - decay) * pow(daily_return, 2) / weight)")
     return (
-        returns.withColumn("position", F.row_number().over(by_ticker()) - 1)
-        .withColumn("own", block_sum * F.pow(decay, step))
-        .select(*PRICE_KEY, "daily_return", F.sqrt(variance * TRADING_DAYS_PER_YEAR).alias("ewma_vol"))
+        returns.withColumns({"position": F.row_number().over(by_ticker()) - 1, "decay": F.lit(decay)})
+        .selectExpr("*", f"position DIV {block_length} AS block", f"position % {block_length} AS step")
+        .selectExpr("*", "pow(decay, step) AS weight")
+        .withColumn("own", terms.over(in_block) * F.col("weight"))
+        .withColumn("left_over", F.expr(f"last(IF(step = {block_length - 1}, own, NULL), true)").over(before))
+        .selectExpr(
+            *PRICE_KEY, "daily_return", f"{annual_volatility('own + coalesce(left_over, 0) * decay * weight')} AS ewma_vol"
+        )
     )
 
 
@@ -103,9 +95,9 @@ def market_beta(returns: DataFrame, min_returns: int = 20) -> DataFrame:
         .groupBy("ticker", F.year("date").alias("year"))
         .agg(
             F.count("*").alias("n_obs"),
-            fit.intercept.alias("alpha"),
-            fit.slope.alias("beta"),
-            F.pow(fit.correlation, 2).alias("r_squared"),
+            F.expr(f"{fit.intercept} AS alpha"),
+            F.expr(f"{fit.slope} AS beta"),
+            F.expr(f"pow({fit.correlation}, 2) AS r_squared"),
         )
         .where(F.col("n_obs") >= min_returns)
     )
@@ -114,7 +106,7 @@ def market_beta(returns: DataFrame, min_returns: int = 20) -> DataFrame:
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier peak, with the dates of peak, trough and recovery."""
     date, close, worst = F.col("date"), F.col("close"), F.col("worst")
-    fall = F.struct(price_change(close, F.col("peak")).alias("drawdown"), "date", "peak")
+    fall = F.expr(f"struct({price_change('close', 'peak')} AS drawdown, date, peak)")
     fell = worst["drawdown"] < 0
     return (
         prices.where("ticker IS NOT NULL AND close > 0")

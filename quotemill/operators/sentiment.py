@@ -33,19 +33,17 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = CALL
     modified = hits.join(modifiers.alias("near"), F.lower("one_back") == F.col("near.word"), "left").join(
         modifiers.alias("far"), F.lower("two_back") == F.col("far.word"), "left"
     )
-    intensified = F.col("near.kind") == "intensifier"
-    negated = (F.col("near.kind") == "negator") | (intensified & (F.col("far.kind") == "negator"))
-    intensity = F.when(intensified, F.col("near.intensity")).otherwise(1.0)
-    direction = F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+    intensity = "IF(near.kind = 'intensifier', near.intensity, 1)"
+    negated = "near.kind = 'negator' OR (near.kind = 'intensifier' AND far.kind = 'negator')"
 
-    def score(values: Column, lowest: float) -> Column:
-        return F.when(~F.col("is_blank"), clamp(F.coalesce(F.avg(values), F.lit(0.0)), lowest, 1.0))
+    def score(values: str, lowest: int) -> Column:
+        return F.expr(f"IF(is_blank, NULL, {clamp(f'coalesce(avg({values}), 0)', lowest, 1)})")
 
     return (
         modified.groupBy(*keys, "is_blank")
         .agg(
-            score(F.col("polarity") * intensity * direction, -1.0).alias("sentiment_polarity"),
-            score(F.col("subjectivity") * intensity, 0.0).alias("sentiment_subjectivity"),
+            score(f"polarity * {intensity} * IF({negated}, {NEGATION_FACTOR}D, 1)", -1).alias("sentiment_polarity"),
+            score(f"subjectivity * {intensity}", 0).alias("sentiment_subjectivity"),
         )
         .drop("is_blank")
     )
@@ -53,11 +51,10 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = CALL
 
 def _trigrams(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each word in lower case beside the two before it, and then two rows without a word."""
-    text = F.coalesce("text", F.lit(""))
-    shifted = F.arrays_zip("words", F.concat(F.lit([""]), "words"), F.concat(F.lit(["", ""]), "words"))
+    shifted = "arrays_zip(words, array('') || words, array('', '') || words)"
     return (
-        texts.select(*keys, is_blank(text).alias("is_blank"), words(text).alias("words"))
-        .select(*keys, "is_blank", F.inline(shifted).alias("word", "one_back", "two_back"))
+        texts.selectExpr(*keys, f"{is_blank('text')} AS is_blank", f"{words('text')} AS words")
+        .selectExpr(*keys, "is_blank", f"inline({shifted}) AS (word, one_back, two_back)")
         .withColumn("word", F.lower("word"))
     )
 
@@ -67,6 +64,8 @@ def score_calls(takes: DataFrame, lexicon: DataFrame) -> DataFrame:
     return first_per_key(score_texts(takes, lexicon, (*CALL_KEY, "call_id")), CALL_KEY, [F.asc("call_id")])
 
 
-def sentiment_bucket(polarity: Column, limit: float = NEUTRAL_LIMIT) -> Column:
-    """POSITIVE above the limit, NEGATIVE below its negative, else NEUTRAL; null without a score."""
-    return F.when(polarity > limit, "POSITIVE").when(polarity < -limit, "NEGATIVE").when(polarity.isNotNull(), "NEUTRAL")
+def sentiment_bucket(limit: float = NEUTRAL_LIMIT) -> Column:
+    """POSITIVE for a polarity above the limit, NEGATIVE below its negative, else NEUTRAL; null without one."""
+    polarity = F.col("sentiment_polarity")
+    label = F.when(polarity > limit, "POSITIVE").when(polarity < -limit, "NEGATIVE")
+    return label.when(polarity.isNotNull(), "NEUTRAL").alias("sentiment_bucket")

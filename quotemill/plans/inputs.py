@@ -12,7 +12,9 @@ from quotemill.operators.returns import clean_returns
 from quotemill.operators.sentiment import score_calls
 from quotemill.sources import calls, companies, price_archive, statements, transcripts
 from quotemill.sources.landing import Landing
-from quotemill.sources.scan import read_table, spread
+from quotemill.sources.scan import read_table, spread, table_path
+from quotemill.storage.folders import Folder
+from quotemill.storage.store import Store, period_for
 
 # What the single-ticker and date-range plans look up unless they are told otherwise.
 DEFAULT_TICKER = "ZQXA"
@@ -30,6 +32,11 @@ class Inputs:
     def table(self, table: schemas.Table) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
+    def new_store(self, layer: str, sized_by: schemas.Table = schemas.PRICE_LOG) -> Store:
+        """An empty scratch store, partitioned to suit the size of the source table that will fill it."""
+        size = Folder(self.spark, table_path(self.data_dir, sized_by.name)).size()
+        return Store.scratch(self.spark, layer, period_for(size))
+
     @cached_property
     def landing(self) -> Landing:
         return Landing.from_tables(self.spark, self.data_dir)

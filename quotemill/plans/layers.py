@@ -18,7 +18,6 @@ from quotemill.plans.inputs import Inputs
 from quotemill.session import run_together
 from quotemill.sources import price_files, statements, transcripts
 from quotemill.sources.scan import table_path
-from quotemill.storage.scratch import scratch_folder
 from quotemill.storage.store import Store
 
 # The tables that a folder is checked for by default, with the columns expected of each.
@@ -43,8 +42,9 @@ def dedup_transcript_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest version of each ticker's day as a partitioned dataset, and read it back."""
-    store = Store.scratch(spark, "silver")
-    silver.build_prices(store, Inputs(spark, data_dir).price_log, check_quality=False)
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver")
+    silver.build_prices(store, inputs.price_log, check_quality=False)
     return store.read(schemas.SILVER_PRICES)
 
 
@@ -63,28 +63,29 @@ def silver_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_texts(inputs: Inputs) -> Store:
-    store = Store.scratch(inputs.spark, "silver")
+    store = inputs.new_store("silver", schemas.TRANSCRIPT_FILES)
     silver.build_transcript_text(store, inputs.transcript_index, inputs.table(schemas.TRANSCRIPT_FILES))
     return store
 
 
 def extract_transcript_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text of each call's newest PDF, and return it on one line."""
-    return _with_texts(Inputs(spark, data_dir)).read(schemas.SILVER_TEXT).withColumn("text", squeeze(F.col("text")))
+    return _with_texts(Inputs(spark, data_dir)).read(schemas.SILVER_TEXT).withColumn("text", F.expr(squeeze("text")))
 
 
 def store_transcript_text(
     spark: SparkSession, data_dir: str, first_run_at: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=dt.UTC)
 ) -> DataFrame:
     """Store the texts known at a past moment, upsert all texts over them, and tell what happened to each call."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "silver")
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver", schemas.TRANSCRIPT_FILES)
     index, files = inputs.transcript_index, inputs.table(schemas.TRANSCRIPT_FILES)
     silver.build_transcript_text(store, index.where(F.col("received_at") < first_run_at), files)
     before = store.read(schemas.SILVER_TEXT).selectExpr(*schemas.CALL_KEY, "file_id AS earlier_id")
     silver.build_transcript_text(store, index, files)
     action = "CASE WHEN earlier_id IS NULL THEN 'inserted' WHEN earlier_id = file_id THEN 'kept' ELSE 'replaced' END"
     return look_up(store.read(schemas.SILVER_TEXT), before, schemas.CALL_KEY).select(
-        *schemas.CALL_KEY, "file_id", squeeze(F.col("text")).alias("text"), F.expr(action).alias("action")
+        *schemas.CALL_KEY, "file_id", F.expr(squeeze("text")).alias("text"), F.expr(action).alias("action")
     )
 
 
@@ -98,7 +99,8 @@ def silver_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all five Silver datasets, and describe what was stored."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "silver")
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver")
     bronze = silver.Bronze(inputs.price_log, inputs.statement_index, inputs.transcript_index)
     silver.build_silver(store, bronze, inputs.landing, inputs.lexicon)
     return silver.describe_silver(store)
@@ -112,7 +114,8 @@ def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, with sentiment from the call table; build Gold on it; return the check of each object."""
-    inputs, layers = Inputs(spark, data_dir), lake.Lake.at(spark, scratch_folder(spark, "lake"))
+    inputs = Inputs(spark, data_dir)
+    layers = lake.Lake(*map(inputs.new_store, lake.Lake._fields))
     with layers.silver.change() as change:
         datasets = {
             schemas.SILVER_PRICES: inputs.prices,
@@ -127,7 +130,8 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the price log and the landing zone, and summarize each ticker from the stored Gold."""
-    inputs, layers = Inputs(spark, data_dir), lake.Lake.at(spark, scratch_folder(spark, "lake"))
+    inputs = Inputs(spark, data_dir)
+    layers = lake.Lake(*map(inputs.new_store, lake.Lake._fields))
     price_log = table_path(data_dir, schemas.PRICE_LOG.name)
     lake.landing_to_gold(layers, inputs.landing, inputs.lexicon, inputs.profiles, inputs.listed, price_log)
     built = Gold.stored(layers.gold.snapshot())
@@ -150,7 +154,8 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's prices, merge the landed price files in, and return the table with each row's action."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "silver")
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver")
     silver.build_prices(store, inputs.price_log, check_quality=False)
     applied = merge.merge_prices(store, price_files.price_rows(price_files.inspect(inputs.table(schemas.PRICE_FILES))))
     actions = applied.select(*schemas.PRICE_KEY, "action")
@@ -161,7 +166,8 @@ def refresh_daily_returns(
     spark: SparkSession, data_dir: str, built_at: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.UTC)
 ) -> DataFrame:
     """Store the daily price fact as of a past moment, apply all rows received since, and return what changed."""
-    log, store = Inputs(spark, data_dir).price_log, Store.scratch(spark, "gold")
+    inputs = Inputs(spark, data_dir)
+    log, store = inputs.price_log, inputs.new_store("gold")
     known = F.col("received_at") < built_at
     with store.change() as change:
         change.replace(schemas.FACT_DAILY_PRICE, daily_returns(latest_prices(log.where(known))))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import schemas
 from quotemill.plans.inputs import Inputs
 from quotemill.session import run_together
-from quotemill.storage.store import Store
 from quotemill.streaming import calls, prices
 from quotemill.streaming.replay import Replay, replay_through
 
@@ -18,36 +17,41 @@ def _closes(inputs: Inputs) -> DataFrame:
 
 def stream_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of each ticker and day, and how many versions of it came."""
-    store = Store.scratch(spark, "silver")
-    replay_through(partial(prices.start_silver_prices, store), Replay(Inputs(spark, data_dir).price_log, "id"))
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver")
+    replay_through(partial(prices.start_silver_prices, store), Replay(inputs.price_log, "id"))
     columns = *schemas.PRICE_KEY, "id", *schemas.QUOTE_COLUMNS, "received_at", "versions"
     return store.read(schemas.LIVE_PRICES).select(*columns)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each implausible row that was received."""
-    store = Store.scratch(spark, "silver")
-    replay_through(partial(prices.start_quality_alerts, store), Replay(Inputs(spark, data_dir).price_log, "id"))
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver")
+    replay_through(partial(prices.start_quality_alerts, store), Replay(inputs.price_log, "id"))
     return prices.read_alerts(store)
 
 
 def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily market totals, with corrections in place of what they corrected."""
-    store = Store.scratch(spark, "gold")
-    replay_through(partial(prices.start_market_summary, store), Replay(_closes(Inputs(spark, data_dir)), "id"))
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("gold")
+    replay_through(partial(prices.start_market_summary, store), Replay(_closes(inputs), "id"))
     return store.read(schemas.LIVE_MARKET_SUMMARY)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many rows arrived and how many were late or unusable."""
-    store = Store.scratch(spark, "silver")
-    replay_through(partial(prices.start_feed_monitor, store), Replay(_closes(Inputs(spark, data_dir)), "id"))
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("silver")
+    replay_through(partial(prices.start_feed_monitor, store), Replay(_closes(inputs), "id"))
     return store.read(schemas.LIVE_FEED_HOURS)
 
 
 def stream_call_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call, scored, with its day's close, whichever of the two arrived first."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "gold")
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("gold")
     tables = {"call_id": inputs.table(schemas.CALL_TRANSCRIPTS), "id": _closes(inputs)}
     replays = run_together(spark, (partial(Replay, rows, key) for key, rows in tables.items()))
     replay_through(partial(calls.start_call_reactions, store, lexicon=inputs.lexicon), *replays)

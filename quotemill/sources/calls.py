@@ -10,11 +10,8 @@ from quotemill.schemas import CALL_KEY
 
 def call_takes(transcripts: DataFrame) -> DataFrame:
     """The rows that name a ticker and a valid day, as ``(ticker, event_date, call_id, text)``."""
-    return transcripts.select(
-        F.col("symbol").alias("ticker"),
-        iso_date(F.substring("date", 1, 10)).alias("event_date"),
-        "call_id",
-        F.col("content").alias("text"),
+    return transcripts.selectExpr(
+        "symbol AS ticker", f"{iso_date('left(date, 10)')} AS event_date", "call_id", "content AS text"
     ).where("ticker IS NOT NULL AND event_date IS NOT NULL")
 
 

@@ -1,10 +1,9 @@
 """Company profiles and the hand-kept list of covered tickers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.functions import csv
-from quotemill.functions.text import strip
+from quotemill.functions.text import extract, matches, strip
 
 _PROFILE_PATH = r"\Aprofiles/([^/]+)_profile_metadata\.csv\z"
 
@@ -14,21 +13,17 @@ PROFILE_KEYS = {"company_name": "shortName", "sector": "sector", "industry": "in
 
 def company_profiles(files: DataFrame) -> DataFrame:
     """Name, sector and industry from key-value files that have all three keys; the last of a repeated key wins."""
-
-    def entry(cells):
-        return F.struct(strip(F.get(cells, 0)).alias("key"), csv.cell_at(cells, 1).alias("value"))
-
-    def last_entry(key: str):
-        return F.try_element_at(F.filter("entries", lambda item: item["key"] == key), F.lit(-1))
-
-    found = F.struct(*(last_entry(key).alias(name) for name, key in PROFILE_KEYS.items()))
+    last_records = ", ".join(
+        f"try_element_at(filter(entries, entry -> entry.key = '{key}'), -1) AS {name}" for name, key in PROFILE_KEYS.items()
+    )
+    entry = f"struct({strip('cells[0]')} AS key, {csv.cell_at('cells', 1)} AS value)"
     return (
-        files.where(F.col("path").rlike(_PROFILE_PATH) & ~csv.has_open_quote(F.col("content")))
-        .select("path", csv.records(F.col("content")).alias("records"))
-        .select(F.regexp_extract("path", _PROFILE_PATH, 1).alias("ticker"), F.transform("records", entry).alias("entries"))
-        .select("ticker", csv.once(found).alias("found"))
+        files.where(f"{matches('path', _PROFILE_PATH)} AND NOT {csv.has_open_quote('content')}")
+        .selectExpr("path", f"{csv.records('content')} AS records")
+        .selectExpr(f"{extract('path', _PROFILE_PATH)} AS ticker", f"transform(records, cells -> {entry}) AS entries")
+        .selectExpr("ticker", f"{csv.once(f'struct({last_records})')} AS found")
         .where(" AND ".join(f"found.{name} IS NOT NULL" for name in PROFILE_KEYS))
-        .select("ticker", *(strip(F.col(f"found.{name}.value")).alias(name) for name in PROFILE_KEYS))
+        .selectExpr("ticker", *(f"{strip(f'found.{name}.value')} AS {name}" for name in PROFILE_KEYS))
     )
 
 
@@ -39,10 +34,10 @@ def read_ticker_file(spark: SparkSession, path: str) -> DataFrame:
 
 def listed_tickers(ticker_list: DataFrame) -> DataFrame:
     """The list's entries, once each and exactly as written."""
-    return ticker_list.select(F.col("tickers").alias("ticker")).where("ticker IS NOT NULL").distinct()
+    return ticker_list.selectExpr("tickers AS ticker").where("ticker IS NOT NULL").distinct()
 
 
 def ticker_universe(ticker_list: DataFrame) -> DataFrame:
     """The standard symbols: entries that are all letters once stripped and upper-cased."""
-    symbols = ticker_list.select(F.upper(strip(F.col("tickers"))).alias("ticker"))
-    return symbols.where(F.col("ticker").rlike(r"\A\p{L}+\z")).distinct()
+    symbols = ticker_list.selectExpr(f"upper({strip('tickers')}) AS ticker")
+    return symbols.where(matches("ticker", r"\A\p{L}+\z")).distinct()

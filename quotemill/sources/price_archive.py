@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions import csv, text
+from quotemill.functions import csv
 from quotemill.functions.dates import Day, as_date, iso_date, within
 from quotemill.schemas import PRICE_HEADER, QUOTE_COLUMNS
+from quotemill.sources import price_values
 
 HEADER_LINE = ",".join(PRICE_HEADER.values())
 
@@ -15,37 +16,29 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its typed values, and with a ``problem`` if it is malformed."""
-    cells = {name: F.get("cells", position) for position, name in enumerate(PRICE_HEADER)}
-    values = F.struct(
-        iso_date(cells["date"]).alias("date"),
-        F.nullif(cells["ticker"], F.lit("")).alias("ticker"),
-        *((text.volume if name == "volume" else text.price)(cells[name]).alias(name) for name in QUOTE_COLUMNS),
-    )
-    problem = F.when(F.size("cells") != len(cells), f"expected {len(cells)} cells")
-    problem = problem.when(F.col("date").isNull(), "Date is not a valid date")
-    for name in QUOTE_COLUMNS:
-        unreadable = F.col(name).isNull() & ~text.is_missing(cells[name])
-        problem = problem.when(unreadable, f"{PRICE_HEADER[name]} is not a number or is too large")
+def _checked(lines: DataFrame) -> DataFrame:
+    """The data lines, split into cells, each with its ``problem`` if it is malformed."""
+    problem = f"""CASE
+        WHEN size(cells) != {len(PRICE_HEADER)} THEN 'the line does not have {len(PRICE_HEADER)} cells'
+        WHEN date IS NULL THEN 'the date is not valid'
+        WHEN NOT {price_values.are_readable("quote")} THEN 'a value is not a number or is too large' END"""
     return (
-        lines.where(~F.col("line").isin("", HEADER_LINE))
-        .withColumn("cells", F.split("line", ","))
-        .select("*", csv.once(values).alias("values"))
-        .select("line_no", "line", "cells", "values.*")
-        .withColumn("problem", problem)
-        .drop("cells")
+        lines.where(f"line NOT IN ('', '{HEADER_LINE}')")
+        .selectExpr("*", f"""{csv.once("split(line, ',')")} AS cells""")
+        .selectExpr("*", f"{iso_date('cells[0]')} AS date", f"slice(cells, 3, {len(QUOTE_COLUMNS)}) AS quote")
+        .selectExpr("*", f"{problem} AS problem")
     )
 
 
 def price_history(lines: DataFrame) -> DataFrame:
     """The well-formed lines as typed rows. Repeated and revised lines all stay."""
-    return parse_lines(lines).where("problem IS NULL").drop("line", "problem")
+    sound = _checked(lines).where("problem IS NULL")
+    return sound.selectExpr("line_no", "date", f"{csv.cell_at('cells', 1)} AS ticker", *price_values.typed("quote"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``price_history`` sets aside, each with the reason."""
-    return parse_lines(lines).where("problem IS NOT NULL").select("line_no", "line", "problem")
+    return _checked(lines).where("problem IS NOT NULL").select("line_no", "line", "problem")
 
 
 def price_lookup(lines: DataFrame, ticker: str, day: Day) -> DataFrame:
@@ -53,11 +46,10 @@ def price_lookup(lines: DataFrame, ticker: str, day: Day) -> DataFrame:
 
     Lines are picked by their text first, so the scan does the filtering and only matches are parsed.
     """
-    rows = parse_lines(lines.where(F.col("line").contains(f",{ticker},")))
-    rows = rows.where(F.col("problem").isNull() & (F.col("ticker") == ticker))
-    if rows.isEmpty():
+    line, is_ticker = F.col("line"), F.col("ticker") == ticker
+    if price_history(lines.where(line.contains(f",{ticker},"))).where(is_ticker).isEmpty():
         raise ValueError(f"ticker {ticker!r} not found in the price archive")
-    return rows.where(F.col("line").startswith(f"{as_date(day)},{ticker},")).drop("line", "problem")
+    return price_history(lines.where(line.startswith(f"{as_date(day)},{ticker},")))
 
 
 def observed_dates(history: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:
@@ -69,7 +61,7 @@ def stack_prices(matrix: DataFrame) -> DataFrame:
     """Reshape wide downloads, with a column per ticker and field, into a row per download, day and ticker."""
     columns = F.inline(F.arrays_zip("tickers", "field_names", "cells")).alias("ticker", "field", "cell")
     fields = (
-        F.max(F.when((F.col("field") == PRICE_HEADER[name]) & ~F.isnan("cell"), F.col("cell"))).alias(name)
+        F.expr(f"max(IF(field = '{PRICE_HEADER[name]}' AND NOT isnan(cell), cell, NULL)) AS {name}")
         for name in QUOTE_COLUMNS
     )
     return matrix.select("download_id", "date", columns).groupBy("download_id", "date", "ticker").agg(*fields)

@@ -1,99 +1,70 @@
 """Daily price files, ``price_YYYY-MM-DD.csv``. A file loads whole or not at all."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quotemill.functions import csv, text
+from quotemill.functions import csv
 from quotemill.functions.dates import iso_date
-from quotemill.schemas import PRICE_COLUMNS, PRICE_HEADER, QUOTE_COLUMNS
+from quotemill.functions.text import extract, file_name, matches
+from quotemill.schemas import PRICE_HEADER, QUOTE_COLUMNS
+from quotemill.sources import price_values
 from quotemill.sources.scan import spread
 
 _FILE_NAME = r"(?s)\Aprice_(.*)\.csv\z"
 
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Parse and check each price file by its own header; its typed lines are in the array ``lines``.
+    """Parse and check each price file by its own header; its tickers and value cells are in the array ``lines``.
 
     The trading day comes from the file's name, never from its ``Date`` column. A file is judged within
     its own row, so loading all or nothing takes no shuffle.
     """
-    name, header, lines = text.file_name(F.col("path")), F.get("records", 0), F.col("lines")
-    parsed = (
-        spread(files.where(name.rlike(_FILE_NAME)), "file_id")
-        .select("*", csv.records(F.col("content")).alias("records"))
-        .select(
+
+    def place(name: str) -> str:
+        return f"int(array_position(get(records, 0), '{PRICE_HEADER[name]}')) - 1 AS {name}"
+
+    header = f"struct(size(get(records, 0)) AS width, {', '.join(map(place, ('ticker', *QUOTE_COLUMNS)))})"
+    values = ", ".join(f"get(cells, header.{name})" for name in QUOTE_COLUMNS)
+    lines = f"""transform({csv.without_first("records")}, cells -> struct(
+        {csv.cell_at("cells", "header.ticker")} AS ticker, array({values}) AS cells, size(cells) AS width))"""
+    faults = f"""transform(lines, (line, position) -> CASE
+        WHEN line.width > header.width THEN printf('data line %d has more cells than the header', position + 1)
+        WHEN NOT {price_values.are_readable("line.cells")}
+            THEN printf('data line %d has a value that is not a number or is too large', position + 1) END)"""
+    error = f"""CASE
+        WHEN market_date IS NULL THEN 'the file name has no valid date'
+        WHEN {csv.has_open_quote("content")} THEN 'a quote is never closed'
+        WHEN coalesce(header.ticker, -1) < 0 THEN 'the header has no Ticker column'
+        ELSE get(array_compact({faults}), 0) END"""
+    return (
+        spread(files.where(matches(file_name("path"), _FILE_NAME)), "file_id")
+        .selectExpr(
+            "*", f"{iso_date(extract(file_name('path'), _FILE_NAME))} AS market_date", f"{csv.records('content')} AS records"
+        )
+        .selectExpr("*", f"{csv.once(header)} AS header")
+        .selectExpr("*", f"{csv.once(lines)} AS lines")
+        .selectExpr(
             "file_id",
             "path",
             "modified_at",
-            iso_date(F.regexp_extract(name, _FILE_NAME, 1)).alias("market_date"),
-            F.md5("content").alias("file_hash"),
-            csv.has_open_quote(F.col("content")).alias("open_quote"),
-            F.array_contains(header, PRICE_HEADER["ticker"]).eqNullSafe(True).alias("has_ticker"),
-            csv.once(_typed_lines(header, csv.without_first(F.col("records")))).alias("lines"),
+            "get(lines, 0).ticker AS ticker",
+            "market_date",
+            "md5(content) AS file_hash",
+            f"{error} AS error_message",
+            "lines",
         )
     )
 
-    def complaint(flag: str, message: str) -> Column:
-        line_no = F.array_position(lines[flag], True)
-        return F.when(line_no > 0, F.format_string(f"data line %d {message}", line_no))
-
-    error = F.coalesce(
-        F.when(F.col("market_date").isNull(), "the file name has no valid date"),
-        F.when(F.col("open_quote"), "a quote is never closed"),
-        F.when(~F.col("has_ticker"), "the header has no Ticker column"),
-        complaint("too_wide", "has more cells than the header"),
-        complaint("unreadable", "has a value that is not a number or is too large"),
-    )
-    return parsed.select(
-        "file_id",
-        "path",
-        "modified_at",
-        F.get(lines, 0)["ticker"].alias("ticker"),
-        "market_date",
-        "file_hash",
-        error.alias("error_message"),
-        "lines",
-    )
-
-
-def _typed_lines(header: Column, records: Column) -> Column:
-    price_names = F.lit([PRICE_HEADER[name] for name in PRICE_COLUMNS])
-
-    def pick(cells: Column) -> Column:
-        return F.struct(
-            csv.cell_named(cells, header, PRICE_HEADER["ticker"]).alias("ticker"),
-            F.transform(price_names, lambda name: csv.cell_named(cells, header, name)).alias("prices"),
-            csv.cell_named(cells, header, PRICE_HEADER["volume"]).alias("volume"),
-            (F.size(cells) > F.size(header)).alias("too_wide"),
-        )
-
-    def convert(line: Column) -> Column:
-        given = F.filter(F.array_append(line["prices"], line["volume"]), lambda cell: ~text.is_missing(cell))
-        return F.struct(
-            line["ticker"].alias("ticker"),
-            F.transform(line["prices"], text.price).alias("prices"),
-            text.volume(line["volume"]).alias("volume"),
-            line["too_wide"].alias("too_wide"),
-            F.size(given).alias("values_given"),
-        )
-
-    def judge(line: Column) -> Column:
-        values_read = F.size(F.array_compact(line["prices"])) + line["volume"].isNotNull().cast("int")
-        return line.withField("unreadable", values_read < line["values_given"]).dropFields("values_given")
-
-    return F.transform(F.transform(F.transform(records, pick), convert), judge)
-
 
 def price_rows(inspected: DataFrame, *carry: str) -> DataFrame:
     """One Bronze row per data line of the files that passed."""
-    lines = F.posexplode(F.when(F.col("error_message").isNull(), F.col("lines"))).alias("position", "line")
-    values = {name: f"line.prices[{place}]" for place, name in enumerate(PRICE_COLUMNS)} | {"volume": "line.volume"}
-    return inspected.select("file_id", "market_date", "modified_at", *carry, lines).selectExpr(
+    return inspected.selectExpr(
+        "file_id", "market_date", "modified_at", *carry, "posexplode(IF(error_message IS NULL, lines, NULL)) AS (at, line)"
+    ).selectExpr(
         "file_id",
-        "position + 1 AS line_no",
+        "at + 1 AS line_no",
         "line.ticker AS ticker",
         "market_date AS date",
-        *(f"{values[name]} AS {name}" for name in QUOTE_COLUMNS),
+        *price_values.typed("line.cells"),
         "modified_at AS received_at",
         *carry,
     )

@@ -1,10 +1,11 @@
 """Financial statements: wide CSV files with a line per metric and a column per period."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import csv
 from quotemill.functions.dates import iso_date
+from quotemill.functions.text import extract, matches
 from quotemill.operators.keys import first_per_key
 from quotemill.sources.scan import spread
 
@@ -16,21 +17,20 @@ _SECOND_HEADER_CELL = r"\A[^,\n]*+,([0-9-]{10})(?:,|\r?\n|\r?\z)"
 
 def inspect(files: DataFrame) -> DataFrame:
     """Identify each statement file from its path; ``market_date`` is its first period. None fails here."""
-    path = F.col("path")
 
-    def part(group: int) -> Column:
-        return F.concat(F.regexp_extract(path, _LANDING_PATH, group), F.regexp_extract(path, _ARCHIVE_PATH, group))
+    def part(group: int) -> str:
+        return f"{extract('path', _LANDING_PATH, group)} || {extract('path', _ARCHIVE_PATH, group)}"
 
-    return files.where(path.rlike(f"{_LANDING_PATH}|{_ARCHIVE_PATH}")).select(
+    return files.where(matches("path", f"{_LANDING_PATH}|{_ARCHIVE_PATH}")).selectExpr(
         "file_id",
         "path",
         "modified_at",
-        part(1).alias("ticker"),
-        iso_date(F.regexp_extract("content", _SECOND_HEADER_CELL, 1)).alias("market_date"),
-        F.md5("content").alias("file_hash"),
-        F.lit(None).cast("string").alias("error_message"),
-        part(2).alias("report_type"),
-        part(3).alias("freq"),
+        f"{part(1)} AS ticker",
+        f"{iso_date(extract('content', _SECOND_HEADER_CELL))} AS market_date",
+        "md5(content) AS file_hash",
+        "string(NULL) AS error_message",
+        f"{part(2)} AS report_type",
+        f"{part(3)} AS freq",
     )
 
 
@@ -55,46 +55,42 @@ def newest_entries(index: DataFrame) -> DataFrame:
 
 def open_statements(index: DataFrame, files: DataFrame) -> DataFrame:
     """Fetch and parse the newest statements of an index; an unusable one has an ``error_message``."""
-    content, header, lines = F.col("content"), F.get("records", 0), csv.without_first(F.col("records"))
-    error = (
-        F.when(content.isNull(), "the file is missing")
-        .when(csv.has_open_quote(content), "a quote is never closed")
-        .when(F.size("records") < 2, "the file has no data lines")
-        .when(F.array_max(F.transform("records", lambda cells: F.size(cells))) > F.size(header), "a line is too wide")
-    )
+    error = f"""CASE
+        WHEN content IS NULL THEN 'the file is missing'
+        WHEN {csv.has_open_quote("content")} THEN 'a quote is never closed'
+        WHEN size(records) < 2 THEN 'the file has no data lines'
+        WHEN exists(records, cells -> size(cells) > size(records[0])) THEN 'a line has more cells than the header' END"""
     fetched = newest_entries(index).join(files.select("file_id", "content"), "file_id", "left")
     return (
-        spread(fetched, "file_path")
-        .select("*", csv.records(content).alias("records"))
-        .select(
+        spread(fetched, "file_id")
+        .selectExpr("*", f"{csv.records('content')} AS records")
+        .selectExpr(
             "file_id",
-            F.col("file_path").alias("path"),
+            "file_path AS path",
             "ticker",
             "report_type",
             "freq",
             "received_at",
-            error.alias("error_message"),
-            F.transform(csv.without_first(header), iso_date).alias("periods"),
-            lines.alias("lines"),
+            f"{error} AS error_message",
+            f"transform({csv.without_first('get(records, 0)')}, heading -> {iso_date('heading')}) AS periods",
+            f"{csv.without_first('records')} AS lines",
         )
     )
 
 
 def unpivot(statements: DataFrame) -> DataFrame:
     """One row per cell of the usable statements. Values stay text, and a heading that is no date gives null."""
-    usable_lines = F.when(F.col("error_message").isNull(), F.col("lines"))
     return (
-        statements.withColumn("cells", F.explode(usable_lines))
-        .select("*", F.posexplode_outer("periods").alias("position", "period_date"))
-        .where("position IS NOT NULL")
-        .select(
+        statements.selectExpr("*", "explode(IF(error_message IS NULL AND size(periods) > 0, lines, NULL)) AS cells")
+        .selectExpr("*", "posexplode_outer(periods) AS (position, period_date)")
+        .selectExpr(
             "ticker",
             "report_type",
-            csv.cell_at(F.col("cells"), 0).alias("metric"),
+            f"{csv.cell_at('cells', 0)} AS metric",
             "period_date",
-            csv.cell_at(F.col("cells"), F.col("position") + 1).alias("value"),
+            f"{csv.cell_at('cells', 'position + 1')} AS value",
             "freq",
-            F.col("path").alias("source_file_path"),
+            "path AS source_file_path",
             "received_at",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import Day, as_date, iso_date
-from quotemill.functions.text import file_name
+from quotemill.functions.text import extract, file_name, matches
 from quotemill.kernels import pdf
 from quotemill.operators.keys import first_per_key
 from quotemill.schemas import CALL_KEY
@@ -18,23 +18,23 @@ _TEXT_TREE_PATH = r"/ticker=([^/]+)/date=([^/]+)/content\.txt\z"
 
 
 def _named(files: DataFrame) -> DataFrame:
-    name = file_name(F.col("path"))
-    return files.where(name.rlike(_FILE_NAME)).withColumns(
-        {"ticker": F.regexp_extract(name, _FILE_NAME, 1), "date_text": F.regexp_extract(name, _FILE_NAME, 2)}
+    name = file_name("path")
+    return files.where(matches(name, _FILE_NAME)).selectExpr(
+        "*", f"{extract(name, _FILE_NAME, 1)} AS ticker", f"{extract(name, _FILE_NAME, 2)} AS date_text"
     )
 
 
 def inspect(files: DataFrame) -> DataFrame:
     """Identify each PDF from its name. Its content is only hashed, so a broken file passes."""
-    date = iso_date(F.col("date_text"))
-    return _named(files).select(
+    date = iso_date("date_text")
+    return _named(files).selectExpr(
         "file_id",
         "path",
         "modified_at",
         "ticker",
-        date.alias("market_date"),
-        F.md5("content").alias("file_hash"),
-        F.when(date.isNull(), "the file name has no valid date").alias("error_message"),
+        f"{date} AS market_date",
+        "md5(content) AS file_hash",
+        f"IF({date} IS NULL, 'the file name has no valid date', NULL) AS error_message",
     )
 
 
@@ -110,8 +110,8 @@ def extract_text(
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
     """Import texts that were extracted elsewhere and lie in ``ticker=T/date=D/content.txt``."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="content.txt").load(root)
-    return files.select(
-        F.regexp_extract("path", _TEXT_TREE_PATH, 1).alias("ticker"),
-        iso_date(F.regexp_extract("path", _TEXT_TREE_PATH, 2)).alias("event_date"),
-        F.col("content").cast("string").alias("text"),
+    return files.selectExpr(
+        f"{extract('path', _TEXT_TREE_PATH, 1)} AS ticker",
+        f"{iso_date(extract('path', _TEXT_TREE_PATH, 2))} AS event_date",
+        "string(content) AS text",
     ).where("event_date IS NOT NULL")

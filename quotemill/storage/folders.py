@@ -10,8 +10,7 @@ class Folder:
     """A folder reached with the session's Hadoop settings. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(root).toString()
@@ -30,13 +29,6 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
 
-    def make_temporary(self, label: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self.make(name)
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
@@ -71,3 +63,17 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object makes, under a name of its own. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/quotemill-{label}-{uuid.uuid4().hex}")
+        self.make()
+        self._fs.deleteOnExit(self._child(""))
+
+    def discard(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._fs.delete(self._child(""), True)
+        self._fs.cancelDeleteOnExit(self._child(""))

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.storage.folders import Folder
+from quotemill.storage.folders import TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"quotemill-{label}")
+    return TemporaryFolder(spark, _shared_root(spark), label).path
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,16 +25,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table. This cuts their lineage and tells the optimizer their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. What a lost executor held is recomputed."""
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, for jobs that run for days and would pile up scratch tables.
+
+    Unlike a cache, the table shows every reader the same rows even if an executor is lost and a source
+    file has changed since.
+    """
+    folder = TemporaryFolder(rows.sparkSession, _shared_root(rows.sparkSession), label)
     try:
-        yield rows.persist()
+        yield _written(rows, folder.path)
     finally:
-        rows.unpersist()
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

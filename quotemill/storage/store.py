@@ -10,19 +10,21 @@ import datetime as dt
 import json
 import threading
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import Day, as_date, within
 from quotemill.operators.keys import without_keys
 from quotemill.schemas import Table
 from quotemill.storage.folders import Folder
 from quotemill.storage.scratch import scratch_folder
 
-PERIOD_SETTING = "spark.quotemill.partitionPeriod"
-PERIODS = ("day", "month", "quarter", "year")
+# The periods that tables can be partitioned by, each with the size of table from which it is the best choice.
+PERIODS = {"day": 2**38, "month": 2**33, "year": 0}
 
 _publishing = threading.Lock()
 
@@ -59,6 +61,13 @@ class Snapshot:
         paths = [folder if ":/" in folder else f"{self._root(table)}/{folder}" for folder in folders]
         return reader.parquet(*paths).selectExpr(*table.columns)
 
+    def read_between(self, table: Table, start: Day, end: Day) -> DataFrame:
+        """A partitioned table's rows in a date range, ends included. Other partitions are not even listed."""
+        periods = sorted({as_date(folder.rpartition("=")[2]) for folder in self._folders(table)})
+        first = max(bisect_right(periods, as_date(start)) - 1, 0)
+        overlapping = periods[first : bisect_right(periods, as_date(end))]
+        return self.read(table, overlapping).where(within(table.partition_date, start, end))
+
     def periods_of(self, table: Table, rows: DataFrame) -> list[dt.date] | None:
         """The partitions that rows fall into, at most one per calendar day; ``None`` if the table has none."""
         if not table.partition_date:
@@ -139,22 +148,21 @@ class Change(Snapshot):
 class Store:
     """One layer of the lake, such as Bronze.
 
-    Dated tables are partitioned by ``period``, which is fixed when the store is first written. It defaults
-    to the setting ``spark.quotemill.partitionPeriod``, or else to month. An upsert rewrites the partitions
-    that it touches, so choose ``day`` where a month is large.
+    Dated tables are partitioned by ``period``, which is fixed when the store is first written. An upsert
+    rewrites the partitions that it touches, so large tables want a short one; see ``period_for``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {', '.join(PERIODS)}, got {period!r}")
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._period = period or spark.conf.get(PERIOD_SETTING, "month")
-        if self._period not in PERIODS:
-            raise ValueError(f"period must be one of {', '.join(PERIODS)}, got {self._period!r}")
+        self._period = period
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Store":
+    def scratch(cls, spark: SparkSession, label: str, period: str = "month") -> "Store":
         """An empty store that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, label))
+        return cls(spark, scratch_folder(spark, label), period)
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.folder, self._latest())
@@ -204,6 +212,11 @@ class Store:
             self.folder.write_text(f"_versions/{latest['version']:012d}.json", json.dumps(latest))
 
 
+def period_for(table_bytes: int) -> str:
+    """The shortest period that still gives partitions of some hundred megabytes, for a few years of data."""
+    return next(period for period, from_bytes in PERIODS.items() if table_bytes >= from_bytes)
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in order and with their types; those that ``rows`` lack are null."""
     present = set(rows.columns)

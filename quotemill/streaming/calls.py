@@ -52,7 +52,7 @@ def read_call_reactions(gold: Store) -> DataFrame:
             *CALL_KEY,
             "call_id",
             "sentiment_polarity",
-            sentiment_bucket(F.col("sentiment_polarity")).alias("sentiment_bucket"),
+            sentiment_bucket(),
             F.col("close").alias("close_on_event"),
             F.col("volume").alias("volume_on_event"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.jobs.bronze import ingest_available, inspect_deliveries, load
 from quotemill.schemas import INGESTION_AUDIT
 from quotemill.sources.landing import Landing
-from quotemill.storage.scratch import cached
+from quotemill.storage.scratch import staged
 from quotemill.storage.store import Change, Store
 from quotemill.streaming import runner
 
@@ -16,7 +16,7 @@ def start_ingestion(bronze: Store, deliveries: Landing, poll_seconds: float | No
 
     def apply(change: Change, receipts: DataFrame) -> None:
         audited = change.read(INGESTION_AUDIT).select("source", "file_id")
-        with cached(receipts.join(audited, ["source", "file_id"], "left_anti")) as new:
+        with staged(receipts.join(audited, ["source", "file_id"], "left_anti"), "receipts") as new:
             load(change, new)
 
     return runner.start(inspect_deliveries(deliveries), bronze, "ingestion", apply, poll_seconds)

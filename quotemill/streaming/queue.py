@@ -11,7 +11,7 @@ from quotemill.operators.keys import first_per_key
 from quotemill.schemas import QUEUE_OUTCOMES
 from quotemill.session import shuffle_partitions
 from quotemill.sources.landing import Landing
-from quotemill.storage.scratch import cached
+from quotemill.storage.scratch import staged
 from quotemill.storage.store import Store
 from quotemill.streaming import runner
 
@@ -51,10 +51,10 @@ def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: in
         pending = messages.where("status = 'PENDING'").join(change.read(QUEUE_OUTCOMES).select("id"), "id", "left_anti")
         if batch_size is not None:
             pending = pending.orderBy("created_at", "id").limit(batch_size)
-        with cached(_notices(pending)) as notices:
+        with staged(_notices(pending), "notices") as notices:
             count = notices.count()
             if count:
-                with cached(_with_receipts(notices, landing)) as handled:
+                with staged(_with_receipts(notices, landing), "receipts") as handled:
                     load(change, handled.where("file_id IS NOT NULL"), "message_id")
                     append_numbered(change, {QUEUE_OUTCOMES: _outcomes(handled)})
     return count
