@@ -40,17 +40,17 @@ def predict_reactions(takes: DataFrame, daily: DataFrame, test_from: Day) -> Dat
     unseen = _scores(training, counts, _weight(F.col("uses") - 1, F.expr("rises - int(went_up)"), base_rate))
     slope, intercept = _calibration(unseen, base_rate)
     scored = _scores(calls.where(~is_training), counts, _weight(F.col("uses"), F.col("rises"), base_rate))
-    probability = 1 / (1 + F.exp(-(F.col("score") * slope + intercept)))
-    return scored.select(*CALL_KEY, "went_up", rounded(probability, 9).alias("up_probability"))
+    odds = scored.withColumn("log_odds", F.col("score") * slope + intercept)
+    return odds.selectExpr(*CALL_KEY, "went_up", f"{rounded('1 / (1 + exp(-log_odds))', 9)} AS up_probability")
 
 
 def _labelled_calls(takes: DataFrame, daily: DataFrame) -> DataFrame:
     """The first take of each call that has words and a next day, with its distinct hashed phrases."""
-    hashes = F.col("hashes")
-    pairs = F.transform(hashes, lambda word, place: F.hash(word, F.get(hashes, place + 1)))
-    features = F.array_distinct(F.transform(F.concat(hashes, pairs), lambda phrase: F.pmod(phrase, F.lit(FEATURES))))
-    hashed = takes.withColumn("hashes", F.transform(words(F.lower("text")), lambda word: F.hash(word)))
-    calls = first_per_key(hashed.select(*CALL_KEY, "call_id", features.alias("features")), CALL_KEY, [F.asc("call_id")])
+    phrases = "hashes || transform(hashes, (word, place) -> hash(word, get(hashes, place + 1)))"
+    hashed = takes.selectExpr("*", f"transform({words('lower(text)')}, word -> hash(word)) AS hashes").selectExpr(
+        *CALL_KEY, "call_id", f"array_distinct(transform({phrases}, phrase -> pmod(phrase, {FEATURES}))) AS features"
+    )
+    calls = first_per_key(hashed, CALL_KEY, [F.asc("call_id")])
     outcomes = daily.selectExpr("ticker", "date AS event_date", "next_1d_return > 0 AS went_up")
     return calls.where("size(features) > 0").join(outcomes.where("went_up IS NOT NULL"), list(CALL_KEY))
 

@@ -32,20 +32,29 @@ def _standardized_points(returns: DataFrame, min_returns: int) -> DataFrame:
         F.expr(annual_volatility("var_samp(daily_return)")).alias("annual_vol"),
     )
     figures = materialize(figures.where(F.col("n_obs") >= min_returns), "risk")
-    axes = {"x": "annual_return", "y": "annual_vol"}
-    scales = figures.select(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in axes.values())).first()
+    values = {"x": F.round("annual_return", 12), "y": F.round("annual_vol", 12)}
+    scales = figures.select(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values.values())).first()
     return figures.withColumns(
         {
-            axis: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for (axis, name), (mean, deviation) in zip(axes.items(), scales)
+            axis: (value - _steadied(mean)) / _steadied(deviation) if deviation else F.lit(0.0)
+            for (axis, value), (mean, deviation) in zip(values.items(), scales)
         }
     )
 
 
+def _steadied(statistic: float) -> float:
+    """Drop the last digits, which depend on the order of summation and could tip a tie."""
+    return float(f"{statistic:.10g}")
+
+
+def _exact_mean(axis: str) -> Column:
+    return F.expr(f"double(avg(CAST({axis} AS decimal(28,18))))")
+
+
 def _starting_centers(points: DataFrame, clusters: int) -> np.ndarray:
     """Weighted k-means on the histogram, adding one center at a time where the error is largest."""
     bins = [F.floor(F.atan(axis) * _BINS_PER_RADIAN).alias(f"{axis}_bin") for axis in ("x", "y")]
-    histogram = sorted(points.groupBy(*bins).agg(F.avg("x"), F.avg("y"), F.count("*")).collect())
+    histogram = sorted(points.groupBy(*bins).agg(_exact_mean("x"), _exact_mean("y"), F.count("*")).collect())
     if not histogram:
         return np.empty((0, 2))
     cells, weights = np.array(histogram)[:, 2:4], np.array(histogram)[:, 4]
@@ -73,7 +82,7 @@ def _settle(points: DataFrame, centers: np.ndarray, clusters: int) -> np.ndarray
             points.withColumn("nearest", _nearest(centers))
             .groupBy("nearest.cluster")
             .agg(
-                F.array(F.avg("x"), F.avg("y")).alias("mean"),
+                F.array(_exact_mean("x"), _exact_mean("y")).alias("mean"),
                 F.count("*").alias("members"),
                 F.count_if(moved).alias("moved"),
                 F.expr("IF(min(x) < max(x) OR min(y) < max(y), max(struct(nearest.distance, x, y)), NULL) AS outlier"),

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,21 @@ def returns_of(spark: SparkSession, series: dict) -> DataFrame:
     return small_frame(spark, records, "ticker string, date date, daily_return double")
 
 
+def factor_returns(tickers: int, days: int, groups: int, noise: float) -> dict[str, np.ndarray]:
+    """Return series that share a market move and, taking turns, one of some group moves. A few days are NaN."""
+    draw = np.random.default_rng(tickers)
+    market, moves = draw.normal(size=days), draw.normal(size=(groups, days))
+    matrix = (0.5 * market + moves[np.arange(tickers) % groups] + noise * draw.normal(size=(tickers, days))) / 100
+    matrix[draw.random(matrix.shape) < 0.02] = np.nan
+    return {f"T{number:03d}": values for number, values in enumerate(matrix)}
+
+
+def unit_vectors(series: dict[str, np.ndarray]) -> np.ndarray:
+    """Each series less its mean, with 0 for NaN, scaled to length 1."""
+    centered = np.nan_to_num([values - np.nanmean(values) for values in series.values()])
+    return centered / np.linalg.norm(centered, axis=1, keepdims=True)
+
+
 def deliveries(spark: SparkSession, table: schemas.Table, *files: tuple) -> DataFrame:
     """Deliveries from ``(path, content)`` pairs, numbered from 1 and an hour apart."""
     records = [
