@@ -113,7 +113,9 @@ class MarketQueries:
 
     def get_date_range(self) -> DataFrame:
         """One row with the calendar's first and last trading day."""
-        return self.gold["dim_date"].where("is_trading_day").selectExpr("min(date) AS min_date", "max(date) AS max_date")
+        return self.gold["dim_date"].where("is_trading_day").selectExpr(
+            "min(date) AS min_date", "max(date) AS max_date"
+        )
 
     def _ticker_days(self, name: str, ticker: str, start: Day, end: Day) -> DataFrame:
         return self.gold[name].where(F.col("ticker") == ticker).where(within("date", start, end))

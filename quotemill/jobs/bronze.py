@@ -64,7 +64,8 @@ def inspect_deliveries(landing: Landing) -> DataFrame:
 
     def inspect(source: str, files: DataFrame) -> DataFrame:
         rows = F.size("lines") if source == "price" else F.lit(1)
-        return _READERS[source].inspect(files).withColumn("rows_loaded", F.when(passed, rows).otherwise(0).cast("bigint"))
+        rows_loaded = F.when(passed, rows).otherwise(0).cast("bigint")
+        return _READERS[source].inspect(files).withColumn("rows_loaded", rows_loaded)
 
     return landing.map(inspect).union().withColumn("status", F.when(passed, "SUCCESS").otherwise("FAILED"))
 
@@ -74,7 +75,9 @@ def load(change: Change, receipts: DataFrame, *told_apart_by: str) -> LoadReport
 
     If a file is loaded more than once, ``told_apart_by`` names the columns that give its rows distinct ids.
     """
-    totals = receipts.selectExpr("count(*)", "count(error_message)", "coalesce(sum(rows_loaded), 0)", "collect_set(source)")
+    totals = receipts.selectExpr(
+        "count(*)", "count(error_message)", "coalesce(sum(rows_loaded), 0)", "collect_set(source)"
+    )
     *counts, sources = totals.collect()[0]
     of = {source: receipts.where(F.col("source") == source) for source in sources}
     additions = {}

@@ -34,7 +34,9 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
         raise GoldBuildError(f"there is no Silver data in {silver.folder.path}")
     planned = Gold.derived(gold.spark, _Sources(*datasets, profiles, listed))
     with gold.change() as change:
-        run_together(gold.spark, (partial(change.replace, entry.table, planned[name]) for name, entry in TABLES.items()))
+        run_together(
+            gold.spark, (partial(change.replace, entry.table, planned[name]) for name, entry in TABLES.items())
+        )
         written = Gold.stored(change)
         report = verify_gold(written)
         if report.failures:

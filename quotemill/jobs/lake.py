@@ -42,7 +42,9 @@ class StageFailed(RuntimeError):
     """A stage failed and the later ones were not run; ``outcomes`` has one entry per stage."""
 
     def __init__(self, outcomes: list[StageOutcome]):
-        super().__init__("; ".join(f"{outcome.stage} {outcome.status} {outcome.detail}".strip() for outcome in outcomes))
+        super().__init__(
+            "; ".join(f"{outcome.stage} {outcome.status} {outcome.detail}".strip() for outcome in outcomes)
+        )
         self.outcomes = outcomes
 
 

@@ -33,7 +33,10 @@ class Holiday:
     def falls_on(self, date: str) -> Column:
         if self.day is not None:
             return F.expr(f"month({date}) = {self.month:d} AND day({date}) = {self.day:d}")
-        in_week = f"day({date}) + 7 > day(last_day({date}))" if self.nth == LAST else f"ceil(day({date}) / 7) = {self.nth:d}"
+        if self.nth == LAST:
+            in_week = f"day({date}) + 7 > day(last_day({date}))"
+        else:
+            in_week = f"ceil(day({date}) / 7) = {self.nth:d}"
         return F.expr(f"month({date}) = {self.month:d} AND weekday({date}) = {self.weekday:d} AND {in_week}")
 
 

@@ -55,7 +55,7 @@ def _inflections(stem: str) -> set[str]:
 
 
 def score_english(takes: DataFrame) -> DataFrame:
-    """Score the first take of each call with the built-in word list. Contractions such as "isn't" negate."""
+    """Score the first take of each call with the built-in word list. Short forms such as "isn't" negate."""
     spelled_out = takes.withColumn("text", F.regexp_replace("text", r"[nN]['’][tT]\b", " not"))
     return score_calls(spelled_out, english_lexicon(takes.sparkSession))
 

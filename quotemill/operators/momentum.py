@@ -33,9 +33,10 @@ def momentum_signals(
     )
     # The close is above its mean if it is above the total when taken as many times.
     scaled = {n: f"close * int(count_{n})" for n in spans}
+    above, below = ({n: f"{scaled[n]} {sign} total_{n}" for n in spans} for sign in "><")
     trend = f"""CASE
-        WHEN {scaled[short]} > total_{short} THEN IF({scaled[long]} > total_{long}, 'STRONG_UPTREND', 'WEAK_UPTREND')
-        WHEN {scaled[short]} < total_{short} THEN IF({scaled[long]} < total_{long}, 'STRONG_DOWNTREND', 'WEAK_DOWNTREND')
+        WHEN {above[short]} THEN IF({above[long]}, 'STRONG_UPTREND', 'WEAK_UPTREND')
+        WHEN {below[short]} THEN IF({below[long]}, 'STRONG_DOWNTREND', 'WEAK_DOWNTREND')
         ELSE 'NEUTRAL' END"""
     return sums.dropna(subset=[f"close_{n}" for n in horizons]).selectExpr(
         *PRICE_KEY,

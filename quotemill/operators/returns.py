@@ -21,7 +21,8 @@ def with_returns(prices: DataFrame) -> DataFrame:
     """Add the previous close, the daily return, and the returns to one and five rows later."""
     order = by_ticker()
     offsets = {"prev_close": -1, "next_close": 1, "fifth_close": 5}
-    return prices.withColumns({name: F.lead("close", offset).over(order) for name, offset in offsets.items()}).selectExpr(
+    neighbours = {name: F.lead("close", offset).over(order) for name, offset in offsets.items()}
+    return prices.withColumns(neighbours).selectExpr(
         "* EXCEPT (next_close, fifth_close)",
         f"{price_change('close', 'prev_close')} AS daily_return",
         f"{price_change('next_close', 'close')} AS next_1d_return",

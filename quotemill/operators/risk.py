@@ -81,9 +81,8 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
         .selectExpr("*", "pow(decay, step) AS weight")
         .withColumn("own", terms.over(in_block) * F.col("weight"))
         .withColumn("left_over", F.expr(f"last(IF(step = {block_length - 1}, own, NULL), true)").over(before))
-        .selectExpr(
-            *PRICE_KEY, "daily_return", f"{annual_volatility('own + coalesce(left_over, 0) * decay * weight')} AS ewma_vol"
-        )
+        .selectExpr("*", "own + coalesce(left_over, 0) * decay * weight AS variance")
+        .selectExpr(*PRICE_KEY, "daily_return", f"{annual_volatility('variance')} AS ewma_vol")
     )
 
 

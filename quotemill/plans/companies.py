@@ -56,12 +56,16 @@ def fundamental_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).gold["v_fundamental_history"]
 
 
-def get_history(spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, cutoff: str = "2024-06-30") -> DataFrame:
+def get_history(
+    spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, cutoff: str = "2024-06-30"
+) -> DataFrame:
     """One ticker's point-in-time financials for every price day up to a cutoff."""
     return Inputs(spark, data_dir).queries.get_history(ticker, cutoff)
 
 
-def get_quarterly(spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, start_year: int = 2018) -> DataFrame:
+def get_quarterly(
+    spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, start_year: int = 2018
+) -> DataFrame:
     """One ticker's key figures from a year on."""
     return Inputs(spark, data_dir).queries.get_quarterly(ticker, start_year)
 
@@ -91,7 +95,9 @@ def sector_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.sector_quarterly(inputs.prices, inputs.gold["dim_ticker"])
 
 
-def sector_rotation(spark: SparkSession, data_dir: str, year: int | None = None, quarter: int | None = None) -> DataFrame:
+def sector_rotation(
+    spark: SparkSession, data_dir: str, year: int | None = None, quarter: int | None = None
+) -> DataFrame:
     """The sectors ranked by their change on the quarter before, for all quarters or one."""
     return Inputs(spark, data_dir).queries.get_sector_rotation(year, quarter)
 

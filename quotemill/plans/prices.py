@@ -18,7 +18,9 @@ def market_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).gold["v_market_daily_summary"]
 
 
-def get_daily_summary(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+def get_daily_summary(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
     """The market summary for a date range, oldest first."""
     return Inputs(spark, data_dir).queries.get_daily_summary(start, end)
 
@@ -28,7 +30,9 @@ def get_market_overview(spark: SparkSession, data_dir: str, day: str = "2024-01-
     return Inputs(spark, data_dir).queries.get_market_overview(day)
 
 
-def market_period_kpis(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+def market_period_kpis(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
     """The market's headline figures for a period."""
     return Inputs(spark, data_dir).queries.get_period_kpis(start, end)
 
@@ -39,7 +43,11 @@ def latest_quote(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
 
 
 def get_ticker_price(
-    spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, start: str = DEFAULT_START, end: str = "2024-06-30"
+    spark: SparkSession,
+    data_dir: str,
+    ticker: str = DEFAULT_TICKER,
+    start: str = DEFAULT_START,
+    end: str = "2024-06-30",
 ) -> DataFrame:
     """One ticker's prices and returns for a date range."""
     return Inputs(spark, data_dir).queries.get_ticker_price(ticker, start, end)

@@ -20,7 +20,9 @@ def malformed_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_archive.malformed_lines(Inputs(spark, data_dir).table(schemas.PRICE_ARCHIVE))
 
 
-def price_lookup(spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, day: str = "2024-01-16") -> DataFrame:
+def price_lookup(
+    spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER, day: str = "2024-01-16"
+) -> DataFrame:
     """One ticker's archived rows for one day; an unknown ticker is an error."""
     return price_archive.price_lookup(Inputs(spark, data_dir).table(schemas.PRICE_ARCHIVE), ticker, day)
 
@@ -62,7 +64,9 @@ def transcripts_in_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(schemas.CALL_LIBRARY)
 
 
-def list_transcripts(spark: SparkSession, data_dir: str, ticker: str | None = None, year: int | None = 2024) -> DataFrame:
+def list_transcripts(
+    spark: SparkSession, data_dir: str, ticker: str | None = None, year: int | None = 2024
+) -> DataFrame:
     """The available PDFs by ticker and date."""
     return transcripts.catalog(Inputs(spark, data_dir).table(schemas.TRANSCRIPT_FILES), ticker, year)
 

@@ -17,5 +17,6 @@ WITH texts AS (
 )
 SELECT source, file_id, path, open_quote, line_no,
        [CASE WHEN cell LIKE '"%' THEN replace(regexp_replace(cell, '^"(([^"]|"")*)"?', '\1'), '""', '"') ELSE cell END
-        FOR cell IN regexp_extract_all(',' || regexp_replace(line, '\r?\n$', ''), ',(("([^"]|"")*"?)?[^,]*)', 1)] AS cells
+        FOR cell IN regexp_extract_all(',' || regexp_replace(line, '\r?\n$', ''), ',(("([^"]|"")*"?)?[^,]*)', 1)
+       ] AS cells
 FROM numbered

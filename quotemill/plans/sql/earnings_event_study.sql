@@ -10,5 +10,6 @@ WITH abnormal AS (
     JOIN abnormal AS nearby ON nearby.ticker = call_day.ticker AND abs(nearby.position - call_day.position) <= 5
     GROUP BY ALL
 )
-SELECT *, sum(avg_abnormal_return) OVER (PARTITION BY sentiment_bucket ORDER BY day_offset) AS cumulative_abnormal_return
+SELECT *,
+       sum(avg_abnormal_return) OVER (PARTITION BY sentiment_bucket ORDER BY day_offset) AS cumulative_abnormal_return
 FROM offsets

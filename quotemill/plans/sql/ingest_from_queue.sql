@@ -1,6 +1,7 @@
 WITH notices AS (
     SELECT id, msg_type, CASE WHEN json_valid(payload) THEN payload END AS body,
-           CASE WHEN json_type(body, '$.filepath') = 'VARCHAR' THEN json_extract_string(body, '$.filepath') END AS filepath
+           CASE WHEN json_type(body, '$.filepath') = 'VARCHAR'
+                THEN json_extract_string(body, '$.filepath') END AS filepath
     FROM queue_messages
     WHERE status = 'PENDING'
 ), newest AS (
@@ -11,13 +12,14 @@ WITH notices AS (
         UNION ALL SELECT 'transcript', file_id, path, modified_at FROM transcript_files
     )
     QUALIFY row_number() OVER (PARTITION BY source, path ORDER BY modified_at DESC, file_id DESC) = 1
-), judged AS (
+), outcomes AS (
     SELECT id, msg_type, filepath, coalesce(rows_loaded, 0) AS rows_loaded,
            CASE WHEN filepath IS NULL THEN 'bad_payload'
-                WHEN coalesce(msg_type, '') NOT IN ('price_file', 'fundamental_file', 'transcript_file') THEN 'unknown_type'
+                WHEN coalesce(msg_type, '') NOT IN ('price_file', 'fundamental_file', 'transcript_file')
+                    THEN 'unknown_type'
                 WHEN file_id IS NULL THEN 'missing_file'
                 WHEN status IS DISTINCT FROM 'SUCCESS' THEN 'bad_file' END AS reason
     FROM notices LEFT JOIN newest USING (msg_type, filepath) LEFT JOIN delivery_verdicts USING (source, file_id)
 )
 SELECT id, msg_type, filepath, CASE WHEN reason IS NULL THEN 'DONE' ELSE 'FAILED' END AS status, reason, rows_loaded
-FROM judged
+FROM outcomes

@@ -7,7 +7,8 @@ WITH archive AS (
 )
 SELECT ticker, date,
        CASE WHEN received_at IS NULL THEN 'only_archive' WHEN line_no IS NULL THEN 'only_silver'
-            WHEN (archive.close, archive.volume) IS DISTINCT FROM (silver.close, silver.volume) THEN 'differs' END AS finding,
+            WHEN (archive.close, archive.volume) IS DISTINCT FROM (silver.close, silver.volume) THEN 'differs'
+       END AS finding,
        archive.close AS archive_close, silver.close AS silver_close,
        archive.volume AS archive_volume, silver.volume AS silver_volume
 FROM archive FULL JOIN silver USING (ticker, date)

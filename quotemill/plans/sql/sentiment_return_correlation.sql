@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT sector, year(event_date)::INTEGER AS year, sentiment_polarity AS x, next_1d_return AS y1, next_5d_return AS y5
+    SELECT sector, year(event_date)::INTEGER AS year,
+           sentiment_polarity AS x, next_1d_return AS y1, next_5d_return AS y5
     FROM earnings_reaction LEFT JOIN dim_ticker USING (ticker)
     WHERE x + y1 + y5 IS NOT NULL
 )

@@ -14,7 +14,8 @@ PROFILE_KEYS = {"company_name": "shortName", "sector": "sector", "industry": "in
 def company_profiles(files: DataFrame) -> DataFrame:
     """Name, sector and industry from key-value files that have all three keys; the last of a repeated key wins."""
     last_records = ", ".join(
-        f"try_element_at(filter(entries, entry -> entry.key = '{key}'), -1) AS {name}" for name, key in PROFILE_KEYS.items()
+        f"try_element_at(filter(entries, entry -> entry.key = '{key}'), -1) AS {name}"
+        for name, key in PROFILE_KEYS.items()
     )
     entry = f"struct({strip('cells[0]')} AS key, {csv.cell_at('cells', 1)} AS value)"
     return (

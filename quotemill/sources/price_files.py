@@ -15,7 +15,7 @@ _FILE_NAME = r"(?s)\Aprice_(.*)\.csv\z"
 def inspect(files: DataFrame) -> DataFrame:
     """Parse and check each price file by its own header; its tickers and value cells are in the array ``lines``.
 
-    The trading day comes from the file's name, never from its ``Date`` column. A file is judged within
+    The trading day comes from the file's name, never from its ``Date`` column. A file is checked within
     its own row, so loading all or nothing takes no shuffle.
     """
 
@@ -37,9 +37,8 @@ def inspect(files: DataFrame) -> DataFrame:
         ELSE get(array_compact({faults}), 0) END"""
     return (
         spread(files.where(matches(file_name("path"), _FILE_NAME)), "file_id")
-        .selectExpr(
-            "*", f"{iso_date(extract(file_name('path'), _FILE_NAME))} AS market_date", f"{csv.records('content')} AS records"
-        )
+        .selectExpr("*", f"{iso_date(extract(file_name('path'), _FILE_NAME))} AS market_date")
+        .selectExpr("*", f"{csv.records('content')} AS records")
         .selectExpr("*", f"{csv.once(header)} AS header")
         .selectExpr("*", f"{csv.once(lines)} AS lines")
         .selectExpr(
@@ -57,11 +56,10 @@ def inspect(files: DataFrame) -> DataFrame:
 
 def price_rows(inspected: DataFrame, *carry: str) -> DataFrame:
     """One Bronze row per data line of the files that passed."""
-    return inspected.selectExpr(
-        "file_id", "market_date", "modified_at", *carry, "posexplode(IF(error_message IS NULL, lines, NULL)) AS (at, line)"
-    ).selectExpr(
+    lines = inspected.selectExpr("*", "posexplode(IF(error_message IS NULL, lines, NULL)) AS (position, line)")
+    return lines.selectExpr(
         "file_id",
-        "at + 1 AS line_no",
+        "position + 1 AS line_no",
         "line.ticker AS ticker",
         "market_date AS date",
         *price_values.typed("line.cells"),

@@ -18,4 +18,6 @@ def are_readable(cells: str) -> str:
 def typed(cells: str) -> list[str]:
     """The cells as named, typed columns."""
     converters = (text.price if name in PRICE_COLUMNS else text.volume for name in QUOTE_COLUMNS)
-    return [f"{convert(f'get({cells}, {place})')} AS {QUOTE_COLUMNS[place]}" for place, convert in enumerate(converters)]
+    return [
+        f"{convert(f'get({cells}, {place})')} AS {QUOTE_COLUMNS[place]}" for place, convert in enumerate(converters)
+    ]

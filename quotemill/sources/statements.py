@@ -59,7 +59,8 @@ def open_statements(index: DataFrame, files: DataFrame) -> DataFrame:
         WHEN content IS NULL THEN 'the file is missing'
         WHEN {csv.has_open_quote("content")} THEN 'a quote is never closed'
         WHEN size(records) < 2 THEN 'the file has no data lines'
-        WHEN exists(records, cells -> size(cells) > size(records[0])) THEN 'a line has more cells than the header' END"""
+        WHEN exists(records, cells -> size(cells) > size(records[0]))
+            THEN 'a line has more cells than the header' END"""
     fetched = newest_entries(index).join(files.select("file_id", "content"), "file_id", "left")
     return (
         spread(fetched, "file_id")

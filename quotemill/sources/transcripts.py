@@ -103,7 +103,8 @@ def extract_text(
     documents = entries.join(files.select("file_id", "content"), "file_id", "left")
     return spread(documents.selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "content"), "path").mapInArrow(
         partial(pdf.extract_batches, read_pages=read_pages),
-        "ticker string, event_date date, file_id bigint, path string, page_count int, text string, error_message string",
+        "ticker string, event_date date, file_id bigint, path string, "
+        "page_count int, text string, error_message string",
     )
 
 

@@ -39,7 +39,8 @@ def start_queue_consumer(
         while consume(bronze, arrived, open_landing(), batch_size) == batch_size:
             pass
 
-    return runner.writer(messages.where("status = 'PENDING'"), bronze, "queue", poll_seconds).foreachBatch(drain).start()
+    pending = messages.where("status = 'PENDING'")
+    return runner.writer(pending, bronze, "queue", poll_seconds).foreachBatch(drain).start()
 
 
 def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: int | None = 100) -> int:

@@ -29,16 +29,16 @@ LEXICON = [
 ]
 
 
-def write_tables(folder: Path, seed: int = 0) -> None:
-    """Write all twelve source tables."""
+def tables(seed: int = 0) -> dict[schemas.Table, list[tuple]]:
+    """The rows of all twelve source tables."""
     draw = random.Random(seed)
     files = {
         schemas.PRICE_FILES: _deliveries(draw, _price_files(draw)),
         schemas.STATEMENT_FILES: _deliveries(draw, _statement_files(draw)),
         schemas.TRANSCRIPT_FILES: _deliveries(draw, _transcript_files(draw)),
     }
-    entries = [*TICKERS[:-1], " flat\t", " écu", "#N/A", "", None, "TWO WORDS", "ZQXA"]
-    tables = {
+    entries = [*TICKERS[:-1], " flat\t", "\u00a0écu", "#N/A", "", None, "TWO WORDS", "ZQXA"]
+    return {
         **files,
         schemas.PRICE_LOG: _numbered(draw, _price_log(draw)),
         schemas.PRICE_ARCHIVE: _numbered(draw, _archive(draw)),
@@ -50,8 +50,6 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         schemas.QUEUE_MESSAGES: _numbered(draw, _messages(draw, list(files.values()))),
         schemas.SENTIMENT_LEXICON: LEXICON,
     }
-    for table, records in tables.items():
-        write_table(folder, table, records)
 
 
 def write_table(folder: Path, table: schemas.Table, records: list[tuple]) -> None:
@@ -151,13 +149,15 @@ def _profiles(draw):
         lines = [["", "Value"], [" shortName\t", draw.choice(['"Made, Up"', "", "  "])], ["industry", "Chips"]]
         lines += [["sector", "Old"], ["sector", _mostly(draw, " Computing", 0.4, "Fuel", ""), "spare cell"]]
         lines += [["summary", '"It says\nsector,Wrong\n""really"""']]
-        yield f"profiles/{ticker}_profile_metadata.csv", _csv(draw, _mostly(draw, lines, 0.2, lines[:3], [*lines, ['"']]))
+        content = _csv(draw, _mostly(draw, lines, 0.2, lines[:3], [*lines, ['"']]))
+        yield f"profiles/{ticker}_profile_metadata.csv", content
 
 
 def _company_records(draw):
     for _ in range(400):
         placement = _mostly(draw, "Fuel", 0.3, "fuel", None), _mostly(draw, None, 0.1, "Wells")
-        yield _mostly(draw, "ZQXA", 0.5, *TICKERS), draw.choice(["Old", "New", None]), *placement, draw.choice(DAYS[::9])
+        ticker = _mostly(draw, "ZQXA", 0.5, *TICKERS)
+        yield ticker, draw.choice(["Old", "New", None]), *placement, draw.choice(DAYS[::9])
 
 
 def _speech(draw) -> str:
@@ -169,7 +169,7 @@ def _calls(draw):
     for _ in range(300):
         day = draw.choice(DAYS[::2])
         date = _mostly(draw, f"{day} 16:30", 0.2, str(day), None, "TBD", "2024-02-30", "2024-1-5")
-        text = _mostly(draw, _speech(draw), 0.2, None, "", "  \n", "42", "good’s € 好 🙂")
+        text = _mostly(draw, _speech(draw), 0.2, None, "", " \u00a0\n", "42", "good’s € 好 🙂")
         yield _mostly(draw, draw.choice(TICKERS), 0.1, None, "GONE"), date, text
 
 
@@ -181,8 +181,8 @@ def _transcript_files(draw):
         yield path, _mostly(draw, document, 0.2, b"", document[:-9])
 
 
-def _messages(draw, tables):
-    for kind, files in zip(["price_file", "fundamental_file", "transcript_file"], tables):
+def _messages(draw, file_tables):
+    for kind, files in zip(["price_file", "fundamental_file", "transcript_file"], file_tables):
         for _, path, *_ in files[:40] + files[:1] * 20:
             payload = json.dumps({"date": 5, "filepath": _mostly(draw, path, 0.05, "gone.csv", "", 7, None, [path])})
             payload = _mostly(draw, payload, 0.1, None, "", "{}", payload[:-1], f"[{payload}]", f"{payload} x")

@@ -21,5 +21,6 @@ def store(spark, tmp_path):
 def awkward_dir(spark, tmp_path_factory):
     """A folder of small source tables that are full of odd rows."""
     folder = tmp_path_factory.mktemp("awkward")
-    awkward.write_tables(folder)
+    for table, records in awkward.tables().items():
+        awkward.write_table(folder, table, records)
     return str(folder)

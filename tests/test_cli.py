@@ -42,7 +42,9 @@ def test_from_files_to_an_answer(spark, tmp_path, landing):
 def test_stage_by_stage(spark, tmp_path, landing):
     lake, messages = str(tmp_path / "lake"), str(tmp_path / "messages")
     notice = {"id": 1, "msg_type": "price_file", "payload": '{"filepath": "prices/price_2024-01-02.csv"}'}
-    frame(spark, schemas.QUEUE_MESSAGES, [{**notice, "status": "PENDING", "created_at": hour(0)}]).write.parquet(messages)
+    frame(
+        spark, schemas.QUEUE_MESSAGES, [{**notice, "status": "PENDING", "created_at": hour(0)}]
+    ).write.parquet(messages)
     assert main(["backfill", lake, landing, f"{landing}/history.csv", "2023-01-01", "2023-12-31"]) == 0
     assert main(["queue", lake, landing, messages]) == main(["ingest", lake, landing]) == 0
     assert main(["silver", lake, landing, "--resource", "price"]) == main(["gold", lake, landing]) == 0

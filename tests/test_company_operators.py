@@ -30,7 +30,7 @@ def test_holidays_can_be_replaced(spark):
 
 def yearly_records(spark, *sectors_by_year):
     records = [
-        {"record_id": year, "ticker": "A", "company_name": str(year), "sector": sector, "report_date": dt.date(year, 1, 1)}
+        dict(record_id=year, ticker="A", company_name=str(year), sector=sector, report_date=dt.date(year, 1, 1))
         for year, sector in enumerate(sectors_by_year, 2019)
     ]
     return frame(spark, schemas.PROFILE_HISTORY, records)
@@ -62,7 +62,10 @@ def test_the_ticker_list_is_used_only_without_any_statement(spark):
     listed = small_frame(spark, [("B",), ("C",)], "ticker string")
     profiles = frame(spark, schemas.PROFILE_HISTORY, [{"ticker": "B", "sector": "Fuel"}])
     shown = "ticker", "company_name", "sector"
-    assert rows(companies.dim_ticker(figures(spark), profiles, listed), *shown) == [("B", None, "Fuel"), ("C", "C", "Unknown")]
+    assert rows(companies.dim_ticker(figures(spark), profiles, listed), *shown) == [
+        ("B", None, "Fuel"),
+        ("C", "C", "Unknown"),
+    ]
     assert rows(companies.dim_ticker(figures(spark, ()), profiles, listed), *shown) == [("A", "A", "Unknown")]
 
 
@@ -73,23 +76,35 @@ def test_annual_and_quarterly_figures_merge_unless_a_frequency_is_chosen(spark):
         (day(0), "quarterly", "TotalRevenue", "100"),
         (day(9), "quarterly", "Other", "1"),
     )
-    assert rows(fundamentals.quarterly_fundamentals(cells), "freq", "revenue") == [("quarterly", None), ("quarterly", 400)]
+    assert rows(fundamentals.quarterly_fundamentals(cells), "freq", "revenue") == [
+        ("quarterly", None),
+        ("quarterly", 400),
+    ]
     assert rows(fundamentals.quarterly_fundamentals(cells, "quarterly"), "revenue") == [(None,), (100,)]
 
 
 @pytest.mark.parametrize(("lag", "revenues"), [(0, [None, 5, 5, None, None]), (2, [None, None, None, 5, 5])])
 def test_statements_attach_whole_and_never_early(spark, lag, revenues):
     cells = figures(spark, (day(1), "annual", "TotalRevenue", "5"), (day(3), "annual", "NetIncome", "1"))
-    history = fundamentals.fundamental_history(closes(spark, A=[1] * 5), fundamentals.quarterly_fundamentals(cells), lag)
+    history = fundamentals.fundamental_history(
+        closes(spark, A=[1] * 5), fundamentals.quarterly_fundamentals(cells), lag
+    )
     assert column(history.orderBy("price_date"), "revenue") == revenues
 
 
 def test_sectors_with_equal_changes_share_a_rank(spark):
     # The first quarter has 91 days.
     series = {"A": [0.1] * 94, "B": [33.7] * 98, "C": [2] * 91 + [1], "D": [None] * 91 + [1]}
-    dimension = frame(spark, schemas.DIM_TICKER, [{"ticker": name, "sector": name, "is_current": True} for name in series])
+    dimension = frame(
+        spark, schemas.DIM_TICKER, [{"ticker": name, "sector": name, "is_current": True} for name in series]
+    )
     ranking = sectors.latest_quarter(sectors.sector_rotation(closes(spark, **series), dimension))
-    assert rows(ranking, "sector", "qoq_return", "momentum_rank") == [("A", 0, 1), ("B", 0, 1), ("C", -0.5, 3), ("D", None, 4)]
+    assert rows(ranking, "sector", "qoq_return", "momentum_rank") == [
+        ("A", 0, 1),
+        ("B", 0, 1),
+        ("C", -0.5, 3),
+        ("D", None, 4),
+    ]
 
 
 def calls(spark, *texts):
@@ -120,12 +135,14 @@ def test_negators_and_intensifiers(spark):
 
 
 def test_the_limits_of_the_neutral_bucket_belong_to_it(spark):
-    reactions = frame(spark, schemas.FACT_EARNINGS, [{"sentiment_polarity": value} for value in (0.2, -0.2, 0.21, None)])
+    reactions = frame(
+        spark, schemas.FACT_EARNINGS, [{"sentiment_polarity": value} for value in (0.2, -0.2, 0.21, None)]
+    )
     binned = earnings.sentiment_binned_returns(reactions)
     assert rows(binned, "sentiment_bucket", "transcript_count") == [("NEUTRAL", 2), ("POSITIVE", 1)]
 
 
-def test_general_english_knows_inflections_and_contractions(spark):
+def test_general_english_knows_inflections_and_short_negations(spark):
     texts = "Margins improved.", "A worrying, worried team.", "It wasn’t great.", "Terribly run.", "The call ends.", ""
     polarities = [polarity for polarity, _ in scores(english.score_english(calls(spark, *texts)))]
     assert polarities == [0.4, -0.55, -0.375, -0.9, 0, None]

@@ -105,10 +105,14 @@ def test_messages_are_taken_oldest_first_and_each_loads_its_file(spark, store):
 def test_batch_size_and_a_restart_do_not_change_the_outcomes(spark, store, awkward_dir):
     landing = Inputs(spark, awkward_dir).landing
     for _ in range(2):
-        start_queue_consumer(store, stream_table(spark, awkward_dir, schemas.QUEUE_MESSAGES), lambda: landing).awaitTermination()
+        start_queue_consumer(
+            store, stream_table(spark, awkward_dir, schemas.QUEUE_MESSAGES), lambda: landing
+        ).awaitTermination()
     outcomes = store.read(schemas.QUEUE_OUTCOMES)
     assert set(column(outcomes, "load_no")) == {1, 2}
-    assert_same_rows(outcomes.drop("error_message", "consumed_at", "load_no"), defined_result(awkward_dir, "ingest_from_queue"))
+    assert_same_rows(
+        outcomes.drop("error_message", "consumed_at", "load_no"), defined_result(awkward_dir, "ingest_from_queue")
+    )
     assert sum(column(outcomes, "rows_loaded")) == sum(column(bronze.load_summary(store), "row_count"))
 
 

@@ -23,7 +23,9 @@ def inputs(spark, awkward_dir):
 
 def test_silver_is_the_same_built_by_resource_and_survives_an_empty_bronze(spark, store, inputs):
     bronze = silver.Bronze(inputs.price_log, inputs.statement_index, inputs.transcript_index)
-    unreadable = [silver.build_silver(store, bronze, inputs.landing, inputs.lexicon, name) for name in silver.RESOURCES[1:]]
+    unreadable = [
+        silver.build_silver(store, bronze, inputs.landing, inputs.lexicon, name) for name in silver.RESOURCES[1:]
+    ]
     recorded = [store.read(table).count() for table in (schemas.UNREADABLE_STATEMENTS, schemas.UNREADABLE_TRANSCRIPTS)]
     assert unreadable == [0, *recorded, 0] and min(recorded) > 0
 
@@ -55,14 +57,18 @@ def reissued_pdfs(spark, tmp_path):
         ("NEW", late, pdf_of(page_of("sales"))),
         ("BLANK", late, pdf_of(page_of(" "))),
     ]
-    records = [(n, f"transcripts/{ticker}_2024-01-01.pdf", at, content) for n, (ticker, at, content) in enumerate(files)]
+    records = [
+        (n, f"transcripts/{ticker}_2024-01-01.pdf", at, content) for n, (ticker, at, content) in enumerate(files)
+    ]
     awkward.write_table(tmp_path, schemas.TRANSCRIPT_FILES, records)
     awkward.write_table(tmp_path, schemas.SENTIMENT_LEXICON, awkward.LEXICON)
     return str(tmp_path)
 
 
 def test_only_the_newest_pdf_is_extracted_and_scored(spark, reissued_pdfs):
-    assert rows(plans.layers.extract_transcript_text(spark, reissued_pdfs), "ticker", "file_id", "page_count", "text") == [
+    assert rows(
+        plans.layers.extract_transcript_text(spark, reissued_pdfs), "ticker", "file_id", "page_count", "text"
+    ) == [
         ("KEPT", 0, 3, "it was not good"),
         ("NEW", 5, 1, "sales"),
         ("REDONE", 2, 1, "superb"),
@@ -109,7 +115,9 @@ def test_merging_the_same_files_again_changes_no_price(store, inputs):
     silver.build_prices(store, inputs.price_log)
     for _ in range(2):
         merge.merge_prices(store, price_files.price_rows(price_files.inspect(inputs.landing.price)))
-    assert_same_rows(store.read(schemas.SILVER_PRICES), defined_result(inputs.data_dir, "merge_silver_prices").drop(["action"]))
+    assert_same_rows(
+        store.read(schemas.SILVER_PRICES), defined_result(inputs.data_dir, "merge_silver_prices").drop(["action"])
+    )
 
 
 def test_a_refreshed_fact_equals_a_rebuild_in_all_columns(store, inputs):
@@ -162,7 +170,14 @@ def test_the_end_to_end_summary_agrees_with_its_parts(spark, inputs):
     for ticker, *found, avg_polarity in summary:
         own = [row for row in prices if row["ticker"] == ticker]
         calls = [polarity for name, polarity in scores if name == ticker]
-        assert found == [sectors.get(ticker), own[-1]["close"], own[-1]["date"], len(own), revenues.get(ticker), len(calls)]
+        assert found == [
+            sectors.get(ticker),
+            own[-1]["close"],
+            own[-1]["date"],
+            len(own),
+            revenues.get(ticker),
+            len(calls),
+        ]
         assert avg_polarity == (pytest.approx(sum(calls) / len(calls)) if calls else None)
 
 

@@ -128,7 +128,9 @@ def test_the_volatility_forecast_beats_the_trailing_value(sample):
 def test_the_volatility_forecast_uses_no_later_prices(sample):
     shaken = sample.returns.withColumn("daily_return", F.expr("daily_return * IF(date > '2024-01-05', 3, 1)"))
     first_week = (
-        volatility_forecast.forecast_volatility(returns, "2024-01-01").where("date <= '2024-01-05'").drop("realized_vol")
+        volatility_forecast.forecast_volatility(returns, "2024-01-01").where(
+            "date <= '2024-01-05'"
+        ).drop("realized_vol")
         for returns in (sample.returns, shaken)
     )
     assert_same_rows(*first_week)
@@ -176,7 +178,12 @@ def test_coverage_estimates_count_a_ticker_once(spark):
     )
     month, both = (pytest.approx([49_999, days], rel=0.03) for days in (49_999, 99_998))
     found = [(period, count, estimates) for period, count, *estimates in rows(approx_price_coverage(log))]
-    assert found == [("2024", 199_996, both), ("2024-01", 99_998, month), ("2024-02", 99_998, month), ("all", 199_996, both)]
+    assert found == [
+        ("2024", 199_996, both),
+        ("2024-01", 99_998, month),
+        ("2024-02", 99_998, month),
+        ("all", 199_996, both),
+    ]
     assert rows(approx_price_coverage(log.limit(0))) == [("all", 0, 0, 0)]
 
 
@@ -185,5 +192,7 @@ def test_models_give_no_rows_for_no_data(spark, sample):
     results = [model(nothing) for model in (garch_volatility, leading_factor, market_peers, cluster_risk_profiles)]
     results.append(sector_inference.infer_sectors(nothing, sample.profiles))
     results.append(volatility_forecast.forecast_volatility(nothing, "2024-01-01"))
-    results.append(call_reaction.predict_reactions(sample.takes, frame(spark, schemas.FACT_DAILY_PRICE, []), "2024-01-01"))
+    results.append(
+        call_reaction.predict_reactions(sample.takes, frame(spark, schemas.FACT_DAILY_PRICE, []), "2024-01-01")
+    )
     assert [rows(result) for result in results] == [[]] * 7

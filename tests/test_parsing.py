@@ -63,7 +63,10 @@ def test_prices(spark):
         "0e999999": "0",
     }
     invalid = ["", "NaN", "inf", " 1", "1\n", "1d", "1,5", ".", "e5", "١", "999999999999.9999995", "1e12", "1e99999999"]
-    assert evaluate(spark, text.price("cell"), [*valid, *invalid]) == [*map(Decimal, valid.values()), *[None] * len(invalid)]
+    assert evaluate(spark, text.price("cell"), [*valid, *invalid]) == [
+        *map(Decimal, valid.values()),
+        *[None] * len(invalid),
+    ]
 
 
 def test_volumes_are_cut_off_exactly(spark):
@@ -102,17 +105,19 @@ def test_date_arguments_are_checked(argument):
 
 
 def test_white_space_is_unicode(spark):
-    padded = " \t a  \n b\r\n"
-    assert evaluate(spark, text.strip("cell"), [padded, "  "]) == ["a  \n b", ""]
+    padded = "\u00a0\t a \u2003\n b\r\n"
+    assert evaluate(spark, text.strip("cell"), [padded, "  "]) == ["a \u2003\n b", ""]
     assert evaluate(spark, text.squeeze("cell"), [padded]) == ["a b"]
-    assert evaluate(spark, text.is_blank("cell"), [None, "", " \n", " ."]) == [True, True, True, False]
+    assert evaluate(spark, text.is_blank("cell"), [None, "", "\u00a0\n", " ."]) == [True, True, True, False]
 
 
 def test_lateness_is_counted_in_utc_whatever_the_session_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     late = days_late("timestamp(cell)", "DATE '2024-01-02'")
-    assert evaluate(session, late, ["2024-01-02T23:59:59Z", "2024-01-03T00:00:00Z", "2024-01-01T23:00:00Z"]) == [0, 1, -1]
+    assert evaluate(
+        session, late, ["2024-01-02T23:59:59Z", "2024-01-03T00:00:00Z", "2024-01-01T23:00:00Z"]
+    ) == [0, 1, -1]
 
 
 def test_equal_ratios_give_equal_changes(spark):

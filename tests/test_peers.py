@@ -69,7 +69,8 @@ def test_components_follow_a_long_chain_and_a_large_hub(spark):
 
 
 @pytest.mark.parametrize(
-    ("tickers", "groups", "block_size", "recall"), [(4, 1, 1000, 1), (60, 3, 40, 1), (700, 9, 50, 0.85), (500, 500, 50, 0.85)]
+    ("tickers", "groups", "block_size", "recall"),
+    [(4, 1, 1000, 1), (60, 3, 40, 1), (700, 9, 50, 0.85), (500, 500, 50, 0.85)],
 )
 def test_market_peers_have_true_cosines_and_high_recall(spark, tickers, groups, block_size, recall):
     series = factor_returns(tickers, days=70, groups=groups, noise=1.5)

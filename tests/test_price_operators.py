@@ -15,7 +15,9 @@ from tests.support import closes, column, day, frame, hour, returns_of, rows
 
 def test_the_newest_version_wins_whole(spark):
     versions = [(9, 1, None, 5), (1, 2, None, 6), (2, 2, None, None)]
-    log = [{"id": n, "date": day(0), "received_at": hour(at), "file_id": file, "close": c} for n, at, file, c in versions]
+    log = [
+        {"id": n, "date": day(0), "received_at": hour(at), "file_id": file, "close": c} for n, at, file, c in versions
+    ]
     assert rows(prices.latest_prices(frame(spark, schemas.BRONZE_PRICES, log)), "id", "close") == [(2, None)]
     log.append({"id": -4, "date": day(0), "received_at": hour(2), "file_id": -1, "close": 7})
     assert rows(prices.latest_prices(frame(spark, schemas.BRONZE_PRICES, log)), "close") == [(7,)]
@@ -105,7 +107,13 @@ def test_one_row_can_break_five_rules(spark):
 
 @pytest.mark.parametrize(
     ("values", "expected"),
-    [([], (0, None, None)), ([4], (1, 4, None)), ([4, 9, 5], (3, 5, 25)), ([0, 5], (2, 5, None)), ([4, None], (2, None, None))],
+    [
+        ([], (0, None, None)),
+        ([4], (1, 4, None)),
+        ([4, 9, 5], (3, 5, 25)),
+        ([0, 5], (2, 5, None)),
+        ([4, None], (2, None, None)),
+    ],
 )
 def test_period_figures(spark, values, expected):
     assert rows(market.period_kpis(market.market_totals(closes(spark, A=values)))) == [expected]

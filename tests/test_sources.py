@@ -60,7 +60,11 @@ def test_a_statement_that_is_gone_is_reported(spark):
 
 
 def test_stacked_downloads_survive_the_bulk_file(spark, tmp_path):
-    wide = {"tickers": ["007", "B", "007"], "field_names": ["Close", "Close", "Volume"], "cells": [1.25, float("nan"), 2e9]}
+    wide = {
+        "tickers": ["007", "B", "007"],
+        "field_names": ["Close", "Close", "Volume"],
+        "cells": [1.25, float("nan"), 2e9],
+    }
     matrix = frame(spark, schemas.PRICE_MATRIX, [{"download_id": 1, "date": day(0), **wide}])
     price_archive.write_archive(price_archive.stack_prices(matrix), str(tmp_path / "bulk"))
     lines = price_archive.read_archive_lines(spark, str(tmp_path / "bulk"))
@@ -73,7 +77,15 @@ def test_stacked_downloads_survive_the_bulk_file(spark, tmp_path):
 
 @pytest.fixture
 def archive(spark):
-    lines = [HEADER, "", "2024-01-02,7,1,1,1,8,1,1", "2024-01-02,7,1,1,1,9,1,1", "2024-01-02,CUT", "x,B,,,,,,", "2024-01-02,B,?,,,,,"]
+    lines = [
+        HEADER,
+        "",
+        "2024-01-02,7,1,1,1,8,1,1",
+        "2024-01-02,7,1,1,1,9,1,1",
+        "2024-01-02,CUT",
+        "x,B,,,,,,",
+        "2024-01-02,B,?,,,,,",
+    ]
     return frame(spark, schemas.PRICE_ARCHIVE, [{"line_no": number, "line": line} for number, line in enumerate(lines)])
 
 
@@ -114,7 +126,9 @@ def test_catalog_filters_are_optional(pdfs):
 
 
 def test_fetching_delivers_the_newest_bytes_unchanged(spark, pdfs):
-    requests = frame(spark, schemas.SILVER_TEXT, [{"ticker": name, "event_date": day(0)} for name in ("A_W", "A_W", "B")])
+    requests = frame(
+        spark, schemas.SILVER_TEXT, [{"ticker": name, "event_date": day(0)} for name in ("A_W", "A_W", "B")]
+    )
     assert rows(transcripts.fetch(requests, pdfs), "found", "content") == [(False, None), (True, b"\x00\xff new")]
     assert transcripts.fetch_one(pdfs, "A_W", "2024-01-01") == b"\x00\xff new"
     with pytest.raises(FileNotFoundError):
@@ -127,7 +141,9 @@ def test_extraction_keeps_line_breaks_and_takes_another_reader(pdfs):
         (2, None, None, "ValueError: not a PDF file"),
         (3, 3, "one\ntwo\nthree", None),
     ]
-    assert rows(transcripts.extract_text(entries, pdfs, lambda document: [document[:1].hex()]), "text") == [("00",), ("25",)]
+    assert rows(
+        transcripts.extract_text(entries, pdfs, lambda document: [document[:1].hex()]), "text"
+    ) == [("00",), ("25",)]
 
 
 def test_text_tree_is_imported(spark, tmp_path):

@@ -32,7 +32,9 @@ def test_upsert_rewrites_only_the_periods_it_touches(spark, store):
     replace(store, frame(spark, SILVER_PRICES, [{"date": day(number), "close": 1} for number in (0, 40, 41)]))
     before = store.read(SILVER_PRICES)
     with store.change() as change:
-        change.upsert(SILVER_PRICES, frame(spark, SILVER_PRICES, [{"date": day(number), "close": 2} for number in (40, 70)]))
+        change.upsert(
+            SILVER_PRICES, frame(spark, SILVER_PRICES, [{"date": day(number), "close": 2} for number in (40, 70)])
+        )
     after = store.read(SILVER_PRICES)
     assert rows(after, "date", "close") == [(day(0), 1), (day(40), 2), (day(41), 1), (day(70), 2)]
     assert ["2024-01-01" in file for file in set(before.inputFiles()) & set(after.inputFiles())] == [True]
