@@ -1,5 +1,7 @@
 """Building and verifying the Gold layer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.gold import EXPECTED_COLUMNS, TABLES, Gold
 from quotemill.jobs.health import HealthReport, check_tables
-from quotemill.schemas import SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
+from quotemill.schemas import PRICE_KEY, SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
 from quotemill.session import run_together
 from quotemill.storage.store import Store
 
@@ -29,14 +31,14 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
 
     The tables are verified before they are published, so readers see either the old layer or a sound new one.
     """
-    datasets = list(map(silver.snapshot().read, (SILVER_PRICES, SILVER_FUNDAMENTALS, SILVER_SENTIMENT)))
-    if all(dataset.isEmpty() for dataset in datasets):
+    prices, *others = map(silver.snapshot().read, (SILVER_PRICES, SILVER_FUNDAMENTALS, SILVER_SENTIMENT))
+    if all(dataset.isEmpty() for dataset in (prices, *others)):
         raise GoldBuildError(f"there is no Silver data in {silver.folder.path}")
-    planned = Gold.derived(gold.spark, _Sources(*datasets, profiles, listed))
     with gold.change() as change:
-        run_together(
-            gold.spark, (partial(change.replace, entry.table, planned[name]) for name, entry in TABLES.items())
-        )
+        with _in_ticker_order(prices) as ordered:
+            planned = Gold.derived(gold.spark, _Sources(ordered, *others, profiles, listed))
+            writes = (partial(change.replace, entry.table, planned[name]) for name, entry in TABLES.items())
+            run_together(gold.spark, writes)
         written = Gold.stored(change)
         report = verify_gold(written)
         if report.failures:
@@ -45,6 +47,18 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
     return report
 
 
+@contextmanager
+def _in_ticker_order(prices: DataFrame) -> Iterator[DataFrame]:
+    """The prices shuffled and sorted once, for the five tables that run windows over them."""
+    ordered = prices.drop("received_at").repartition("ticker").sortWithinPartitions(*PRICE_KEY).persist()
+    try:
+        # The planner relies on a cache's partitioning and order only once it is filled.
+        ordered.count()
+        yield ordered
+    finally:
+        ordered.unpersist()
+
+
 def verify_gold(gold: Gold) -> HealthReport:
     """Check that all fifteen objects can be read and have their columns, and count their rows."""
     return check_tables(gold.spark, gold.__getitem__, EXPECTED_COLUMNS)

@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 from quotemill.session import shuffle_partitions
 
-MIN_CUT_POINTS = 64
-MAX_CUT_POINTS = 8192
+MIN_CUT_POINTS = 255
+MAX_CUT_POINTS = 16_383
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order; null is a key like any other.
 
     Spark applies the limit before the shuffle too, so a hot key sends one row per input partition.
-    Leading with a hash of the key lets the sorts decide nearly every comparison on a single integer.
     """
-    ranked = rows.withColumn("_key_hash", F.hash(*keys)).withColumn(
-        "_place", F.row_number().over(Window.partitionBy("_key_hash", *keys).orderBy(*order))
-    )
-    return ranked.where("_place = 1").drop("_key_hash", "_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def ticker_day_code(date: str = "date") -> Column:
+    """One integer that is equal for equal tickers and dates, to put in front of them as a grouping key.
+
+    Spark compares the first sort key without touching the row, and this one settles nearly every
+    comparison. It also leaves each ticker's rows together and in date order, which speeds up the next sort.
+    """
+    return F.expr(f"shiftleft(bigint(hash(ticker)), 32) | (unix_date({date}) & 4294967295)")
 
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,10 +68,9 @@ def with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    binary_search_steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    cuts_passed = F.when(F.col("_cuts").isNotNull(), F.aggregate(binary_search_steps, F.lit(0), advance))
-    return look_up(rows, F.broadcast(cuts), keys).withColumn("slice", cuts_passed).drop("_cuts")
+    # A binary search, written out step by step so that it is compiled with the join and never copies the array.
+    sliced = look_up(rows, F.broadcast(cuts), keys).withColumns({"_position": position, "slice": F.lit(0)})
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        advance = f"IF(get(_cuts, slice + {step - 1}) <= _position, slice + {step}, slice)"
+        sliced = sliced.withColumn("slice", F.expr(advance))
+    return sliced.withColumn("slice", F.expr("IF(_cuts IS NULL, NULL, slice)")).drop("_cuts", "_position")

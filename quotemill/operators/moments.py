@@ -76,11 +76,13 @@ def _merge(rows: DataFrame, variables: Sequence[str], length: int, parts: int) -
     lagged = {
         f"{moment}_part{part}": f"lag({moment}_{step}, {part * step}, 0) OVER ({_ORDER})"
         for moment in moments
-        for part in range(parts)
+        for part in range(1, parts)
     }
 
     def total(term: str) -> str:
-        return " + ".join(term.replace("#", f"_part{part}") for part in range(parts))
+        """The sum of a term over the parts, in which ``#`` marks the moments of one part."""
+        suffixes = [f"_{step}", *(f"_part{part}" for part in range(1, parts))]
+        return " + ".join(term.replace("#", suffix) for suffix in suffixes)
 
     def mean(v: str) -> str:
         return f"({total(f'n# * mean_{v}#')}) / greatest({total('n#')}, 1) AS mean_{v}_{length}"

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import price_change, rounded
 from quotemill.operators.returns import by_ticker, ticker_so_far
 from quotemill.schemas import PRICE_KEY
 
-# Momentum is ranked within bands on a logarithmic scale, each about 3% wide. A double spans under 1,500
+# Momentum is counted in bands on a logarithmic scale, each about 3% wide. A double spans under 1,500
 # natural logarithms for each sign, so a day has under 100,000 bands whatever the data.
 _BANDS_PER_LOG_UNIT = 32
 _LOG_OF_SMALLEST_DOUBLE = -746
@@ -71,11 +71,12 @@ def trend_regimes(signals: DataFrame) -> DataFrame:
 def momentum_quintile_returns(prices: DataFrame, lookback: int = 20, horizon: int = 5, groups: int = 5) -> DataFrame:
     """Sort each day's tickers into equal groups by momentum, ties together, and follow their next days.
 
-    A day holds every ticker, so it is never sorted in one place. Equal momenta are counted first, then
-    ranked within narrow bands of value, and each band is offset by the number of tickers in lower bands.
+    A day holds every ticker, so it is never sorted. A histogram of its momenta shows which narrow bands of
+    value hold a border between two groups. Only the distinct values in those bands are ranked; all other
+    rows are summed where they lie.
     """
     order = by_ticker()
-    levels = (
+    entrants = (
         prices.where("ticker IS NOT NULL")
         .withColumns({"earlier": F.lag("close", lookback).over(order), "later": F.lead("close", horizon).over(order)})
         .where("close > 0 AND earlier > 0")
@@ -84,35 +85,56 @@ def momentum_quintile_returns(prices: DataFrame, lookback: int = 20, horizon: in
             f"{price_change('close', 'earlier')} AS momentum",
             f"IF(later > 0, {price_change('later', 'close')}, NULL) AS forward",
         )
-        .groupBy("date", "momentum")
-        .agg(F.count("*").alias("n"), F.sum("forward").alias("forward_sum"), F.count("forward").alias("forward_n"))
-        .withColumn("band", _band(F.col("momentum")))
+        .selectExpr("*", f"{_band('momentum')} AS band")
     )
-    day = Window.partitionBy("date")
-    bands = (
-        levels.groupBy("date", "band")
-        .agg(F.sum("n").alias("n"))
-        .select(
-            "date",
-            "band",
-            (F.sum("n").over(day.orderBy("band")) - F.col("n")).alias("in_lower_bands"),
-            F.sum("n").over(day).alias("day_total"),
+    levels = (
+        entrants.join(F.broadcast(_stretches(entrants, groups)), "date")
+        .where("band BETWEEN first_band AND last_band")
+        .groupBy("date", "day_total", "lower", F.expr("IF(holds_border, momentum, NULL) AS level"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("momentum").alias("momentum_sum"),
+            F.sum("forward").alias("forward_sum"),
+            F.count("forward").alias("forward_n"),
         )
     )
-    lower_in_band = F.sum("n").over(Window.partitionBy("date", "band").orderBy("momentum")) - F.col("n")
     return (
-        levels.join(bands, ["date", "band"])
-        .withColumn("lower", F.col("in_lower_bands") + lower_in_band)
-        .groupBy("date", F.expr(f"int({groups} * lower DIV day_total + 1) AS quintile"))
+        levels.withColumn("so_far", F.sum("n").over(Window.partitionBy("date", "lower").orderBy("level")))
+        .groupBy("date", F.expr(f"int({groups} * (lower + so_far - n) DIV day_total + 1) AS quintile"))
         .agg(
-            F.sum("n").alias("tickers"),
-            F.expr("sum(momentum * n) / sum(n) AS avg_momentum"),
-            F.try_divide(F.sum("forward_sum"), F.sum("forward_n")).alias(f"avg_next_{horizon}d_return"),
+            F.expr("sum(n) AS tickers"),
+            F.expr("sum(momentum_sum) / sum(n) AS avg_momentum"),
+            F.expr(f"try_divide(sum(forward_sum), sum(forward_n)) AS avg_next_{horizon}d_return"),
         )
     )
 
 
-def _band(value: Column) -> Column:
+def _band(value: str) -> str:
     """An integer that never decreases as the value rises."""
-    size = F.ceil((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * _BANDS_PER_LOG_UNIT)
-    return F.when(value > 0, size).when(value < 0, -size).otherwise(0)
+    size = f"ceil((ln(abs({value})) + {-_LOG_OF_SMALLEST_DOUBLE}) * {_BANDS_PER_LOG_UNIT})"
+    return f"CASE WHEN {value} > 0 THEN {size} WHEN {value} < 0 THEN -{size} ELSE 0 END"
+
+
+def _stretches(entrants: DataFrame, groups: int) -> DataFrame:
+    """Each day's runs of bands within one group, and its bands that hold a border: under ``2 * groups`` rows a day.
+
+    ``lower`` is the number of tickers below the stretch.
+    """
+    day = Window.partitionBy("date")
+    return (
+        entrants.groupBy("date", "band")
+        .agg(F.count("*").alias("n"))
+        .withColumns({"so_far": F.sum("n").over(day.orderBy("band")), "day_total": F.sum("n").over(day)})
+        .selectExpr(
+            "*",
+            f"{groups} * (so_far - n) DIV day_total AS first_group",
+            f"{groups} * (so_far - 1) DIV day_total AS last_group",
+        )
+        .groupBy("date", "day_total", "first_group", "last_group")
+        .agg(
+            F.expr("first_group < last_group AS holds_border"),
+            F.expr("min(so_far - n) AS lower"),
+            F.expr("min(band) AS first_band"),
+            F.expr("max(band) AS last_band"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import days_late
-from quotemill.operators.keys import first_per_key, with_slice
+from quotemill.operators.keys import first_per_key, ticker_day_code, with_slice
 from quotemill.schemas import PRICE_KEY, PRICE_TYPE, QUOTE_COLUMNS
 
 # What makes a version newer, most significant first. Null is the oldest value, so at equal times a row
@@ -17,14 +17,16 @@ VERSION_ORDER = ("received_at", "file_id", "line_no", "id")
 def latest_prices(versions: DataFrame) -> DataFrame:
     """The newest row of each ticker and day, whole, by those columns of ``VERSION_ORDER`` that exist."""
     present = set(versions.columns)
-    return first_per_key(versions, PRICE_KEY, [F.desc(name) for name in VERSION_ORDER if name in present])
+    newest_first = [F.desc(name) for name in VERSION_ORDER if name in present]
+    coded = versions.withColumn("_code", ticker_day_code())
+    return first_per_key(coded, ("_code", *PRICE_KEY), newest_first).drop("_code")
 
 
 def prices_as_known_at(log: DataFrame, moment: dt.datetime) -> DataFrame:
     """The prices that a reader saw at ``moment``; ``revised_later`` tells whether they differ today."""
     version = F.struct("received_at", "id", F.struct(*QUOTE_COLUMNS).alias("quote"))
     return (
-        log.groupBy(*PRICE_KEY)
+        log.groupBy(ticker_day_code(), *PRICE_KEY)
         .agg(F.max(F.when(F.col("received_at") <= moment, version)).alias("known"), F.max(version).alias("final"))
         .where("known IS NOT NULL")
         .selectExpr(
@@ -40,36 +42,33 @@ def price_revisions(log: DataFrame) -> DataFrame:
     very often is cut into slices: rows are compared within their slice, and then only the slices' ends
     are compared with each other.
     """
-    arrivals = with_slice(log, PRICE_KEY, ("received_at", "id")).select(
-        *PRICE_KEY, "slice", "received_at", "id", F.struct(*QUOTE_COLUMNS).alias("quote")
+    in_slice = Window.partitionBy("code", *PRICE_KEY, "slice").orderBy("received_at", "id")
+    steps = (
+        with_slice(log, PRICE_KEY, ("received_at", "id"))
+        .withColumns({"code": ticker_day_code(), "quote": F.struct(*QUOTE_COLUMNS)})
+        .withColumns({"before": F.lag("quote").over(in_slice), "next_id": F.lead("id").over(in_slice)})
     )
-    arrivals = arrivals.withColumn("key_hash", F.hash(*PRICE_KEY, "slice"))
-    in_slice = Window.partitionBy("key_hash", *PRICE_KEY, "slice").orderBy("received_at", "id")
-    steps = arrivals.select(
-        "*",
-        F.lag("quote").over(in_slice).alias("before"),
-        F.lead("id").over(in_slice).isNull().alias("is_last"),
-    )
-    quote, before, is_cut = F.col("quote"), F.col("before"), F.col("slice").isNotNull()
-    # The whole days of a ticker collapse into one row here; each slice of a cut day keeps its own.
-    slices = steps.groupBy("ticker", F.when(is_cut, F.col("date")).alias("cut_date"), "slice").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(before.isNull()).alias("days"),
-        F.count_if(quote.eqNullSafe(before)).alias("resends"),
+    close_change = "abs(quote.close - before.close)"
+    # A ticker's rows collapse into one here, but for the first and the last row of each slice.
+    slice_end = """IF(slice IS NOT NULL AND (before IS NULL OR next_id IS NULL),
+        struct(date, slice, before IS NULL AS opens_slice, quote), NULL) AS slice_end"""
+    counts = steps.groupBy("ticker", F.expr(slice_end)).agg(
+        F.expr("count(*) AS deliveries"),
+        F.expr("count_if(before IS NULL) AS days"),
+        F.expr("count_if(quote <=> before) AS resends"),
         F.expr(f"count_if(before IS NULL AND {days_late('received_at', 'date')} > 0) AS late_days"),
-        F.max(_close_change(quote, before)).alias("max_close_change"),
-        F.get(F.collect_list(F.when(is_cut & before.isNull(), quote)), 0).alias("quote"),
-        F.get(F.collect_list(F.when(is_cut & F.col("is_last"), quote)), 0).alias("last_quote"),
+        F.expr(f"max({close_change}) AS max_close_change"),
     )
-    seams = slices.withColumn(
-        "before", F.lag("last_quote").over(Window.partitionBy("ticker", "cut_date").orderBy("slice"))
+    across_slices = Window.partitionBy("ticker", "date").orderBy("slice", F.desc("opens_slice"))
+    seams = counts.select("*", "slice_end.*").withColumn(
+        "before", F.when(F.col("opens_slice"), F.lag("quote").over(across_slices))
     )
     totals = seams.groupBy("ticker").agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.sum(F.when(before.isNull(), F.col("days"))).alias("days"),
-        (F.sum("resends") + F.count_if(before.isNotNull() & quote.eqNullSafe(before))).alias("resends"),
-        F.sum(F.when(before.isNull(), F.col("late_days"))).alias("late_days"),
-        F.max(F.greatest("max_close_change", _close_change(quote, before))).alias("max_close_change"),
+        F.expr("sum(deliveries) AS deliveries"),
+        F.expr("sum(IF(before IS NULL, days, 0)) AS days"),
+        F.expr("sum(resends) + count_if(before IS NOT NULL AND quote <=> before) AS resends"),
+        F.expr("sum(IF(before IS NULL, late_days, 0)) AS late_days"),
+        F.expr(f"max(greatest(max_close_change, {close_change})) AS max_close_change"),
     )
     return totals.selectExpr(
         "ticker",
@@ -82,10 +81,6 @@ def price_revisions(log: DataFrame) -> DataFrame:
     )
 
 
-def _close_change(quote: Column, before: Column) -> Column:
-    return F.abs(quote["close"] - before["close"])
-
-
 def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: DataFrame | None = None) -> DataFrame:
     """The days on which clean prices and the bulk archive disagree about presence, close or volume.
 

@@ -138,8 +138,10 @@ class Change(Snapshot):
         if not table.partition_date:
             rows.write.parquet(f"{self._root(table)}/{name}")
             return [name]
-        # Rebalancing splits a large period over many tasks and gathers small ones into one.
-        arranged = rows.select("*", self._period(table)).hint("rebalance", "period")
+        arranged = rows.select("*", self._period(table))
+        if self.listing["period"] != "year":
+            # Otherwise each task would leave a small file in every period. A large period still gets many tasks.
+            arranged = arranged.hint("rebalance", "period")
         arranged = arranged.sortWithinPartitions("period", *table.key)
         arranged.write.partitionBy("period").parquet(f"{self._root(table)}/{name}")
         return [f"{name}/{period}" for period in self.folder.names(f"{table.name}/{name}/period=*")]

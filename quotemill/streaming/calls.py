@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.operators.keys import ticker_day_code
 from quotemill.operators.prices import VERSION_ORDER
 from quotemill.operators.sentiment import score_texts, sentiment_bucket
 from quotemill.schemas import CALL_KEY, LIVE_CALL_PAIRS
@@ -29,7 +30,7 @@ def start_call_reactions(
         return (
             stored.unionByName(conform(scored, LIVE_CALL_PAIRS))
             .unionByName(conform(batch.where(~is_call), LIVE_CALL_PAIRS))
-            .groupBy(*CALL_KEY)
+            .groupBy(ticker_day_code("event_date"), *CALL_KEY)
             .agg(
                 F.min(F.when(is_call, F.struct("call_id", "sentiment_polarity"))).alias("call"),
                 F.max(F.struct(*VERSION_ORDER, "close", "volume")).alias("quote"),

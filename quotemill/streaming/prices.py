@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import schemas
 from quotemill.operators.coverage import hourly_arrivals
+from quotemill.operators.keys import ticker_day_code
 from quotemill.operators.market import market_totals
 from quotemill.operators.prices import VERSION_ORDER, latest_prices
 from quotemill.operators.quality import price_alerts
@@ -30,7 +31,8 @@ def start_silver_prices(silver: Store, received: DataFrame, poll_seconds: float
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
         both = stored.unionByName(conform(batch.withColumn("versions", F.lit(1)), schemas.LIVE_PRICES))
         newest = F.max(F.struct(*VERSION_ORDER, *schemas.QUOTE_COLUMNS)).alias("newest")
-        return both.groupBy(*schemas.PRICE_KEY).agg(newest, F.sum("versions").alias("versions")).select("*", "newest.*")
+        days = both.groupBy(ticker_day_code(), *schemas.PRICE_KEY).agg(newest, F.sum("versions").alias("versions"))
+        return days.select(*schemas.PRICE_KEY, "newest.*", "versions")
 
     def apply(change: Change, batch: DataFrame) -> None:
         change.merge(schemas.LIVE_PRICES, batch, combine)
