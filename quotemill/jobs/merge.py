@@ -1,6 +1,6 @@
 """Bringing stored tables up to date without a rebuild. Only the partitions that change are rewritten."""
 
-from functools import partial
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.companies import daily_records, gap_free_versions
 from quotemill.operators.keys import look_up, with_keys, without_keys
 from quotemill.operators.prices import latest_prices
-from quotemill.operators.returns import with_returns
+from quotemill.operators.returns import FORWARD_ROWS, with_returns
 from quotemill.schemas import (
     COMPANY_RECORDS,
     FACT_DAILY_PRICE,
@@ -17,12 +17,12 @@ from quotemill.schemas import (
     SILVER_PRICES,
     TICKER_VERSIONS,
 )
-from quotemill.session import run_together
 from quotemill.storage.scratch import materialize
 from quotemill.storage.store import Store
 
 _FACT_VALUES = tuple(name for name in FACT_DAILY_PRICE.columns if name not in PRICE_KEY)
 _REPORTED_VALUES = ("close", "daily_return", "next_1d_return", "next_5d_return")
+_USUAL_REACH_DAYS = 31
 
 
 def merge_prices(silver: Store, received: DataFrame) -> DataFrame:
@@ -45,13 +45,14 @@ def merge_prices(silver: Store, received: DataFrame) -> DataFrame:
 def refresh_daily_returns(gold: Store, new_prices: DataFrame) -> DataFrame:
     """Apply new and corrected prices, one per ticker and day, to the daily price fact.
 
-    A close changes the returns of its neighbours, which may lie any number of days away, so the affected
-    tickers are recomputed whole, with the stored values carried along for comparison. The result lists the
-    rows that are new, or whose close or returns changed.
+    A close changes the returns of its neighbours, so the recent history of the affected tickers is
+    recomputed, with the stored values carried along for comparison. The result lists the rows that are new,
+    or whose close or returns changed.
     """
     with gold.change() as change:
         new_prices = materialize(new_prices.select(*PRICE_KEY, F.struct(*QUOTE_COLUMNS).alias("new")), "new-prices")
-        stored = with_keys(change.read(FACT_DAILY_PRICE), new_prices.select("ticker").distinct(), ["ticker"])
+        earliest = new_prices.agg(F.min("date")).first()[0] or dt.date.max
+        stored = _history_needed(change.read(FACT_DAILY_PRICE), new_prices.select("ticker").distinct(), earliest)
         days = (
             stored.select(*PRICE_KEY, F.struct(*_FACT_VALUES).alias("old"))
             .unionByName(new_prices, allowMissingColumns=True)
@@ -60,13 +61,30 @@ def refresh_daily_returns(gold: Store, new_prices: DataFrame) -> DataFrame:
             .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
             .selectExpr(*PRICE_KEY, "old", *(f"IF(new IS NULL, old.{c}, new.{c}) AS {c}" for c in QUOTE_COLUMNS))
         )
-        changed = materialize(with_returns(days).where(_differs(_FACT_VALUES)), "changed")
+        # What looks back cannot have changed before the first new price, and its own past may not have been read.
+        looking_back = {
+            name: F.when(F.col("date") < earliest, F.col(f"old.{name}")).otherwise(F.col(name))
+            for name in ("prev_close", "daily_return")
+        }
+        changed = materialize(with_returns(days).withColumns(looking_back).where(_differs(_FACT_VALUES)), "changed")
         change.upsert(FACT_DAILY_PRICE, changed)
     return changed.where(_differs(_REPORTED_VALUES)).selectExpr(
         *PRICE_KEY, "IF(old IS NULL, 'inserted', 'updated') AS change_type", *_REPORTED_VALUES
     )
 
 
+def _history_needed(fact: DataFrame, tickers: DataFrame, earliest: dt.date) -> DataFrame:
+    """The tickers' rows from ``earliest`` on, and at least those before it whose forward returns reach that far.
+
+    For nearly all tickers the month before holds these. Only the others' older history is shuffled.
+    """
+    is_recent = F.col("date") >= F.date_sub(F.lit(earliest), _USUAL_REACH_DAYS)
+    lead_in = fact.where(is_recent & (F.col("date") < earliest)).groupBy("ticker").count()
+    sparse = without_keys(tickers, lead_in.where(F.col("count") >= FORWARD_ROWS), ["ticker"])
+    older = with_keys(fact.where(~is_recent), materialize(sparse, "sparse"), ["ticker"])
+    return with_keys(fact.where(is_recent), tickers, ["ticker"]).unionByName(older)
+
+
 def _differs(columns: tuple[str, ...]) -> str:
     return " OR ".join(["old IS NULL", *(f"{name} IS DISTINCT FROM old.{name}" for name in columns)])
 
@@ -79,14 +97,10 @@ def merge_ticker_versions(gold: Store, records: DataFrame) -> DataFrame:
     """
     with gold.change() as change:
         before = change.read(TICKER_VERSIONS)
-        known = change.read(COMPANY_RECORDS).unionByName(records)
+        change.merge(COMPANY_RECORDS, records, lambda stored, new: daily_records(stored.unionByName(new)))
         touched = records.select("ticker").distinct()
-        rederived = gap_free_versions(with_keys(known, touched, ["ticker"]))
-        writes = {
-            COMPANY_RECORDS: daily_records(known),
-            TICKER_VERSIONS: without_keys(before, touched, ["ticker"]).unionByName(rederived),
-        }
-        run_together(gold.spark, (partial(change.replace, table, rows) for table, rows in writes.items()))
+        rederived = gap_free_versions(with_keys(change.read(COMPANY_RECORDS), touched, ["ticker"]))
+        change.replace(TICKER_VERSIONS, without_keys(before, touched, ["ticker"]).unionByName(rederived))
     earlier = before.selectExpr(*TICKER_VERSIONS.key, "is_current AS was_current")
     action = "CASE WHEN was_current IS NULL THEN 'inserted' WHEN was_current > is_current THEN 'closed' ELSE 'kept' END"
     merged = look_up(change.read(TICKER_VERSIONS), earlier, TICKER_VERSIONS.key)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.kernels.series import as_lists, flat, in_pieces, normalized, unit_vectors
+from quotemill.kernels.series import flat, in_pieces, normalized, sums_by_label, unit_vectors
 
 _NEGLIGIBLE = 1e-6
 
@@ -22,17 +22,14 @@ def _own_moves(rows: pa.RecordBatch, axis: np.ndarray, market: np.ndarray) -> np
 def sector_sums(batches: Iterator[pa.RecordBatch], axis: np.ndarray, market: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per batch and known sector, the number of series and the sum of their vectors."""
     for rows in in_pieces(batches):
-        sectors = rows["known_sector"].dictionary_encode()
-        members = np.arange(len(sectors.dictionary))[:, None] == sectors.indices.to_numpy()
-        totals = as_lists(members @ _own_moves(rows, axis, market))
-        yield pa.record_batch({"sector": sectors.dictionary, "n": members.sum(axis=1), "total": totals})
+        yield sums_by_label(rows["known_sector"], _own_moves(rows, axis, market))
 
 
 def closest_sectors(
     batches: Iterator[pa.RecordBatch], axis: np.ndarray, market: np.ndarray, centroids: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """For each series the sector with the highest cosine, leaving the series itself out of its own sector."""
-    names = centroids["sector"].combine_chunks()
+    names = centroids["label"].combine_chunks()
     totals, sizes = flat(centroids, "total").reshape(len(names), len(axis)), centroids["n"].to_numpy()
     choices = pa.concat_arrays([pa.nulls(1, names.type), names])
     for rows in in_pieces(batches):

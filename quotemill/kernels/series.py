@@ -54,3 +54,11 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an array column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def sums_by_label(labels: pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+    """Per distinct ``label``, the number ``n`` of vectors that bear it and their ``total``."""
+    encoded = labels.dictionary_encode()
+    members = np.arange(len(encoded.dictionary))[:, None] == encoded.indices.to_numpy()
+    totals = as_lists(members.astype(float) @ vectors)
+    return pa.record_batch({"label": encoded.dictionary, "n": members.sum(axis=1), "total": totals})

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from quotemill.kernels.series import day_axis, dense, normalized, unit_vectors
+from quotemill.kernels.series import day_axis, dense, unit_vectors
 
 # Below this share of the sum of squares, a variance from sums has lost too many digits to be trusted.
 _ILL_CONDITIONED = 1e-5
@@ -86,12 +86,3 @@ def most_similar(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     axis = day_axis(seekers, members)
     scores = np.clip(unit_vectors(seekers, axis) @ unit_vectors(members, axis).T, -1, 1)
     return _best_peers(seekers, members, count, _without_self(scores, seekers, members))
-
-
-def cell_centers(sample: np.ndarray, cells: int, passes: int = 8) -> np.ndarray:
-    """Directions that divide unit vectors like those of the sample into cells, by spherical k-means."""
-    centers = sample[:cells].copy()
-    for _ in range(passes):
-        np.add.at(centers, (sample @ centers.T).argmax(axis=1), sample)
-        centers = normalized(centers)
-    return centers

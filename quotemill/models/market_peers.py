@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.kernels.series import as_lists, in_pieces, unit_vectors
-from quotemill.kernels.similarity import best_cells, cell_centers, most_similar
-from quotemill.models.vectors import MAX_PARAMETERS, SeriesTable, varying_series
+from quotemill.kernels.series import as_lists, flat, in_pieces, normalized, sums_by_label, unit_vectors
+from quotemill.kernels.similarity import best_cells, most_similar
+from quotemill.models.vectors import MAX_PARAMETERS, SeriesTable, collect_totals, varying_series
 from quotemill.operators.peers import best_peers
 from quotemill.operators.tiles import BLOCK_SIZE, compare_across
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, staged
 
 _TRIAL_TICKERS = 256
-_SAMPLE_PER_CELL = 16
+_SAMPLE_PER_CELL = 64
+_TRAINING_PASSES = 4
 
 
 def market_peers(
@@ -47,16 +48,8 @@ def market_peers(
 
 def _place_in_cells(series: SeriesTable, count: int, recall: float) -> DataFrame:
     """Add ``cells``: the ticker's own cell, then the others that it must search."""
-    axis = series.axis
-    most_vectors = MAX_PARAMETERS // len(axis)
-    cell_count = min(math.isqrt(series.size) // 2 + 1, most_vectors)
-    trial_count = min(_TRIAL_TICKERS, series.size // 2)
-    sample_size = trial_count + min(cell_count * _SAMPLE_PER_CELL, most_vectors)
-    drawn = series.rows.select("ticker").orderBy(F.hash("ticker"), "ticker").limit(sample_size)
-    sample = series.rows.join(F.broadcast(drawn), "ticker").withColumn("draw", F.hash("ticker")).toArrow()
-    vectors = unit_vectors(sample.sort_by([("draw", "ascending"), ("ticker", "ascending")]), axis)
-    centers = _populous(cell_centers(vectors[trial_count:], cell_count), vectors, count + 1)
-    probes = _probes_needed(series, vectors[:trial_count], centers, count, recall)
+    axis, centers = series.axis, _cell_centers(series, count + 1)
+    probes = _probes_needed(series, _draw(series, _TRIAL_TICKERS, "trials"), centers, count, recall)
     shared_centers = series.rows.sparkSession.sparkContext.broadcast(centers)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,19 +61,41 @@ def _place_in_cells(series: SeriesTable, count: int, recall: float) -> DataFrame
     return materialize(series.rows.mapInArrow(place, schema), "cells")
 
 
-def _populous(centers: np.ndarray, sample: np.ndarray, members: int) -> np.ndarray:
-    """Drop the emptiest cells until each has enough ``members`` to give all of them a full list of peers."""
-    closeness = sample @ centers.T
-    kept = np.ones(len(centers), bool)
-    homes = closeness.argmax(axis=1)
-    while kept.sum() > 1:
-        sizes = np.where(kept, np.bincount(homes, minlength=len(centers)), len(sample))
-        emptiest = sizes.argmin()
-        if sizes[emptiest] >= members:
-            break
-        kept[emptiest], closeness[:, emptiest] = False, -np.inf
-        homes[homes == emptiest] = closeness[homes == emptiest].argmax(axis=1)
-    return centers[kept]
+def _sample(series: SeriesTable, size: int, seed: str) -> DataFrame:
+    """A repeatable random choice of series. Only their tickers, at most ``size``, are gathered and broadcast."""
+    chosen = series.rows.select("ticker").orderBy(F.xxhash64(F.lit(seed), "ticker"), "ticker").limit(size)
+    return series.rows.join(F.broadcast(chosen), "ticker")
+
+
+def _draw(series: SeriesTable, size: int, seed: str) -> np.ndarray:
+    return unit_vectors(_sample(series, size, seed).toArrow().sort_by("ticker"), series.axis)
+
+
+def _cell_centers(series: SeriesTable, min_members: int) -> np.ndarray:
+    """Spherical k-means on a sample. Cells too small to give their members a full list of peers are dropped."""
+    cell_count = min(math.isqrt(series.size) // 2 + 1, MAX_PARAMETERS // len(series.axis))
+    proposed = _draw(series, cell_count, "centers")
+    with staged(_sample(series, cell_count * _SAMPLE_PER_CELL, "training"), "sample") as sample:
+        for _ in range(_TRAINING_PASSES):
+            cells = _cell_totals(sample, series.axis, proposed).sort_by("label")
+            sizes = cells["n"].to_numpy()
+            cells = cells.filter(sizes >= min_members) if sizes.max() >= min_members else cells.slice(0, 1)
+            counted = proposed[cells["label"].to_numpy()]
+            proposed = normalized(flat(cells, "total").reshape(counted.shape))
+    return counted
+
+
+def _cell_totals(rows: DataFrame, axis: np.ndarray, centers: np.ndarray) -> pa.Table:
+    shared_centers = rows.sparkSession.sparkContext.broadcast(centers)
+
+    def by_nearest_center(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches):
+            vectors = unit_vectors(piece, axis)
+            yield sums_by_label(pa.array((vectors @ shared_centers.value.T).argmax(axis=1)), vectors)
+
+    totals = collect_totals(rows.mapInArrow(by_nearest_center, "label bigint, n bigint, total array<double>"))
+    shared_centers.destroy()
+    return totals
 
 
 def _probes_needed(series: SeriesTable, trials: np.ndarray, centers: np.ndarray, count: int, recall: float) -> int:

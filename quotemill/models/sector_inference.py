@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.kernels.sectors import closest_sectors, sector_sums
-from quotemill.models.vectors import MAX_PARAMETERS, array_sum
+from quotemill.models.vectors import MAX_PARAMETERS, collect_totals
 from quotemill.operators.returns import return_series
 from quotemill.storage.scratch import materialize
 
@@ -41,13 +41,11 @@ def infer_sectors(
 
 def _closest_of(examples: DataFrame, series: DataFrame, axis: np.ndarray, market: np.ndarray) -> DataFrame:
     """For each of ``series``, the closest among the sectors of ``examples``."""
-    centroids = (
-        examples.where("known_sector IS NOT NULL")
-        .mapInArrow(lambda batches: sector_sums(batches, axis, market), "sector string, n bigint, total array<double>")
-        .groupBy("sector")
-        .agg(F.sum("n").alias("n"), array_sum("total").alias("total"))
+    partial_sums = examples.where("known_sector IS NOT NULL").mapInArrow(
+        lambda batches: sector_sums(batches, axis, market), "label string, n bigint, total array<double>"
     )
-    shared = series.sparkSession.sparkContext.broadcast(centroids.toArrow().sort_by([("sector", "descending")]))
+    centroids = collect_totals(partial_sums).sort_by([("label", "descending")])
+    shared = series.sparkSession.sparkContext.broadcast(centroids)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return closest_sectors(batches, axis, market, shared.value)

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -40,3 +41,8 @@ def varying_series(returns: DataFrame, min_returns: int) -> SeriesTable:
 def array_sum(column: str) -> Column:
     """An aggregate that adds equally long arrays element by element."""
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
+
+
+def collect_totals(partial_sums: DataFrame) -> pa.Table:
+    """Add up the tasks' ``sums_by_label``, for labels that are known to be few."""
+    return partial_sums.groupBy("label").agg(F.sum("n").alias("n"), array_sum("total").alias("total")).toArrow()

@@ -9,7 +9,7 @@ from quotemill.functions.dates import Day, within
 from quotemill.functions.numeric import rounded
 from quotemill.functions.text import finite_number
 from quotemill.operators.asof import asof_join
-from quotemill.operators.keys import first_per_key
+from quotemill.operators.keys import first_per_key, only_tickers
 from quotemill.schemas import PRICE_KEY
 
 FREQUENCIES = ("annual", "quarterly")
@@ -119,9 +119,10 @@ def fundamentals_as_of(
         & F.col("report_type").isin(*REPORT_TYPES)
         & F.col("period_date").isNotNull()
         & F.expr(within("period_date", None, cutoff))
-    ).join(listed, "ticker", "left_semi")
+    )
     key = ("ticker", "report_type", "metric", "period_date")
-    return first_per_key(visible, key, [F.desc("received_at"), F.desc_nulls_last("value")]).select(*key, "value")
+    newest = first_per_key(visible, key, [F.desc("received_at"), F.desc_nulls_last("value")])
+    return only_tickers(newest, listed).select(*key, "value")
 
 
 def restatements(fundamentals: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match(rows, others, keys, "left_anti")
 
 
+def only_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The rows of some tickers, chosen after any deduplication that ``rows`` hold.
+
+    The optimizer would move a semi-join in front of the deduplication, where a hot ticker is still hot.
+    """
+    return rows.join(tickers.select("ticker").distinct(), "ticker")
+
+
 def look_up(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join the other columns of ``others``, which has one row per key; null matches null."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import days_late
-from quotemill.operators.keys import first_per_key, ticker_day_code, with_slice
+from quotemill.operators.keys import first_per_key, only_tickers, ticker_day_code, with_slice
 from quotemill.schemas import PRICE_KEY, PRICE_TYPE, QUOTE_COLUMNS
 
 # What makes a version newer, most significant first. Null is the oldest value, so at equal times a row
@@ -99,7 +99,7 @@ def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: D
             *PRICE_KEY, f"close AS {name}_close", f"volume AS {name}_volume", f"true AS in_{name}"
         )
 
-    covered = prices.join(archived.select("ticker").distinct(), "ticker", "left_semi")
+    covered = only_tickers(prices, archived)
     both = side(archived, "archive", spans[1]).join(side(covered, "silver", spans[0]), list(PRICE_KEY), "full")
     finding = (
         F.when(F.col("in_silver").isNull(), "only_archive")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.numeric import price_change
 from quotemill.schemas import FACT_DAILY_PRICE, PRICE_KEY
 
+# How far the longest forward return looks ahead.
+FORWARD_ROWS = 5
+
 
 def by_ticker() -> WindowSpec:
     """A ticker's rows in date order. Windows stacked on it share one shuffle and one sort."""
@@ -20,7 +23,7 @@ def ticker_so_far() -> WindowSpec:
 def with_returns(prices: DataFrame) -> DataFrame:
     """Add the previous close, the daily return, and the returns to one and five rows later."""
     order = by_ticker()
-    offsets = {"prev_close": -1, "next_close": 1, "fifth_close": 5}
+    offsets = {"prev_close": -1, "next_close": 1, "fifth_close": FORWARD_ROWS}
     neighbours = {name: F.lead("close", offset).over(order) for name, offset in offsets.items()}
     return prices.withColumns(neighbours).selectExpr(
         "* EXCEPT (next_close, fifth_close)",

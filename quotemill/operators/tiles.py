@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from quotemill.session import shuffle_partitions
 
 BLOCK_SIZE = 1024
+_SMALL_BLOCK_SIZE = 128
+_SMALL_BLOCKS = 4
 
 # Called with the tile's (group, left block, right block) and the rows of both blocks, neither empty.
 Compare = Callable[[tuple, pa.Table, pa.Table], pa.Table]
@@ -46,7 +48,10 @@ def compare_across(
 
 
 def _block_counts(rows: DataFrame, group: str, block_size: int, name: str) -> DataFrame:
-    return rows.groupBy(group).agg(F.ceil(F.count("*") / block_size).alias(name))
+    """Enough blocks to bound their size. A group that would fill just one or two still gets a few, to share work."""
+    size = F.count("*")
+    for_sharing = F.least(F.ceil(size / _SMALL_BLOCK_SIZE), F.lit(_SMALL_BLOCKS))
+    return rows.groupBy(group).agg(F.greatest(F.ceil(size / block_size), for_sharing).alias(name))
 
 
 def _block(blocks: str) -> Column:

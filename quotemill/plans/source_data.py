@@ -37,7 +37,7 @@ def observed_trading_dates(
 def stack_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the wide downloads into long rows, write them as a bulk CSV, and return them."""
     stacked = price_archive.stack_prices(Inputs(spark, data_dir).table(schemas.PRICE_MATRIX))
-    price_archive.write_archive(stacked, f"{scratch_folder(spark, 'archive')}/prices")
+    price_archive.write_archive(stacked, f"{scratch_folder(spark, 'archive').path}/prices")
     return stacked
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import iso_date
-from quotemill.operators.keys import first_per_key
+from quotemill.operators.keys import first_per_key, only_tickers
 from quotemill.schemas import CALL_KEY
 
 
@@ -22,7 +22,7 @@ def first_takes(takes: DataFrame) -> DataFrame:
 
 def library_documents(takes: DataFrame, universe: DataFrame) -> DataFrame:
     """One Latin-1 document per call of a covered ticker; other characters are removed."""
-    return first_takes(takes).join(universe, "ticker", "left_semi").select(
+    return only_tickers(first_takes(takes), universe).select(
         *CALL_KEY,
         "call_id",
         F.expr("ticker || '_' || string(event_date) || '.pdf' AS file_name"),

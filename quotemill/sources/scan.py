@@ -32,7 +32,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The list stays in the JVM: fetching a large table's file names one by one would take minutes.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if len(files) >= cores:
         return rows
     size = sum(Folder.from_uri(spark, file).size() for file in files)

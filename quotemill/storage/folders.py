@@ -33,6 +33,10 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or ())
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern; Hadoop lists matches in order."""
         matches = self._fs.globStatus(self._child(pattern))

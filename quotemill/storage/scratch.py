@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.storage.folders import TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return TemporaryFolder(spark, _shared_root(spark), label).path
+    return TemporaryFolder(spark, _shared_root(spark), label)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table. This cuts their lineage and tells the optimizer their size."""
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, scratch_folder(rows.sparkSession, label).path)
 
 
 @contextmanager
@@ -35,7 +35,7 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     Unlike a cache, the table shows every reader the same rows even if an executor is lost and a source
     file has changed since.
     """
-    folder = TemporaryFolder(rows.sparkSession, _shared_root(rows.sparkSession), label)
+    folder = scratch_folder(rows.sparkSession, label)
     try:
         yield _written(rows, folder.path)
     finally:

@@ -164,7 +164,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, period: str = "month") -> "Store":
         """An empty store that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, label), period)
+        return cls(spark, scratch_folder(spark, label).path, period)
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.folder, self._latest())
@@ -189,7 +189,10 @@ class Store:
             self._publish(before, change.listing)
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """A table's folders that the current version does not use, for a retention job to expire."""
+        """A table's folders that the current version does not use, for a retention job to expire.
+
+        Running jobs may still be reading or writing some of them, so expire only those older than the longest job.
+        """
         used = {folder.split("/")[0] for folder in self._latest()["tables"].get(table.name, [])}
         written = self.folder.names(f"{table.name}/write=*")
         return [f"{self.folder.path}/{table.name}/{name}" for name in written if name not in used]

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.jobs.bronze import append_numbered, inspect_deliveries, load
-from quotemill.operators.keys import first_per_key
+from quotemill.operators.keys import first_per_key, with_keys
 from quotemill.schemas import QUEUE_OUTCOMES
 from quotemill.session import shuffle_partitions
 from quotemill.sources.landing import Landing
 from quotemill.storage.scratch import staged
-from quotemill.storage.store import Store
+from quotemill.storage.store import Change, Store
 from quotemill.streaming import runner
 
 # The source whose files each type of message announces.
 MESSAGE_SOURCES = {"price_file": "price", "fundamental_file": "fundamental", "transcript_file": "transcript"}
 
 _FILE_KEY = ["source", "path"]
+_MAX_BROADCAST_NOTICES = 100_000
 
 
 def start_queue_consumer(
@@ -55,9 +56,7 @@ def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: in
         with staged(_notices(pending), "notices") as notices:
             count = notices.count()
             if count:
-                with staged(_with_receipts(notices, landing), "receipts") as handled:
-                    load(change, handled.where("file_id IS NOT NULL"), "message_id")
-                    append_numbered(change, {QUEUE_OUTCOMES: _outcomes(handled)})
+                _handle(change, notices, landing, few=count <= _MAX_BROADCAST_NOTICES)
     return count
 
 
@@ -79,30 +78,31 @@ def _notices(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_receipts(notices: DataFrame, landing: Landing) -> DataFrame:
-    """Each notice with whether its file exists, and with the receipt of that file's newest delivery.
+def _handle(change: Change, notices: DataFrame, landing: Landing, few: bool) -> None:
+    """Load the newest delivery of each notice's file, and record the outcomes.
 
-    A file is parsed once however many notices name it. Those are salted over many tasks, and the receipt is
-    copied only to the salts that occur.
+    A file is parsed once however many notices name it. Those are salted over many tasks, and the file's
+    receipt is copied only to the salts that occur.
     """
-    salted = notices.withColumn("salt", F.pmod(F.hash("message_id"), F.lit(shuffle_partitions(notices.sparkSession))))
+    salted = notices.withColumn("salt", F.pmod(F.hash("message_id"), F.lit(shuffle_partitions(change.spark))))
     wanted = salted.select(*_FILE_KEY, "salt").distinct()
-
-    def newest_named(source: str, files: DataFrame) -> DataFrame:
-        named = files.join(wanted.where(F.col("source") == source).select("path"), "path", "left_semi")
-        return first_per_key(named, ["path"], [F.desc("modified_at"), F.desc("file_id")])
-
-    receipts = inspect_deliveries(landing.map(newest_named))
-    present = landing.map(lambda _, files: files.select("path")).union().distinct()
-    copies = wanted.join(present, _FILE_KEY).withColumn("is_present", F.lit(True)).join(receipts, _FILE_KEY, "left")
-    return salted.join(copies, [*_FILE_KEY, "salt"], "left")
+    listing = landing.map(lambda _, files: files.drop("content")).union()
+    if few:
+        listing = listing.join(F.broadcast(notices), _FILE_KEY, "left_semi")
+    newest = first_per_key(listing, _FILE_KEY, [F.desc("modified_at"), F.desc("file_id")])
+    with staged(wanted.join(newest, _FILE_KEY), "found") as found:
+        named = landing.map(lambda source, files: with_keys(files, found.where(F.col("source") == source), ["file_id"]))
+        copies = found.join(inspect_deliveries(named).drop("path", "modified_at"), ["source", "file_id"], "left")
+        with staged(salted.join(copies, [*_FILE_KEY, "salt"], "left"), "receipts") as handled:
+            load(change, handled.where("status IS NOT NULL"), "message_id")
+            append_numbered(change, {QUEUE_OUTCOMES: _outcomes(handled)})
 
 
 def _outcomes(handled: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("path").isNull(), "bad_payload")
         .when(F.col("source").isNull(), "unknown_type")
-        .when(F.col("is_present").isNull(), "missing_file")
+        .when(F.col("file_id").isNull(), "missing_file")
         .when(~F.col("status").eqNullSafe("SUCCESS"), "bad_file")
     )
     return handled.withColumn("reason", reason).selectExpr(

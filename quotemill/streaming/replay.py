@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.storage.folders import Folder
 from quotemill.storage.scratch import scratch_folder
 
 WAVES = 3
@@ -17,11 +16,11 @@ class Replay:
 
     def __init__(self, rows: DataFrame, key: str):
         self._rows = rows
-        self._folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
+        self._folder = scratch_folder(rows.sparkSession, "replay")
         dealt = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(WAVES)))
         dealt.write.partitionBy("wave").parquet(f"{self._folder.path}/held")
         self._folder.make("released")
-        self._files_per_wave = max(len(self._folder.names(f"held/wave={wave}/part-*")) for wave in range(WAVES))
+        self._files_per_wave = max(self._folder.count(f"held/wave={wave}/part-*") for wave in range(WAVES))
 
     def release(self, *waves: int) -> None:
         """Let the stream see some more waves."""
@@ -35,6 +34,10 @@ class Replay:
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max(self._files_per_wave, 1))
         return reader.parquet(f"{self._folder.path}/released")
 
+    def close(self) -> None:
+        """Free the space that the waves take."""
+        self._folder.discard()
+
 
 def replay_through(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
     """Run ``start(*streams)`` over all waves: it stops before the last one, and is started again to finish."""
@@ -42,3 +45,5 @@ def replay_through(start: Callable[..., StreamingQuery], *replays: Replay) -> No
         for replay in replays:
             replay.release(*waves)
         start(*(replay.stream() for replay in replays)).awaitTermination()
+    for replay in replays:
+        replay.close()

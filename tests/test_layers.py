@@ -135,6 +135,18 @@ def test_a_correction_reaches_its_neighbours_and_a_resend_nothing(spark, store):
     assert rows(merge.refresh_daily_returns(store, correction)) == []
 
 
+def test_a_refresh_reaches_across_a_long_pause_and_leaves_the_distant_past_alone(spark, store):
+    prices = closes(spark, BUSY=range(1, 201), PAUSED=range(1, 201)).where(
+        "ticker = 'BUSY' OR close NOT BETWEEN 9 AND 196"
+    )
+    with store.change() as change:
+        change.replace(schemas.FACT_DAILY_PRICE, daily_returns(prices.where("close < 199")))
+    assert rows(merge.refresh_daily_returns(store, prices.limit(0))) == []
+    changes = merge.refresh_daily_returns(store, prices.where("close >= 199"))
+    assert rows(changes.where("close < 190"), "ticker", "close") == [("PAUSED", 6), ("PAUSED", 7)]
+    assert_same_rows(store.read(schemas.FACT_DAILY_PRICE), daily_returns(prices))
+
+
 def test_late_and_repeated_company_records_give_the_same_history(store, inputs):
     records = inputs.table(schemas.PROFILE_HISTORY)
     for arrived in ("report_date >= '2023-12-01'", "report_date < '2023-12-01'", "ticker = '007'"):
