@@ -2,9 +2,11 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import plans, schemas
 from quotemill.api import MarketQueries
@@ -34,13 +36,13 @@ class Commands:
         if self.options.poll_seconds is None:
             print(bronze.ingest_available(self._lake().bronze, self._landing()))
         else:
-            start_folder_watch(self._lake().bronze, self.options.landing, self.options.poll_seconds).awaitTermination()
+            _follow(start_folder_watch(self._lake().bronze, self.options.landing, self.options.poll_seconds))
 
     def queue(self) -> None:
         """Load the files that pending messages announce, until drained or continuously."""
         messages = self.spark.readStream.schema(schemas.QUEUE_MESSAGES.ddl).parquet(self.options.messages)
         pace = self.options.batch_size, self.options.poll_seconds
-        start_queue_consumer(self._lake().bronze, messages, self._landing, *pace).awaitTermination()
+        _follow(start_queue_consumer(self._lake().bronze, messages, self._landing, *pace))
 
     def backfill(self) -> None:
         """Load a date range from the bulk price CSV and the landing folder, resuming after the last run."""
@@ -102,7 +104,7 @@ class Commands:
 
     def _show_health(self, report: HealthReport) -> int:
         report.to_frame(self.spark).show(truncate=False)
-        print(f"failed: {', '.join(report.failures)}" if report.failures else "all objects passed")
+        print(report.verdict)
         return int(bool(report.failures))
 
     def _deliver(self, result: DataFrame) -> None:
@@ -112,6 +114,16 @@ class Commands:
             result.show(truncate=60)
 
 
+def _follow(query: StreamingQuery) -> None:
+    """Wait for a stream to end, or stop it on Ctrl-C."""
+    try:
+        while query.isActive:
+            time.sleep(0.2)
+    except KeyboardInterrupt:
+        query.stop()
+    query.awaitTermination()
+
+
 _ARGUMENTS = {
     "lake": {"help": "folder that holds bronze, silver and gold"},
     "landing": {"help": "folder with prices, fundamentals, archive, transcripts, profiles and tickers.csv"},

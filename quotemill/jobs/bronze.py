@@ -47,15 +47,18 @@ def ingest_available(bronze: Store, landing: Landing) -> LoadReport:
         audit = change.read(INGESTION_AUDIT)
         if not audit.isEmpty():
             landing = landing.map(partial(_unaudited, audit))
+        if not landing.sources():
+            return LoadReport(0, 0, 0)
         with staged(inspect_deliveries(landing), "receipts") as receipts:
             return load(change, receipts)
 
 
-def _unaudited(audit: DataFrame, source: str, files: DataFrame) -> DataFrame:
-    """New deliveries are found without reading content; the scan then skips all that is older than they are."""
-    new = files.join(audit.where(F.col("source") == source).select("file_id"), "file_id", "left_anti")
+def _unaudited(audit: DataFrame, source: str, files: DataFrame) -> DataFrame | None:
+    """The new deliveries, if any. They are found without reading content, and the scan then skips all older ones."""
+    audited = audit.where(F.col("source") == source).select("file_id")
+    new = _READERS[source].recognized(files).join(audited, "file_id", "left_anti").select(*files.columns)
     earliest = new.agg(F.min(F.unix_micros("modified_at"))).first()[0]
-    return files.limit(0) if earliest is None else new.where(f"modified_at >= timestamp_micros({earliest})")
+    return None if earliest is None else new.where(f"modified_at >= timestamp_micros({earliest})")
 
 
 def inspect_deliveries(landing: Landing) -> DataFrame:
@@ -108,7 +111,8 @@ def backfill(bronze: Store, archive: DataFrame, landing: Landing, start: Day, en
     """
     with bronze.change() as change:
         mark = change.mark(BACKFILL_MARK)
-        start, end = as_date(mark) + dt.timedelta(days=1) if mark else as_date(start), as_date(end)
+        start = as_date(start) if mark is None else as_date(mark) + dt.timedelta(days=1)
+        end = as_date(end)
         if start > end:
             return False
         in_range = within("date", start, end)

@@ -34,6 +34,10 @@ class HealthReport(NamedTuple):
         """The names of the tables that did not pass; none means overall success."""
         return [check.table_name for check in self.checks if not check.passed]
 
+    @property
+    def verdict(self) -> str:
+        return f"failed: {', '.join(self.failures)}" if self.failures else f"all {len(self.checks)} checks passed"
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = "table_name string, row_count bigint, status string, missing_columns string, passed boolean"
         return small_frame(spark, self.checks, schema)
@@ -43,7 +47,9 @@ def check_tables(
     spark: SparkSession, read: Callable[[str], DataFrame], expected_columns: Mapping[str, Sequence[str]]
 ) -> HealthReport:
     """Count each named table and look for its expected columns. One that cannot be read does not stop the rest."""
-    return HealthReport(run_together(spark, (partial(_check, read, *item) for item in expected_columns.items())))
+    report = HealthReport(run_together(spark, (partial(_check, read, *item) for item in expected_columns.items())))
+    log.info(report.verdict)
+    return report
 
 
 def _check(read: Callable[[str], DataFrame], name: str, expected: Sequence[str]) -> TableCheck:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import Day, as_date
 from quotemill.functions.numeric import rounded
 from quotemill.functions.text import words
-from quotemill.operators.keys import first_per_key
+from quotemill.operators.keys import first_per_key, join_on_call_day
 from quotemill.schemas import CALL_KEY
 from quotemill.storage.scratch import materialize
 
@@ -51,8 +51,8 @@ def _labelled_calls(takes: DataFrame, daily: DataFrame) -> DataFrame:
         *CALL_KEY, "call_id", f"array_distinct(transform({phrases}, phrase -> pmod(phrase, {FEATURES}))) AS features"
     )
     calls = first_per_key(hashed, CALL_KEY, [F.asc("call_id")])
-    outcomes = daily.selectExpr("ticker", "date AS event_date", "next_1d_return > 0 AS went_up")
-    return calls.where("size(features) > 0").join(outcomes.where("went_up IS NOT NULL"), list(CALL_KEY))
+    outcomes = daily.selectExpr("ticker", "date", "next_1d_return > 0 AS went_up").where("went_up IS NOT NULL")
+    return join_on_call_day(calls.where("size(features) > 0"), outcomes).drop("date")
 
 
 def _weight(uses: Column, rises: Column, base_rate: float) -> Column:

@@ -21,6 +21,8 @@ from quotemill.operators.peers import best_peers
 from quotemill.operators.tiles import BLOCK_SIZE, compare_across
 from quotemill.storage.scratch import materialize, staged
 
+# A market of up to this many blocks is one cell: searching all of it costs less than dividing it.
+_EXACT_BLOCKS = 8
 _TRIAL_TICKERS = 256
 _SAMPLE_PER_CELL = 64
 _TRAINING_PASSES = 4
@@ -31,7 +33,7 @@ def market_peers(
 ) -> DataFrame:
     """Each ticker's ``count`` peers with their true cosines; about ``recall`` of them are among its true best."""
     series = varying_series(returns, min_returns)
-    if series.size <= 2 * block_size:
+    if series.size <= _EXACT_BLOCKS * block_size:
         placed = series.rows.withColumn("cells", F.lit([0]))
     else:
         placed = _place_in_cells(series, count, recall)

@@ -1,5 +1,7 @@
 """How much data there is, exactly for Silver and cheaply for the raw log."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,31 +10,28 @@ from quotemill.functions.dates import days_late
 # 2 ** 14 registers give a standard error of 0.8% in sketches of 8 KiB.
 SKETCH_PRECISION = 14
 
+_COVERAGE_COUNTS = ("price_rows", "price_tickers", "price_days", "statement_rows", "calls", "scored_calls")
+
 
 def silver_coverage(prices: DataFrame, fundamentals: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Price, statement and call counts for each ticker (scope ``ticker``) and in total (scope ``all``)."""
-    counts = (
-        prices.groupBy("ticker")
-        .agg(F.count("*").alias("price_rows"), F.col("ticker").isNotNull().cast("bigint").alias("price_tickers"))
-        .unionByName(fundamentals.groupBy("ticker").agg(F.count("*").alias("statement_rows")), allowMissingColumns=True)
-        .unionByName(
-            sentiment.groupBy("ticker").agg(
-                F.count("*").alias("calls"), F.count("sentiment_polarity").alias("scored_calls")
-            ),
-            allowMissingColumns=True,
-        )
+    price_counts = prices.groupBy("ticker").agg(
+        F.expr("count(*) AS price_rows"), F.expr("int(ticker IS NOT NULL) AS price_tickers")
     )
-    measures = [name for name in counts.columns if name != "ticker"]
-    scoped = counts.select("*", F.explode(F.lit(["ticker", "all"])).alias("scope")).withColumns(
+    statement_counts = fundamentals.groupBy("ticker").agg(F.expr("count(*) AS statement_rows"))
+    call_counts = sentiment.selectExpr("ticker", "1 AS calls", "int(sentiment_polarity IS NOT NULL) AS scored_calls")
+    counts = _stacked(price_counts, statement_counts, call_counts)
+    # Each count goes to its ticker and to the total. Only the days do not add up, so they are counted apart.
+    scoped = counts.withColumn("scope", F.explode(F.lit(["ticker", "all"]))).withColumns(
         {"ticker": F.expr("IF(scope = 'all', NULL, ticker)"), "price_days": F.expr("IF(scope = 'all', 0, price_rows)")}
     )
-    all_days = prices.agg(F.lit("all").alias("scope"), F.count_distinct("date").alias("price_days"))
-    measures.insert(measures.index("statement_rows"), "price_days")
-    return (
-        scoped.unionByName(all_days, allowMissingColumns=True)
-        .groupBy("scope", "ticker")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
-    )
+    all_days = prices.selectExpr("'all' AS scope", "count(DISTINCT date) AS price_days")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COVERAGE_COUNTS)
+    return _stacked(scoped, all_days).groupBy("scope", "ticker").agg(*totals)
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
 
 
 def approx_price_coverage(log: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import line_fit, rounded
 from quotemill.operators.companies import with_current_sector
+from quotemill.operators.keys import join_on_call_day
 from quotemill.operators.returns import by_ticker, market_returns
 from quotemill.operators.sentiment import sentiment_bucket
-from quotemill.schemas import CALL_KEY, FACT_EARNINGS, PRICE_KEY
+from quotemill.schemas import CALL_KEY, FACT_EARNINGS
 
 
 def earnings_reaction(sentiment: DataFrame, daily: DataFrame) -> DataFrame:
     """Each call's scores with that very day's close and forward returns; nulls if the day has no price row."""
-    days = daily.withColumnsRenamed({"date": "event_date", "close": "close_on_event"})
-    return sentiment.join(days, list(CALL_KEY), "left").selectExpr(*FACT_EARNINGS.columns)
+    days = daily.withColumnRenamed("close", "close_on_event")
+    return join_on_call_day(sentiment, days, "left").selectExpr(*FACT_EARNINGS.columns)
 
 
 def sentiment_price_view(reactions: DataFrame) -> DataFrame:
@@ -60,13 +61,11 @@ def event_study(sentiment: DataFrame, returns: DataFrame, reach: int = 5) -> Dat
     The calls join their ticker's timeline, where each return looks for calls nearby. The market's return
     is subtracted only after aggregating by day, so that join is between two calendar-sized tables.
     """
-    calls = sentiment.where("sentiment_polarity IS NOT NULL").select(
-        "ticker", F.col("event_date").alias("date"), sentiment_bucket().alias("bucket")
-    )
+    calls = sentiment.where("sentiment_polarity IS NOT NULL").select(*CALL_KEY, sentiment_bucket().alias("bucket"))
     order = by_ticker()
     nearby = F.array(*(F.lag("bucket", offset).over(order) for offset in range(-reach, reach + 1)))
     days = (
-        returns.join(calls, list(PRICE_KEY), "left")
+        join_on_call_day(returns, calls, "left")
         .withColumn("nearby", nearby)
         .select("date", "daily_return", F.posexplode("nearby").alias("position", "sentiment_bucket"))
         .where("sentiment_bucket IS NOT NULL")

@@ -54,6 +54,16 @@ def look_up(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(others.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
+def join_on_call_day(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join calls, one per ticker and ``event_date``, with daily rows, one per ticker and ``date``, in either order.
+
+    Only the ticker is a join key, and the day is compared afterwards. Daily rows come out of a window over
+    their ticker, and so are not shuffled again; the calendar bounds both sides of a ticker.
+    """
+    same_day = F.expr("ticker = _right_ticker AND datediff(date, event_date) = 0")
+    return left.join(right.withColumnRenamed("ticker", "_right_ticker"), same_day, how).drop("_right_ticker")
+
+
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
@@ -63,7 +73,7 @@ def with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """Cut hot keys into consecutive slices, so that an ordered window can run on each slice by itself.
 
     Adds ``slice``, which never decreases along ``order`` within a key and is null for keys that stay
-    whole. The order columns must be non-null and identify a row. The cut points are the rows with the
+    whole. The order columns must identify a row. The cut points are the rows with the
     smallest hashes: they fall on keys in proportion to size, they are the same on every recomputation,
     and there are at most ``MAX_CUT_POINTS`` of them to broadcast.
     """

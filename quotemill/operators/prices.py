@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import days_late
@@ -14,17 +14,21 @@ from quotemill.schemas import PRICE_KEY, PRICE_TYPE, QUOTE_COLUMNS
 VERSION_ORDER = ("received_at", "file_id", "line_no", "id")
 
 
+def _version_order(versions: DataFrame) -> list[str]:
+    present = set(versions.columns)
+    return [name for name in VERSION_ORDER if name in present]
+
+
 def latest_prices(versions: DataFrame) -> DataFrame:
     """The newest row of each ticker and day, whole, by those columns of ``VERSION_ORDER`` that exist."""
-    present = set(versions.columns)
-    newest_first = [F.desc(name) for name in VERSION_ORDER if name in present]
+    newest_first = [F.desc(name) for name in _version_order(versions)]
     coded = versions.withColumn("_code", ticker_day_code())
     return first_per_key(coded, ("_code", *PRICE_KEY), newest_first).drop("_code")
 
 
 def prices_as_known_at(log: DataFrame, moment: dt.datetime) -> DataFrame:
     """The prices that a reader saw at ``moment``; ``revised_later`` tells whether they differ today."""
-    version = F.struct("received_at", "id", F.struct(*QUOTE_COLUMNS).alias("quote"))
+    version = F.struct(*_version_order(log), F.struct(*QUOTE_COLUMNS).alias("quote"))
     return (
         log.groupBy(ticker_day_code(), *PRICE_KEY)
         .agg(F.max(F.when(F.col("received_at") <= moment, version)).alias("known"), F.max(version).alias("final"))
@@ -42,9 +46,10 @@ def price_revisions(log: DataFrame) -> DataFrame:
     very often is cut into slices: rows are compared within their slice, and then only the slices' ends
     are compared with each other.
     """
-    in_slice = Window.partitionBy("code", *PRICE_KEY, "slice").orderBy("received_at", "id")
+    order = _version_order(log)
+    in_slice = Window.partitionBy("code", *PRICE_KEY, "slice").orderBy(*order)
     steps = (
-        with_slice(log, PRICE_KEY, ("received_at", "id"))
+        with_slice(log, PRICE_KEY, order)
         .withColumns({"code": ticker_day_code(), "quote": F.struct(*QUOTE_COLUMNS)})
         .withColumns({"before": F.lag("quote").over(in_slice), "next_id": F.lead("id").over(in_slice)})
     )
@@ -88,19 +93,9 @@ def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: D
     may name a cheaper source of the prices' tickers and dates, such as the log they were chosen from.
     """
     archived = first_per_key(archive.where("ticker IS NOT NULL"), PRICE_KEY, [F.desc("line_no")])
-    prices = prices.where("ticker IS NOT NULL")
-    spans = [
-        side.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
-        for side in (archived, (prices if price_dates is None else price_dates).where("ticker IS NOT NULL"))
-    ]
-
-    def side(rows: DataFrame, name: str, other_span: Column) -> DataFrame:
-        return rows.where(F.col("date").between(other_span["first"], other_span["last"])).selectExpr(
-            *PRICE_KEY, f"close AS {name}_close", f"volume AS {name}_volume", f"true AS in_{name}"
-        )
-
-    covered = only_tickers(prices, archived)
-    both = side(archived, "archive", spans[1]).join(side(covered, "silver", spans[0]), list(PRICE_KEY), "full")
+    in_archive = _compared_side(archived, "archive", spanned_by=prices if price_dates is None else price_dates)
+    in_silver = _compared_side(only_tickers(prices, archived), "silver", spanned_by=archived)
+    both = in_archive.join(in_silver, list(PRICE_KEY), "full")
     finding = (
         F.when(F.col("in_silver").isNull(), "only_archive")
         .when(F.col("in_archive").isNull(), "only_silver")
@@ -109,3 +104,10 @@ def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: D
     return both.select(
         *PRICE_KEY, finding.alias("finding"), "archive_close", "silver_close", "archive_volume", "silver_volume"
     ).where("finding IS NOT NULL")
+
+
+def _compared_side(rows: DataFrame, name: str, spanned_by: DataFrame) -> DataFrame:
+    span = spanned_by.where("ticker IS NOT NULL").selectExpr("struct(min(date) AS first, max(date) AS last)").scalar()
+    return rows.where(F.col("date").between(span["first"], span["last"])).selectExpr(
+        *PRICE_KEY, f"close AS {name}_close", f"volume AS {name}_volume", f"true AS in_{name}"
+    )

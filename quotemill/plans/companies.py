@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import sector_inference
+from quotemill.models.reporting import log_quality
 from quotemill.operators import companies, fundamentals, sectors
 from quotemill.plans.inputs import DEFAULT_END, DEFAULT_START, DEFAULT_TICKER, Inputs
 from quotemill.schemas import DIM_TICKER, PROFILE_HISTORY
+from quotemill.storage.scratch import materialize
 from quotemill.storage.store import Store
 
 TREND_SIGNALS_BY_SECTOR = """
@@ -125,15 +127,20 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.return_quantiles(inputs.returns, inputs.gold["dim_ticker"])
 
 
-def infer_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's sector as inferred from how its price moves."""
-    inputs = Inputs(spark, data_dir)
+def _inferred_sectors(inputs: Inputs) -> DataFrame:
     return sector_inference.infer_sectors(inputs.returns, inputs.profiles)
 
 
+def infer_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's sector as inferred from how its price moves. Logs the held-out accuracy."""
+    predictions = materialize(_inferred_sectors(Inputs(spark, data_dir)), "predictions")
+    log_quality("sector inference", sector_inference.held_out_accuracy(predictions))
+    return predictions
+
+
 def sector_inference_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often that inference is right for companies whose own sector is held out."""
-    return sector_inference.held_out_accuracy(infer_missing_sectors(spark, data_dir))
+    return sector_inference.held_out_accuracy(_inferred_sectors(Inputs(spark, data_dir)))
 
 
 def gold_sql(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import call_reaction
+from quotemill.models.reporting import log_quality
 from quotemill.operators import earnings, english
-from quotemill.plans.inputs import Inputs
+from quotemill.plans.inputs import DEFAULT_TEST_FROM, Inputs
+from quotemill.storage.scratch import materialize
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +46,17 @@ def earnings_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.event_study(inputs.sentiment, inputs.returns)
 
 
-def predict_call_reaction(spark: SparkSession, data_dir: str, test_from: str = "2024-01-01") -> DataFrame:
-    """The chance of a rise after each later call, learnt from the wording of earlier ones."""
-    inputs = Inputs(spark, data_dir)
+def _predictions(inputs: Inputs, test_from: str) -> DataFrame:
     return call_reaction.predict_reactions(inputs.takes, inputs.gold["fact_daily_price"], test_from)
 
 
-def call_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_call_reaction(spark: SparkSession, data_dir: str, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
+    """The chance of a rise after each later call, learnt from the wording of earlier ones. Logs the test quality."""
+    predictions = materialize(_predictions(Inputs(spark, data_dir), test_from), "predictions")
+    log_quality("call reaction", call_reaction.prediction_quality(predictions))
+    return predictions
+
+
+def call_prediction_quality(spark: SparkSession, data_dir: str, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
     """Accuracy and area under the ROC curve of those predictions."""
-    return call_reaction.prediction_quality(predict_call_reaction(spark, data_dir))
+    return call_reaction.prediction_quality(_predictions(Inputs(spark, data_dir), test_from))

@@ -1,14 +1,11 @@
 """Getting data into Bronze."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.jobs import bronze
 from quotemill.plans.inputs import Inputs
-from quotemill.session import run_together
 from quotemill.sources.landing import Landing
 from quotemill.sources.scan import stream_table
 from quotemill.storage.store import Store
@@ -48,7 +45,7 @@ def index_transcript_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all deliveries into Bronze, across a restart, and return each path's history from the audit."""
     store = Store.scratch(spark, "bronze")
-    replays = run_together(spark, (partial(Replay, files, "file_id") for files in Inputs(spark, data_dir).landing))
+    replays = [Replay(files, "modified_at") for files in Inputs(spark, data_dir).landing]
     replay_through(lambda *streams: start_ingestion(store, Landing(*streams)), *replays)
     return bronze.delivery_history(store.read(schemas.INGESTION_AUDIT))
 

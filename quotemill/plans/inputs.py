@@ -20,6 +20,8 @@ from quotemill.storage.store import Store, period_for
 DEFAULT_TICKER = "ZQXA"
 DEFAULT_START = "2023-01-01"
 DEFAULT_END = "2024-12-31"
+# Models are trained on what lies before this day, and tested on the rest.
+DEFAULT_TEST_FROM = "2024-01-01"
 
 
 class Inputs:

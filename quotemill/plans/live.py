@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.plans.inputs import Inputs
-from quotemill.session import run_together
 from quotemill.streaming import calls, prices
 from quotemill.streaming.replay import Replay, replay_through
 
@@ -19,7 +18,7 @@ def stream_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of each ticker and day, and how many versions of it came."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("silver")
-    replay_through(partial(prices.start_silver_prices, store), Replay(inputs.price_log, "id"))
+    replay_through(partial(prices.start_silver_prices, store), Replay(inputs.price_log, "received_at"))
     columns = *schemas.PRICE_KEY, "id", *schemas.QUOTE_COLUMNS, "received_at", "versions"
     return store.read(schemas.LIVE_PRICES).select(*columns)
 
@@ -28,7 +27,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each implausible row that was received."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("silver")
-    replay_through(partial(prices.start_quality_alerts, store), Replay(inputs.price_log, "id"))
+    replay_through(partial(prices.start_quality_alerts, store), Replay(inputs.price_log, "received_at"))
     return prices.read_alerts(store)
 
 
@@ -36,7 +35,7 @@ def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily market totals, with corrections in place of what they corrected."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("gold")
-    replay_through(partial(prices.start_market_summary, store), Replay(_closes(inputs), "id"))
+    replay_through(partial(prices.start_market_summary, store), Replay(_closes(inputs), "received_at"))
     return store.read(schemas.LIVE_MARKET_SUMMARY)
 
 
@@ -44,7 +43,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many rows arrived and how many were late or unusable."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("silver")
-    replay_through(partial(prices.start_feed_monitor, store), Replay(_closes(inputs), "id"))
+    replay_through(partial(prices.start_feed_monitor, store), Replay(_closes(inputs), "received_at"))
     return store.read(schemas.LIVE_FEED_HOURS)
 
 
@@ -52,7 +51,6 @@ def stream_call_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call, scored, with its day's close, whichever of the two arrived first."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("gold")
-    tables = {"call_id": inputs.table(schemas.CALL_TRANSCRIPTS), "id": _closes(inputs)}
-    replays = run_together(spark, (partial(Replay, rows, key) for key, rows in tables.items()))
+    replays = Replay(inputs.table(schemas.CALL_TRANSCRIPTS), "call_id"), Replay(_closes(inputs), "received_at")
     replay_through(partial(calls.start_call_reactions, store, lexicon=inputs.lexicon), *replays)
     return calls.read_call_reactions(store)

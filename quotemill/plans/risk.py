@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import factor, garch, market_peers, risk_clusters, volatility_forecast
+from quotemill.models.reporting import log_quality
 from quotemill.operators import momentum, peers, risk
-from quotemill.plans.inputs import DEFAULT_END, DEFAULT_START, DEFAULT_TICKER, Inputs
+from quotemill.plans.inputs import DEFAULT_END, DEFAULT_START, DEFAULT_TEST_FROM, DEFAULT_TICKER, Inputs
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +74,17 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return garch.garch_volatility(Inputs(spark, data_dir).returns)
 
 
-def forecast_volatility(spark: SparkSession, data_dir: str, test_from: str = "2024-01-01") -> DataFrame:
-    """Forecasts of the next 20 days' volatility from a model trained on earlier prices."""
-    return volatility_forecast.forecast_volatility(Inputs(spark, data_dir).returns, test_from)
+def forecast_volatility(spark: SparkSession, data_dir: str, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
+    """Forecasts of the next 20 days' volatility from a model trained on earlier prices. Logs their error."""
+    forecasts = volatility_forecast.forecast_volatility(Inputs(spark, data_dir).returns, test_from)
+    log_quality("volatility forecast", volatility_forecast.forecast_errors(forecasts))
+    return forecasts
 
 
-def volatility_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast_errors(spark: SparkSession, data_dir: str, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
     """The median error of those forecasts beside that of the trailing volatility."""
-    return volatility_forecast.forecast_errors(forecast_volatility(spark, data_dir))
+    forecasts = volatility_forecast.forecast_volatility(Inputs(spark, data_dir).returns, test_from)
+    return volatility_forecast.forecast_errors(forecasts)
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ from quotemill.sources.scan import spread
 _FILE_NAME = r"(?s)\Aprice_(.*)\.csv\z"
 
 
+def recognized(files: DataFrame) -> DataFrame:
+    """The deliveries that are named like a price file."""
+    return files.where(matches(file_name("path"), _FILE_NAME))
+
+
 def inspect(files: DataFrame) -> DataFrame:
     """Parse and check each price file by its own header; its tickers and value cells are in the array ``lines``.
 
@@ -36,7 +41,7 @@ def inspect(files: DataFrame) -> DataFrame:
         WHEN coalesce(header.ticker, -1) < 0 THEN 'the header has no Ticker column'
         ELSE get(array_compact({faults}), 0) END"""
     return (
-        spread(files.where(matches(file_name("path"), _FILE_NAME)), "file_id")
+        spread(recognized(files), "file_id")
         .selectExpr("*", f"{iso_date(extract(file_name('path'), _FILE_NAME))} AS market_date")
         .selectExpr("*", f"{csv.records('content')} AS records")
         .selectExpr("*", f"{csv.once(header)} AS header")

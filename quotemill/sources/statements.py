@@ -15,13 +15,18 @@ _ARCHIVE_PATH = r"\Aarchive/(?![^/]*profile_metadata)([^/]*)_([^/_]*)_([^/_]*)\.
 _SECOND_HEADER_CELL = r"\A[^,\n]*+,([0-9-]{10})(?:,|\r?\n|\r?\z)"
 
 
+def recognized(files: DataFrame) -> DataFrame:
+    """The deliveries whose path is that of a statement."""
+    return files.where(matches("path", f"{_LANDING_PATH}|{_ARCHIVE_PATH}"))
+
+
 def inspect(files: DataFrame) -> DataFrame:
     """Identify each statement file from its path; ``market_date`` is its first period. None fails here."""
 
     def part(group: int) -> str:
         return f"{extract('path', _LANDING_PATH, group)} || {extract('path', _ARCHIVE_PATH, group)}"
 
-    return files.where(matches("path", f"{_LANDING_PATH}|{_ARCHIVE_PATH}")).selectExpr(
+    return recognized(files).selectExpr(
         "file_id",
         "path",
         "modified_at",

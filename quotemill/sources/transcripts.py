@@ -17,7 +17,8 @@ _FILE_NAME = r"(?s)\A(.*)_([^_]*)\.pdf\z"
 _TEXT_TREE_PATH = r"/ticker=([^/]+)/date=([^/]+)/content\.txt\z"
 
 
-def _named(files: DataFrame) -> DataFrame:
+def recognized(files: DataFrame) -> DataFrame:
+    """The deliveries that are named like a call's PDF, with the name's ``ticker`` and ``date_text``."""
     name = file_name("path")
     return files.where(matches(name, _FILE_NAME)).selectExpr(
         "*", f"{extract(name, _FILE_NAME, 1)} AS ticker", f"{extract(name, _FILE_NAME, 2)} AS date_text"
@@ -27,7 +28,7 @@ def _named(files: DataFrame) -> DataFrame:
 def inspect(files: DataFrame) -> DataFrame:
     """Identify each PDF from its name. Its content is only hashed, so a broken file passes."""
     date = iso_date("date_text")
-    return _named(files).selectExpr(
+    return recognized(files).selectExpr(
         "file_id",
         "path",
         "modified_at",
@@ -57,7 +58,7 @@ def newest_entries(index: DataFrame) -> DataFrame:
 
 def catalog(files: DataFrame, ticker: str | None = None, year: int | None = None) -> DataFrame:
     """The available PDFs, once each, from their names alone; no content is read."""
-    listed = _named(files.select("path"))
+    listed = recognized(files.select("path"))
     if ticker is not None:
         listed = listed.where(F.col("ticker") == ticker)
     if year is not None:

@@ -1,38 +1,41 @@
 """Replaying a stored table through a streaming job, to build the job's tables from history."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.session import run_together
 from quotemill.storage.scratch import scratch_folder
 
 WAVES = 3
+_DRAWS_PER_WAVE = 100
 
 
 class Replay:
-    """A table's rows, unchanged, dealt by a hash of their ``key`` into waves that can be released to a file stream."""
+    """A table's rows, unchanged, as a file stream in about equal waves, in the order of a non-null column."""
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, arrival: str):
+        self.spark = rows.sparkSession
         self._rows = rows
-        self._folder = scratch_folder(rows.sparkSession, "replay")
-        dealt = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(WAVES)))
-        dealt.write.partitionBy("wave").parquet(f"{self._folder.path}/held")
-        self._folder.make("released")
-        self._files_per_wave = max(self._folder.count(f"held/wave={wave}/part-*") for wave in range(WAVES))
-
-    def release(self, *waves: int) -> None:
-        """Let the stream see some more waves."""
-        for wave in waves:
-            if self._folder.exists(f"held/wave={wave}"):
-                self._folder.move(f"held/wave={wave}", f"released/{wave}")
+        self._folder = scratch_folder(self.spark, "replay")
+        drawn = rows.select(arrival).orderBy(F.rand(0)).limit(WAVES * _DRAWS_PER_WAVE).collect()
+        values = sorted(row[0] for row in drawn) or [None]
+        starts = [F.col(arrival) >= F.lit(values[len(values) * wave // WAVES]) for wave in range(1, WAVES)]
+        self._has_begun = [F.lit(True), *starts, F.lit(False)]
+
+    def release(self, wave: int) -> None:
+        """Put a wave's rows where the stream finds them."""
+        in_wave = self._has_begun[wave] & ~self._has_begun[wave + 1]
+        self._rows.where(in_wave).write.parquet(f"{self._folder.path}/{wave}")
 
     def stream(self) -> DataFrame:
         """The released rows, about a wave per batch."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max(self._files_per_wave, 1))
-        return reader.parquet(f"{self._folder.path}/released")
+        files_per_wave = max(1, *(self._folder.count(f"{wave}/part-*") for wave in range(WAVES)))
+        reader = self.spark.readStream.schema(self._rows.schema)
+        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_wave).parquet(self._folder.path)
 
     def close(self) -> None:
         """Free the space that the waves take."""
@@ -42,8 +45,8 @@ class Replay:
 def replay_through(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
     """Run ``start(*streams)`` over all waves: it stops before the last one, and is started again to finish."""
     for waves in (range(WAVES - 1), [WAVES - 1]):
-        for replay in replays:
-            replay.release(*waves)
+        for wave in waves:
+            run_together(replays[0].spark, (partial(replay.release, wave) for replay in replays))
         start(*(replay.stream() for replay in replays)).awaitTermination()
     for replay in replays:
         replay.close()

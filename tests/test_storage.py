@@ -17,15 +17,16 @@ def replace(store, prices, **options):
         change.replace(SILVER_PRICES, prices, **options)
 
 
-@pytest.mark.parametrize(("period", "partitions"), [("day", 35), ("month", 2), ("year", 1)])
-def test_partitioned_tables_read_back_intact(spark, tmp_path, period, partitions):
-    prices = closes(spark, **{"007": range(35)})
+@pytest.mark.parametrize(("period", "partitions", "files_each"), [("day", 35, 1), ("month", 2, 1), ("year", 1, 3)])
+def test_partitioned_tables_read_back_intact(spark, tmp_path, period, partitions, files_each):
+    """Short periods are gathered into one file each; years are written without a shuffle, a file per task."""
+    prices = closes(spark, **{"007": range(35)}).repartition(3)
     replace(Store(spark, str(tmp_path), period), prices)
     reopened = Store(spark, str(tmp_path))
     assert len(list(tmp_path.glob("price/*/period=*"))) == partitions
     assert_same_rows(reopened.read(SILVER_PRICES), prices)
     last_days = reopened.snapshot().read_between(SILVER_PRICES, day(34), day(99))
-    assert (rows(last_days, "date"), len(last_days.inputFiles())) == ([(day(34),)], 1)
+    assert (rows(last_days, "date"), len(last_days.inputFiles())) == ([(day(34),)], files_each)
 
 
 def test_upsert_rewrites_only_the_periods_it_touches(spark, store):

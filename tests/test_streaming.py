@@ -1,15 +1,18 @@
 """The price streams, batch by batch. Their final results on whole tables are compared with SQL elsewhere."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
 from quotemill.session import small_frame
+from quotemill.sources.scan import read_table
 from quotemill.storage.store import Store
 from quotemill.streaming import calls, prices
 from quotemill.streaming.replay import Replay, replay_through
 from tests.awkward import LEXICON
-from tests.support import day, frame, hour, rows
+from tests.support import assert_same_rows, day, defined_result, frame, hour, rows
 
 
 @pytest.fixture
@@ -87,6 +90,21 @@ def test_a_call_is_stored_at_once_and_completed_later(spark, store, feed):
     assert after(schemas.CALL_TRANSCRIPTS, {**call, "call_id": 3, "content": None}) == [(3, None, 6)]
 
 
+@pytest.mark.parametrize(
+    ("start", "table", "definition"),
+    [
+        (prices.start_silver_prices, schemas.LIVE_PRICES, "stream_silver_prices"),
+        (prices.start_market_summary, schemas.LIVE_MARKET_SUMMARY, "stream_market_summary"),
+        (prices.start_feed_monitor, schemas.LIVE_FEED_HOURS, "stream_feed_monitor"),
+    ],
+)
+def test_the_order_of_arrival_does_not_matter(spark, store, awkward_dir, start, table, definition):
+    # The ids of these rows are random.
+    replay_through(partial(start, store), Replay(read_table(spark, awkward_dir, schemas.PRICE_LOG), "id"))
+    expected = defined_result(awkward_dir, definition)
+    assert_same_rows(store.read(table).select(*expected.column_names), expected)
+
+
 def test_a_replay_brings_each_row_once_in_several_batches_across_a_restart(spark, tmp_path):
     runs = []
 
