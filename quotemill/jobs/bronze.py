@@ -46,7 +46,7 @@ def ingest_available(bronze: Store, landing: Landing) -> LoadReport:
     with bronze.change() as change:
         audit = change.read(INGESTION_AUDIT)
         if not audit.isEmpty():
-            landing = landing.map(partial(_unaudited, audit))
+            landing = recognized_deliveries(landing).map(partial(_unaudited, audit))
         if not landing.sources():
             return LoadReport(0, 0, 0)
         with staged(inspect_deliveries(landing), "receipts") as receipts:
@@ -56,11 +56,16 @@ def ingest_available(bronze: Store, landing: Landing) -> LoadReport:
 def _unaudited(audit: DataFrame, source: str, files: DataFrame) -> DataFrame | None:
     """The new deliveries, if any. They are found without reading content, and the scan then skips all older ones."""
     audited = audit.where(F.col("source") == source).select("file_id")
-    new = _READERS[source].recognized(files).join(audited, "file_id", "left_anti").select(*files.columns)
+    new = files.join(audited, "file_id", "left_anti")
     earliest = new.agg(F.min(F.unix_micros("modified_at"))).first()[0]
     return None if earliest is None else new.where(f"modified_at >= timestamp_micros({earliest})")
 
 
+def recognized_deliveries(landing: Landing) -> Landing:
+    """The deliveries whose path fits their source. All others are ignored, and never audited."""
+    return landing.map(lambda source, files: _READERS[source].recognized(files).select(*files.columns))
+
+
 def inspect_deliveries(landing: Landing) -> DataFrame:
     """One *receipt* per recognized delivery of any source: its verdict, and all that Bronze needs of it."""
     passed = F.col("error_message").isNull()

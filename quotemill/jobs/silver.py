@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.kernels import pdf
+from quotemill.operators.english import Analyzer, score_with_analyzer
 from quotemill.operators.prices import latest_prices
 from quotemill.operators.quality import price_quality_issues
 from quotemill.operators.sentiment import score_texts
@@ -46,15 +47,22 @@ class Bronze(NamedTuple):
         return cls(*map(bronze.snapshot().read, tables))
 
 
-def build_silver(silver: Store, bronze: Bronze, landing: Landing, lexicon: DataFrame, resource: str = "all") -> int:
+def build_silver(
+    silver: Store,
+    bronze: Bronze,
+    landing: Landing,
+    scorer: DataFrame | Analyzer,
+    resource: str = "all",
+    read_pages: Callable[[bytes], list[str]] = pdf.read_pages,
+) -> int:
     """Rebuild one resource, or all side by side, and return the number of unreadable files."""
     if resource not in RESOURCES:
         raise ValueError(f"resource must be one of {', '.join(RESOURCES)}, got {resource!r}")
     steps = {
         "price": partial(build_prices, silver, bronze.prices),
         "fundamentals": partial(build_fundamentals, silver, bronze.statement_index, landing.fundamental),
-        "transcripts": partial(build_transcript_text, silver, bronze.transcript_index, landing.transcript),
-        "sentiment": partial(build_sentiment, silver, lexicon),
+        "transcripts": partial(build_transcript_text, silver, bronze.transcript_index, landing.transcript, read_pages),
+        "sentiment": partial(build_sentiment, silver, scorer),
     }
 
     def in_turn(*names: str) -> Callable[[], int]:
@@ -118,10 +126,11 @@ def _record_unreadable(change: Change, table: schemas.Table, files: DataFrame) -
     return count
 
 
-def build_sentiment(silver: Store, lexicon: DataFrame) -> None:
-    """Replace the sentiment dataset with the scores of the stored texts."""
+def build_sentiment(silver: Store, scorer: DataFrame | Analyzer) -> None:
+    """Replace the sentiment dataset with the stored texts' scores, from a word list or from a Python analyzer."""
     with silver.change() as change:
-        scores = score_texts(change.read(schemas.SILVER_TEXT), lexicon)
+        score = score_texts if isinstance(scorer, DataFrame) else score_with_analyzer
+        scores = score(change.read(schemas.SILVER_TEXT), scorer)
         change.replace(schemas.SILVER_SENTIMENT, scores, unless_empty=True)
 
 

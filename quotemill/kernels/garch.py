@@ -15,13 +15,16 @@ _SERIES_AT_ONCE = 16
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``returns`` column by ``alpha``, ``beta``, ``log_likelihood`` and ``next_variance``."""
+    """Replace ``days`` and ``returns`` by ``alpha``, ``beta``, ``log_likelihood`` and ``next_variance``."""
     for batch in batches:
         for start in range(0, batch.num_rows, _SERIES_AT_ONCE):
             rows = batch.slice(start, _SERIES_AT_ONCE)
-            squares = [returns.values.to_numpy() ** 2 for returns in rows["returns"]]
+            squares = [
+                returns.values.to_numpy()[days.values.to_numpy().argsort()] ** 2
+                for days, returns in zip(rows["days"], rows["returns"])
+            ]
             fits = np.array([_best_fit(own, memory) for own, memory in zip(squares, _memories(squares))])
-            rows = rows.drop_columns("returns")
+            rows = rows.drop_columns(["days", "returns"])
             for name, values in zip(("alpha", "beta", "log_likelihood", "next_variance"), fits.T):
                 rows = rows.append_column(name, pa.array(values))
             yield rows

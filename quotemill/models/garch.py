@@ -13,7 +13,6 @@ def garch_volatility(returns: DataFrame, min_returns: int = 250) -> DataFrame:
     return (
         return_series(returns, min_returns)
         .where("array_min(returns) < 0 OR array_max(returns) > 0")
-        .select("ticker", "n_obs", "returns")
         .mapInArrow(
             fit_batches,
             "ticker string, n_obs bigint, alpha double, beta double, log_likelihood double, next_variance double",

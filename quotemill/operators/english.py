@@ -10,6 +10,9 @@ from quotemill.operators.sentiment import score_calls
 from quotemill.schemas import SENTIMENT_LEXICON
 from quotemill.session import small_frame
 
+# Gives the polarity and the subjectivity of one text.
+Analyzer = Callable[[str], tuple[float, float]]
+
 # Everyday evaluative words by (polarity, subjectivity). Each also stands for its regular inflections.
 _TERMS = {
     (0.9, 0.9): "amazing brilliant delight excellent fantastic outstanding perfect superb terrific thrill wonderful",
@@ -60,7 +63,7 @@ def score_english(takes: DataFrame) -> DataFrame:
     return score_calls(spelled_out, english_lexicon(takes.sparkSession))
 
 
-def score_with_analyzer(texts: DataFrame, analyze: Callable[[str], tuple[float, float]]) -> DataFrame:
+def score_with_analyzer(texts: DataFrame, analyze: Analyzer) -> DataFrame:
     """Replace ``text`` by the polarity and subjectivity from any Python analyzer that the executors have.
 
     A text that is blank, or on which the analyzer fails, keeps its row with null scores.

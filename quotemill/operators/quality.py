@@ -1,11 +1,13 @@
-"""Plausibility rules for prices. They report rows and never drop them; a null value breaks no rule."""
+"""Plausibility checks for prices. They report rows and never drop them; a null value breaks no rule."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.schemas import PRICE_COLUMNS
+from quotemill.functions.numeric import price_change
+from quotemill.operators.returns import by_ticker, ticker_so_far
+from quotemill.schemas import PRICE_COLUMNS, PRICE_KEY
 
 
 class Rule(NamedTuple):
@@ -62,3 +64,43 @@ def price_alerts(log: DataFrame, rules: tuple[Rule, ...] = PRICE_RULES) -> DataF
 
 def _offending(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return rows.where(" OR ".join(f"({rule.broken_when})" for rule in rules))
+
+
+def stale_runs(prices: DataFrame, min_days: int = 10) -> DataFrame:
+    """The runs of at least ``min_days`` equal closes, which suggest a stuck feed and read as zero volatility.
+
+    Days without a close neither count nor interrupt a run.
+    """
+    return (
+        prices.where("ticker IS NOT NULL AND close IS NOT NULL")
+        .withColumn("moved", F.col("close") != F.lag("close").over(by_ticker()))
+        .withColumn("run", F.count_if("moved").over(ticker_so_far()))
+        .groupBy("ticker", "run", "close")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days"))
+        .where(F.col("days") >= min_days)
+        .select("ticker", "start_date", "end_date", "days", "close")
+    )
+
+
+def suspected_splits(prices: DataFrame, min_ratio: float = 1.2) -> DataFrame:
+    """The days on which the close jumps against the adjusted close and stays there, as in a share split.
+
+    Returns are taken from the close, so each of these days shows a move that no holder had. ``split_ratio``
+    is the number of new shares per old one. The level must hold for two rows on either side, which tells
+    a split from a single bad price.
+    """
+    order = by_ticker()
+
+    def jumps(first: str, second: str) -> str:
+        return f"(greatest({first} / {second}, {second} / {first}) >= {float(min_ratio)}D)"
+
+    return (
+        prices.where("ticker IS NOT NULL AND close > 0 AND adj_close > 0")
+        .selectExpr(*PRICE_KEY, "close", "double(close) / double(adj_close) AS level")
+        .withColumns(
+            {name: F.lead("level", offset).over(order) for name, offset in (("older", -2), ("old", -1), ("later", 1))}
+            | {"prev_close": F.lag("close").over(order)}
+        )
+        .where(f"NOT {jumps('older', 'old')} AND {jumps('old', 'level')} AND NOT {jumps('level', 'later')}")
+        .selectExpr(*PRICE_KEY, "old / level AS split_ratio", f"{price_change('close', 'prev_close')} AS close_change")
+    )

@@ -54,11 +54,14 @@ def market_returns(returns: DataFrame) -> DataFrame:
 
 
 def return_series(returns: DataFrame, min_returns: int = 1) -> DataFrame:
-    """One row per ticker, with its ``days`` since 1970 and its ``returns`` as arrays in date order."""
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")))
+    """One row per ticker, with its ``days`` since 1970 and their ``returns`` as two arrays in the same, open order."""
     return (
-        returns.groupBy("ticker")
-        .agg(history.alias("history"), F.count("*").alias("n_obs"))
+        returns.where("daily_return IS NOT NULL")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("n_obs"),
+            F.collect_list(F.unix_date("date")).alias("days"),
+            F.collect_list("daily_return").alias("returns"),
+        )
         .where(F.col("n_obs") >= min_returns)
-        .selectExpr("ticker", "n_obs", "history.day AS days", "history.daily_return AS returns")
     )

@@ -9,8 +9,8 @@ from quotemill.plans.inputs import Inputs
 from quotemill.sources.landing import Landing
 from quotemill.sources.scan import stream_table
 from quotemill.storage.store import Store
+from quotemill.streaming import queue
 from quotemill.streaming.ingest import start_ingestion
-from quotemill.streaming.queue import start_queue_consumer
 from quotemill.streaming.replay import Replay, replay_through
 
 
@@ -54,10 +54,16 @@ def ingest_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue's backlog into Bronze, and return the outcome of each pending message."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "bronze")
     messages = stream_table(spark, data_dir, schemas.QUEUE_MESSAGES)
-    start_queue_consumer(store, messages, lambda: inputs.landing, batch_size=None).awaitTermination()
+    queue.start_queue_consumer(store, messages, lambda: inputs.landing, batch_size=None).awaitTermination()
     return store.read(schemas.QUEUE_OUTCOMES).drop("error_message", "consumed_at", "load_no")
 
 
+def unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that no queue message names, which loading from the queue alone would miss."""
+    inputs = Inputs(spark, data_dir)
+    return queue.unannounced_files(inputs.table(schemas.QUEUE_MESSAGES), inputs.landing)
+
+
 def incremental_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import calendar, coverage, prices
+from quotemill.operators import calendar, coverage, prices, quality
 from quotemill.plans.inputs import DEFAULT_END, DEFAULT_START, DEFAULT_TICKER, Inputs
 
 
@@ -71,6 +71,16 @@ def price_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.price_gaps(inputs.prices, inputs.price_log, inputs.gold["dim_date"])
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of ten days or more in which a ticker's close never changed."""
+    return quality.stale_runs(Inputs(spark, data_dir).prices)
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose return comes from a share split rather than from the market."""
+    return quality.suspected_splits(Inputs(spark, data_dir).prices)
+
+
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension over the span of the prices, with the number of tickers priced on each day."""
     inputs = Inputs(spark, data_dir)

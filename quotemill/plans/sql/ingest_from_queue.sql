@@ -1,9 +1,5 @@
 WITH notices AS (
-    SELECT id, msg_type, CASE WHEN json_valid(payload) THEN payload END AS body,
-           CASE WHEN json_type(body, '$.filepath') = 'VARCHAR'
-                THEN json_extract_string(body, '$.filepath') END AS filepath
-    FROM queue_messages
-    WHERE status = 'PENDING'
+    SELECT id, msg_type, filepath FROM queue_notices WHERE status = 'PENDING'
 ), newest AS (
     SELECT source, source || '_file' AS msg_type, path AS filepath, file_id
     FROM (

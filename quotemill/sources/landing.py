@@ -31,6 +31,9 @@ class Landing(NamedTuple):
         """Apply ``transform(source, rows)`` to each source."""
         return Landing(**{source: transform(source, rows) for source, rows in self.sources().items()})
 
+    def without_content(self) -> "Landing":
+        return self.map(lambda _, files: files.drop("content"))
+
     def union(self) -> DataFrame:
         """The rows of all sources together, with the name of each in ``source``."""
         tagged = (rows.withColumn("source", F.lit(source)) for source, rows in self.sources().items())

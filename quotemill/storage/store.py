@@ -132,6 +132,10 @@ class Change(Snapshot):
         rows = conform(rows, table)
         self.merge(table, rows, lambda stored, new: without_keys(stored, new, table.key).unionByName(new))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in small files. A ``stream`` of it would see all rows anew."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         rows = conform(rows, table)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.jobs.bronze import append_numbered, inspect_deliveries, load
+from quotemill.jobs.bronze import append_numbered, inspect_deliveries, load, recognized_deliveries
 from quotemill.operators.keys import first_per_key, with_keys
 from quotemill.schemas import QUEUE_OUTCOMES
 from quotemill.session import shuffle_partitions
@@ -60,6 +60,14 @@ def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: in
     return count
 
 
+def unannounced_files(messages: DataFrame, landing: Landing) -> DataFrame:
+    """The loadable files that no well-formed message names, and that the queue will therefore never load."""
+    paths = recognized_deliveries(landing.without_content()).union().groupBy(*_FILE_KEY)
+    delivered = paths.agg(F.count("*").alias("deliveries"), F.max("modified_at").alias("last_modified_at"))
+    announced = _notices(messages).groupBy(*_FILE_KEY).agg(F.count("*").alias("notices"))
+    return delivered.join(announced, _FILE_KEY, "left").where("notices IS NULL").drop("notices")
+
+
 def _notices(messages: DataFrame) -> DataFrame:
     """Each message's source and path; the path is null unless the payload is an object with a string ``filepath``."""
     # Wrapping the payload makes text after its closing brace an error too.
@@ -86,7 +94,7 @@ def _handle(change: Change, notices: DataFrame, landing: Landing, few: bool) ->
     """
     salted = notices.withColumn("salt", F.pmod(F.hash("message_id"), F.lit(shuffle_partitions(change.spark))))
     wanted = salted.select(*_FILE_KEY, "salt").distinct()
-    listing = landing.map(lambda _, files: files.drop("content")).union()
+    listing = landing.without_content().union()
     if few:
         listing = listing.join(F.broadcast(notices), _FILE_KEY, "left_semi")
     newest = first_per_key(listing, _FILE_KEY, [F.desc("modified_at"), F.desc("file_id")])

@@ -90,6 +90,8 @@ def _price_log(draw):
                 usual = round(Decimal(level), 2)
                 faults = (None,) if ticker == "FLAT" else (None, None, Decimal(0), -usual, usual + 1)
                 prices = [_mostly(draw, usual, 0.08, *faults) for _ in schemas.PRICE_COLUMNS]
+                if ticker in ("B.B", "TWIN") and day < DAYS[90] and prices[-1]:
+                    prices[-1] /= 2
                 volume = _mostly(draw, 1000, 0.1, None, 0, -5, 10**15)
                 yield ticker, day, *prices, volume, _moment(day, _mostly(draw, 20, 0.15, -5, 0, 24, 900, 7000))
 

@@ -104,6 +104,14 @@ def test_stored_texts_are_parsed_again_only_on_request(spark, store, reissued_pd
         assert column(store.read(schemas.SILVER_TEXT), "text") == [text]
 
 
+def test_a_call_whose_scoring_fails_is_stored_with_null_scores(spark, store, reissued_pdfs):
+    folder = Inputs(spark, reissued_pdfs)
+    silver.build_transcript_text(store, folder.transcript_index, folder.table(schemas.TRANSCRIPT_FILES))
+    silver.build_sentiment(store, {"superb": (1, 1)}.__getitem__)
+    stored = rows(store.read(schemas.SILVER_SENTIMENT), "ticker", "sentiment_polarity")
+    assert stored == [("KEPT", None), ("NEW", None), ("REDONE", 1)]
+
+
 def test_the_call_library_skips_stored_calls(store, inputs):
     universe = companies.ticker_universe(inputs.table(schemas.TICKER_LIST))
     for takes in (inputs.takes.where("ticker = 'ZQXA'"), inputs.takes, inputs.takes.withColumn("text", F.lit("other"))):

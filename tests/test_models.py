@@ -41,7 +41,8 @@ def test_garch_finds_the_best_pair_on_the_grid(spark):
         "SPIKE": np.where(np.arange(300) == 90, 50, shocks[1, :300]),
         "STALLS": shocks[2, :250] * (np.arange(250) < 100),
     }
-    fits = rows(garch_volatility(returns_of(spark, {**series, "FLAT": np.zeros(300), "BRIEF": shocks[0, :249]})))
+    returns = returns_of(spark, {**series, "FLAT": np.zeros(300), "BRIEF": shocks[0, :249]})
+    fits = rows(garch_volatility(returns.repartition(3, "date")))
     grid = np.array([(alpha, beta) for alpha in range(100) for beta in range(100 - alpha)]).T / 100
     assert [fit[:2] for fit in fits] == sorted((ticker, len(values)) for ticker, values in series.items())
     for ticker, _, alpha, beta, log_likelihood, next_vol in fits:

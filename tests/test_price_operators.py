@@ -119,6 +119,19 @@ def test_period_figures(spark, values, expected):
     assert rows(market.period_kpis(market.market_totals(closes(spark, A=values)))) == [expected]
 
 
+def test_a_missing_close_does_not_interrupt_a_stale_run(spark):
+    runs = quality.stale_runs(closes(spark, A=[5, 5, None, 5, 6, 5, 5]), min_days=3)
+    assert rows(runs) == [("A", day(0), day(3), 3, 5)]
+
+
+def test_a_split_is_told_from_a_bad_price_and_from_a_crash(spark):
+    pairs = [(100, 50), (100, 50), (50, 50), (50, 50), (500, 50), (50, 50), (50, 50), (5, 5), (5, 5)]
+    quotes = [
+        dict(ticker="A", date=day(n), close=close, adj_close=adjusted) for n, (close, adjusted) in enumerate(pairs)
+    ]
+    assert rows(quality.suspected_splits(frame(spark, schemas.SILVER_PRICES, quotes))) == [("A", day(2), 2, -0.5)]
+
+
 def test_a_weekend_close_does_not_interrupt_a_gap(spark):
     # Day 0 is New Year's Day, a Monday; days 5 and 6 are the weekend.
     quotes = closes(spark, A=[1, None, 1, 1, None, 1, 1, None, 1, None], B=[1] * 10)

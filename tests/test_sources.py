@@ -8,6 +8,7 @@ import pytest
 from quotemill import schemas
 from quotemill.sources import companies, price_archive, price_files, statements, transcripts
 from quotemill.sources.landing import Landing
+from quotemill.sources.scan import stream_table
 from tests.support import day, deliveries, frame, hour, page_of, pdf_of, rows
 
 HEADER = price_archive.HEADER_LINE
@@ -153,6 +154,16 @@ def test_text_tree_is_imported(spark, tmp_path):
     assert rows(transcripts.read_text_tree(spark, str(tmp_path))) == [("007", day(0), "très\nbien")]
 
 
+def test_a_table_that_is_a_folder_streams_too(spark, tmp_path):
+    frame(spark, schemas.TICKER_LIST, [{"tickers": "A"}, {"tickers": "B"}]).write.parquet(
+        f"{tmp_path}/ticker_list.parquet"
+    )
+    seen = []
+    stream = stream_table(spark, str(tmp_path), schemas.TICKER_LIST).writeStream.trigger(availableNow=True)
+    stream.foreachBatch(lambda batch, _: seen.extend(rows(batch))).start().awaitTermination()
+    assert seen == [("A",), ("B",)]
+
+
 def test_landing_paths_are_relative_to_the_root(spark, tmp_path):
     root = tmp_path / "landing zone"
     (root / "fundamentals" / "É B").mkdir(parents=True)

@@ -71,6 +71,16 @@ def test_no_rows_replace_a_table_unless_told_not_to(spark, store):
     assert store.read(SILVER_PRICES).count() == 0
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
+    for close in (1, 1, 2):
+        with store.change() as change:
+            change.append(BRONZE_PRICES, closes(spark, A=[close]))
+    with store.change() as change:
+        change.compact(BRONZE_PRICES)
+    compacted = store.read(BRONZE_PRICES)
+    assert (rows(compacted, "close"), len(compacted.inputFiles())) == ([(1,), (1,), (2,)], 1)
+
+
 def test_periods_shorten_as_tables_grow(spark, tmp_path):
     assert [period_for(size) for size in (0, 10**11, 10**14)] == ["year", "month", "day"]
     with pytest.raises(ValueError, match="period"):
