@@ -30,6 +30,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_date: str | None = None
+    holds_documents: bool = False
 
     @property
     def ddl(self) -> str:
@@ -116,12 +117,23 @@ SILVER_FUNDAMENTALS = Table(
     {**_of("string", "ticker", "report_type", "metric"), "period_date": "date"}
     | {**_of("string", "value", "freq", "source_file_path"), "received_at": "timestamp"},
 )
-SILVER_TEXT = Table("transcript_text", {**_CALL, "file_id": "bigint", "page_count": "int", "text": "string"}, CALL_KEY)
+SILVER_TEXT = Table(
+    "transcript_text",
+    {**_CALL, "file_id": "bigint", "page_count": "int", "text": "string"},
+    CALL_KEY,
+    partition_date="event_date",
+    holds_documents=True,
+)
 SILVER_SENTIMENT = Table("transcript_sentiment", _CALL | _SCORES, CALL_KEY)
 _UNREADABLE = {"file_id": "bigint", "path": "string", "error_message": "string"}
 UNREADABLE_STATEMENTS = Table("unreadable_files/fundamentals", _UNREADABLE)
 UNREADABLE_TRANSCRIPTS = Table("unreadable_files/transcripts", _UNREADABLE)
-CALL_LIBRARY = Table("call_library", {**_CALL, "call_id": "bigint", "file_name": "string", "text": "string"}, CALL_KEY)
+CALL_LIBRARY = Table(
+    "call_library",
+    {**_CALL, "call_id": "bigint", "file_name": "string", "text": "string"},
+    CALL_KEY,
+    holds_documents=True,
+)
 
 # Gold: the star schema and the rolling statistics.
 

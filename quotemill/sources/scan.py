@@ -38,3 +38,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
         return rows
     size = sum(Folder.from_uri(spark, file).size() for file in files)
     return rows.repartition(cores, key) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else rows
+
+
+def with_content(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each index entry the ``content`` of its delivery, or null if that is gone.
+
+    The hint keeps the contents from being sorted, and from being broadcast because they compress well.
+    """
+    return entries.hint("shuffle_hash").join(spread(files.select("file_id", "content"), "file_id"), "file_id", "left")

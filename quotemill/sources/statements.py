@@ -7,7 +7,7 @@ from quotemill.functions import csv
 from quotemill.functions.dates import iso_date
 from quotemill.functions.text import extract, matches
 from quotemill.operators.keys import first_per_key
-from quotemill.sources.scan import spread
+from quotemill.sources.scan import with_content
 
 # The two layouts of statement files. The groups are ticker, report type and frequency.
 _LANDING_PATH = r"\Afundamentals/([^/]+)/([^/]*)_([^/_]*)\.csv\z"
@@ -66,9 +66,8 @@ def open_statements(index: DataFrame, files: DataFrame) -> DataFrame:
         WHEN size(records) < 2 THEN 'the file has no data lines'
         WHEN exists(records, cells -> size(cells) > size(records[0]))
             THEN 'a line has more cells than the header' END"""
-    fetched = newest_entries(index).join(files.select("file_id", "content"), "file_id", "left")
     return (
-        spread(fetched, "file_id")
+        with_content(newest_entries(index), files)
         .selectExpr("*", f"{csv.records('content')} AS records")
         .selectExpr(
             "file_id",

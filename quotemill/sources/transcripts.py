@@ -11,7 +11,7 @@ from quotemill.functions.text import extract, file_name, matches
 from quotemill.kernels import pdf
 from quotemill.operators.keys import first_per_key
 from quotemill.schemas import CALL_KEY
-from quotemill.sources.scan import spread
+from quotemill.sources.scan import with_content
 
 _FILE_NAME = r"(?s)\A(.*)_([^_]*)\.pdf\z"
 _TEXT_TREE_PATH = r"/ticker=([^/]+)/date=([^/]+)/content\.txt\z"
@@ -101,8 +101,8 @@ def extract_text(
     ``read_pages`` turns the bytes of one file into the text of its pages; pass another one for PDFs that
     are more than plain text.
     """
-    documents = entries.join(files.select("file_id", "content"), "file_id", "left")
-    return spread(documents.selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "content"), "path").mapInArrow(
+    documents = with_content(entries, files).selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "content")
+    return documents.mapInArrow(
         partial(pdf.extract_batches, read_pages=read_pages),
         "ticker string, event_date date, file_id bigint, path string, "
         "page_count int, text string, error_message string",

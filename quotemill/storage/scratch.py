@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.storage.folders import TemporaryFolder
 
+# Writer options for rows that may each hold a whole file or text. Spark reads thousands of rows at a time
+# but never past the end of a row group, so small row groups keep a reader's memory small.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -43,5 +51,5 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -21,7 +21,7 @@ from quotemill.functions.dates import Day, as_date, within
 from quotemill.operators.keys import without_keys
 from quotemill.schemas import Table
 from quotemill.storage.folders import Folder
-from quotemill.storage.scratch import scratch_folder
+from quotemill.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 
 # The periods that tables can be partitioned by, each with the size of table from which it is the best choice.
 PERIODS = {"day": 2**38, "month": 2**33, "year": 0}
@@ -139,15 +139,16 @@ class Change(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         rows = conform(rows, table)
+        options = SMALL_ROW_GROUPS if table.holds_documents else {}
         if not table.partition_date:
-            rows.write.parquet(f"{self._root(table)}/{name}")
+            rows.write.options(**options).parquet(f"{self._root(table)}/{name}")
             return [name]
         arranged = rows.select("*", self._period(table))
         if self.listing["period"] != "year":
             # Otherwise each task would leave a small file in every period. A large period still gets many tasks.
             arranged = arranged.hint("rebalance", "period")
         arranged = arranged.sortWithinPartitions("period", *table.key)
-        arranged.write.partitionBy("period").parquet(f"{self._root(table)}/{name}")
+        arranged.write.options(**options).partitionBy("period").parquet(f"{self._root(table)}/{name}")
         return [f"{name}/{period}" for period in self.folder.names(f"{table.name}/{name}/period=*")]
 
 

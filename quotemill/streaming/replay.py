@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.session import run_together
-from quotemill.storage.scratch import scratch_folder
+from quotemill.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 
 WAVES = 3
 _DRAWS_PER_WAVE = 100
@@ -29,7 +29,7 @@ class Replay:
     def release(self, wave: int) -> None:
         """Put a wave's rows where the stream finds them."""
         in_wave = self._has_begun[wave] & ~self._has_begun[wave + 1]
-        self._rows.where(in_wave).write.parquet(f"{self._folder.path}/{wave}")
+        self._rows.where(in_wave).write.options(**SMALL_ROW_GROUPS).parquet(f"{self._folder.path}/{wave}")
 
     def stream(self) -> DataFrame:
         """The released rows, about a wave per batch."""

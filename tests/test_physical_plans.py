@@ -51,6 +51,11 @@ def test_a_ticker_filter_reaches_the_scan_but_a_date_filter_does_not_cut_history
     assert scans and all("PushedFilters: [IsNotNull(ticker), EqualTo(ticker,ZQXA)]" in scan for scan in scans)
 
 
+def test_file_contents_are_not_broadcast_however_small_they_look(spark, capsys):
+    plans.companies.quarterly_fundamentals(spark, data_dir("sf0.001")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_only_needed_rows_and_columns_are_read(plan_of):
     assert "adj_close" not in plan_of("rolling_ar1")
     assert "content" not in plan_of("list_transcripts")

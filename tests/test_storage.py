@@ -4,9 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from quotemill.schemas import BRONZE_PRICES, SILVER_PRICES
+from quotemill.schemas import BRONZE_PRICES, CALL_LIBRARY, SILVER_PRICES
 from quotemill.storage.scratch import materialize, scratch_folder, staged
 from quotemill.storage.store import ConcurrentChange, Store, period_for
 from tests.support import assert_same_rows, closes, day, frame, rows
@@ -81,6 +82,16 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
     assert (rows(compacted, "close"), len(compacted.inputFiles())) == ([(1,), (1,), (2,)], 1)
 
 
+def test_documents_are_stored_in_row_groups_that_fit_a_reader(spark, store):
+    documents = spark.range(600, numPartitions=1).selectExpr(
+        "array_join(transform(sequence(1, 1500), word -> md5(string(word))), ' ') AS text"
+    )
+    with store.change() as change:
+        change.append(CALL_LIBRARY, documents)
+    for table in (store.read(CALL_LIBRARY), materialize(documents, "documents")):
+        assert pq.read_metadata(urlparse(table.inputFiles()[0]).path).row_group(0).num_rows < 300
+
+
 def test_periods_shorten_as_tables_grow(spark, tmp_path):
     assert [period_for(size) for size in (0, 10**11, 10**14)] == ["year", "month", "day"]
     with pytest.raises(ValueError, match="period"):
