@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from quotemill.gold import EXPECTED_COLUMNS, TABLES, Gold
 from quotemill.jobs.health import HealthReport, check_tables
 from quotemill.schemas import PRICE_KEY, SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
-from quotemill.session import run_together
+from quotemill.session import run_together, shuffle_partitions
 from quotemill.storage.store import Store
 
 
@@ -50,7 +50,9 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
 @contextmanager
 def _in_ticker_order(prices: DataFrame) -> Iterator[DataFrame]:
     """The prices shuffled and sorted once, for the five tables that run windows over them."""
-    ordered = prices.drop("received_at").repartition("ticker").sortWithinPartitions(*PRICE_KEY).persist()
+    # Adaptive execution does not merge the partitions of a cache, and each of them ends up as a file of every table.
+    partitions = max(min(shuffle_partitions(prices.sparkSession), prices.rdd.getNumPartitions()), 1)
+    ordered = prices.drop("received_at").repartition(partitions, "ticker").sortWithinPartitions(*PRICE_KEY).persist()
     try:
         # The planner relies on a cache's partitioning and order only once it is filled.
         ordered.count()

@@ -18,6 +18,7 @@ class Rule(NamedTuple):
     columns: tuple[str, ...]
 
 
+# The eleven checks on a price row.
 PRICE_RULES = (
     *(Rule("price_positive", f"{column} <= 0", (column,)) for column in PRICE_COLUMNS),
     Rule("volume_non_negative", "volume < 0", ("volume",)),

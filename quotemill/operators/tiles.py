@@ -2,7 +2,8 @@
 
 A group is hashed into blocks of bounded size. A *tile* is two blocks, which one task compares as a matrix
 product and reduces to a few rows per member. A group of any size thus spreads over as many tasks as it
-has tiles, and the result is exact.
+has tiles, and the result is exact. The groups' block counts are stored first: knowing that table's size,
+Spark broadcasts it while it is small, and the rows are never shuffled by group alone.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.session import shuffle_partitions
+from quotemill.storage.scratch import materialize
 
 BLOCK_SIZE = 1024
 _SMALL_BLOCK_SIZE = 128
@@ -25,7 +27,8 @@ Compare = Callable[[tuple, pa.Table, pa.Table], pa.Table]
 
 def compare_within(rows: DataFrame, group: str, compare: Compare, schema: str, block_size: int) -> DataFrame:
     """Run ``compare`` once for every two blocks of each group, and once for each block with itself."""
-    blocked = rows.join(_block_counts(rows, group, block_size, "blocks"), group).withColumn("block", _block("blocks"))
+    counts = materialize(_block_counts(rows, group, block_size, "blocks"), "blocks")
+    blocked = rows.join(counts, group).withColumn("block", _block("blocks"))
     left = blocked.selectExpr(*rows.columns, "block AS left", "explode(sequence(block, blocks - 1)) AS right")
     right = blocked.selectExpr(*rows.columns, "explode(sequence(0L, block)) AS left", "block AS right")
     return _compare_tiles(left, right, group, compare, schema)
@@ -35,9 +38,8 @@ def compare_across(
     seekers: DataFrame, members: DataFrame, group: str, compare: Compare, schema: str, block_size: int
 ) -> DataFrame:
     """Run ``compare`` for each block of a group's seekers with each block of its members."""
-    counts = _block_counts(seekers, group, block_size, "lefts").join(
-        _block_counts(members, group, block_size, "rights"), group
-    )
+    lefts = _block_counts(seekers, group, block_size, "lefts")
+    counts = materialize(lefts.join(_block_counts(members, group, block_size, "rights"), group), "blocks")
     left = seekers.join(counts, group).select(
         *seekers.columns, _block("lefts").alias("left"), F.expr("explode(sequence(0L, rights - 1)) AS right")
     )

@@ -69,11 +69,14 @@ def _alerts_path(silver: Store) -> str:
 
 
 def start_feed_monitor(silver: Store, received: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-    """Keep ``LIVE_FEED_HOURS``. The state is one row per clock hour, under 9,000 a year, so none is ever dropped."""
+    """Keep ``LIVE_FEED_HOURS`` by adding each batch's counts to it. It has one row per hour, under 9,000 a year."""
 
-    def publish(hours: DataFrame, _batch_id: int) -> None:
-        with silver.change() as change:
-            change.replace(schemas.LIVE_FEED_HOURS, hours)
+    def combine(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("rows_received", "late_rows", "unusable_rows"))
+        longest_delay = F.max("max_delay_days").alias("max_delay_days")
+        return stored.unionByName(counts).groupBy("hour_start").agg(*totals, longest_delay)
 
-    counts = runner.writer(hourly_arrivals(received), silver, "feed_monitor", poll_seconds)
-    return counts.outputMode("complete").foreachBatch(publish).start()
+    def apply(change: Change, batch: DataFrame) -> None:
+        change.merge(schemas.LIVE_FEED_HOURS, hourly_arrivals(batch), combine)
+
+    return runner.start(received, silver, "feed_monitor", apply, poll_seconds)
