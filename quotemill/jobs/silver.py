@@ -17,7 +17,8 @@ from quotemill.operators.sentiment import score_texts
 from quotemill.session import run_together
 from quotemill.sources import calls, statements, transcripts
 from quotemill.sources.landing import Landing
-from quotemill.storage.scratch import staged
+from quotemill.sources.scan import narrowed_to
+from quotemill.storage.scratch import materialize, staged
 from quotemill.storage.store import Change, Store
 
 RESOURCES = ("all", "price", "fundamentals", "transcripts", "sentiment")
@@ -111,8 +112,9 @@ def build_transcript_text(
     """
     with silver.change() as change:
         entries = transcripts.newest_entries(index)
-        if not reread:
-            entries = entries.join(change.read(schemas.SILVER_TEXT).select("file_id"), "file_id", "left_anti")
+        if change.has(schemas.SILVER_TEXT) and not reread:
+            entries = materialize(entries.join(change.read(schemas.SILVER_TEXT), "file_id", "left_anti"), "entries")
+            files = narrowed_to(files, entries)
         with staged(transcripts.extract_text(entries, files, read_pages), "texts") as extracted:
             change.upsert(schemas.SILVER_TEXT, extracted.where("error_message IS NULL"))
             return _record_unreadable(change, schemas.UNREADABLE_TRANSCRIPTS, extracted)

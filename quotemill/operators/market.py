@@ -7,11 +7,11 @@ from quotemill.functions.numeric import rounded
 
 
 def _daily_totals() -> list[Column]:
-    """A ticker has one row per day, so counting tickers needs no distinct."""
+    """A ticker has one row per day, so counting tickers needs no distinct. A volume too large to add up is null."""
     return [
         F.count("ticker").alias("number_of_tickers"),
         F.round(F.avg("close"), 4).cast("double").alias("avg_close"),
-        F.sum("volume").alias("total_volume"),
+        F.try_sum("volume").alias("total_volume"),
     ]
 
 

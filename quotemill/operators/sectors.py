@@ -17,7 +17,8 @@ RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95}
 def sector_quarterly(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Per sector and quarter, the volume and the unweighted means of its daily figures.
 
-    ``avg_volatility`` is the spread of price levels across the sector's tickers, not of returns.
+    ``avg_volatility`` is the spread of price levels across the sector's tickers, not of returns. A volume
+    too large to add up is null.
     """
     # Daily means are averaged as decimals so that the result, and any tie, is independent of row order.
     mean_close = F.try_divide(F.sum("close").cast("double"), F.count("close")).cast("decimal(32,18)")
@@ -26,7 +27,8 @@ def sector_quarterly(prices: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("sector", "date")
         .agg(
             mean_close.alias("close"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
+            F.count("volume").alias("volumes"),
             F.stddev_samp("close").alias("spread"),
             F.count("ticker").alias("tickers"),
         )
@@ -35,7 +37,7 @@ def sector_quarterly(prices: DataFrame, companies: DataFrame) -> DataFrame:
         "sector", F.year("date").cast("bigint").alias("year"), F.quarter("date").cast("bigint").alias("quarter")
     ).agg(
         F.avg("close").cast("double").alias("avg_close"),
-        F.sum("volume").alias("total_volume"),
+        F.expr("IF(any(volume IS NULL AND volumes > 0), NULL, try_sum(volume)) AS total_volume"),
         F.avg("spread").alias("avg_volatility"),
         F.avg("tickers").alias("avg_ticker_count"),
     )

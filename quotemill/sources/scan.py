@@ -1,12 +1,14 @@
 """Reading source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.schemas import Table
 from quotemill.storage.folders import Folder
 
 _WORTH_SPREADING_BYTES = 256 * 1024
 _BYTES_PER_CORE = 64 * 1024 * 1024
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,7 +27,7 @@ def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).parquet(table_path(folder, f"{{{table.name}}}"))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share rows that are costly to process among all cores, if they come from too few files to be so already.
 
     Large inputs are returned as they are: their scan has splits enough, and a shuffle would be waste.
@@ -37,12 +39,21 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if len(files) >= cores:
         return rows
     size = sum(Folder.from_uri(spark, file).size() for file in files)
-    return rows.repartition(cores, key) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores, *key) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else rows
 
 
 def with_content(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Give each index entry the ``content`` of its delivery, or null if that is gone.
 
-    The hint keeps the contents from being sorted, and from being broadcast because they compress well.
+    Both sides carry the ticker, so that a filter on it reaches both scans. The hint keeps the contents from
+    being sorted, and from being broadcast because they compress well.
     """
-    return entries.hint("shuffle_hash").join(spread(files.select("file_id", "content"), "file_id"), "file_id", "left")
+    key = ["file_id", "ticker"]
+    return entries.hint("shuffle_hash").join(spread(files.select(*key, "content"), *key), key, "left")
+
+
+def narrowed_to(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Drop at the scan the deliveries that no entry names, if the entries are few enough to broadcast."""
+    if entries.count() > _MAX_BROADCAST_IDS:
+        return files
+    return files.join(F.broadcast(entries.select("file_id")), "file_id", "left_semi")

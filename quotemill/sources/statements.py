@@ -16,26 +16,26 @@ _SECOND_HEADER_CELL = r"\A[^,\n]*+,([0-9-]{10})(?:,|\r?\n|\r?\z)"
 
 
 def recognized(files: DataFrame) -> DataFrame:
-    """The deliveries whose path is that of a statement."""
-    return files.where(matches("path", f"{_LANDING_PATH}|{_ARCHIVE_PATH}"))
+    """The deliveries whose path is that of a statement, with the ``ticker``, ``report_type`` and ``freq`` in it."""
+    parts = (
+        f"{extract('path', _LANDING_PATH, group)} || {extract('path', _ARCHIVE_PATH, group)} AS {name}"
+        for group, name in enumerate(("ticker", "report_type", "freq"), 1)
+    )
+    return files.where(matches("path", f"{_LANDING_PATH}|{_ARCHIVE_PATH}")).selectExpr("*", *parts)
 
 
 def inspect(files: DataFrame) -> DataFrame:
     """Identify each statement file from its path; ``market_date`` is its first period. None fails here."""
-
-    def part(group: int) -> str:
-        return f"{extract('path', _LANDING_PATH, group)} || {extract('path', _ARCHIVE_PATH, group)}"
-
     return recognized(files).selectExpr(
         "file_id",
         "path",
         "modified_at",
-        f"{part(1)} AS ticker",
+        "ticker",
         f"{iso_date(extract('content', _SECOND_HEADER_CELL))} AS market_date",
         "md5(content) AS file_hash",
         "string(NULL) AS error_message",
-        f"{part(2)} AS report_type",
-        f"{part(3)} AS freq",
+        "report_type",
+        "freq",
     )
 
 
@@ -67,7 +67,7 @@ def open_statements(index: DataFrame, files: DataFrame) -> DataFrame:
         WHEN exists(records, cells -> size(cells) > size(records[0]))
             THEN 'a line has more cells than the header' END"""
     return (
-        with_content(newest_entries(index), files)
+        with_content(newest_entries(index), recognized(files))
         .selectExpr("*", f"{csv.records('content')} AS records")
         .selectExpr(
             "file_id",

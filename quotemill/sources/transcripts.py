@@ -101,8 +101,8 @@ def extract_text(
     ``read_pages`` turns the bytes of one file into the text of its pages; pass another one for PDFs that
     are more than plain text.
     """
-    documents = with_content(entries, files).selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "content")
-    return documents.mapInArrow(
+    documents = with_content(entries, recognized(files))
+    return documents.selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "content").mapInArrow(
         partial(pdf.extract_batches, read_pages=read_pages),
         "ticker string, event_date date, file_id bigint, path string, "
         "page_count int, text string, error_message string",

@@ -21,10 +21,14 @@ class Replay:
         self.spark = rows.sparkSession
         self._rows = rows
         self._folder = scratch_folder(self.spark, "replay")
-        drawn = rows.select(arrival).orderBy(F.rand(0)).limit(WAVES * _DRAWS_PER_WAVE).collect()
-        values = sorted(row[0] for row in drawn) or [None]
-        starts = [F.col(arrival) >= F.lit(values[len(values) * wave // WAVES]) for wave in range(1, WAVES)]
-        self._has_begun = [F.lit(True), *starts, F.lit(False)]
+        # The limits travel as text, since not every time survives the trip through Python.
+        drawn = rows.select(arrival).orderBy(F.rand(0)).limit(WAVES * _DRAWS_PER_WAVE)
+        values = drawn.selectExpr(f"CAST(sort_array(collect_list({arrival})) AS array<string>)").first()[0] or [None]
+        self._has_begun = [F.lit(True)]
+        for wave in range(1, WAVES):
+            limit = F.lit(values[len(values) * wave // WAVES]).cast(rows.schema[arrival].dataType)
+            self._has_begun.append(self._has_begun[-1] & (F.col(arrival) >= limit))
+        self._has_begun.append(F.lit(False))
 
     def release(self, wave: int) -> None:
         """Put a wave's rows where the stream finds them."""

@@ -1,11 +1,11 @@
-"""The calendar, company history, fundamentals, sectors and sentiment on cases worked out by hand."""
+"""The calendar, company history, fundamentals, market, sectors and sentiment on cases worked out by hand."""
 
 import datetime as dt
 
 import pytest
 
 from quotemill import schemas
-from quotemill.operators import calendar, companies, earnings, english, fundamentals, sectors, sentiment
+from quotemill.operators import calendar, companies, earnings, english, fundamentals, market, sectors, sentiment
 from quotemill.session import small_frame
 from tests.awkward import LEXICON
 from tests.support import assert_same_rows, closes, column, day, defined_result, frame, rows
@@ -107,6 +107,14 @@ def test_sectors_with_equal_changes_share_a_rank(spark):
     ]
 
 
+def test_an_absurd_volume_blanks_its_totals_and_fails_no_query(spark):
+    volumes = [("A", 0, 2**63 - 1), ("B", 0, 1), ("A", 1, 7), ("A", 100, 5)]
+    prices = frame(spark, schemas.SILVER_PRICES, [dict(ticker=name, date=day(n), volume=v) for name, n, v in volumes])
+    quarters = sectors.sector_quarterly(prices, frame(spark, schemas.DIM_TICKER, []))
+    assert rows(quarters, "quarter", "total_volume") == [(1, None), (2, 5)]
+    assert column(market.market_totals(prices).orderBy("trade_date"), "total_volume") == [None, 7, 5]
+
+
 def calls(spark, *texts):
     records = [{"ticker": "A", "event_date": day(n), "call_id": n, "text": text} for n, text in enumerate(texts)]
     return frame(spark, schemas.CALL_LIBRARY, records).drop("file_name")

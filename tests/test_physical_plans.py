@@ -51,6 +51,11 @@ def test_a_ticker_filter_reaches_the_scan_but_a_date_filter_does_not_cut_history
     assert scans and all("PushedFilters: [IsNotNull(ticker), EqualTo(ticker,ZQXA)]" in scan for scan in scans)
 
 
+def test_only_the_wanted_tickers_statements_are_shuffled(plan_of):
+    scans = [line for line in plan_of("get_quarterly").splitlines() if "FileScan" in line]
+    assert ["= ZQXA" in scan for scan in scans] == [True, True]
+
+
 def test_file_contents_are_not_broadcast_however_small_they_look(spark, capsys):
     plans.companies.quarterly_fundamentals(spark, data_dir("sf0.001")).explain()
     assert "Broadcast" not in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """The price streams, batch by batch. Their final results on whole tables are compared with SQL elsewhere."""
 
+import datetime as dt
 from functools import partial
 
 import pytest
@@ -105,6 +106,13 @@ def test_the_order_of_arrival_does_not_matter(spark, store, awkward_dir, start,
     assert_same_rows(store.read(table).select(*expected.column_names), expected)
 
 
+def test_a_replay_takes_the_first_and_last_possible_times(spark, store):
+    times = [moment.replace(tzinfo=dt.UTC) for moment in (dt.datetime.min, dt.datetime.max)]
+    log = frame(spark, schemas.PRICE_LOG, [quote(n, 0, n) | {"received_at": at} for n, at in enumerate(times)])
+    replay_through(partial(prices.start_silver_prices, store), Replay(log, "received_at"))
+    assert rows(store.read(schemas.LIVE_PRICES), "close", "versions") == [(1, 2)]
+
+
 def test_a_replay_brings_each_row_once_in_several_batches_across_a_restart(spark, tmp_path):
     runs = []
 
