@@ -64,7 +64,7 @@ class Commands:
 
     def verify(self) -> int:
         """Check the Gold objects without rebuilding them."""
-        return self._show_health(gold.verify_gold(Gold.stored(self._lake().gold.snapshot())))
+        return self._show_health(gold.verify_gold(self._lake().gold.snapshot()))
 
     def run(self) -> int:
         """Take the landing folder all the way to a verified Gold."""

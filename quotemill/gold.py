@@ -103,13 +103,13 @@ class Gold:
         self._read_table = cache(read_table)
 
     @classmethod
-    def stored(cls, snapshot: Snapshot) -> "Gold":
+    def stored(cls, snapshot: Snapshot, *, as_written: bool = False) -> "Gold":
         """The objects of a built layer. Using a table that was never built is a ``LookupError``."""
 
         def read(entry: GoldTable) -> DataFrame:
             if not snapshot.has(entry.table):
                 raise LookupError(f"{entry.table.name} has not been built in {snapshot.folder.path}")
-            return snapshot.read(entry.table)
+            return snapshot.read_as_written(entry.table) if as_written else snapshot.read(entry.table)
 
         return cls(snapshot.spark, read)
 

@@ -11,7 +11,7 @@ from quotemill.gold import EXPECTED_COLUMNS, TABLES, Gold
 from quotemill.jobs.health import HealthReport, check_tables
 from quotemill.schemas import PRICE_KEY, SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
 from quotemill.session import run_together, shuffle_partitions
-from quotemill.storage.store import Store
+from quotemill.storage.store import Snapshot, Store
 
 
 class GoldBuildError(RuntimeError):
@@ -39,11 +39,10 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
             planned = Gold.derived(gold.spark, _Sources(ordered, *others, profiles, listed))
             writes = (partial(change.replace, entry.table, planned[name]) for name, entry in TABLES.items())
             run_together(gold.spark, writes)
-        written = Gold.stored(change)
-        report = verify_gold(written)
+        report = verify_gold(change)
         if report.failures:
             raise GoldBuildError(f"verification failed for {', '.join(report.failures)}")
-    written.register()
+    Gold.stored(change).register()
     return report
 
 
@@ -61,6 +60,6 @@ def _in_ticker_order(prices: DataFrame) -> Iterator[DataFrame]:
         ordered.unpersist()
 
 
-def verify_gold(gold: Gold) -> HealthReport:
+def verify_gold(snapshot: Snapshot) -> HealthReport:
     """Check that all fifteen objects can be read and have their columns, and count their rows."""
-    return check_tables(gold.spark, gold.__getitem__, EXPECTED_COLUMNS)
+    return check_tables(snapshot.spark, Gold.stored(snapshot, as_written=True).__getitem__, EXPECTED_COLUMNS)

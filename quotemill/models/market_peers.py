@@ -115,7 +115,7 @@ def _probes_needed(series: SeriesTable, trials: np.ndarray, centers: np.ndarray,
             yield pa.record_batch({**found, "probes": probes[trial, homes[peer]]})
 
     found = series.rows.mapInArrow(nearest_to_trials, "ticker bigint, peer string, score double, probes bigint")
-    # A trial's best match is itself.
+    # A trial's number stands for its ticker here, and its best match is itself.
     needed = best_peers(found, count + 1).where("peer_rank > 1").agg(F.percentile("probes", recall)).first()[0]
     shared.destroy()
     return math.ceil(needed)

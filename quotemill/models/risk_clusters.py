@@ -5,7 +5,7 @@ So the start comes from a fixed-size histogram of the points, and Lloyd's steps
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import annual_return, annual_volatility
@@ -20,8 +20,12 @@ _MAX_STEPS = 300
 def cluster_risk_profiles(returns: DataFrame, clusters: int = 5, min_returns: int = 60) -> DataFrame:
     """Each ticker's annual return and volatility, and its cluster, numbered from 1 by rising volatility."""
     points = _standardized_points(returns, min_returns)
-    centers = _settle(points, _starting_centers(points, clusters), clusters)
-    number = _nearest(centers[np.lexsort(centers.T)])["cluster"] + 1 if len(centers) else F.lit(1)
+    start = _starting_centers(points, clusters)
+    number = F.lit(1)
+    if len(start):
+        centers, means = _settle(points, start, clusters)
+        numbers_by_volatility = np.lexsort(means.T).argsort() + 1
+        number = F.lit(numbers_by_volatility.tolist())[_nearest(centers)["cluster"]]
     return points.select("ticker", "annual_return", "annual_vol", number.alias("cluster_no"))
 
 
@@ -71,42 +75,36 @@ def _starting_centers(points: DataFrame, clusters: int) -> np.ndarray:
     return centers
 
 
-def _settle(points: DataFrame, centers: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's steps, until hardly any point moves; a missing center starts at the farthest point."""
-    if not len(centers):
-        return centers
+def _settle(points: DataFrame, centers: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centers whose clusters hardly any point would leave for another cluster's mean, and those means."""
     before = None
     for _ in range(_MAX_STEPS):
-        moved = F.lit(True) if before is None else _nearest(before)["cluster"] != F.col("nearest.cluster")
-        groups = sorted(
-            points.withColumn("nearest", _nearest(centers))
-            .groupBy("nearest.cluster")
-            .agg(
-                F.array(_exact_mean("x"), _exact_mean("y")).alias("mean"),
-                F.count("*").alias("members"),
-                F.count_if(moved).alias("moved"),
-                F.expr("IF(min(x) < max(x) OR min(y) < max(y), max(struct(nearest.distance, x, y)), NULL) AS outlier"),
-            )
-            .collect()
-        )
+        groups = _lloyd_step(points, centers, before)
+        if sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.members for group in groups):
+            return before, centers
         means = np.array([group.mean for group in groups])
         outliers = [group.outlier for group in groups if group.outlier]
         if len(means) < clusters and outliers:
             before, centers = None, np.vstack([means, max(outliers)[1:]])
-        elif len(means) < len(centers):
-            before, centers = None, means
-        elif _is_settled(groups, centers, means):
-            break
         else:
-            before, centers = centers, means
-    return centers
-
-
-def _is_settled(groups: list, centers: np.ndarray, means: np.ndarray) -> bool:
-    """Clusters are numbered by their centers, so the means must also be in the same order of volatility."""
-    few_moved = sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.members for group in groups)
-    in_order = (np.diff(means[np.lexsort(centers.T), 1]) >= -1e-12).all()
-    return np.allclose(centers, means, rtol=0, atol=1e-12) or (few_moved and in_order)
+            before, centers = centers[[group.cluster for group in groups]], means
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_STEPS} steps")
+
+
+def _lloyd_step(points: DataFrame, centers: np.ndarray, before: np.ndarray | None) -> list[Row]:
+    """Per cluster its mean, how many members it has and has gained, and its farthest one unless all coincide."""
+    moved = F.lit(True) if before is None else _nearest(before)["cluster"] != F.col("nearest.cluster")
+    return sorted(
+        points.withColumn("nearest", _nearest(centers))
+        .groupBy("nearest.cluster")
+        .agg(
+            F.array(_exact_mean("x"), _exact_mean("y")).alias("mean"),
+            F.count("*").alias("members"),
+            F.count_if(moved).alias("moved"),
+            F.expr("IF(min(x) < max(x) OR min(y) < max(y), max(struct(nearest.distance, x, y)), NULL) AS outlier"),
+        )
+        .collect()
+    )
 
 
 def _nearest(centers: np.ndarray) -> Column:

@@ -44,22 +44,25 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.listing["tables"]
 
-    def mark(self, name: str):
+    def mark(self, name: str) -> str | int | None:
         return self.listing["marks"].get(name)
 
     def read(self, table: Table, periods: Collection[dt.date] | None = None) -> DataFrame:
         """A table's rows, or only some partitions of it. An absent table reads as empty."""
-        folders = self._folders(table)
+        paths = self._paths(table)
         if periods is not None:
             wanted = tuple(f"/period={period}" for period in periods)
-            folders = [folder for folder in folders if folder.endswith(wanted)]
-        if not folders:
+            paths = [path for path in paths if path.endswith(wanted)]
+        if not paths:
             return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition_date:
-            reader = reader.schema(f"{table.ddl}, write string, period date").option("basePath", self._root(table))
-        paths = [folder if ":/" in folder else f"{self._root(table)}/{folder}" for folder in folders]
-        return reader.parquet(*paths).selectExpr(*table.columns)
+        schema = f"{table.ddl}, write string, period date" if table.partition_date else table.ddl
+        options = {"basePath": self._root(table)} if table.partition_date else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).selectExpr(*table.columns)
+
+    def read_as_written(self, table: Table) -> DataFrame:
+        """A table with the columns that its files really have, where ``read`` would fill missing ones with nulls."""
+        paths = self._paths(table)
+        return self.spark.read.parquet(*paths) if paths else no_rows(self.spark, table)
 
     def read_between(self, table: Table, start: Day, end: Day) -> DataFrame:
         """A partitioned table's rows in a date range, ends included. Other partitions are not even listed."""
@@ -77,6 +80,10 @@ class Snapshot:
     def _folders(self, table: Table) -> list[str]:
         return self.listing["tables"].get(table.name, [])
 
+    def _paths(self, table: Table) -> list[str]:
+        """Attached data is listed by its full URI, and the store's own folders relative to the table."""
+        return [folder if ":/" in folder else f"{self._root(table)}/{folder}" for folder in self._folders(table)]
+
     def _root(self, table: Table) -> str:
         return f"{self.folder.path}/{table.name}"
 

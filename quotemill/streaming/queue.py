@@ -61,7 +61,7 @@ def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: in
 
 
 def unannounced_files(messages: DataFrame, landing: Landing) -> DataFrame:
-    """The loadable files that no well-formed message names, and that the queue will therefore never load."""
+    """The recognized files that no well-formed message names, and that the queue will therefore never load."""
     paths = recognized_deliveries(landing.without_content()).union().groupBy(*_FILE_KEY)
     delivered = paths.agg(F.count("*").alias("deliveries"), F.max("modified_at").alias("last_modified_at"))
     announced = _notices(messages).groupBy(*_FILE_KEY).agg(F.count("*").alias("notices"))
@@ -70,19 +70,20 @@ def unannounced_files(messages: DataFrame, landing: Landing) -> DataFrame:
 
 def _notices(messages: DataFrame) -> DataFrame:
     """Each message's source and path; the path is null unless the payload is an object with a string ``filepath``."""
-    # Wrapping the payload makes text after its closing brace an error too.
+    # The parser stops after the first value and reads a cut text as far as it can. Wrapping the payload shows
+    # whether it was exactly one whole value.
     parsed = F.from_json(
-        F.concat(F.lit('{"body":'), "payload", F.lit("}")),
-        "body struct<filepath variant>, broken string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
+        F.concat(F.lit('{"bodies":['), "payload", F.lit('],"is_whole":true}')),
+        "bodies array<struct<filepath variant>>, is_whole boolean",
+        {"allowSingleQuotes": "false"},
     )
     sources = F.create_map(*(F.lit(name) for pair in MESSAGE_SOURCES.items() for name in pair))
-    is_text = "parsed.broken IS NULL AND schema_of_variant(parsed.body.filepath) = 'STRING'"
+    filepath = "IF(parsed.is_whole AND size(parsed.bodies) = 1, parsed.bodies[0].filepath, NULL)"
     return messages.withColumn("parsed", parsed).select(
         F.col("id").alias("message_id"),
         "msg_type",
         F.try_element_at(sources, F.col("msg_type")).alias("source"),
-        F.expr(f"IF({is_text}, string(parsed.body.filepath), NULL) AS path"),
+        F.expr(f"IF(schema_of_variant({filepath}) = 'STRING', string({filepath}), NULL) AS path"),
     )
 
 

@@ -102,6 +102,20 @@ def test_messages_are_taken_oldest_first_and_each_loads_its_file(spark, store):
     assert store.read(schemas.INGESTION_AUDIT).count() == 3
 
 
+def test_a_payload_must_be_exactly_one_object_with_a_string_path(spark, store):
+    # Made-up payloads, most of them damaged on purpose.
+    sound = ['{"filepath":"a"}', ' {"more":[{"filepath":1}],"filepath":"\\u0061"}\n', '{"filepath":"b","filepath":"a"}']
+    damaged = [None, "", "null", '"a"', "{'filepath':'a'}", '{"FilePath":"a"}', '{"filepath":1}', '{"filepath":"a"']
+    damaged += [sound[0] + rest for rest in ("}", "]}", ',"x":1', ",{}", " x")] + [f"[{sound[0]}]"]
+    messages = [
+        dict(id=number, payload=payload, status="PENDING", created_at=hour(0))
+        for number, payload in enumerate(sound + damaged)
+    ]
+    consume(store, frame(spark, schemas.QUEUE_MESSAGES, messages), Landing(deliveries(spark, schemas.PRICE_FILES)))
+    outcomes = [row[1:] for row in rows(store.read(schemas.QUEUE_OUTCOMES), "id", "filepath", "reason")]
+    assert outcomes == [("a", "unknown_type")] * len(sound) + [(None, "bad_payload")] * len(damaged)
+
+
 def test_batch_size_and_a_restart_do_not_change_the_outcomes(spark, store, awkward_dir):
     landing = Inputs(spark, awkward_dir).landing
     for _ in range(2):

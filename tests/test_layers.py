@@ -206,7 +206,7 @@ def test_the_run_stops_at_the_first_failed_stage(spark, tmp_path, inputs):
     with pytest.raises(StageFailed) as failure:
         landing_to_gold(lake, inputs.landing, inputs.lexicon.drop("polarity"), inputs.profiles, inputs.listed)
     assert [outcome.status for outcome in failure.value.outcomes] == ["OK", "FAILED", "SKIPPED"]
-    assert gold.verify_gold(Gold.stored(lake.gold.snapshot())).failures == list(EXPECTED_COLUMNS)
+    assert gold.verify_gold(lake.gold.snapshot()).failures == list(EXPECTED_COLUMNS)
 
 
 def test_gold_needs_some_silver_but_not_all(spark, tmp_path, inputs):
@@ -219,6 +219,14 @@ def test_gold_needs_some_silver_but_not_all(spark, tmp_path, inputs):
     assert (status["dim_ticker"], status["fact_ar1_results"], report.failures) == ("OK", "EMPTY", [])
 
 
+def test_verification_notices_a_column_that_the_files_lack(spark, store):
+    older_layout = schemas.Table("dim_ticker", {"ticker": "string", "company_name": "string", "sector": "string"})
+    with store.change() as change:
+        change.replace(older_layout, closes(spark, A=[1]))
+    check = gold.verify_gold(store.snapshot()).checks[0]
+    assert check == ("dim_ticker", 1, "OK", "industry,valid_from,valid_to,is_current", False)
+
+
 def test_health_checks_go_on_past_an_unreadable_table(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "full"))
     spark.range(0).write.parquet(str(tmp_path / "empty"))
