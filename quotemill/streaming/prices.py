@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import schemas
 from quotemill.operators.coverage import hourly_arrivals
-from quotemill.operators.keys import ticker_day_code
+from quotemill.operators.keys import first_per_key, ticker_day_code
 from quotemill.operators.market import market_totals
 from quotemill.operators.prices import VERSION_ORDER, latest_prices
 from quotemill.operators.quality import price_alerts
@@ -46,9 +46,13 @@ def start_market_summary(gold: Store, received: DataFrame, poll_seconds: float |
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return latest_prices(stored.unionByName(batch))
 
+    def prefer_recount(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+        days = stored.unionByName(recounted.withColumn("is_recount", F.lit(True)), allowMissingColumns=True)
+        return first_per_key(days, ["trade_date"], [F.desc_nulls_last("is_recount")])
+
     def apply(change: Change, batch: DataFrame) -> None:
         periods = change.merge(_COUNTED_PRICES, batch, combine)
-        change.upsert(schemas.LIVE_MARKET_SUMMARY, market_totals(change.read(_COUNTED_PRICES, periods)))
+        change.merge(schemas.LIVE_MARKET_SUMMARY, market_totals(change.read(_COUNTED_PRICES, periods)), prefer_recount)
 
     return runner.start(conform(received, _COUNTED_PRICES), gold, "market_summary", apply, poll_seconds)
 
