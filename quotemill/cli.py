@@ -20,9 +20,18 @@ from quotemill.sources import companies, price_archive
 from quotemill.sources.landing import Landing, read_profile_files
 from quotemill.storage.folders import Folder
 from quotemill.storage.store import PERIODS, no_rows
+from quotemill.streaming import prices
 from quotemill.streaming.ingest import start_folder_watch
 from quotemill.streaming.queue import start_queue_consumer
 
+# The streaming jobs on prices, each with the layer that it writes to.
+_LIVE_JOBS = {
+    "silver_prices": (prices.start_silver_prices, "silver"),
+    "quality_alerts": (prices.start_quality_alerts, "silver"),
+    "feed_monitor": (prices.start_feed_monitor, "silver"),
+    "market_summary": (prices.start_market_summary, "gold"),
+}
+
 
 class Commands:
     """One method per command. A method returns the exit status, or nothing for success."""
@@ -50,6 +59,11 @@ class Commands:
         loaded = bronze.backfill(self._lake().bronze, archive, self._landing(), self.options.start, self.options.end)
         print(f"loaded through {self.options.end}" if loaded else "the range was loaded before")
 
+    def stream(self) -> None:
+        """Keep a live table current from the Bronze prices, until caught up or continuously."""
+        lake, (start, layer) = self._lake(), _LIVE_JOBS[self.options.job]
+        _follow(start(getattr(lake, layer), lake.bronze.stream(schemas.BRONZE_PRICES), self.options.poll_seconds))
+
     def silver(self) -> None:
         """Rebuild Silver from Bronze."""
         lake = self._lake()
@@ -131,6 +145,7 @@ _ARGUMENTS = {
     "archive": {"help": "the bulk price CSV"},
     "start": {"help": "first day, YYYY-MM-DD"},
     "end": {"help": "last day, YYYY-MM-DD"},
+    "job": {"choices": _LIVE_JOBS},
     "statement": {"help": "SQL text, with ? for each parameter"},
     "parameters": {"nargs": "*"},
     "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -146,6 +161,7 @@ _COMMANDS = {
     Commands.ingest: "lake landing --poll-seconds",
     Commands.queue: "lake landing messages --batch-size --poll-seconds",
     Commands.backfill: "lake landing archive start end",
+    Commands.stream: "lake job --poll-seconds",
     Commands.silver: "lake landing --resource --lexicon",
     Commands.gold: "lake landing",
     Commands.verify: "lake",

@@ -53,6 +53,12 @@ def test_stage_by_stage(spark, tmp_path, landing):
     assert rows(layers.gold.read(schemas.FACT_DAILY_PRICE), "daily_return") == [(None,), (0.1,), (0.25,)]
 
 
+def test_a_live_table_follows_bronze(spark, tmp_path, landing):
+    lake = str(tmp_path / "lake")
+    assert main(["ingest", lake, landing]) == main(["stream", lake, "market_summary"]) == 0
+    assert rows(Lake.at(spark, lake).gold.read(schemas.LIVE_MARKET_SUMMARY), "avg_close") == [(100,), (110,)]
+
+
 def test_a_run_without_data_fails_and_says_where(spark, tmp_path, capsys):
     assert main(["run", str(tmp_path / "lake"), str(tmp_path / "nothing")]) == 1
     assert "gold    FAILED" in capsys.readouterr().out
