@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.session import shuffle_partitions
 
+MAX_BROADCAST_ROWS = 1_000_000
 MIN_CUT_POINTS = 255
 MAX_CUT_POINTS = 16_383
 
@@ -29,6 +30,11 @@ def ticker_day_code(date: str = "date") -> Column:
     return F.expr(f"shiftleft(bigint(hash(ticker)), 32) | (unix_date({date}) & 4294967295)")
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of short rows, and mark it for broadcasting only if they are few. Otherwise its joins shuffle."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; null matches null."""
     return _match(rows, others, keys, "left_semi")

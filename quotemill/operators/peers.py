@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.kernels.similarity import most_correlated, spanning_links
 from quotemill.operators.components import connected_components
+from quotemill.operators.keys import broadcast_if_few
 from quotemill.operators.returns import return_series
 from quotemill.operators.tiles import BLOCK_SIZE, compare_within
 from quotemill.storage.scratch import materialize
@@ -49,7 +50,7 @@ def comovement_groups(
     return (
         series.join(stars, F.col("ticker") == F.col("node"), "left")
         .selectExpr("ticker", "coalesce(parent, ticker) AS group_ticker")
-        .join(sizes, "group_ticker", "left")
+        .join(broadcast_if_few(sizes), "group_ticker", "left")
         .selectExpr("ticker", "group_ticker", "coalesce(others, 0) + 1 AS group_size")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import clamp
 from quotemill.functions.text import is_blank, words
-from quotemill.operators.keys import first_per_key
+from quotemill.operators.keys import broadcast_if_few, first_per_key
 from quotemill.schemas import CALL_KEY
 
 NEGATION_FACTOR = -0.5
@@ -23,9 +23,10 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str] = CALL
 
     The scores are means over all terms that occur. An intensifier just before a term scales both. A
     negator before the term, or before its intensifier, reverses and halves the polarity. A text without
-    terms scores 0 and a blank one null. Spark broadcasts the word list while it is small; then no text
+    terms scores 0 and a blank one null. The word list is broadcast unless it is huge; then no text
     or word is shuffled, only one partial sum per text.
     """
+    lexicon = broadcast_if_few(lexicon)
     terms = lexicon.where("kind = 'term'").select("word", "polarity", "subjectivity")
     modifiers = lexicon.where("kind != 'term'").select("word", "kind", "intensity")
     # The rows past the last word keep a text in the result even if it has no term.

@@ -2,8 +2,7 @@
 
 A group is hashed into blocks of bounded size. A *tile* is two blocks, which one task compares as a matrix
 product and reduces to a few rows per member. A group of any size thus spreads over as many tasks as it
-has tiles, and the result is exact. The groups' block counts are stored first: knowing that table's size,
-Spark broadcasts it while it is small, and the rows are never shuffled by group alone.
+has tiles, and the result is exact.
 """
 
 from collections.abc import Callable
@@ -14,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.operators.keys import broadcast_if_few
 from quotemill.session import shuffle_partitions
-from quotemill.storage.scratch import materialize
 
 BLOCK_SIZE = 1024
 _SMALL_BLOCK_SIZE = 128
 _SMALL_BLOCKS = 4
+_TASKS_PER_CORE = 3
 
 # Called with the tile's (group, left block, right block) and the rows of both blocks, neither empty.
 Compare = Callable[[tuple, pa.Table, pa.Table], pa.Table]
@@ -27,7 +27,7 @@ Compare = Callable[[tuple, pa.Table, pa.Table], pa.Table]
 
 def compare_within(rows: DataFrame, group: str, compare: Compare, schema: str, block_size: int) -> DataFrame:
     """Run ``compare`` once for every two blocks of each group, and once for each block with itself."""
-    counts = materialize(_block_counts(rows, group, block_size, "blocks"), "blocks")
+    counts = broadcast_if_few(_block_counts(rows, group, block_size, "blocks"))
     blocked = rows.join(counts, group).withColumn("block", _block("blocks"))
     left = blocked.selectExpr(*rows.columns, "block AS left", "explode(sequence(block, blocks - 1)) AS right")
     right = blocked.selectExpr(*rows.columns, "explode(sequence(0L, block)) AS left", "block AS right")
@@ -39,7 +39,7 @@ def compare_across(
 ) -> DataFrame:
     """Run ``compare`` for each block of a group's seekers with each block of its members."""
     lefts = _block_counts(seekers, group, block_size, "lefts")
-    counts = materialize(lefts.join(_block_counts(members, group, block_size, "rights"), group), "blocks")
+    counts = broadcast_if_few(lefts.join(_block_counts(members, group, block_size, "rights"), group))
     left = seekers.join(counts, group).select(
         *seekers.columns, _block("lefts").alias("left"), F.expr("explode(sequence(0L, rights - 1)) AS right")
     )
@@ -68,6 +68,8 @@ def _compare_tiles(left: DataFrame, right: DataFrame, group: str, compare: Compa
         return compare(tile, left_block, right_block) if both else arrow_schema.empty_table()
 
     # The partition count is explicit because adaptive coalescing goes by bytes, and tiles are heavy for their size.
-    tile, tasks = (group, "left", "right"), shuffle_partitions(left.sparkSession)
+    spark, tile = left.sparkSession, (group, "left", "right")
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    # Both sides may stem from one table, and ``toDF`` makes their columns distinct.
     sides = [side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (left, right)]
     return sides[0].cogroup(sides[1]).applyInArrow(compare_tile, schema)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.keys import MAX_BROADCAST_ROWS
 from quotemill.schemas import Table
 from quotemill.storage.folders import Folder
 
 _WORTH_SPREADING_BYTES = 256 * 1024
 _BYTES_PER_CORE = 64 * 1024 * 1024
-_MAX_BROADCAST_IDS = 2_000_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,6 +54,6 @@ def with_content(entries: DataFrame, files: DataFrame) -> DataFrame:
 
 def narrowed_to(files: DataFrame, entries: DataFrame) -> DataFrame:
     """Drop at the scan the deliveries that no entry names, if the entries are few enough to broadcast."""
-    if entries.count() > _MAX_BROADCAST_IDS:
+    if entries.count() > MAX_BROADCAST_ROWS:
         return files
     return files.join(F.broadcast(entries.select("file_id")), "file_id", "left_semi")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quotemill import plans
+from quotemill.operators.keys import broadcast_if_few
 from tests.support import data_dir
 
 PER_TICKER = ["daily_returns", "rolling_volatility", "momentum_signals", "rolling_ar1", "trend_regimes"]
@@ -42,7 +43,18 @@ def test_joins_are_on_keys_and_stay_in_the_jvm(plan_of, name):
 
 @pytest.mark.parametrize("name", ["ticker_profile", "sector_rotation", "earnings_reaction", "fundamentals_as_of"])
 def test_tables_that_grow_are_never_forced_into_a_broadcast(plan_of, name):
-    assert "Broadcast" not in plan_of(name)
+    broadcast_scans = re.findall(r"BroadcastExchange.*?FileScan ([^\n]*)", plan_of(name), re.S)
+    assert all("sentiment_lexicon" in scan for scan in broadcast_scans)
+
+
+def test_words_are_never_shuffled(plan_of):
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan_of("score_sentiment"))) == {"ticker"}
+
+
+@pytest.mark.parametrize(("size", "is_broadcast"), [(3, True), (4, False)])
+def test_a_counted_table_is_broadcast_only_up_to_the_limit(spark, capsys, size, is_broadcast):
+    broadcast_if_few(spark.range(size), max_rows=3).explain(extended=True)
+    assert ("broadcast" in capsys.readouterr().out) == is_broadcast
 
 
 @pytest.mark.parametrize("name", ["get_ticker_price", "get_risk_history", "get_history"])
