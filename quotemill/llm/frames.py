@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.kernels.text import block_bounds
+from quotemill.llm.kernels.text import BLOCK_BYTES, block_bounds
 from quotemill.storage.folders import TemporaryFolder
 from quotemill.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 
@@ -34,12 +34,12 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def per_block(measure: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def per_block(measure: Callable[..., pa.Array], result_type: str, size: int = BLOCK_BYTES) -> Callable[..., Column]:
     """A column function from one that takes a block of texts, and any further columns, as Arrow arrays."""
 
     def by_blocks(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        pieces = [measure(*(column[start:end] for column in (texts, *others))) for start, end in block_bounds(texts)]
-        return pa.concat_arrays(pieces)
+        blocks = ([column[start:end] for column in (texts, *others)] for start, end in block_bounds(texts, size))
+        return pa.concat_arrays([measure(*block) for block in blocks])
 
     return F.arrow_udf(by_blocks, result_type)
 

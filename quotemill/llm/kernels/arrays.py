@@ -1,11 +1,9 @@
 """Whole-array building blocks. A ragged array is its flat values plus ``offsets``, one more than it has rows."""
 
-import io
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -112,27 +110,3 @@ def to_lists(values, offsets: np.ndarray) -> pa.ListArray:
 
 def to_structs(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def compress(*columns: np.ndarray) -> bytes:
-    """Equally long columns of integers as one value to shuffle. Bytes of equal weight are laid side by side."""
-    stream = io.BytesIO()
-    stream.write(len(columns[0]).to_bytes(8, "little"))
-    for column in columns:
-        unsigned = column.astype("<u8")
-        width = (bit_length(unsigned) + 7) // 8
-        stream.write(bytes([width]) + unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    return zstandard.compress(stream.getvalue(), 1)
-
-
-def decompress(packed: bytes) -> list[np.ndarray]:
-    """The columns that ``compress`` was given, as signed 64-bit integers."""
-    stream = io.BytesIO(zstandard.decompress(packed))
-    size = int.from_bytes(stream.read(8), "little")
-    columns = []
-    while width := stream.read(1):
-        planes = np.zeros((size, 8), np.uint8)
-        for plane in range(width[0]):
-            planes[:, plane] = np.frombuffer(stream.read(size), np.uint8)
-        columns.append(planes.view("<i8").ravel())
-    return columns

@@ -6,10 +6,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import decontamination, mixing, quality, secret_scan, token_files
+from quotemill.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    quality,
+    repeats,
+    secret_scan,
+    similarity,
+    token_counts,
+    token_files,
+)
 from quotemill.sources.scan import table_path
 from quotemill.storage.scratch import scratch_folder
 
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -24,6 +35,12 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and how they fall to its paragraphs."""
+    paragraphs = token_counts.sections_after(r"\n\s*", "paragraph")
+    return token_counts.attribute_tokens(table(spark, data_dir), paragraphs, COUNTING_TOKENIZER)
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> quality.RuleEnsemble:
     """The rules that the quality labels teach, but for a fifth that is held out."""
     labels = table(docs.sparkSession, data_dir, "labels").where(~_in_fold(0, 5))
@@ -37,6 +54,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all but a seventh of them."""
+    docs, held_out = table(spark, data_dir), _in_fold(2, 7)
+    folder = scratch_folder(spark, "trigrams").path
+    model, scores = language_model.train_and_score(docs.where(~held_out), docs.where(held_out), folder)
+    train_tokens = F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def mixed_words(docs: DataFrame) -> DataFrame:
     """What a mix as large as the corpus takes of each document, when the sources weigh 1, 2 and 3 in turn."""
     sizes = mixing.measure(docs)
@@ -70,6 +96,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes with all passages of 200 bytes that occur twice, and a hash of the rest."""
+    return repeats.remove_repeats(table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they have four fifths of their five-word shingles in common."""
+    return similarity.similar_groups(table(spark, data_dir))
+
+
 def written_token_ids(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token files, by default to a scratch folder, and report each document as it is read back."""
     spark = docs.sparkSession
