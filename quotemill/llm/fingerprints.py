@@ -25,6 +25,7 @@ from quotemill.llm.kernels.text import AT_PUNCTUATION, Words, blocks
 # The part of the lexicon in each subset. Thin ones outlast heavy edits, which makes likeness fall gradually.
 SUBSET_SHARES = tuple(2.0**-power for power in range(1, 13) for _ in range(4))
 MAX_BROADCAST_TERMS = 4_000_000
+_ROUNDING = 1e-14
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = math.log(20), max_idf: float = math.log(20_000)) -> DataFrame:
@@ -40,7 +41,8 @@ def idf_lexicon(docs: DataFrame, min_idf: float = math.log(20), max_idf: float =
 
     counted = docs.select(text_bytes()).mapInArrow(count, "term long, rows long")
     idf = F.log(docs.count() / F.sum("rows")).alias("idf")
-    return saved(counted.groupBy("term").agg(idf).where(F.col("idf").between(min_idf, max_idf)), "lexicon")
+    in_band = F.col("idf").between(min_idf - _ROUNDING, max_idf + _ROUNDING)
+    return saved(counted.groupBy("term").agg(idf).where(in_band), "lexicon")
 
 
 def fingerprint(

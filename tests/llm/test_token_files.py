@@ -1,16 +1,20 @@
 """Token files, by a round trip against encoding each whole text."""
 
 import json
+import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from quotemill.llm import queries
 from quotemill.llm.kernels.token_file import TokenFile
-from quotemill.llm.kernels.tokenizing import read_vocabulary
+from quotemill.llm.kernels.tokenizing import JsonTokenizer, read_vocabulary
 from quotemill.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import documents, listed, prose, sample_documents, with_odd_rows
 from tests.support import data_dir, rows
@@ -41,6 +45,22 @@ def test_ids_come_back_in_order_from_many_files_and_blocks(spark, tmp_path, name
     assert size < 1.02 * sum(entry["n_tokens"] for entry in manifest) * width / 8
 
 
+@pytest.fixture(scope="module")
+def word_tokenizers():
+    vocabulary = read_vocabulary("word_bpe_49k.json")
+    return JsonTokenizer(vocabulary), Tokenizer.from_str(vocabulary)
+
+
+PIECES = [*string.punctuation, *string.whitespace, *"aJst1Σ\u0301\u030c\u0338\u00a0", "re", "<|endoftext|>"]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join))
+def test_encoding_by_remembered_words_equals_encoding_the_whole(word_tokenizers, text):
+    by_words, plain = word_tokenizers
+    assert by_words.ids(pa.array([text.encode()]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_small_vocabulary_takes_few_bits(spark, tmp_path):
     model = {"type": "WordLevel", "vocab": {"?": 0, "end": 1, "a": 2, "b": 3, "c": 4}, "unk_token": "?"}
     path = tmp_path / "letters.json"
