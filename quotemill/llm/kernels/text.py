@@ -29,6 +29,11 @@ AT_SPACES_KEEPING_CASE = _folding(string.whitespace.encode(), lower_case=False)
 AT_PUNCTUATION = _folding((byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 
 
+def is_among(data: bytes, members: bytes) -> np.ndarray:
+    """Whether each byte is one of ``members``."""
+    return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array of texts without nulls, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())
@@ -52,13 +57,16 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, folding: bytes) -> "Words":
+    def of(cls, texts: pa.Array, folding: bytes, marks: bytes = b"") -> "Words":
+        """Cut at the separators of a folding table, and before any of ``marks`` that follows an ASCII letter."""
         data, text_offsets = flat_bytes(texts)
         folded = data.tobytes().translate(folding)
         inside = np.frombuffer(folded, np.uint8) != _SPACE
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[text_offsets] = False
+        if marks:
+            joined[1:-1] &= ~(is_among(folded, string.ascii_letters.encode())[:-1] & is_among(folded, marks)[1:])
         starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
         coded = pc.dictionary_encode(to_binaries(folded.translate(None, b" "), offsets_of(lasts + 1 - starts)))
         return cls(coded.dictionary, coded.indices.to_numpy().astype(np.int64), np.searchsorted(starts, text_offsets))

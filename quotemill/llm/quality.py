@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.frames import doc_id, per_block, text_bytes
 from quotemill.llm.kernels import rules as fitting
 from quotemill.llm.kernels.arrays import owners, pair_ranks, row_sums, to_structs
-from quotemill.llm.kernels.text import AT_SPACES, Words, flat_bytes
+from quotemill.llm.kernels.text import AT_SPACES, Words, flat_bytes, is_among
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -52,7 +52,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     raw, sizes = data.tobytes(), np.diff(offsets)
 
     def count_of(members: bytes) -> np.ndarray:
-        return row_sums(np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), np.uint8), offsets)
+        return row_sums(is_among(raw, members), offsets)
 
     words = Words.of(texts, AT_SPACES)
     text_of, per_word = owners(words.lengths), 1 / np.maximum(words.lengths, 1)
@@ -118,13 +118,13 @@ def fit_rules(
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 is good and 0 is bad.
 
     At most ``max_training_rows`` labelled documents are used, those whose ids have the least hashes. That
-    bounds what is broadcast and collected. Other label values and null ids are ignored, and repeated rows
-    count once; a document labelled both ways counts for each. Without both classes there are no rules, and
+    bounds what is broadcast and collected. Other label values and null or unknown ids are ignored, and repeated
+    rows count once; a document labelled both ways counts for each. Without both classes there are no rules, and
     every text scores the add-one share of good labels: 0.5 if there are none at all.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
     usable = labels.where(F.col("label").isin(0, 1)).select(doc_id(), F.col("label").cast("int")).dropna().distinct()
-    chosen = usable.orderBy(draw, "label").limit(max_training_rows)
+    chosen = usable.join(docs.select(doc_id()), "doc_id", "left_semi").orderBy(draw, "label").limit(max_training_rows)
     sample = (
         docs.select(doc_id(), "text")
         .join(F.broadcast(chosen), "doc_id")
