@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators import english_words
 from quotemill.operators.sentiment import score_calls
 from quotemill.schemas import SENTIMENT_LEXICON
 from quotemill.session import small_frame
@@ -13,53 +14,23 @@ from quotemill.session import small_frame
 # Gives the polarity and the subjectivity of one text.
 Analyzer = Callable[[str], tuple[float, float]]
 
-# Everyday evaluative words by (polarity, subjectivity). Each also stands for its regular inflections.
-_TERMS = {
-    (0.9, 0.9): "amazing brilliant delight excellent fantastic outstanding perfect superb terrific thrill wonderful",
-    (0.75, 0.75): "best excite great happy impress impressive love proud remarkable success successful thrive",
-    (0.55, 0.6): "attractive confident encourage favorable glad good healthy nice optimistic pleased robust strong",
-    (0.4, 0.4): "benefit better effective efficient improve positive profitable progress reliable resilient solid win",
-    (0.2, 0.3): "adequate decent easy fair gain grow growth reasonable recover stable steady",
-    (-0.2, 0.3): "cautious delay flat limited mixed modest slow soft uneven unclear",
-    (-0.4, 0.45): "challenge concern costly decline difficult loss negative problem sluggish tough uncertain volatile",
-    (-0.55, 0.6): "adverse damage fail failure hurt poor struggle suffer unfavorable weak worry worse wrong",
-    (-0.75, 0.75): "alarm angry bad bleak boring disappoint frustrate grim painful sad severe",
-    (-0.9, 0.9): "awful catastrophic disaster disastrous dismal dreadful hate horrible terrible worst",
-}
-_INTENSIFIERS = {
-    0.5: "marginally mildly slightly",
-    0.75: "fairly relatively somewhat",
-    1.25: "particularly quite really too very",
-    1.6: "deeply exceptionally extremely highly incredibly unusually",
-}
-_NEGATORS = "barely cannot hardly neither never no nor not without"
-
 
 def english_lexicon(spark: SparkSession) -> DataFrame:
     """The built-in word list, in the form that ``sentiment.score_texts`` takes."""
-    entries = {}
-    for scores, stems in _TERMS.items():
-        entries |= {form: ("term", *scores, 1.0) for stem in stems.split() for form in _inflections(stem)}
-    for intensity, listed in _INTENSIFIERS.items():
+    entries = {form: ("term", *scores, 1.0) for form, scores in english_words.terms()}
+    for intensity, listed in english_words.INTENSIFIERS.items():
         entries |= dict.fromkeys(listed.split(), ("intensifier", 0.0, 0.0, intensity))
-    entries |= dict.fromkeys(_NEGATORS.split(), ("negator", 0.0, 0.0, 1.0))
+    entries |= dict.fromkeys(english_words.NEGATORS.split(), ("negator", 0.0, 0.0, 1.0))
     return small_frame(spark, [(word, *entry) for word, entry in entries.items()], SENTIMENT_LEXICON.ddl)
 
 
-def _inflections(stem: str) -> set[str]:
-    """The stem with each regular ending. Forms that are not words do no harm, since no text has them."""
-    if stem.endswith("y") and stem[-2] not in "aeiou":
-        return {stem, f"{stem}ing", *(f"{stem[:-1]}i{ending}" for ending in ("es", "ed", "er", "est", "ly"))}
-    adverb = f"{stem[:-1]}y" if stem.endswith("le") else f"{stem}ly"
-    before_vowel = stem.removesuffix("e")
-    return {stem, adverb, *(stem + end for end in ("s", "ment", "ness"))} | {
-        before_vowel + ending for ending in ("ed", "ing", "er", "est")
-    }
-
-
 def score_english(takes: DataFrame) -> DataFrame:
-    """Score the first take of each call with the built-in word list. Short forms such as "isn't" negate."""
-    spelled_out = takes.withColumn("text", F.regexp_replace("text", r"[nN]['’][tT]\b", " not"))
+    """Score the first take of each call with the built-in word list.
+
+    Short forms such as "isn't" negate, and a negation reaches past an article: "not a good year".
+    """
+    negations = r"(?i)(?:n['’]t|\bnot)\b(?:\s+(?:an?|the|at all|as|been|be)\b){0,2}"
+    spelled_out = takes.withColumn("text", F.regexp_replace("text", negations, " not"))
     return score_calls(spelled_out, english_lexicon(takes.sparkSession))
 
 
