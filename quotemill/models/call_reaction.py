@@ -17,16 +17,16 @@ from quotemill.operators.keys import first_per_key, join_on_call_day
 from quotemill.schemas import CALL_KEY
 from quotemill.storage.scratch import materialize
 
-# Phrases are hashed into this many features, which bounds the broadcast table of counts.
-FEATURES = 2**20
 _PRIOR_CALLS = 5.0
 _CHANCE_DEVIATIONS = 1.0
-_ROC_STEPS = 100_000
 
 
-def predict_reactions(takes: DataFrame, daily: DataFrame, test_from: Day) -> DataFrame:
-    """Train on the calls before ``test_from``; give each later call its outcome and ``up_probability``."""
-    calls = materialize(_labelled_calls(takes, daily), "calls")
+def predict_reactions(takes: DataFrame, daily: DataFrame, test_from: Day, features: int = 2**20) -> DataFrame:
+    """Train on the calls before ``test_from``; give each later call its outcome and ``up_probability``.
+
+    Phrases are hashed into ``features`` buckets, which bounds the broadcast table of counts.
+    """
+    calls = materialize(_labelled_calls(takes, daily, features), "calls")
     is_training = F.col("event_date") < as_date(test_from)
     training = calls.where(is_training)
     size, rises = training.selectExpr("count(*)", "count_if(went_up)").first()
@@ -44,11 +44,11 @@ def predict_reactions(takes: DataFrame, daily: DataFrame, test_from: Day) -> Dat
     return odds.selectExpr(*CALL_KEY, "went_up", f"{rounded('1 / (1 + exp(-log_odds))', 9)} AS up_probability")
 
 
-def _labelled_calls(takes: DataFrame, daily: DataFrame) -> DataFrame:
+def _labelled_calls(takes: DataFrame, daily: DataFrame, features: int) -> DataFrame:
     """The first take of each call that has words and a next day, with its distinct hashed phrases."""
     phrases = "hashes || transform(hashes, (word, place) -> hash(word, get(hashes, place + 1)))"
     hashed = takes.selectExpr("*", f"transform({words('lower(text)')}, word -> hash(word)) AS hashes").selectExpr(
-        *CALL_KEY, "call_id", f"array_distinct(transform({phrases}, phrase -> pmod(phrase, {FEATURES}))) AS features"
+        *CALL_KEY, "call_id", f"array_distinct(transform({phrases}, phrase -> pmod(phrase, {features}))) AS features"
     )
     calls = first_per_key(hashed, CALL_KEY, [F.asc("call_id")])
     outcomes = daily.selectExpr("ticker", "date", "next_1d_return > 0 AS went_up").where("went_up IS NOT NULL")
@@ -88,12 +88,12 @@ def _log_odds(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
 
-def prediction_quality(predictions: DataFrame) -> DataFrame:
+def prediction_quality(predictions: DataFrame, roc_steps: int = 100_000) -> DataFrame:
     """One row: the number of calls, the share predicted right, and the area under the ROC curve.
 
-    The curve is traced over a fixed number of probability steps, so the calls are never sorted.
+    The curve is traced over ``roc_steps`` steps of probability, so the calls are never sorted.
     """
-    steps = predictions.groupBy(F.floor(F.col("up_probability") * _ROC_STEPS).alias("step")).agg(
+    steps = predictions.groupBy(F.floor(F.col("up_probability") * roc_steps).alias("step")).agg(
         F.expr("count_if(went_up) AS rises"),
         F.expr("count_if(NOT went_up) AS falls"),
         F.expr("count_if(went_up = (up_probability > 0.5)) AS hits"),

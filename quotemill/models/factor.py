@@ -2,8 +2,7 @@
 
 With the tickers' unit vectors as the rows of X, the loadings are the leading eigenvector of X Xᵀ, which
 has a row and a column per ticker and is never formed. Xᵀ X has the same eigenvalue and only a row and a
-column per day, and Spark sums it over the tickers. If even that is too large, Spark sums its product with
-a few vectors, and these are iterated until they settle.
+column per day. It is not formed either: in each pass Spark sums its product with a few vectors over the tickers.
 """
 
 from collections.abc import Iterator
@@ -13,21 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.kernels.series import as_lists, flat, in_pieces, unit_vectors
-from quotemill.models.vectors import MAX_PARAMETERS, SeriesTable, array_sum, varying_series
+from quotemill.models.vectors import SeriesTable, array_sum, varying_series
 from quotemill.session import small_frame
 
 _SCHEMA = "ticker string, n_obs bigint, loading double, explained_share double"
-_ITERATED_VECTORS = 48
 _TOLERANCE = 1e-10
-_MAX_PASSES = 500
 
 
-def leading_factor(returns: DataFrame, min_returns: int = 60, max_parameters: int = MAX_PARAMETERS) -> DataFrame:
+def leading_factor(returns: DataFrame, min_returns: int = 60, vectors_per_pass: int = 64) -> DataFrame:
     """Each ticker's loading on the strongest common factor, signed so that the loadings' sum is not negative."""
     series = varying_series(returns, min_returns)
     if not series.size:
         return small_frame(returns.sparkSession, [], _SCHEMA)
-    eigenvalue, factor = _leading_eigenpair(series, max_parameters)
+    eigenvalue, factor = _leading_eigenpair(series, vectors_per_pass)
     axis, weights, share = series.axis, factor / np.sqrt(eigenvalue), float(eigenvalue / series.size)
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,21 +35,20 @@ def leading_factor(returns: DataFrame, min_returns: int = 60, max_parameters: in
     return series.rows.mapInArrow(loadings, _SCHEMA)
 
 
-def _leading_eigenpair(series: SeriesTable, max_parameters: int) -> tuple[float, np.ndarray]:
-    """Subspace iteration; a basis of all days is exact after its first pass."""
+def _leading_eigenpair(series: SeriesTable, vectors_per_pass: int) -> tuple[float, np.ndarray]:
+    """Block Lanczos: each pass widens the basis by the last product. It is exact at the latest once it spans all days."""
     days = len(series.axis)
-    if days * days <= max_parameters:
-        basis = np.eye(days)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(days, min(_ITERATED_VECTORS, days)))).Q
-    for _ in range(_MAX_PASSES):
-        product, vector_sum = _gram_times(series, basis)
-        values, vectors = np.linalg.eigh(basis.T @ product)
+    basis = products = np.empty((days, 0))
+    product = np.random.default_rng(0).normal(size=(days, vectors_per_pass))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, product])).Q[:, basis.shape[1] :]
+        product, vector_sum = _gram_times(series, block)
+        basis, products = np.hstack([basis, block]), np.hstack([products, product])
+        values, vectors = np.linalg.eigh(basis.T @ products)
         factor = basis @ vectors[:, -1]
-        if np.linalg.norm(product @ vectors[:, -1] - values[-1] * factor) <= _TOLERANCE * values[-1]:
+        residual = np.linalg.norm(products @ vectors[:, -1] - values[-1] * factor)
+        if residual <= _TOLERANCE * values[-1] or basis.shape[1] == days:
             return values[-1], factor if vector_sum @ factor >= 0 else -factor
-        basis = np.linalg.qr(product).Q
-    raise ArithmeticError(f"the leading factor did not settle in {_MAX_PASSES} passes")
 
 
 def _gram_times(series: SeriesTable, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

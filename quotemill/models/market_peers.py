@@ -2,8 +2,8 @@
 
 The market is divided into cells of similar series. A ticker is a member of its nearest cell and seeks
 peers in its few nearest ones, where true cosines are computed tile by tile. How many cells it takes to
-reach the wanted recall depends on the data, so that is measured first, by an exact search for a fixed
-number of trial tickers.
+reach the wanted recall depends on the data, so that is measured first, by an exact search for some
+trial tickers.
 """
 
 import math
@@ -16,27 +16,31 @@ from pyspark.sql import functions as F
 
 from quotemill.kernels.series import as_lists, flat, in_pieces, normalized, sums_by_label, unit_vectors
 from quotemill.kernels.similarity import best_cells, most_similar
-from quotemill.models.vectors import MAX_PARAMETERS, SeriesTable, collect_totals, varying_series
+from quotemill.models.vectors import SeriesTable, collect_totals, varying_series
 from quotemill.operators.peers import best_peers
 from quotemill.operators.tiles import BLOCK_SIZE, compare_across
-from quotemill.storage.scratch import materialize, staged
+from quotemill.storage.scratch import materialize
 
-# A market of up to this many blocks is one cell: searching all of it costs less than dividing it.
-_EXACT_BLOCKS = 8
-_TRIAL_TICKERS = 256
-_SAMPLE_PER_CELL = 64
 _TRAINING_PASSES = 4
+_SCHEMA = "ticker string, peer_rank int, peer string, similarity double"
 
 
 def market_peers(
-    returns: DataFrame, count: int = 10, min_returns: int = 60, recall: float = 0.92, block_size: int = BLOCK_SIZE
+    returns: DataFrame,
+    count: int = 10,
+    min_returns: int = 60,
+    recall: float = 0.92,
+    trial_tickers: int = 256,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Each ticker's ``count`` peers with their true cosines; about ``recall`` of them are among its true best."""
+    """Each ticker's ``count`` peers with their true cosines; about ``recall`` of them are among its true best.
+
+    The cells are trained on all series. N series get about sqrt(N) / 2 cells, whose centers are broadcast.
+    """
     series = varying_series(returns, min_returns)
-    if series.size <= _EXACT_BLOCKS * block_size:
-        placed = series.rows.withColumn("cells", F.lit([0]))
-    else:
-        placed = _place_in_cells(series, count, recall)
+    if series.size < 2:
+        return small_frame(returns.sparkSession, [], _SCHEMA)
+    placed = _place_in_cells(series, count, recall, trial_tickers)
     candidates = compare_across(
         placed.selectExpr("ticker", "days", "returns", "explode(cells) AS cell"),
         placed.selectExpr("ticker", "days", "returns", "cells[0] AS cell"),
@@ -48,10 +52,10 @@ def market_peers(
     return best_peers(candidates, count).selectExpr("ticker", "peer_rank", "peer", "score AS similarity")
 
 
-def _place_in_cells(series: SeriesTable, count: int, recall: float) -> DataFrame:
+def _place_in_cells(series: SeriesTable, count: int, recall: float, trial_tickers: int) -> DataFrame:
     """Add ``cells``: the ticker's own cell, then the others that it must search."""
     axis, centers = series.axis, _cell_centers(series, count + 1)
-    probes = _probes_needed(series, _draw(series, _TRIAL_TICKERS, "trials"), centers, count, recall)
+    probes = _probes_needed(series, _draw(series, trial_tickers, "trials"), centers, count, recall)
     shared_centers = series.rows.sparkSession.sparkContext.broadcast(centers)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,27 +67,21 @@ def _place_in_cells(series: SeriesTable, count: int, recall: float) -> DataFrame
     return materialize(series.rows.mapInArrow(place, schema), "cells")
 
 
-def _sample(series: SeriesTable, size: int, seed: str) -> DataFrame:
-    """A repeatable random choice of series. Only their tickers, at most ``size``, are gathered and broadcast."""
-    chosen = series.rows.select("ticker").orderBy(F.xxhash64(F.lit(seed), "ticker"), "ticker").limit(size)
-    return series.rows.join(F.broadcast(chosen), "ticker")
-
-
 def _draw(series: SeriesTable, size: int, seed: str) -> np.ndarray:
-    return unit_vectors(_sample(series, size, seed).toArrow().sort_by("ticker"), series.axis)
+    """A repeatable random choice of at most ``size`` series. Only their tickers are sorted and broadcast."""
+    chosen = series.rows.select("ticker").orderBy(F.xxhash64(F.lit(seed), "ticker"), "ticker").limit(size)
+    return unit_vectors(series.rows.join(F.broadcast(chosen), "ticker").toArrow().sort_by("ticker"), series.axis)
 
 
 def _cell_centers(series: SeriesTable, min_members: int) -> np.ndarray:
-    """Spherical k-means on a sample. Cells too small to give their members a full list of peers are dropped."""
-    cell_count = min(math.isqrt(series.size) // 2 + 1, MAX_PARAMETERS // len(series.axis))
-    proposed = _draw(series, cell_count, "centers")
-    with staged(_sample(series, cell_count * _SAMPLE_PER_CELL, "training"), "sample") as sample:
-        for _ in range(_TRAINING_PASSES):
-            cells = _cell_totals(sample, series.axis, proposed).sort_by("label")
-            sizes = cells["n"].to_numpy()
-            cells = cells.filter(sizes >= min_members) if sizes.max() >= min_members else cells.slice(0, 1)
-            counted = proposed[cells["label"].to_numpy()]
-            proposed = normalized(flat(cells, "total").reshape(counted.shape))
+    """Spherical k-means. Cells too small to give their members a full list of peers are dropped."""
+    proposed = _draw(series, math.isqrt(series.size) // 2 + 1, "centers")
+    for _ in range(_TRAINING_PASSES):
+        cells = _cell_totals(series.rows, series.axis, proposed).sort_by("label")
+        sizes = cells["n"].to_numpy()
+        cells = cells.filter(sizes >= min_members) if sizes.max() >= min_members else cells.slice(0, 1)
+        counted = proposed[cells["label"].to_numpy()]
+        proposed = normalized(flat(cells, "total").reshape(counted.shape))
     return counted
 
 

@@ -4,6 +4,9 @@ This is the heterogeneous autoregression of Corsi (2009) in logarithms, one mode
 inputs are mean absolute returns, which a split or a bad print disturbs far less than a variance.
 """
 
+import logging
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +24,19 @@ _FEATURES = (*(f"level_{length}" for length in LOOKBACKS), "level_ever")
 # Added to a volatility before taking its logarithm, so that calm spells do not dominate the fit.
 _FLOOR = 0.01
 
+log = logging.getLogger(__name__)
+
 
-def forecast_volatility(returns: DataFrame, test_from: Day) -> DataFrame:
+def forecast_volatility(returns: DataFrame, test_from: Day, max_forecast: float = sys.float_info.max) -> DataFrame:
     """Train on what was known before ``test_from``; give each later day its trailing, realized and forecast value.
 
     A price that has not moved for a month is forecast to stay flat. So little history that no model can
-    be fitted makes the trailing value the forecast.
+    be fitted makes the trailing value the forecast, with a warning. No forecast exceeds ``max_forecast``.
     """
     examples, moving = materialize(_examples(returns), "examples"), F.col("trailing_vol") > 0
     model = _fit(examples.where((F.col("realized_on") < as_date(test_from)) & moving & (F.col("realized_vol") > 0)))
     forecast = F.col("trailing_vol") if model is None else F.greatest(F.exp(model) - _FLOOR, F.lit(0.0))
+    forecast = F.least(forecast, F.lit(max_forecast))
     return examples.where(F.col("date") >= as_date(test_from)).select(
         *PRICE_KEY, "trailing_vol", "realized_vol", F.when(moving, forecast).otherwise(0.0).alias("forecast_vol")
     )
@@ -63,25 +69,29 @@ def _examples(returns: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column | None:
-    """Least squares from one pass of sums. The prediction is kept within the range of the training targets."""
+    """Least squares from one pass of sums."""
     terms = ("1D", *_FEATURES)
     products = ", ".join(f"avg({row} * {column})" for row in terms for column in (*terms, "target"))
-    size, highest, means = (
+    size, means = (
         training.withColumn("target", F.log(F.col("realized_vol") + _FLOOR))
-        .selectExpr("count(*)", "max(target)", f"array({products})")
+        .selectExpr("count(*)", f"array({products})")
         .first()
     )
     if size <= len(terms):
+        log.warning("only %d training rows, so the trailing volatility is the forecast", size)
         return None
     equations = np.reshape(means, (len(terms), -1))
     weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].round(8)
-    return F.least(sum(F.expr(term) * weight for term, weight in zip(terms, weights.tolist())), F.lit(highest))
+    return sum(F.expr(term) * weight for term, weight in zip(terms, weights.tolist()))
 
 
-def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """One row: the number of forecasts, and the median absolute error of the model and of the trailing value."""
-    return forecasts.selectExpr(
-        "count(*) AS forecasts",
-        "percentile_approx(abs(forecast_vol - realized_vol), 0.5) AS model_error",
-        "percentile_approx(abs(trailing_vol - realized_vol), 0.5) AS trailing_error",
+def forecast_errors(forecasts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """One row: the number of forecasts, and the median absolute error of the model and of the trailing value.
+
+    The medians come from a sketch, and may be off in rank by one in ``accuracy`` of the forecasts.
+    """
+    errors = {"model_error": "forecast_vol", "trailing_error": "trailing_vol"}
+    return forecasts.select(
+        F.count("*").alias("forecasts"),
+        *(F.percentile_approx(F.abs(F.col(of) - F.col("realized_vol")), 0.5, accuracy).alias(n) for n, of in errors.items()),
     )

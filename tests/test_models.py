@@ -51,13 +51,13 @@ def test_garch_finds_the_best_pair_on_the_grid(spark):
         assert log_likelihood >= garch_path(series[ticker], *grid)[0].max() - 0.01
 
 
-@pytest.mark.parametrize("max_parameters", [100, 10**6])
-def test_the_leading_factor_matches_a_full_decomposition(spark, max_parameters):
-    series = factor_returns(tickers=70, days=80, groups=3, noise=1)
+@pytest.mark.parametrize(("vectors_per_pass", "noise"), [(3, 1), (64, 1), (100, 1), (16, 1000)])
+def test_the_leading_factor_matches_a_full_decomposition(spark, vectors_per_pass, noise):
+    series = factor_returns(tickers=70, days=80, groups=3, noise=noise)
     vectors = unit_vectors(series)
     values, directions = np.linalg.eigh(vectors @ vectors.T)
     odd = {"FLAT": np.full(80, 0.1), "BRIEF": np.arange(59.0)}
-    found = leading_factor(returns_of(spark, series | odd), max_parameters=max_parameters).orderBy("ticker")
+    found = leading_factor(returns_of(spark, series | odd), vectors_per_pass=vectors_per_pass).orderBy("ticker")
     assert column(found, "loading") == pytest.approx(directions[:, -1] * np.sign(directions[:, -1].sum()), abs=1e-8)
     assert column(found, "explained_share") == pytest.approx([values[-1] / 70] * 70)
 

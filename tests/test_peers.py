@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quotemill import plans
 from quotemill.models.market_peers import market_peers
 from quotemill.operators.components import connected_components
 from quotemill.operators.peers import comovement_groups, correlated_peers
 from quotemill.session import small_frame
-from tests.support import factor_returns, returns_of, rows, unit_vectors
+from tests.support import data_dir, defined_result, factor_returns, returns_of, rows, unit_vectors
 
 
 @pytest.fixture(scope="module")
@@ -76,10 +77,24 @@ def test_market_peers_have_true_cosines_and_high_recall(spark, tickers, groups,
     series = factor_returns(tickers, days=70, groups=groups, noise=1.5)
     vectors = unit_vectors(series)
     cosines = pd.DataFrame(vectors @ vectors.T - 9 * np.eye(tickers), list(series), list(series))
-    found = rows(market_peers(returns_of(spark, {**series, "FLAT": np.zeros(70)}), block_size=block_size))
+    returns = returns_of(spark, {**series, "FLAT": np.zeros(70)})
+    found = rows(market_peers(returns, recall=max(recall, 0.92), block_size=block_size))
     count = min(10, tickers - 1)
     last_true_peer = {ticker: cosines[ticker].nlargest(count).min() for ticker in series}
     assert [row[:2] for row in found] == [(ticker, rank + 1) for ticker in series for rank in range(count)]
     assert len({(ticker, peer) for ticker, _, peer, _ in found}) == len(found)
     assert [row[3] for row in found] == pytest.approx([cosines.at[ticker, peer] for ticker, _, peer, _ in found])
     assert np.mean([value >= last_true_peer[ticker] - 1e-12 for ticker, _, _, value in found]) >= recall
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall_on_the_sample_tables(spark, scale):
+    returns = defined_result(data_dir(scale), "clean_returns").to_pandas()
+    matrix = returns.pivot(index="date", columns="ticker", values="daily_return")
+    matrix = matrix.loc[:, (matrix.count() >= 60) & (matrix.nunique() > 1)]
+    vectors = unit_vectors({ticker: values.to_numpy() for ticker, values in matrix.items()})
+    cosines = np.sort(vectors @ vectors.T - 9 * np.eye(len(vectors)))
+    last_true_peer = dict(zip(matrix, cosines[:, -min(10, len(vectors) - 1)]))
+    found = rows(plans.risk.approx_market_peers(spark, data_dir(scale)), "ticker", "similarity")
+    assert len(found) == len(vectors) * min(10, len(vectors) - 1)
+    assert np.mean([value >= last_true_peer[ticker] - 1e-9 for ticker, value in found]) >= 0.88
