@@ -6,14 +6,19 @@ the prices outside it. All results are lazy DataFrames.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import Day, within
 from quotemill.gold import EXPECTED_COLUMNS, Gold
 from quotemill.operators import fundamentals, market, sectors
+from quotemill.operators.companies import with_current_sector
+from quotemill.operators.keys import look_up
 from quotemill.schemas import PRICE_KEY
+from quotemill.sources.statements import CorruptStatement
+from quotemill.storage.store import Store
 
 
 class MarketQueries:
@@ -22,6 +27,11 @@ class MarketQueries:
     def __init__(self, gold: Gold):
         self.gold = gold
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "MarketQueries":
+        """Serve from a Gold layer that was built before, without changing it or reading anything else."""
+        return cls(Gold.stored(Store(spark, path)))
+
     def sql(self, statement: str, parameters: Sequence = ()) -> DataFrame:
         """Run SQL over the Gold tables and views. Each ``?`` is bound to a parameter as data, never as text."""
         mentioned = set(re.findall(r"\w+", statement.lower()))
@@ -30,15 +40,15 @@ class MarketQueries:
 
     def get_daily_summary(self, start: Day, end: Day) -> DataFrame:
         """The market summary, oldest day first."""
-        return self.gold["v_market_daily_summary"].where(within("trade_date", start, end)).orderBy("trade_date")
+        return market.market_daily_summary(self.gold.between("fact_daily_price", start, end)).orderBy("trade_date")
 
     def get_market_overview(self, day: Day) -> DataFrame:
         """The market summary of one day."""
-        return self.gold["v_market_daily_summary"].where(within("trade_date", day, day))
+        return market.market_daily_summary(self.gold.between("fact_daily_price", day, day))
 
     def get_period_kpis(self, start: Day, end: Day) -> DataFrame:
         """One row: trading days, latest mean close and percent change."""
-        return market.period_kpis(market.market_totals(self.gold["fact_daily_price"].where(within("date", start, end))))
+        return market.period_kpis(market.market_totals(self.gold.between("fact_daily_price", start, end)))
 
     def get_ticker_price(self, ticker: str, start: Day, end: Day) -> DataFrame:
         """A ticker's prices and returns, oldest first."""
@@ -46,7 +56,7 @@ class MarketQueries:
 
     def get_latest_quotes(self, start: Day, end: Day) -> DataFrame:
         """Every ticker's last close, volume and return within the range."""
-        return market.latest_quotes(self.gold["fact_daily_price"].where(within("date", start, end)))
+        return market.latest_quotes(self.gold.between("fact_daily_price", start, end))
 
     def get_rolling_volatility(self, ticker: str, start: Day, end: Day) -> DataFrame:
         """A ticker's rolling volatility, oldest first."""
@@ -63,6 +73,27 @@ class MarketQueries:
         both = volatility.join(fits, list(PRICE_KEY), "full")
         return both.withColumn("close", F.coalesce("close", "fit_close")).drop("fit_close").orderBy("date")
 
+    def get_daily_facts(self, start: Day, end: Day, ticker: str | None = None) -> DataFrame:
+        """Each price day of one ticker or all, with its sector, risk, trend, latest revenue and call sentiment."""
+
+        def days(name: str, *columns: str) -> DataFrame:
+            return self._ticker_days(name, ticker, start, end).select(*PRICE_KEY, *columns)
+
+        def of_ticker(name: str) -> DataFrame:
+            return self.gold[name].where(_is_or_any("ticker", ticker))
+
+        known = fundamentals.fundamental_history(days("fact_daily_price"), of_ticker("fact_quarterly_fundamentals"))
+        beside = (
+            days("fact_rolling_volatility", "annualized_vol_20d"),
+            days("fact_momentum_signals", "momentum_20d", "trend_signal"),
+            days("fact_ar1_results", "beta_ar1"),
+            known.selectExpr("ticker", "price_date AS date", "fiscal_date", "revenue"),
+            of_ticker("fact_earnings_transcript").selectExpr("ticker", "event_date AS date", "sentiment_polarity"),
+        )
+        facts = with_current_sector(days("fact_daily_price", "close", "daily_return"), of_ticker("dim_ticker"))
+        facts = facts.select(*PRICE_KEY, "sector", "close", "daily_return")
+        return reduce(lambda rows, other: look_up(rows, other, PRICE_KEY), beside, facts)
+
     def get_snapshot(self, ticker: str | None = None) -> DataFrame:
         """The most recent key figures of one ticker, or of each."""
         return self.gold["v_fundamental_snapshot"].where(_is_or_any("ticker", ticker))
@@ -117,8 +148,8 @@ class MarketQueries:
             "min(date) AS min_date", "max(date) AS max_date"
         )
 
-    def _ticker_days(self, name: str, ticker: str, start: Day, end: Day) -> DataFrame:
-        return self.gold[name].where(F.col("ticker") == ticker).where(within("date", start, end))
+    def _ticker_days(self, name: str, ticker: str | None, start: Day, end: Day) -> DataFrame:
+        return self.gold.between(name, start, end).where(_is_or_any("ticker", ticker))
 
 
 def _is_or_any(column: str, value: str | None) -> Column:
@@ -126,15 +157,24 @@ def _is_or_any(column: str, value: str | None) -> Column:
 
 
 def get_statements(
-    statements: DataFrame, listed: DataFrame, ticker: str, freq: str = "quarterly", cutoff: Day | None = None
+    statements: DataFrame,
+    unreadable: DataFrame,
+    listed: DataFrame,
+    ticker: str,
+    freq: str = "quarterly",
+    cutoff: Day | None = None,
 ) -> DataFrame:
     """One ticker's long Silver statements in wide form: a row per metric, a column per period, newest first.
 
-    An unlisted ticker, an unknown frequency and a malformed cutoff are each a ``ValueError``.
+    An unlisted ticker, an unknown frequency and a malformed cutoff are each a ``ValueError``. If one of the
+    statements is corrupt by Silver's list of ``unreadable`` ones, that is a ``CorruptStatement``.
     """
     chosen = listed.where(F.col("ticker") == ticker)
     figures = fundamentals.fundamentals_as_of(statements.where(F.col("ticker") == ticker), chosen, freq, cutoff)
     if chosen.isEmpty():
         raise ValueError(f"ticker {ticker!r} not found in the ticker list")
+    requested = (F.col("ticker") == ticker) & (F.col("freq") == freq) & F.col("report_type").isin(*fundamentals.REPORT_TYPES)
+    if corrupt := unreadable.where(requested).where("problem = 'corrupt'").orderBy("path").first():
+        raise CorruptStatement(f"{corrupt.path} is corrupt: {corrupt.error_message}")
     wide = figures.groupBy("report_type", "metric").pivot("period_date").agg(F.first("value"))
     return wide.select("report_type", "metric", *sorted(wide.columns[2:], reverse=True))

@@ -19,7 +19,7 @@ from quotemill.session import build_session
 from quotemill.sources import companies, price_archive
 from quotemill.sources.landing import Landing, read_profile_files
 from quotemill.storage.folders import Folder
-from quotemill.storage.store import PERIODS, no_rows
+from quotemill.storage.store import DEFAULT_PERIOD, PERIODS, no_rows
 from quotemill.streaming import prices
 from quotemill.streaming.ingest import start_folder_watch
 from quotemill.streaming.queue import start_queue_consumer
@@ -78,7 +78,7 @@ class Commands:
 
     def verify(self) -> int:
         """Check the Gold objects without rebuilding them."""
-        return self._show_health(gold.verify_gold(self._lake().gold.snapshot()))
+        return self._show_health(gold.verify_gold(self._lake().gold))
 
     def run(self) -> int:
         """Take the landing folder all the way to a verified Gold."""
@@ -92,9 +92,14 @@ class Commands:
 
     def sql(self) -> None:
         """Run SQL with positional parameters over the Gold tables and views."""
-        queries = MarketQueries(Gold.stored(self._lake().gold.snapshot()))
+        queries = MarketQueries(Gold.stored(self._lake().gold))
         self._deliver(queries.sql(self.options.statement, self.options.parameters))
 
+    def facts(self) -> None:
+        """Serve each price day of a range from the stored Gold, with risk, trend, revenue and call sentiment."""
+        queries = MarketQueries(Gold.stored(self._lake().gold))
+        self._deliver(queries.get_daily_facts(self.options.start, self.options.end, self.options.ticker))
+
     def query(self) -> None:
         """Run one of the ready-made queries on a folder of source tables."""
         self._deliver(plans.catalog()[self.options.name](self.spark, self.options.data_dir))
@@ -151,7 +156,8 @@ _ARGUMENTS = {
     "name": {"choices": sorted(plans.catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of source tables in Parquet"},
     "--poll-seconds": {"type": float, "help": "keep running, and look for new input this often"},
-    "--batch-size": {"type": int, "default": 100, "help": "messages handled at a time (default 100)"},
+    "--batch-size": {"type": int, "default": 100, "help": "messages per Bronze load (default 100)"},
+    "--ticker": {"help": "only this ticker"},
     "--resource": {"choices": silver.RESOURCES, "default": "all"},
     "--lexicon": {"help": "Parquet word list for sentiment (default: built-in general English)"},
     "--output": {"help": "write the whole result to this new folder as Parquet, instead of showing its first rows"},
@@ -167,13 +173,14 @@ _COMMANDS = {
     Commands.verify: "lake",
     Commands.run: "lake landing --lexicon",
     Commands.sql: "lake statement parameters --output",
+    Commands.facts: "lake start end --ticker --output",
     Commands.query: "name data_dir --output",
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotemill", description=__doc__)
-    parser.add_argument("--period", choices=PERIODS, default="month", help="how a new lake is partitioned")
+    parser.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD, help="how a new lake is partitioned")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)

@@ -25,14 +25,23 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
-def records(text: str) -> str:
-    """The non-empty records of a file as ``array<array<string>>``, without quoting, computed ``once``."""
+def record_texts(text: str) -> str:
+    """The non-empty records of a file, each still one text."""
+    with_quotes, plain = f"regexp_extract_all({text}, r'{_RECORD}')", rf"split({text}, r'\r?\n')"
+    return f"""array_remove(IF(contains({text}, '"'), {with_quotes}, {plain}), '')"""
+
+
+def cells(record: str) -> str:
+    """The cells of one record, without quoting."""
     inside, rest = (extract("cell", _QUOTED_PART_AND_REST, group) for group in (1, 2))
     unquoted = f"""IF(startswith(cell, '"'), replace({inside}, '""', '"') || {rest}, cell)"""
-    cells = f"transform(regexp_extract_all(',' || record, r',({_CELL})'), cell -> {unquoted})"
-    with_quotes = f"transform(array_remove(regexp_extract_all({text}, r'{_RECORD}'), ''), record -> {cells})"
-    plain = rf"transform(array_remove(split({text}, r'\r?\n'), ''), record -> split(record, ','))"
-    return once(f"""IF(contains({text}, '"'), {with_quotes}, {plain})""")
+    with_quotes = f"transform(regexp_extract_all(',' || {record}, r',({_CELL})'), cell -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+
+
+def records(text: str) -> str:
+    """The non-empty records of a file as ``array<array<string>>``, computed ``once``."""
+    return once(f"transform({record_texts(text)}, record -> {cells('record')})")
 
 
 def has_open_quote(text: str) -> str:

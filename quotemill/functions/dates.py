@@ -19,6 +19,11 @@ def days_late(received_at: str, date: str) -> str:
     return f"int(floor(unix_seconds({received_at}) / {_SECONDS_PER_DAY}) - unix_date({date}))"
 
 
+def start_of_day(date: str) -> str:
+    """The first instant of a date in UTC."""
+    return f"timestamp_seconds(bigint(unix_date({date})) * {_SECONDS_PER_DAY})"
+
+
 def as_date(day: Day) -> dt.date:
     """Check a date argument; text must be ``YYYY-MM-DD``."""
     if isinstance(day, dt.date):

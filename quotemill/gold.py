@@ -7,26 +7,29 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.functions.dates import Day, within
 from quotemill.operators import calendar, companies, earnings, fundamentals, market, momentum, risk, sectors
 from quotemill.operators.returns import daily_returns
-from quotemill.storage.store import Snapshot
+from quotemill.storage.store import Store
 
 
 class GoldSources(Protocol):
-    """The Silver datasets and company data that Gold is made from."""
+    """The Silver datasets and company data that Gold is made from. ``reporting`` has the tickers of the statements."""
 
     prices: DataFrame
     fundamentals: DataFrame
+    reporting: DataFrame
     sentiment: DataFrame
     profiles: DataFrame
     listed: DataFrame
 
 
 class GoldTable(NamedTuple):
-    """A stored object, and how it follows from the sources and from other Gold tables."""
+    """A stored object, and how it follows from the sources and, if it needs that, the daily price fact."""
 
     table: schemas.Table
     derive: Callable[[GoldSources, "Gold"], DataFrame]
+    needs_daily: bool = False
 
 
 class GoldView(NamedTuple):
@@ -40,17 +43,22 @@ class GoldView(NamedTuple):
 _DAILY, _COMPANIES = schemas.FACT_DAILY_PRICE, schemas.DIM_TICKER
 _PERIODS, _CALLS = schemas.FACT_FUNDAMENTALS, schemas.FACT_EARNINGS
 
+
+def _from_daily(table: schemas.Table, derive: Callable[[GoldSources, DataFrame], DataFrame]) -> GoldTable:
+    return GoldTable(table, lambda sources, gold: derive(sources, gold[_DAILY.name]), needs_daily=True)
+
+
 TABLES = {
     entry.table.name: entry
     for entry in (
-        GoldTable(_COMPANIES, lambda s, _: companies.dim_ticker(s.fundamentals, s.profiles, s.listed)),
+        GoldTable(_COMPANIES, lambda s, _: companies.dim_ticker(s.reporting, s.profiles, s.listed)),
         GoldTable(schemas.DIM_DATE, lambda _, gold: calendar.dim_date(gold.spark)),
         GoldTable(_DAILY, lambda s, _: daily_returns(s.prices)),
         GoldTable(_PERIODS, lambda s, _: fundamentals.quarterly_fundamentals(s.fundamentals)),
-        GoldTable(_CALLS, lambda s, gold: earnings.earnings_reaction(s.sentiment, gold[_DAILY.name])),
-        GoldTable(schemas.FACT_VOLATILITY, lambda _, gold: risk.rolling_volatility(gold[_DAILY.name])),
-        GoldTable(schemas.FACT_MOMENTUM, lambda s, _: momentum.momentum_signals(s.prices)),
-        GoldTable(schemas.FACT_AR1, lambda _, gold: risk.rolling_ar1(gold[_DAILY.name])),
+        _from_daily(_CALLS, lambda s, daily: earnings.earnings_reaction(s.sentiment, daily)),
+        _from_daily(schemas.FACT_VOLATILITY, lambda _, daily: risk.rolling_volatility(daily)),
+        _from_daily(schemas.FACT_MOMENTUM, lambda _, daily: momentum.momentum_signals(daily)),
+        _from_daily(schemas.FACT_AR1, lambda _, daily: risk.rolling_ar1(daily)),
     )
 }
 
@@ -98,20 +106,21 @@ EXPECTED_COLUMNS = {name: tuple(entry.table.columns) for name, entry in TABLES.i
 class Gold:
     """The fifteen Gold objects by name, as lazy DataFrames: ``gold["v_ticker_profile"]``."""
 
-    def __init__(self, spark: SparkSession, read_table: Callable[[GoldTable], DataFrame]):
+    def __init__(self, spark: SparkSession, read_table: Callable[[GoldTable], DataFrame], store: Store | None = None):
         self.spark = spark
+        self._store = store
         self._read_table = cache(read_table)
 
     @classmethod
-    def stored(cls, snapshot: Snapshot, *, as_written: bool = False) -> "Gold":
+    def stored(cls, store: Store, *, as_written: bool = False) -> "Gold":
         """The objects of a built layer. Using a table that was never built is a ``LookupError``."""
 
         def read(entry: GoldTable) -> DataFrame:
-            if not snapshot.has(entry.table):
-                raise LookupError(f"{entry.table.name} has not been built in {snapshot.folder.path}")
-            return snapshot.read_as_written(entry.table) if as_written else snapshot.read(entry.table)
+            if not store.has(entry.table):
+                raise LookupError(f"{entry.table.name} has not been built in {store.folder.path}")
+            return store.read_as_written(entry.table) if as_written else store.read(entry.table)
 
-        return cls(snapshot.spark, read)
+        return cls(store.spark, read, store)
 
     @classmethod
     def derived(cls, spark: SparkSession, sources: GoldSources) -> "Gold":
@@ -125,6 +134,13 @@ class Gold:
         view = VIEWS[name]
         return view.define(*(self[table.name] for table in view.tables))
 
+    def between(self, name: str, start: Day, end: Day) -> DataFrame:
+        """A daily fact's rows in a date range, ends included. Of a stored one, no other partitions are read."""
+        table = TABLES[name].table
+        if self._store is not None and self._store.has(table):
+            return self._store.read_between(table, start, end)
+        return self[name].where(within(table.partition_date, start, end))
+
     def register(self, names: Iterable[str] = tuple(EXPECTED_COLUMNS)) -> None:
         """Make objects available to the session's SQL under their names."""
         for name in names:

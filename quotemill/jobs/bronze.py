@@ -1,24 +1,29 @@
 """Loading Bronze, from the landing zone or from the archive."""
 
 import datetime as dt
+import hashlib
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import Day, as_date, within
-from quotemill.operators.keys import without_keys
+from quotemill.functions.dates import Day, as_date, iso_date, start_of_day, within
+from quotemill.operators.keys import look_up
 from quotemill.schemas import BRONZE_PRICES, BRONZE_STATEMENTS, BRONZE_TRANSCRIPTS, INGESTION_AUDIT, PRICE_KEY, Table
 from quotemill.session import run_together
 from quotemill.sources import price_files, statements, transcripts
 from quotemill.sources.landing import Landing
+from quotemill.storage.folders import Folder
 from quotemill.storage.scratch import staged
 from quotemill.storage.store import Change, Store
 
 BRONZE_TABLES = (BRONZE_PRICES, BRONZE_STATEMENTS, BRONZE_TRANSCRIPTS, INGESTION_AUDIT)
 BACKFILL_MARK = "backfilled_through"
+_LAST_LOAD = "last_load"
 _READERS = {"price": price_files, "fundamental": statements, "transcript": transcripts}
 
 log = logging.getLogger(__name__)
@@ -33,24 +38,41 @@ class LoadReport(NamedTuple):
 
 
 def create_bronze(bronze: Store, price_log: str | None = None) -> None:
-    """Create the tables that are absent. An existing Parquet ``price_log`` becomes the start of the prices."""
+    """Create the tables that are absent. An existing Parquet ``price_log`` is copied into the prices, once."""
+    for table in BRONZE_TABLES:
+        bronze.folder.make(table.name)
+    if price_log is None:
+        return
+    location = Folder(bronze.spark, price_log).path
+    mark = f"imported-{hashlib.sha256(location.encode()).hexdigest()}"
+    with loading(bronze) as change:
+        if change.mark(mark) is None:
+            append_numbered(change, {BRONZE_PRICES: bronze.spark.read.schema(BRONZE_PRICES.ddl).parquet(location)})
+            change.set_mark(mark, location)
+
+
+@contextmanager
+def loading(bronze: Store) -> Iterator[Change]:
+    """A change that is refused if another load gets in first, since both may have picked the same deliveries."""
     with bronze.change() as change:
-        for table in BRONZE_TABLES:
-            change.create(table)
-        if price_log is not None:
-            change.attach(BRONZE_PRICES, price_log)
+        change.mark(_LAST_LOAD)
+        yield change
 
 
 def ingest_available(bronze: Store, landing: Landing) -> LoadReport:
     """Load and audit every delivery that the audit does not have yet."""
-    with bronze.change() as change:
-        audit = change.read(INGESTION_AUDIT)
-        if not audit.isEmpty():
-            landing = recognized_deliveries(landing).map(partial(_unaudited, audit))
-        if not landing.sources():
-            return LoadReport(0, 0, 0)
-        with staged(inspect_deliveries(landing), "receipts") as receipts:
-            return load(change, receipts)
+    with loading(bronze) as change:
+        return _load_new(change, landing, {})
+
+
+def _load_new(change: Change, landing: Landing, also: dict[Table, DataFrame]) -> LoadReport:
+    if change.mark(_LAST_LOAD):
+        landing = recognized_deliveries(landing).map(partial(_unaudited, change.store.read(INGESTION_AUDIT)))
+    if not landing.sources():
+        append_numbered(change, also)
+        return LoadReport(0, 0, 0)
+    with staged(inspect_deliveries(landing), "inspected") as inspected:
+        return load(change, inspected, receipts_of(inspected), also)
 
 
 def _unaudited(audit: DataFrame, source: str, files: DataFrame) -> DataFrame | None:
@@ -67,70 +89,83 @@ def recognized_deliveries(landing: Landing) -> Landing:
 
 
 def inspect_deliveries(landing: Landing) -> DataFrame:
-    """One *receipt* per recognized delivery of any source: its verdict, and all that Bronze needs of it."""
-    passed = F.col("error_message").isNull()
+    """All that Bronze needs of the recognized deliveries: a row for each, and one for each line of a price file."""
+    return landing.map(lambda source, files: _READERS[source].inspect(files)).union()
 
-    def inspect(source: str, files: DataFrame) -> DataFrame:
-        rows = F.size("lines") if source == "price" else F.lit(1)
-        rows_loaded = F.when(passed, rows).otherwise(0).cast("bigint")
-        return _READERS[source].inspect(files).withColumn("rows_loaded", rows_loaded)
 
-    return landing.map(inspect).union().withColumn("status", F.when(passed, "SUCCESS").otherwise("FAILED"))
+def receipts_of(inspected: DataFrame) -> DataFrame:
+    """One *receipt* per inspected delivery, with its ``status`` and ``rows_loaded``."""
+    receipts = inspected.where("source != 'price'").withColumn("lines", F.lit(1))
+    if "line_no" in inspected.columns:
+        prices = price_files.verdicts(inspected.where("source = 'price'"))
+        receipts = prices.unionByName(receipts.select(prices.columns))
+    passed = F.col("error_message").isNull()
+    rows_loaded = F.when(passed, F.col("lines")).otherwise(0).cast("bigint")
+    return receipts.withColumns({"rows_loaded": rows_loaded, "status": F.when(passed, "SUCCESS").otherwise("FAILED")})
 
 
-def load(change: Change, receipts: DataFrame, *told_apart_by: str) -> LoadReport:
-    """Append staged receipts to the audit, and their rows to the Bronze table of their source.
+def load(
+    change: Change, inspected: DataFrame, receipts: DataFrame, also: dict[Table, DataFrame] | None = None
+) -> LoadReport:
+    """Append receipts to the audit, their staged rows to the Bronze table of their source, and ``also`` these rows.
 
-    If a file is loaded more than once, ``told_apart_by`` names the columns that give its rows distinct ids.
+    Receipts with a ``message_id`` may name one file many times, and each of them loads it.
     """
     totals = receipts.selectExpr(
         "count(*)", "count(error_message)", "coalesce(sum(rows_loaded), 0)", "collect_set(source)"
     )
     *counts, sources = totals.collect()[0]
     of = {source: receipts.where(F.col("source") == source) for source in sources}
-    additions = {}
+    additions = dict(also or {})
     if "price" in of:
-        row_id = F.xxhash64("file_id", "line_no", *told_apart_by)
-        additions[BRONZE_PRICES] = price_files.price_rows(of["price"], *told_apart_by).withColumn("id", row_id)
+        copy = [name for name in ("message_id", "batch") if name in receipts.columns]
+        passed = of["price"].where("error_message IS NULL").select("file_id", *copy)
+        rows = price_files.price_rows(inspected, passed)
+        additions[BRONZE_PRICES] = rows.withColumn("id", F.xxhash64("file_id", "line_no", *copy[:1]))
     if "fundamental" in of:
         additions[BRONZE_STATEMENTS] = statements.index_rows(of["fundamental"])
     if "transcript" in of:
         additions[BRONZE_TRANSCRIPTS] = transcripts.index_rows(of["transcript"])
-    if additions:
-        append_numbered(change, {**additions, INGESTION_AUDIT: receipts.withColumn("logged_at", F.current_timestamp())})
+    if of:
+        additions[INGESTION_AUDIT] = receipts.withColumn("logged_at", F.current_timestamp())
         log.info("attempted %d files, of which %d failed, and loaded %d rows", *counts)
+    append_numbered(change, additions)
     return LoadReport(*counts)
 
 
 def append_numbered(change: Change, additions: dict[Table, DataFrame]) -> None:
-    """Append to several tables at once, stamping each row with the number of this load."""
-    stamped = {table: rows.withColumn("load_no", F.lit(change.number)) for table, rows in additions.items()}
-    run_together(change.spark, (partial(change.append, table, rows) for table, rows in stamped.items()))
+    """Append to several tables as the next load. Rows with a ``batch``, counted from 0, make one load for each."""
+    last = change.mark(_LAST_LOAD) or 0
+
+    def append(table: Table, rows: DataFrame) -> list[str]:
+        batch = F.col("batch") if "batch" in rows.columns else F.lit(0)
+        change.append(table, rows.withColumn("load_no", batch + last + 1), F.col("load_no"))
+        return change.staged.folder.names(f"{table.name}/load=*")
+
+    written = run_together(change.store.spark, (partial(append, *addition) for addition in additions.items()))
+    if numbers := [int(name.removeprefix("load=")) for names in written for name in names]:
+        change.set_mark(_LAST_LOAD, max(numbers))
 
 
 def backfill(bronze: Store, archive: DataFrame, landing: Landing, start: Day, end: Day) -> bool:
     """Load the archive's prices and the transcripts dated in a range, and say whether any days were left to load.
 
     A stored mark overrides ``start``: the run resumes on the day after it. The first run also loads all
-    statements. The mark is published together with the rows, and what Bronze already has is skipped.
+    statements. Files are audited as in a scan, so whichever of the two comes second skips them. An archived
+    price counts as received when its day began in UTC, so Silver does not depend on the order of loading.
     """
-    with bronze.change() as change:
+    with loading(bronze) as change:
         mark = change.mark(BACKFILL_MARK)
         start = as_date(start) if mark is None else as_date(mark) + dt.timedelta(days=1)
         end = as_date(end)
         if start > end:
             return False
-        in_range = within("date", start, end)
-        loaded_days = change.read(BRONZE_PRICES).where(in_range).select(*PRICE_KEY).distinct()
-        prices = without_keys(archive.where(in_range), loaded_days, PRICE_KEY).withColumns(
-            {"id": F.xxhash64("line_no", *PRICE_KEY), "received_at": F.current_timestamp()}
+        prices = archive.where(within("date", start, end)).withColumns(
+            {"id": F.xxhash64("line_no", *PRICE_KEY), "received_at": F.expr(start_of_day("date"))}
         )
-        calls = transcripts.index_rows(transcripts.inspect(landing.transcript))
-        indexes = {BRONZE_TRANSCRIPTS: calls.where(within("event_date", start, end))}
-        if mark is None:
-            indexes[BRONZE_STATEMENTS] = statements.index_rows(statements.inspect(landing.fundamental))
-        new_files = {table: without_keys(rows, change.read(table), ["file_id"]) for table, rows in indexes.items()}
-        append_numbered(change, {BRONZE_PRICES: prices, **new_files})
+        calls = transcripts.recognized(landing.transcript).where(within(iso_date("date_text"), start, end))
+        files = Landing(None, landing.fundamental if mark is None else None, calls.select(landing.transcript.columns))
+        _load_new(change, files, {BRONZE_PRICES: prices})
         change.set_mark(BACKFILL_MARK, end.isoformat())
     return True
 
@@ -148,11 +183,21 @@ def delivery_history(audit: DataFrame) -> DataFrame:
 
 def load_summary(bronze: Store) -> DataFrame:
     """Bronze rows per source and market date, with the first load that brought any."""
-    snapshot = bronze.snapshot()
     dated = Landing(
-        snapshot.read(BRONZE_PRICES).selectExpr("date AS market_date", "load_no"),
-        snapshot.read(BRONZE_STATEMENTS).selectExpr("fiscal_date AS market_date", "load_no"),
-        snapshot.read(BRONZE_TRANSCRIPTS).selectExpr("event_date AS market_date", "load_no"),
+        bronze.read(BRONZE_PRICES).selectExpr("date AS market_date", "load_no"),
+        bronze.read(BRONZE_STATEMENTS).selectExpr("fiscal_date AS market_date", "load_no"),
+        bronze.read(BRONZE_TRANSCRIPTS).selectExpr("event_date AS market_date", "load_no"),
     )
     totals = F.count("*").alias("row_count"), F.min("load_no").alias("run_no")
     return dated.union().groupBy("source", "market_date").agg(*totals)
+
+
+def handover_summary(bronze: Store, silver_prices: DataFrame) -> DataFrame:
+    """Per source and market date: its Bronze rows, the files that brought them, and for prices what Silver kept."""
+    key = ["source", "market_date"]
+    loaded = load_summary(bronze).select(*key, F.col("row_count").alias("bronze_rows"))
+    audited = bronze.read(INGESTION_AUDIT).groupBy(*key).agg(F.expr("count_if(status = 'SUCCESS') AS files_audited"))
+    kept = silver_prices.groupBy(F.lit("price").alias("source"), F.col("date").alias("market_date")).agg(
+        F.count("*").alias("silver_rows"), F.sum(F.col("close").cast("decimal(38,6)")).alias("close_sum")
+    )
+    return look_up(look_up(loaded, audited, key).fillna(0, "files_audited"), kept, key)

@@ -1,17 +1,15 @@
 """Building and verifying the Gold layer."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quotemill.gold import EXPECTED_COLUMNS, TABLES, Gold
+from quotemill.gold import EXPECTED_COLUMNS, TABLES, Gold, GoldTable
 from quotemill.jobs.health import HealthReport, check_tables
-from quotemill.schemas import PRICE_KEY, SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
-from quotemill.session import run_together, shuffle_partitions
-from quotemill.storage.store import Snapshot, Store
+from quotemill.schemas import SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
+from quotemill.session import run_together
+from quotemill.storage.store import Store
 
 
 class GoldBuildError(RuntimeError):
@@ -21,6 +19,7 @@ class GoldBuildError(RuntimeError):
 class _Sources(NamedTuple):
     prices: DataFrame
     fundamentals: DataFrame
+    reporting: DataFrame
     sentiment: DataFrame
     profiles: DataFrame
     listed: DataFrame
@@ -29,37 +28,28 @@ class _Sources(NamedTuple):
 def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFrame) -> HealthReport:
     """Replace all Gold tables from the stored Silver, and register them and the views in the session.
 
-    The tables are verified before they are published, so readers see either the old layer or a sound new one.
+    The daily price fact is written first, and the facts that build on it read just the columns they need from
+    it. All tables are verified before they are published, so a failed build leaves the old layer.
     """
-    prices, *others = map(silver.snapshot().read, (SILVER_PRICES, SILVER_FUNDAMENTALS, SILVER_SENTIMENT))
-    if all(dataset.isEmpty() for dataset in (prices, *others)):
+    prices, fundamentals, sentiment = map(silver.read, (SILVER_PRICES, SILVER_FUNDAMENTALS, SILVER_SENTIMENT))
+    if all(dataset.isEmpty() for dataset in (prices, fundamentals, sentiment)):
         raise GoldBuildError(f"there is no Silver data in {silver.folder.path}")
+    sources = _Sources(prices, fundamentals, fundamentals.select("ticker"), sentiment, profiles, listed)
     with gold.change() as change:
-        with _in_ticker_order(prices) as ordered:
-            planned = Gold.derived(gold.spark, _Sources(ordered, *others, profiles, listed))
-            writes = (partial(change.replace, entry.table, planned[name]) for name, entry in TABLES.items())
-            run_together(gold.spark, writes)
-        report = verify_gold(change)
+        written = Gold.stored(change.staged)
+
+        def write(entry: GoldTable) -> None:
+            change.replace(entry.table, entry.derive(sources, written))
+
+        for later in (False, True):
+            run_together(gold.spark, (partial(write, entry) for entry in TABLES.values() if entry.needs_daily == later))
+        report = verify_gold(change.staged)
         if report.failures:
             raise GoldBuildError(f"verification failed for {', '.join(report.failures)}")
-    Gold.stored(change).register()
+    Gold.stored(gold).register()
     return report
 
 
-@contextmanager
-def _in_ticker_order(prices: DataFrame) -> Iterator[DataFrame]:
-    """The prices shuffled and sorted once, for the five tables that run windows over them."""
-    # Adaptive execution does not merge the partitions of a cache, and each of them ends up as a file of every table.
-    partitions = max(min(shuffle_partitions(prices.sparkSession), prices.rdd.getNumPartitions()), 1)
-    ordered = prices.drop("received_at").repartition(partitions, "ticker").sortWithinPartitions(*PRICE_KEY).persist()
-    try:
-        # The planner relies on a cache's partitioning and order only once it is filled.
-        ordered.count()
-        yield ordered
-    finally:
-        ordered.unpersist()
-
-
-def verify_gold(snapshot: Snapshot) -> HealthReport:
+def verify_gold(gold: Store) -> HealthReport:
     """Check that all fifteen objects can be read and have their columns, and count their rows."""
-    return check_tables(snapshot.spark, Gold.stored(snapshot, as_written=True).__getitem__, EXPECTED_COLUMNS)
+    return check_tables(gold.spark, Gold.stored(gold, as_written=True).__getitem__, EXPECTED_COLUMNS)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.jobs.bronze import create_bronze, ingest_available
 from quotemill.jobs.gold import build_gold
 from quotemill.jobs.silver import Bronze, build_silver
+from quotemill.kernels import pdf
 from quotemill.sources.landing import Landing
-from quotemill.storage.store import Store
+from quotemill.storage.store import DEFAULT_PERIOD, Store
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +25,15 @@ class Lake(NamedTuple):
     gold: Store
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, period: str = "month") -> "Lake":
+    def at(cls, spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> "Lake":
         """The layers in the subfolders of ``root`` that bear their names."""
         return cls(*(Store(spark, f"{root}/{layer}", period) for layer in cls._fields))
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, period: str = DEFAULT_PERIOD) -> "Lake":
+        """An empty lake that lasts as long as the application."""
+        return cls(*(Store.scratch(spark, layer, period) for layer in cls._fields))
+
 
 class StageOutcome(NamedTuple):
     """How a stage went: OK, FAILED, or SKIPPED after an earlier failure."""
@@ -55,6 +61,7 @@ def landing_to_gold(
     profiles: DataFrame,
     listed: DataFrame,
     price_log: str | None = None,
+    read_pages: Callable[[bytes], list[str]] = pdf.read_pages,
 ) -> list[StageOutcome]:
     """Run all stages in order and report each. ``price_log`` is Parquet data that Bronze starts from."""
 
@@ -64,7 +71,8 @@ def landing_to_gold(
         return f"{report.rows_loaded} rows from {report.files} files, of which {report.failed_files} failed"
 
     def clean() -> str:
-        return f"{build_silver(lake.silver, Bronze.from_store(lake.bronze), landing, lexicon)} unreadable files"
+        unreadable = build_silver(lake.silver, Bronze.from_store(lake.bronze), landing, lexicon, read_pages=read_pages)
+        return f"{unreadable} unreadable files"
 
     def publish() -> str:
         return f"{len(build_gold(lake.gold, lake.silver, profiles, listed).checks)} objects verified"

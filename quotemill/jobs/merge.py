@@ -32,7 +32,7 @@ def merge_prices(silver: Store, received: DataFrame) -> DataFrame:
     """
     with silver.change() as change:
         newest = materialize(latest_prices(received).selectExpr(*SILVER_PRICES.columns), "received")
-        stored = change.read(SILVER_PRICES, change.periods_of(SILVER_PRICES, newest))
+        stored = silver.read(SILVER_PRICES, silver.periods_of(SILVER_PRICES, newest))
         compared = look_up(newest, stored.selectExpr(*PRICE_KEY, "received_at AS stored_at"), PRICE_KEY)
         applied = compared.where("stored_at IS NULL OR received_at >= stored_at").selectExpr(
             *SILVER_PRICES.columns, "IF(stored_at IS NULL, 'inserted', 'updated') AS action"
@@ -51,21 +51,18 @@ def refresh_daily_returns(gold: Store, new_prices: DataFrame) -> DataFrame:
     """
     with gold.change() as change:
         new_prices = materialize(new_prices.select(*PRICE_KEY, F.struct(*QUOTE_COLUMNS).alias("new")), "new-prices")
-        earliest = new_prices.agg(F.min("date")).first()[0] or dt.date.max
-        stored = _history_needed(change.read(FACT_DAILY_PRICE), new_prices.select("ticker").distinct(), earliest)
+        starts = materialize(new_prices.groupBy("ticker").agg(F.min("date").alias("earliest")), "starts")
         days = (
-            stored.select(*PRICE_KEY, F.struct(*_FACT_VALUES).alias("old"))
+            _history_needed(gold, starts)
+            .select(*PRICE_KEY, "earliest", F.struct(*_FACT_VALUES).alias("old"))
             .unionByName(new_prices, allowMissingColumns=True)
             .repartition("ticker")
             .groupBy(*PRICE_KEY)
-            .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
-            .selectExpr(*PRICE_KEY, "old", *(f"IF(new IS NULL, old.{c}, new.{c}) AS {c}" for c in QUOTE_COLUMNS))
+            .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("earliest", "old", "new")))
+            .selectExpr("* EXCEPT (new)", *(f"IF(new IS NULL, old.{c}, new.{c}) AS {c}" for c in QUOTE_COLUMNS))
         )
         # What looks back cannot have changed before the first new price, and its own past may not have been read.
-        looking_back = {
-            name: F.when(F.col("date") < earliest, F.col(f"old.{name}")).otherwise(F.col(name))
-            for name in ("prev_close", "daily_return")
-        }
+        looking_back = {name: F.expr(f"IF(date < earliest, old.{name}, {name})") for name in ("prev_close", "daily_return")}
         changed = materialize(with_returns(days).withColumns(looking_back).where(_differs(_FACT_VALUES)), "changed")
         change.upsert(FACT_DAILY_PRICE, changed)
     return changed.where(_differs(_REPORTED_VALUES)).selectExpr(
@@ -73,16 +70,20 @@ def refresh_daily_returns(gold: Store, new_prices: DataFrame) -> DataFrame:
     )
 
 
-def _history_needed(fact: DataFrame, tickers: DataFrame, earliest: dt.date) -> DataFrame:
-    """The tickers' rows from ``earliest`` on, and at least those before it whose forward returns reach that far.
+def _history_needed(gold: Store, starts: DataFrame) -> DataFrame:
+    """Each ticker's rows from its own ``earliest`` on, and at least those before whose forward returns reach that far.
 
-    For nearly all tickers the month before holds these. Only the others' older history is shuffled.
+    For nearly all tickers the month before holds these. Older partitions are read only if there are others.
     """
-    is_recent = F.col("date") >= F.date_sub(F.lit(earliest), _USUAL_REACH_DAYS)
-    lead_in = fact.where(is_recent & (F.col("date") < earliest)).groupBy("ticker").count()
-    sparse = without_keys(tickers, lead_in.where(F.col("count") >= FORWARD_ROWS), ["ticker"])
-    older = with_keys(fact.where(~is_recent), materialize(sparse, "sparse"), ["ticker"])
-    return with_keys(fact.where(is_recent), tickers, ["ticker"]).unionByName(older)
+    first_day = starts.agg(F.min(F.date_sub("earliest", _USUAL_REACH_DAYS))).first()[0] or dt.date.max
+    is_recent = F.col("date") >= F.date_sub("earliest", _USUAL_REACH_DAYS)
+    recent = look_up(gold.read_between(FACT_DAILY_PRICE, first_day, dt.date.max), starts, ["ticker"]).where(is_recent)
+    recent = materialize(recent, "recent")
+    lead_in = recent.where("date < earliest").groupBy("ticker").count()
+    sparse = materialize(without_keys(starts, lead_in.where(F.col("count") >= FORWARD_ROWS), ["ticker"]), "sparse")
+    if sparse.isEmpty():
+        return recent
+    return recent.unionByName(look_up(gold.read(FACT_DAILY_PRICE), sparse, ["ticker"]).where(~is_recent))
 
 
 def _differs(columns: tuple[str, ...]) -> str:
@@ -96,12 +97,12 @@ def merge_ticker_versions(gold: Store, records: DataFrame) -> DataFrame:
     are derived from them again. So a record may come late, or twice, and the history is still right.
     """
     with gold.change() as change:
-        before = change.read(TICKER_VERSIONS)
+        before = gold.read(TICKER_VERSIONS)
+        earlier = materialize(before.selectExpr(*TICKER_VERSIONS.key, "is_current AS was_current"), "versions")
         change.merge(COMPANY_RECORDS, records, lambda stored, new: daily_records(stored.unionByName(new)))
         touched = records.select("ticker").distinct()
-        rederived = gap_free_versions(with_keys(change.read(COMPANY_RECORDS), touched, ["ticker"]))
+        rederived = gap_free_versions(with_keys(change.staged.read(COMPANY_RECORDS), touched, ["ticker"]))
         change.replace(TICKER_VERSIONS, without_keys(before, touched, ["ticker"]).unionByName(rederived))
-    earlier = before.selectExpr(*TICKER_VERSIONS.key, "is_current AS was_current")
     action = "CASE WHEN was_current IS NULL THEN 'inserted' WHEN was_current > is_current THEN 'closed' ELSE 'kept' END"
-    merged = look_up(change.read(TICKER_VERSIONS), earlier, TICKER_VERSIONS.key)
+    merged = look_up(gold.read(TICKER_VERSIONS), earlier, TICKER_VERSIONS.key)
     return merged.selectExpr(*TICKER_VERSIONS.columns, f"{action} AS action")

@@ -45,7 +45,7 @@ class Bronze(NamedTuple):
     @classmethod
     def from_store(cls, bronze: Store) -> "Bronze":
         tables = schemas.BRONZE_PRICES, schemas.BRONZE_STATEMENTS, schemas.BRONZE_TRANSCRIPTS
-        return cls(*map(bronze.snapshot().read, tables))
+        return cls(*map(bronze.read, tables))
 
 
 def build_silver(
@@ -76,9 +76,9 @@ def build_silver(
 def build_prices(silver: Store, price_log: DataFrame, *, check_quality: bool = True) -> None:
     """Replace the prices with the log's newest versions, and their quality issues too. An empty log changes nothing."""
     with silver.change() as change:
-        change.replace(schemas.SILVER_PRICES, latest_prices(price_log), unless_empty=True)
+        prices = change.replace(schemas.SILVER_PRICES, latest_prices(price_log), unless_empty=True)
         if check_quality:
-            change.replace(schemas.PRICE_ISSUES, _logged_issues(change.read(schemas.SILVER_PRICES)))
+            change.replace(schemas.PRICE_ISSUES, _logged_issues(prices))
 
 
 def log_price_issues(silver: Store, prices: DataFrame) -> None:
@@ -95,7 +95,8 @@ def build_fundamentals(silver: Store, index: DataFrame, files: DataFrame) -> int
     """Replace the long statement table unless no rows result; record and count the unreadable files."""
     with silver.change() as change, staged(statements.open_statements(index, files), "statements") as opened:
         change.replace(schemas.SILVER_FUNDAMENTALS, statements.unpivot(opened), unless_empty=True)
-        return _record_unreadable(change, schemas.UNREADABLE_STATEMENTS, opened)
+        dated = opened.withColumnRenamed("fiscal_date", "market_date")
+        return _record_unreadable(change, schemas.UNREADABLE_STATEMENTS, dated)
 
 
 def build_transcript_text(
@@ -112,43 +113,52 @@ def build_transcript_text(
     """
     with silver.change() as change:
         entries = transcripts.newest_entries(index)
-        if change.has(schemas.SILVER_TEXT) and not reread:
-            entries = materialize(entries.join(change.read(schemas.SILVER_TEXT), "file_id", "left_anti"), "entries")
+        if silver.has(schemas.SILVER_TEXT) and not reread:
+            entries = materialize(entries.join(silver.read(schemas.SILVER_TEXT), "file_id", "left_anti"), "entries")
             files = narrowed_to(files, entries)
         with staged(transcripts.extract_text(entries, files, read_pages), "texts") as extracted:
             change.upsert(schemas.SILVER_TEXT, extracted.where("error_message IS NULL"))
-            return _record_unreadable(change, schemas.UNREADABLE_TRANSCRIPTS, extracted)
+            return _record_unreadable(change, schemas.UNREADABLE_TRANSCRIPTS, transcripts.with_problem(extracted))
 
 
 def _record_unreadable(change: Change, table: schemas.Table, files: DataFrame) -> int:
     unreadable = files.where("error_message IS NOT NULL")
-    count, _ = run_together(change.spark, [unreadable.count, partial(change.replace, table, unreadable)])
+    count, _ = run_together(files.sparkSession, [unreadable.count, partial(change.replace, table, unreadable)])
     if count:
         log.warning("%d files could not be read; see %s", count, table.name)
     return count
 
 
+def unreadable_files(landing: Landing, read_pages: Callable[[bytes], list[str]] = pdf.read_pages) -> DataFrame:
+    """The newest statements and PDFs that Silver cannot use. The ``problem`` is ``corrupt`` or ``no_content``."""
+    entries = transcripts.newest_entries(transcripts.index_rows(transcripts.inspect(landing.transcript)))
+    examined = Landing(
+        fundamental=statements.newest_verdicts(landing.fundamental).withColumnRenamed("fiscal_date", "market_date"),
+        transcript=transcripts.with_problem(transcripts.extract_text(entries, landing.transcript, read_pages)),
+    )
+    return examined.union().where("problem IS NOT NULL").select("source", *schemas.UNREADABLE_TRANSCRIPTS.columns)
+
+
 def build_sentiment(silver: Store, scorer: DataFrame | Analyzer) -> None:
     """Replace the sentiment dataset with the stored texts' scores, from a word list or from a Python analyzer."""
     with silver.change() as change:
         score = score_texts if isinstance(scorer, DataFrame) else score_with_analyzer
-        scores = score(change.read(schemas.SILVER_TEXT), scorer)
+        scores = score(silver.read(schemas.SILVER_TEXT), scorer)
         change.replace(schemas.SILVER_SENTIMENT, scores, unless_empty=True)
 
 
 def extend_call_library(silver: Store, takes: DataFrame, universe: DataFrame) -> None:
     """Add a document for each call of a covered ticker that the library does not have yet."""
     with silver.change() as change:
-        stored = change.read(schemas.CALL_LIBRARY).select(*schemas.CALL_KEY)
+        stored = silver.read(schemas.CALL_LIBRARY).select(*schemas.CALL_KEY)
         documents = calls.library_documents(takes, universe)
         change.append(schemas.CALL_LIBRARY, documents.join(stored, list(schemas.CALL_KEY), "left_anti"))
 
 
 def describe_silver(silver: Store) -> DataFrame:
     """Per stored dataset, its rows, distinct tickers and days, and its first and last date."""
-    snapshot = silver.snapshot()
     measured = (
-        snapshot.read(table).selectExpr(
+        silver.read(table).selectExpr(
             f"'{dataset}' AS dataset",
             "count(*) AS row_count",
             "count(DISTINCT ticker) AS tickers",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import Day, as_date
 from quotemill.operators.returns import by_ticker, ticker_so_far
+from quotemill.storage.scratch import materialize
 
 FIRST_DAY = dt.date(2000, 1, 1)
 LAST_DAY = dt.date(2100, 12, 31)
@@ -129,11 +130,15 @@ def _numbered_days(observed: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def calendar_coverage(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The calendar over the span of the prices, with the number of tickers that have a close on each day.
+def calendar_coverage(prices: DataFrame, holidays: Sequence[Holiday] = MARKET_HOLIDAYS) -> DataFrame:
+    """A calendar from the first to the last day of the prices, with the ``tickers`` that have a close on each day.
 
-    It shows trading days without prices, and prices on days when the market is taken to be closed.
+    The ``finding`` marks trading days without closes, and closes on days when the market is taken to be shut.
     """
-    days = prices.groupBy("date").agg(F.expr("count_if(ticker IS NOT NULL AND close IS NOT NULL) AS tickers_priced"))
-    in_span = F.col("date").between(days.agg(F.min("date")).scalar(), days.agg(F.max("date")).scalar())
-    return calendar.where(in_span).join(F.broadcast(days), "date", "left").fillna(0, subset="tickers_priced")
+    days = prices.groupBy("date").agg(F.expr("count_if(ticker IS NOT NULL AND close IS NOT NULL) AS tickers"))
+    days = materialize(days, "days")
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    calendar = dim_date(prices.sparkSession, first or LAST_DAY, last or FIRST_DAY, holidays)
+    finding = """CASE WHEN is_trading_day AND tickers = 0 THEN 'no_prices'
+        WHEN NOT is_trading_day AND tickers > 0 THEN 'prices_on_closed_day' END AS finding"""
+    return calendar.join(F.broadcast(days), "date", "left").fillna(0, subset="tickers").selectExpr("*", finding)

@@ -7,6 +7,7 @@ step is an aggregation and a join, so no task gathers the neighbours of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.keys import per_key
 from quotemill.storage.scratch import materialize
 
 
@@ -31,11 +32,11 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of the node and its neighbours."""
-    least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
+    least = per_key(links, "node", F.min("parent")).toDF("parent", "least")
     return links.join(least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of those."""
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    least = per_key(links, "node", F.min("parent").alias("least"))
     return links.join(least, "node").selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")

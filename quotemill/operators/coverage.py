@@ -13,8 +13,13 @@ SKETCH_PRECISION = 14
 _COVERAGE_COUNTS = ("price_rows", "price_tickers", "price_days", "statement_rows", "calls", "scored_calls")
 
 
-def silver_coverage(prices: DataFrame, fundamentals: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Price, statement and call counts for each ticker (scope ``ticker``) and in total (scope ``all``)."""
+def silver_coverage(
+    prices: DataFrame, fundamentals: DataFrame, sentiment: DataFrame, price_dates: DataFrame | None = None
+) -> DataFrame:
+    """Price, statement and call counts for each ticker (scope ``ticker``) and in total (scope ``all``).
+
+    ``price_dates`` may name a cheaper source of the prices' dates, such as the log they were chosen from.
+    """
     price_counts = prices.groupBy("ticker").agg(
         F.expr("count(*) AS price_rows"), F.expr("int(ticker IS NOT NULL) AS price_tickers")
     )
@@ -25,7 +30,8 @@ def silver_coverage(prices: DataFrame, fundamentals: DataFrame, sentiment: DataF
     scoped = counts.withColumn("scope", F.explode(F.lit(["ticker", "all"]))).withColumns(
         {"ticker": F.expr("IF(scope = 'all', NULL, ticker)"), "price_days": F.expr("IF(scope = 'all', 0, price_rows)")}
     )
-    all_days = prices.selectExpr("'all' AS scope", "count(DISTINCT date) AS price_days")
+    dated = prices if price_dates is None else price_dates
+    all_days = dated.selectExpr("'all' AS scope", "count(DISTINCT date) AS price_days")
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COVERAGE_COUNTS)
     return _stacked(scoped, all_days).groupBy("scope", "ticker").agg(*totals)
 

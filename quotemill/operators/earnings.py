@@ -8,7 +8,8 @@ from quotemill.operators.companies import with_current_sector
 from quotemill.operators.keys import join_on_call_day
 from quotemill.operators.returns import by_ticker, market_returns
 from quotemill.operators.sentiment import sentiment_bucket
-from quotemill.schemas import CALL_KEY, FACT_EARNINGS
+from quotemill.schemas import CALL_KEY, FACT_EARNINGS, PRICE_KEY
+from quotemill.storage.scratch import materialize
 
 
 def earnings_reaction(sentiment: DataFrame, daily: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ def event_study(sentiment: DataFrame, returns: DataFrame, reach: int = 5) -> Dat
     is subtracted only after aggregating by day, so that join is between two calendar-sized tables.
     """
     calls = sentiment.where("sentiment_polarity IS NOT NULL").select(*CALL_KEY, sentiment_bucket().alias("bucket"))
+    returns = materialize(returns.select(*PRICE_KEY, "daily_return"), "returns")
     order = by_ticker()
     nearby = F.array(*(F.lag("bucket", offset).over(order) for offset in range(-reach, reach + 1)))
     days = (

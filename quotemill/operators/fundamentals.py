@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import Day, within
@@ -37,10 +37,9 @@ def quarterly_fundamentals(
     dated = fundamentals.where("period_date IS NOT NULL")
     if freq is not None:
         dated = dated.where(F.col("freq") == _checked_frequency(freq))
-    number = F.expr(finite_number("value"))
     return (
         dated.groupBy("ticker", F.col("period_date").alias("fiscal_date"), "report_type", "freq")
-        .agg(*(F.max(F.when(F.col("metric").isin(*names), number)).alias(name) for name, names in figures.items()))
+        .agg(*greatest_figures(figures))
         # The greatest of a text needs a sort, so it is taken only after the cells are reduced by hash.
         .groupBy("ticker", "fiscal_date")
         .agg(*(F.max(name).alias(name) for name in ("report_type", "freq", *figures)))
@@ -48,6 +47,12 @@ def quarterly_fundamentals(
     )
 
 
+def greatest_figures(figures: Mapping[str, Sequence[str]] = KEY_FIGURES) -> list[Column]:
+    """For each key figure, an aggregate of statement cells: the greatest number given for any of its metrics."""
+    number = F.expr(finite_number("value"))
+    return [F.max(F.when(F.col("metric").isin(*names), number)).alias(name) for name, names in figures.items()]
+
+
 def fundamental_snapshot(periods: DataFrame) -> DataFrame:
     """Each ticker's most recent key figures; a null is not filled from an older period."""
     return first_per_key(periods, ["ticker"], [F.desc("period_date")]).selectExpr(

@@ -21,6 +21,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by one column, to be joined to rows among which a value of it may be hot.
+
+    Spark splits a hot key only if both sides of a join are shuffled for it. Grouping by a struct sees to that.
+    """
+    return rows.groupBy(F.struct(key).alias("_key")).agg(*aggregates).selectExpr(f"_key.{key}", "* EXCEPT (_key)")
+
+
 def ticker_day_code(date: str = "date") -> Column:
     """One integer that is equal for equal tickers and dates, to put in front of them as a grouping key.
 
@@ -61,12 +69,8 @@ def look_up(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def join_on_call_day(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join calls, one per ticker and ``event_date``, with daily rows, one per ticker and ``date``, in either order.
-
-    Only the ticker is a join key, and the day is compared afterwards. Daily rows come out of a window over
-    their ticker, and so are not shuffled again; the calendar bounds both sides of a ticker.
-    """
-    same_day = F.expr("ticker = _right_ticker AND datediff(date, event_date) = 0")
+    """Join calls, one per ticker and ``event_date``, with daily rows, one per ticker and ``date``, in either order."""
+    same_day = F.expr("ticker = _right_ticker AND date = event_date")
     return left.join(right.withColumnRenamed("ticker", "_right_ticker"), same_day, how).drop("_right_ticker")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numeric import price_change, rounded
 from quotemill.operators.returns import by_ticker, ticker_so_far
 from quotemill.schemas import PRICE_KEY
+from quotemill.storage.scratch import materialize
 
 # Momentum is counted in bands on a logarithmic scale, each about 3% wide. A double spans under 1,500
 # natural logarithms for each sign, so a day has under 100,000 bands whatever the data.
@@ -87,6 +88,7 @@ def momentum_quintile_returns(prices: DataFrame, lookback: int = 20, horizon: in
         )
         .selectExpr("*", f"{_band('momentum')} AS band")
     )
+    entrants = materialize(entrants, "entrants")
     levels = (
         entrants.join(F.broadcast(_stretches(entrants, groups)), "date")
         .where("band BETWEEN first_band AND last_band")

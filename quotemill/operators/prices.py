@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import days_late
 from quotemill.operators.keys import first_per_key, only_tickers, ticker_day_code, with_slice
 from quotemill.schemas import PRICE_KEY, PRICE_TYPE, QUOTE_COLUMNS
+from quotemill.storage.scratch import materialize
 
 # What makes a version newer, most significant first. Null is the oldest value, so at equal times a row
 # loaded from a file beats one that was in the log before.
@@ -93,6 +94,7 @@ def reconcile_with_archive(prices: DataFrame, archive: DataFrame, price_dates: D
     may name a cheaper source of the prices' tickers and dates, such as the log they were chosen from.
     """
     archived = first_per_key(archive.where("ticker IS NOT NULL"), PRICE_KEY, [F.desc("line_no")])
+    archived = materialize(archived.select(*PRICE_KEY, "close", "volume"), "archive")
     in_archive = _compared_side(archived, "archive", spanned_by=prices if price_dates is None else price_dates)
     in_silver = _compared_side(only_tickers(prices, archived), "silver", spanned_by=archived)
     both = in_archive.join(in_silver, list(PRICE_KEY), "full")

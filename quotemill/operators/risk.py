@@ -16,6 +16,7 @@ from quotemill.functions.numeric import (
 from quotemill.operators.moments import Span, with_rolling_moments
 from quotemill.operators.returns import by_ticker, market_returns, ticker_so_far
 from quotemill.schemas import PRICE_KEY
+from quotemill.storage.scratch import materialize
 
 
 def rolling_volatility(daily: DataFrame, short: int = 20, long: int = 60) -> DataFrame:
@@ -89,6 +90,7 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 def market_beta(returns: DataFrame, min_returns: int = 20) -> DataFrame:
     """Per ticker and year, the least-squares line of its returns on the equal-weighted market's."""
     fit = line_fit("market_return", "daily_return")
+    returns = materialize(returns.select(*PRICE_KEY, "daily_return"), "returns")
     return (
         returns.join(F.broadcast(market_returns(returns)), "date")
         .groupBy("ticker", F.year("date").alias("year"))

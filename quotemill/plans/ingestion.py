@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.jobs import bronze
+from quotemill.jobs import bronze, silver
 from quotemill.plans.inputs import Inputs
 from quotemill.sources.landing import Landing
 from quotemill.sources.scan import stream_table
@@ -51,10 +51,10 @@ def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the queue's backlog into Bronze, and return the outcome of each pending message."""
+    """Drain the queue's backlog into Bronze in loads of 100, and return the outcome of each pending message."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "bronze")
     messages = stream_table(spark, data_dir, schemas.QUEUE_MESSAGES)
-    queue.start_queue_consumer(store, messages, lambda: inputs.landing, batch_size=None).awaitTermination()
+    queue.start_queue_consumer(store, messages, lambda: inputs.landing).awaitTermination()
     return store.read(schemas.QUEUE_OUTCOMES).drop("error_message", "consumed_at", "load_no")
 
 
@@ -75,3 +75,12 @@ def incremental_backfill(
     for end in ends:
         bronze.backfill(store, inputs.archive, inputs.landing, start, end)
     return bronze.load_summary(store)
+
+
+def backfill_handover(spark: SparkSession, data_dir: str, start: str = "2004-01-02", end: str = "2024-12-30") -> DataFrame:
+    """Start a lake from the archive and then from the landing zone, build Silver's prices, and account for both."""
+    inputs, loaded, cleaned = Inputs(spark, data_dir), Store.scratch(spark, "bronze"), Store.scratch(spark, "silver")
+    bronze.backfill(loaded, inputs.archive, inputs.landing, start, end)
+    bronze.ingest_available(loaded, inputs.landing)
+    silver.build_prices(cleaned, loaded.read(schemas.BRONZE_PRICES), check_quality=False)
+    return bronze.handover_summary(loaded, cleaned.read(schemas.SILVER_PRICES))

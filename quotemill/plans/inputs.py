@@ -12,9 +12,7 @@ from quotemill.operators.returns import clean_returns
 from quotemill.operators.sentiment import score_calls
 from quotemill.sources import calls, companies, price_archive, statements, transcripts
 from quotemill.sources.landing import Landing
-from quotemill.sources.scan import read_table, spread, table_path
-from quotemill.storage.folders import Folder
-from quotemill.storage.store import Store, period_for
+from quotemill.sources.scan import read_table
 
 # What the single-ticker and date-range plans look up unless they are told otherwise.
 DEFAULT_TICKER = "ZQXA"
@@ -34,11 +32,6 @@ class Inputs:
     def table(self, table: schemas.Table) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
-    def new_store(self, layer: str, sized_by: schemas.Table = schemas.PRICE_LOG) -> Store:
-        """An empty scratch store, partitioned to suit the size of the source table that will fill it."""
-        size = Folder(self.spark, table_path(self.data_dir, sized_by.name)).size()
-        return Store.scratch(self.spark, layer, period_for(size))
-
     @cached_property
     def landing(self) -> Landing:
         return Landing.from_tables(self.spark, self.data_dir)
@@ -57,7 +50,7 @@ class Inputs:
 
     @cached_property
     def archive(self) -> DataFrame:
-        return price_archive.price_history(spread(self.table(schemas.PRICE_ARCHIVE), "line_no"))
+        return price_archive.price_history(self.table(schemas.PRICE_ARCHIVE))
 
     @cached_property
     def statement_index(self) -> DataFrame:
@@ -71,9 +64,17 @@ class Inputs:
     def fundamentals(self) -> DataFrame:
         return statements.unpivot(statements.open_statements(self.statement_index, self.table(schemas.STATEMENT_FILES)))
 
+    @cached_property
+    def statement_verdicts(self) -> DataFrame:
+        return statements.newest_verdicts(self.table(schemas.STATEMENT_FILES))
+
+    @cached_property
+    def reporting(self) -> DataFrame:
+        return self.statement_verdicts.where("has_cells").select("ticker")
+
     @cached_property
     def takes(self) -> DataFrame:
-        return calls.call_takes(spread(self.table(schemas.CALL_TRANSCRIPTS), "call_id"))
+        return calls.call_takes(self.table(schemas.CALL_TRANSCRIPTS))
 
     @cached_property
     def lexicon(self) -> DataFrame:

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.api import MarketQueries
 from quotemill.functions.text import squeeze
 from quotemill.gold import TABLES, Gold
 from quotemill.jobs import gold, health, lake, merge, silver
-from quotemill.operators import coverage
+from quotemill.operators import coverage, vintages
 from quotemill.operators.keys import look_up
 from quotemill.operators.prices import latest_prices
 from quotemill.operators.returns import daily_returns
-from quotemill.plans.inputs import Inputs
+from quotemill.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
 from quotemill.session import run_together
 from quotemill.sources import price_files, statements, transcripts
+from quotemill.sources.landing import Landing
 from quotemill.sources.scan import table_path
-from quotemill.storage.store import Store
+from quotemill.storage.scratch import materialize
+from quotemill.storage.store import DEFAULT_PERIOD, Store
 
 # The tables that a folder is checked for by default, with the columns expected of each.
 EXPECTED_TABLES = {
@@ -40,10 +43,10 @@ def dedup_transcript_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.newest_entries(Inputs(spark, data_dir).transcript_index)
 
 
-def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_prices(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Store the newest version of each ticker's day as a partitioned dataset, and read it back."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver")
+    store = Store.scratch(spark, "silver", period)
     silver.build_prices(store, inputs.price_log, check_quality=False)
     return store.read(schemas.SILVER_PRICES)
 
@@ -63,7 +66,7 @@ def silver_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_texts(inputs: Inputs) -> Store:
-    store = inputs.new_store("silver", schemas.TRANSCRIPT_FILES)
+    store = Store.scratch(inputs.spark, "silver")
     silver.build_transcript_text(store, inputs.transcript_index, inputs.table(schemas.TRANSCRIPT_FILES))
     return store
 
@@ -78,10 +81,10 @@ def store_transcript_text(
 ) -> DataFrame:
     """Store the texts known at a past moment, upsert all texts over them, and tell what happened to each call."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver", schemas.TRANSCRIPT_FILES)
+    store = Store.scratch(spark, "silver")
     index, files = inputs.transcript_index, inputs.table(schemas.TRANSCRIPT_FILES)
     silver.build_transcript_text(store, index.where(F.col("received_at") < first_run_at), files)
-    before = store.read(schemas.SILVER_TEXT).selectExpr(*schemas.CALL_KEY, "file_id AS earlier_id")
+    before = materialize(store.read(schemas.SILVER_TEXT).selectExpr(*schemas.CALL_KEY, "file_id AS earlier_id"), "ids")
     silver.build_transcript_text(store, index, files)
     action = "CASE WHEN earlier_id IS NULL THEN 'inserted' WHEN earlier_id = file_id THEN 'kept' ELSE 'replaced' END"
     return look_up(store.read(schemas.SILVER_TEXT), before, schemas.CALL_KEY).select(
@@ -100,7 +103,7 @@ def silver_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all five Silver datasets, and describe what was stored."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver")
+    store = Store.scratch(spark, "silver")
     bronze = silver.Bronze(inputs.price_log, inputs.statement_index, inputs.transcript_index)
     silver.build_silver(store, bronze, inputs.landing, inputs.lexicon)
     return silver.describe_silver(store)
@@ -109,13 +112,11 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much price, statement and call data there is for each ticker and in total."""
     inputs = Inputs(spark, data_dir)
-    return coverage.silver_coverage(inputs.prices, inputs.fundamentals, inputs.sentiment)
+    return coverage.silver_coverage(inputs.prices, inputs.fundamentals, inputs.sentiment, inputs.price_log)
 
 
-def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver, with sentiment from the call table; build Gold on it; return the check of each object."""
-    inputs = Inputs(spark, data_dir)
-    layers = lake.Lake(*map(inputs.new_store, lake.Lake._fields))
+def _stored_gold(inputs: Inputs) -> tuple[Store, health.HealthReport]:
+    spark, layers = inputs.spark, lake.Lake.scratch(inputs.spark)
     with layers.silver.change() as change:
         datasets = {
             schemas.SILVER_PRICES: inputs.prices,
@@ -123,18 +124,45 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
             schemas.SILVER_SENTIMENT: inputs.sentiment,
         }
         run_together(spark, (partial(change.replace, table, rows) for table, rows in datasets.items()))
-    checks = gold.build_gold(layers.gold, layers.silver, inputs.profiles, inputs.listed).to_frame(spark)
+    return layers.gold, gold.build_gold(layers.gold, layers.silver, inputs.profiles, inputs.listed)
+
+
+def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver, with sentiment from the call table; build Gold on it; return the check of each object."""
+    checks = _stored_gold(Inputs(spark, data_dir))[1].to_frame(spark)
     kind = F.when(F.col("table_name").isin(*TABLES), "table").otherwise("view")
     return checks.select(F.col("table_name").alias("object_name"), kind.alias("kind"), "row_count", "status")
 
 
+def serve_stored_gold(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, ticker: str | None = None
+) -> DataFrame:
+    """Store Gold, open it anew, and serve each price day of a range with its risk, trend, revenue and sentiment."""
+    store, _ = _stored_gold(Inputs(spark, data_dir))
+    return MarketQueries.open(spark, store.folder.path).get_daily_facts(start, end, ticker)
+
+
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current statement files and call PDFs that Silver cannot use, and why."""
+    files = map(Inputs(spark, data_dir).table, (schemas.STATEMENT_FILES, schemas.TRANSCRIPT_FILES))
+    return silver.unreadable_files(Landing(None, *files))
+
+
+def statement_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each period's key figures with the time in which it was known, and read them back."""
+    store, files = Store.scratch(spark, "gold"), Inputs(spark, data_dir).table(schemas.STATEMENT_FILES)
+    with store.change() as change:
+        change.replace(schemas.STATEMENT_VINTAGES, vintages.statement_vintages(statements.open_deliveries(files)))
+    return store.read(schemas.STATEMENT_VINTAGES)
+
+
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the price log and the landing zone, and summarize each ticker from the stored Gold."""
     inputs = Inputs(spark, data_dir)
-    layers = lake.Lake(*map(inputs.new_store, lake.Lake._fields))
+    layers = lake.Lake.scratch(spark)
     price_log = table_path(data_dir, schemas.PRICE_LOG.name)
     lake.landing_to_gold(layers, inputs.landing, inputs.lexicon, inputs.profiles, inputs.listed, price_log)
-    built = Gold.stored(layers.gold.snapshot())
+    built = Gold.stored(layers.gold)
     days = built["fact_daily_price"].groupBy("ticker").agg(F.count("*").alias("price_rows"))
     calls = built["fact_earnings_transcript"].groupBy("ticker")
     calls = calls.agg(F.count("*").alias("calls"), F.avg("sentiment_polarity").alias("avg_polarity"))
@@ -152,22 +180,26 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.to_frame(spark)
 
 
-def merge_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_silver_prices(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
     """Store the log's prices, merge the landed price files in, and return the table with each row's action."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver")
+    store = Store.scratch(spark, "silver", period)
     silver.build_prices(store, inputs.price_log, check_quality=False)
-    applied = merge.merge_prices(store, price_files.price_rows(price_files.inspect(inputs.table(schemas.PRICE_FILES))))
+    inspected = materialize(price_files.inspect(inputs.table(schemas.PRICE_FILES)), "inspected")
+    applied = merge.merge_prices(store, price_files.price_rows(inspected))
     actions = applied.select(*schemas.PRICE_KEY, "action")
     return look_up(store.read(schemas.SILVER_PRICES), actions, schemas.PRICE_KEY).fillna("kept", subset="action")
 
 
 def refresh_daily_returns(
-    spark: SparkSession, data_dir: str, built_at: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.UTC)
+    spark: SparkSession,
+    data_dir: str,
+    built_at: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.UTC),
+    period: str = "month",
 ) -> DataFrame:
     """Store the daily price fact as of a past moment, apply all rows received since, and return what changed."""
     inputs = Inputs(spark, data_dir)
-    log, store = inputs.price_log, inputs.new_store("gold")
+    log, store = inputs.price_log, Store.scratch(spark, "gold", period)
     known = F.col("received_at") < built_at
     with store.change() as change:
         change.replace(schemas.FACT_DAILY_PRICE, daily_returns(latest_prices(log.where(known))))

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed the stored history in several batches with a restart, and their final tables."""
+"""The streaming jobs on the stored history, and their final tables."""
 
 from functools import partial
 
@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.plans.inputs import Inputs
+from quotemill.sources.scan import stream_table
+from quotemill.storage.store import Store
 from quotemill.streaming import calls, prices
 from quotemill.streaming.replay import Replay, replay_through
 
-
-def _closes(inputs: Inputs) -> DataFrame:
-    return inputs.price_log.select("id", *schemas.PRICE_KEY, "close", "volume", "received_at")
+_CLOSES = ("id", *schemas.PRICE_KEY, "close", "volume", "received_at")
 
 
 def stream_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest row of each ticker and day, and how many versions of it came."""
+    """The newest row of each ticker and day, and how many versions of it came, across batches and restarts."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver")
+    store = Store.scratch(spark, "silver")
     replay_through(partial(prices.start_silver_prices, store), Replay(inputs.price_log, "received_at"))
     columns = *schemas.PRICE_KEY, "id", *schemas.QUOTE_COLUMNS, "received_at", "versions"
     return store.read(schemas.LIVE_PRICES).select(*columns)
@@ -25,32 +25,30 @@ def stream_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each implausible row that was received."""
-    inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver")
-    replay_through(partial(prices.start_quality_alerts, store), Replay(inputs.price_log, "received_at"))
+    store = Store.scratch(spark, "silver")
+    prices.start_quality_alerts(store, stream_table(spark, data_dir, schemas.PRICE_LOG)).awaitTermination()
     return prices.read_alerts(store)
 
 
 def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily market totals, with corrections in place of what they corrected."""
+    """The daily market totals, with corrections in place of what they corrected in earlier batches."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("gold")
-    replay_through(partial(prices.start_market_summary, store), Replay(_closes(inputs), "received_at"))
+    store = Store.scratch(spark, "gold")
+    replay_through(partial(prices.start_market_summary, store), Replay(inputs.price_log.select(*_CLOSES), "received_at"))
     return store.read(schemas.LIVE_MARKET_SUMMARY)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many rows arrived and how many were late or unusable."""
-    inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("silver")
-    replay_through(partial(prices.start_feed_monitor, store), Replay(_closes(inputs), "received_at"))
+    store = Store.scratch(spark, "silver")
+    prices.start_feed_monitor(store, stream_table(spark, data_dir, schemas.PRICE_LOG).select(*_CLOSES)).awaitTermination()
     return store.read(schemas.LIVE_FEED_HOURS)
 
 
 def stream_call_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call, scored, with its day's close, whichever of the two arrived first."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("gold")
-    replays = Replay(inputs.table(schemas.CALL_TRANSCRIPTS), "call_id"), Replay(_closes(inputs), "received_at")
-    replay_through(partial(calls.start_call_reactions, store, lexicon=inputs.lexicon), *replays)
+    store = Store.scratch(spark, "gold")
+    streams = (stream_table(spark, data_dir, table) for table in (schemas.CALL_TRANSCRIPTS, schemas.PRICE_LOG))
+    calls.start_call_reactions(store, *streams, inputs.lexicon).awaitTermination()
     return calls.read_call_reactions(store)

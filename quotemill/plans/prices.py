@@ -83,8 +83,7 @@ def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension over the span of the prices, with the number of tickers priced on each day."""
-    inputs = Inputs(spark, data_dir)
-    return calendar.calendar_coverage(inputs.prices, inputs.gold["dim_date"])
+    return calendar.calendar_coverage(Inputs(spark, data_dir).prices)
 
 
 def reconcile_price_archive(spark: SparkSession, data_dir: str) -> DataFrame:

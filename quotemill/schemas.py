@@ -24,12 +24,16 @@ PRICE_HEADER = {
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types, its unique key if any, and the date that partitions it if any."""
+    """A table's name and column types, its unique key if any, and the date that partitions it if any.
+
+    ``period`` is the length of its partitions, where that is not left to the store.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_date: str | None = None
+    period: str | None = None
     holds_documents: bool = False
 
     @property
@@ -48,6 +52,7 @@ _CLOSE = {**_TICKER_DAY, "close": PRICE_TYPE}
 _CALL = {"ticker": "string", "event_date": "date"}
 _SCORES = _of("double", "sentiment_polarity", "sentiment_subjectivity")
 _FORWARD_RETURNS = _of("double", "next_1d_return", "next_5d_return")
+_FIGURES = _of("double", "revenue", "net_income", "total_assets", "total_liabilities", "eps", "book_value_per_share")
 _COMPANY = _of("string", "ticker", "company_name", "sector", "industry")
 _VERSION = {**_COMPANY, "valid_from": "date", "valid_to": "date", "is_current": "boolean"}
 _DELIVERY = {"file_id": "bigint", "path": "string", "modified_at": "timestamp"}
@@ -125,8 +130,11 @@ SILVER_TEXT = Table(
     holds_documents=True,
 )
 SILVER_SENTIMENT = Table("transcript_sentiment", _CALL | _SCORES, CALL_KEY)
-_UNREADABLE = {"file_id": "bigint", "path": "string", "error_message": "string"}
-UNREADABLE_STATEMENTS = Table("unreadable_files/fundamentals", _UNREADABLE)
+_UNREADABLE = {
+    **{"file_id": "bigint", "path": "string", "ticker": "string", "market_date": "date", "received_at": "timestamp"},
+    **_of("string", "problem", "error_message"),
+}
+UNREADABLE_STATEMENTS = Table("unreadable_files/fundamentals", _UNREADABLE | _of("string", "report_type", "freq"))
 UNREADABLE_TRANSCRIPTS = Table("unreadable_files/transcripts", _UNREADABLE)
 CALL_LIBRARY = Table(
     "call_library",
@@ -153,7 +161,7 @@ FACT_DAILY_PRICE = Table(
 FACT_FUNDAMENTALS = Table(
     "fact_quarterly_fundamentals",
     {"ticker": "string", "fiscal_date": "date", "report_type": "string", "freq": "string"}
-    | _of("double", "revenue", "net_income", "total_assets", "total_liabilities", "eps", "book_value_per_share")
+    | _FIGURES
     | {"period_date": "date"},
     ("ticker", "fiscal_date"),
 )
@@ -164,6 +172,7 @@ FACT_VOLATILITY = Table(
     "fact_rolling_volatility",
     _CLOSE | _of("double", "annualized_vol_20d", "annualized_vol_60d", "annualized_return_20d"),
     PRICE_KEY,
+    partition_date="date",
 )
 FACT_MOMENTUM = Table(
     "fact_momentum_signals",
@@ -171,11 +180,18 @@ FACT_MOMENTUM = Table(
     | _of("double", "momentum_5d", "momentum_20d", "momentum_60d", "dist_pct_from_ma20", "dist_pct_from_ma60")
     | {"trend_signal": "string"},
     PRICE_KEY,
+    partition_date="date",
 )
 FACT_AR1 = Table(
     "fact_ar1_results",
     {**_CLOSE, **_of("double", "daily_return", "alpha_ar1", "beta_ar1", "r_squared_ar1"), "n_obs": "bigint"},
     PRICE_KEY,
+    partition_date="date",
+)
+STATEMENT_VINTAGES = Table(
+    "statement_vintages",
+    {"ticker": "string", "fiscal_date": "date", **_of("timestamp", "known_from", "known_to"), **_FIGURES},
+    ("ticker", "fiscal_date", "known_from"),
 )
 COMPANY_RECORDS = Table("company_records", PROFILE_HISTORY.columns)
 TICKER_VERSIONS = Table("dim_ticker_history", _VERSION, ("ticker", "valid_from"))
@@ -187,6 +203,7 @@ LIVE_PRICES = Table(
     {**PRICE_LOG.columns, **_of("bigint", "file_id", "line_no", "versions")},
     PRICE_KEY,
     partition_date="date",
+    period="day",
 )
 LIVE_MARKET_SUMMARY = Table(
     "live_market_summary",
@@ -208,4 +225,5 @@ LIVE_CALL_PAIRS = Table(
     | {"received_at": "timestamp", **_of("bigint", "file_id", "line_no", "id")},
     CALL_KEY,
     partition_date="event_date",
+    period="day",
 )

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import PRICE_FILES, PROFILE_FILES, STATEMENT_FILES, TRANSCRIPT_FILES, Table
+from quotemill.session import small_frame
 from quotemill.sources.scan import read_table
 from quotemill.storage.folders import Folder
 from quotemill.storage.store import conform, no_rows
@@ -63,14 +65,27 @@ def read_files(spark: SparkSession, root: str, table: Table, *subfolders: str) -
     """The files under some subfolders as deliveries, with paths relative to ``root``.
 
     ``file_id`` is a hash of path, time and size, so a file edited in place is a new delivery. Contents
-    are read only if they are used. Spark does not list empty files; they appear once they have content.
+    are read only if they are used.
     """
     folder = Folder(spark, root)
     paths = [f"{folder.path}/{name}" for name in subfolders if folder.exists(name)]
     if not paths:
         return no_rows(spark, table)
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True).load(paths)
-    deliveries = files.withColumns(
-        {"path": F.substr("path", F.lit(len(folder.path) + 2)), "modified_at": F.col("modificationTime")}
-    )
+    name = F.substr("path", F.lit(len(folder.path) + 2))
+    deliveries = files.select(name.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
+    if empty := _empty_files(folder, deliveries):
+        listed = small_frame(spark, empty, "path string, length bigint, millis bigint")
+        deliveries = deliveries.union(listed.selectExpr("path", "timestamp_millis(millis)", "length", "X''"))
     return conform(deliveries.withColumn("file_id", F.xxhash64("path", "modified_at", "length")), table)
+
+
+def _empty_files(folder: Folder, files: DataFrame) -> list[tuple[str, int, int]]:
+    """Name, size and time of the files without content. Spark's listing has them, but its scan gives no row."""
+    root = urlparse(quote(folder.path, safe=":/@")).path
+    names = [[unquote(urlparse(uri).path)[len(unquote(root)) + 1 :]] for uri in files.inputFiles()]
+    if len(names) == files.count():
+        return []
+    unseen = small_frame(files.sparkSession, names, "path string").join(files, "path", "left_anti").collect()
+    present = [(row.path, *folder.status(row.path)) for row in unseen if folder.exists(row.path)]
+    return [file for file in present if file[1] == 0]

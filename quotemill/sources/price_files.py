@@ -1,13 +1,13 @@
 """Daily price files, ``price_YYYY-MM-DD.csv``. A file loads whole or not at all."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions import csv
 from quotemill.functions.dates import iso_date
 from quotemill.functions.text import extract, file_name, matches
 from quotemill.schemas import PRICE_HEADER, QUOTE_COLUMNS
 from quotemill.sources import price_values
-from quotemill.sources.scan import spread
 
 _FILE_NAME = r"(?s)\Aprice_(.*)\.csv\z"
 
@@ -18,56 +18,65 @@ def recognized(files: DataFrame) -> DataFrame:
 
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Parse and check each price file by its own header; its tickers and value cells are in the array ``lines``.
+    """Parse each price file by its own header, into a row for the file and one for each data line.
 
-    The trading day comes from the file's name, never from its ``Date`` column. A file is checked within
-    its own row, so loading all or nothing takes no shuffle.
+    The file's row has a null ``line_no``, the first line's ticker and the number of ``lines``. Any row may have an
+    ``error_message``. The trading day comes from the file's name, never from its ``Date`` column.
     """
 
     def place(name: str) -> str:
-        return f"int(array_position(get(records, 0), '{PRICE_HEADER[name]}')) - 1 AS {name}"
+        return f"int(array_position(headings, '{PRICE_HEADER[name]}')) - 1 AS {name}"
 
-    header = f"struct(size(get(records, 0)) AS width, {', '.join(map(place, ('ticker', *QUOTE_COLUMNS)))})"
-    values = ", ".join(f"get(cells, header.{name})" for name in QUOTE_COLUMNS)
-    lines = f"""transform({csv.without_first("records")}, cells -> struct(
-        {csv.cell_at("cells", "header.ticker")} AS ticker, array({values}) AS cells, size(cells) AS width))"""
-    faults = f"""transform(lines, (line, position) -> CASE
-        WHEN line.width > header.width THEN printf('data line %d has more cells than the header', position + 1)
-        WHEN NOT {price_values.are_readable("line.cells")}
-            THEN printf('data line %d has a value that is not a number or is too large', position + 1) END)"""
-    error = f"""CASE
+    header = f"struct(size(headings) AS width, {', '.join(map(place, ('ticker', *QUOTE_COLUMNS)))})"
+    file_error = f"""CASE
         WHEN market_date IS NULL THEN 'the file name has no valid date'
         WHEN {csv.has_open_quote("content")} THEN 'a quote is never closed'
-        WHEN coalesce(header.ticker, -1) < 0 THEN 'the header has no Ticker column'
-        ELSE get(array_compact({faults}), 0) END"""
+        WHEN coalesce(header.ticker, -1) < 0 THEN 'the header has no Ticker column' END"""
+    whole = f"""struct(market_date, md5(content) AS hash, {file_error} AS error, size(records) - 1 AS lines,
+        {csv.cell_at(csv.cells("get(records, 1)"), "header.ticker")} AS ticker)"""
+    quote = f"array({', '.join(f'get(cells, header.{name})' for name in QUOTE_COLUMNS)})"
+    error = f"""CASE
+        WHEN line_no IS NULL THEN whole.error
+        WHEN size(cells) > header.width THEN printf('data line %d has more cells than the header', line_no)
+        WHEN NOT {price_values.are_readable("quote")}
+            THEN printf('data line %d has a value that is not a number or is too large', line_no) END"""
+    delivery = "file_id", "path", "modified_at"
     return (
-        spread(recognized(files), "file_id")
+        recognized(files)
         .selectExpr("*", f"{iso_date(extract(file_name('path'), _FILE_NAME))} AS market_date")
-        .selectExpr("*", f"{csv.records('content')} AS records")
+        .selectExpr("*", f"{csv.once(csv.record_texts('content'))} AS records")
+        .selectExpr("*", f"{csv.cells('get(records, 0)')} AS headings")
         .selectExpr("*", f"{csv.once(header)} AS header")
-        .selectExpr("*", f"{csv.once(lines)} AS lines")
+        .selectExpr("*", f"{csv.once(whole)} AS whole")
+        .selectExpr(*delivery, "header", "whole", "posexplode_outer(records) AS (position, record)")
+        .selectExpr("*", "nullif(position, 0) AS line_no", f"{csv.once(csv.cells('record'))} AS cells")
+        .selectExpr("*", f"{quote} AS quote")
         .selectExpr(
-            "file_id",
-            "path",
-            "modified_at",
-            "get(lines, 0).ticker AS ticker",
-            "market_date",
-            "md5(content) AS file_hash",
+            *delivery,
+            "line_no",
+            f"IF(line_no IS NULL, whole.ticker, {csv.cell_at('cells', 'header.ticker')}) AS ticker",
+            "whole.market_date",
+            "whole.hash AS file_hash",
+            "whole.lines",
             f"{error} AS error_message",
-            "lines",
+            *price_values.typed("quote"),
         )
     )
 
 
-def price_rows(inspected: DataFrame, *carry: str) -> DataFrame:
-    """One Bronze row per data line of the files that passed."""
-    lines = inspected.selectExpr("*", "posexplode(IF(error_message IS NULL, lines, NULL)) AS (position, line)")
-    return lines.selectExpr(
-        "file_id",
-        "position + 1 AS line_no",
-        "line.ticker AS ticker",
-        "market_date AS date",
-        *price_values.typed("line.cells"),
-        "modified_at AS received_at",
-        *carry,
+def verdicts(inspected: DataFrame) -> DataFrame:
+    """The files' own rows, each with its first error: that of the whole file, or else of its first faulty line."""
+    faulty = inspected.where("line_no IS NOT NULL AND error_message IS NOT NULL")
+    faults = faulty.groupBy("file_id").agg(F.min_by("error_message", "line_no").alias("fault"))
+    judged = inspected.where("line_no IS NULL").join(faults, "file_id", "left")
+    return judged.withColumn("error_message", F.coalesce("error_message", "fault")).drop("fault", *QUOTE_COLUMNS)
+
+
+def price_rows(inspected: DataFrame, passed: DataFrame | None = None) -> DataFrame:
+    """One Bronze row per data line and row of ``passed``, which by default has the ``file_id`` of each sound file."""
+    if passed is None:
+        passed = verdicts(inspected).where("error_message IS NULL").select("file_id")
+    lines = inspected.where("line_no IS NOT NULL").selectExpr(
+        "file_id", "line_no", "ticker", "market_date AS date", *QUOTE_COLUMNS, "modified_at AS received_at"
     )
+    return lines.join(passed, "file_id")

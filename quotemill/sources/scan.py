@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.keys import MAX_BROADCAST_ROWS
 from quotemill.schemas import Table
-from quotemill.storage.folders import Folder
-
-_WORTH_SPREADING_BYTES = 256 * 1024
-_BYTES_PER_CORE = 64 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,21 +23,6 @@ def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).parquet(table_path(folder, f"{{{table.name}}}"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share rows that are costly to process among all cores, if they come from too few files to be so already.
-
-    Large inputs are returned as they are: their scan has splits enough, and a shuffle would be waste.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The list stays in the JVM: fetching a large table's file names one by one would take minutes.
-    files = [] if rows.isStreaming else rows._jdf.inputFiles()
-    if len(files) >= cores:
-        return rows
-    size = sum(Folder.from_uri(spark, file).size() for file in files)
-    return rows.repartition(cores, *key) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else rows
-
-
 def with_content(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Give each index entry the ``content`` of its delivery, or null if that is gone.
 
@@ -49,7 +30,7 @@ def with_content(entries: DataFrame, files: DataFrame) -> DataFrame:
     being sorted, and from being broadcast because they compress well.
     """
     key = ["file_id", "ticker"]
-    return entries.hint("shuffle_hash").join(spread(files.select(*key, "content"), *key), key, "left")
+    return entries.hint("shuffle_hash").join(files.select(*key, "content"), key, "left")
 
 
 def narrowed_to(files: DataFrame, entries: DataFrame) -> DataFrame:

@@ -14,6 +14,13 @@ _LANDING_PATH = r"\Afundamentals/([^/]+)/([^/]*)_([^/_]*)\.csv\z"
 _ARCHIVE_PATH = r"\Aarchive/(?![^/]*profile_metadata)([^/]*)_([^/_]*)_([^/_]*)\.csv\z"
 _SECOND_HEADER_CELL = r"\A[^,\n]*+,([0-9-]{10})(?:,|\r?\n|\r?\z)"
 
+# What makes two deliveries versions of one statement.
+STATEMENT_KEY = ("ticker", "report_type", "freq", "fiscal_date")
+
+
+class CorruptStatement(ValueError):
+    """A statement that was asked for cannot be read."""
+
 
 def recognized(files: DataFrame) -> DataFrame:
     """The deliveries whose path is that of a statement, with the ``ticker``, ``report_type`` and ``freq`` in it."""
@@ -54,36 +61,50 @@ def index_rows(inspected: DataFrame) -> DataFrame:
 
 def newest_entries(index: DataFrame) -> DataFrame:
     """The newest delivery of each statement. An annual and a quarterly one with the same end both stay."""
-    key = ("ticker", "report_type", "freq", "fiscal_date")
-    return first_per_key(index, key, [F.desc("received_at"), F.desc("file_id")])
+    return first_per_key(index, STATEMENT_KEY, [F.desc("received_at"), F.desc("file_id")])
 
 
 def open_statements(index: DataFrame, files: DataFrame) -> DataFrame:
-    """Fetch and parse the newest statements of an index; an unusable one has an ``error_message``."""
-    error = f"""CASE
+    """Fetch and parse the newest statements of an index; an unusable one has a ``problem`` and an ``error_message``."""
+    return _parsed(with_content(newest_entries(index), recognized(files)))
+
+
+def open_deliveries(files: DataFrame) -> DataFrame:
+    """Parse every delivery where it lies, superseded ones too. Nothing is shuffled."""
+    fiscal_date = f"{iso_date(extract('content', _SECOND_HEADER_CELL))} AS fiscal_date"
+    return _parsed(recognized(files).selectExpr("*", fiscal_date, "path AS file_path", "modified_at AS received_at"))
+
+
+def newest_verdicts(files: DataFrame) -> DataFrame:
+    """Each statement's newest delivery with its ``problem``, and whether it ``has_cells``. No content is shuffled."""
+    opened = open_deliveries(files).withColumn("has_cells", F.expr("problem IS NULL AND size(periods) > 0"))
+    return newest_entries(opened.drop("periods", "lines"))
+
+
+def _parsed(entries: DataFrame) -> DataFrame:
+    damage = f"""CASE
         WHEN content IS NULL THEN 'the file is missing'
+        WHEN size(records) = 0 THEN 'the file is empty'
         WHEN {csv.has_open_quote("content")} THEN 'a quote is never closed'
-        WHEN size(records) < 2 THEN 'the file has no data lines'
         WHEN exists(records, cells -> size(cells) > size(records[0]))
             THEN 'a line has more cells than the header' END"""
     return (
-        with_content(newest_entries(index), recognized(files))
-        .selectExpr("*", f"{csv.records('content')} AS records")
+        entries.selectExpr("*", f"{csv.records('content')} AS records")
+        .selectExpr("*", f"{damage} AS damage")
         .selectExpr(
             "file_id",
             "file_path AS path",
-            "ticker",
-            "report_type",
-            "freq",
+            *STATEMENT_KEY,
             "received_at",
-            f"{error} AS error_message",
+            "CASE WHEN damage IS NOT NULL THEN 'corrupt' WHEN size(records) = 1 THEN 'no_content' END AS problem",
+            "coalesce(damage, IF(size(records) = 1, 'the file has no data lines', NULL)) AS error_message",
             f"transform({csv.without_first('get(records, 0)')}, heading -> {iso_date('heading')}) AS periods",
             f"{csv.without_first('records')} AS lines",
         )
     )
 
 
-def unpivot(statements: DataFrame) -> DataFrame:
+def unpivot(statements: DataFrame, *carry: str) -> DataFrame:
     """One row per cell of the usable statements. Values stay text, and a heading that is no date gives null."""
     return (
         statements.selectExpr("*", "explode(IF(error_message IS NULL AND size(periods) > 0, lines, NULL)) AS cells")
@@ -97,5 +118,6 @@ def unpivot(statements: DataFrame) -> DataFrame:
             "freq",
             "path AS source_file_path",
             "received_at",
+            *carry,
         )
     )

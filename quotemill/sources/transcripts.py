@@ -102,13 +102,20 @@ def extract_text(
     are more than plain text.
     """
     documents = with_content(entries, recognized(files))
-    return documents.selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "content").mapInArrow(
+    return documents.selectExpr(*CALL_KEY, "file_id", "pdf_path AS path", "received_at", "content").mapInArrow(
         partial(pdf.extract_batches, read_pages=read_pages),
-        "ticker string, event_date date, file_id bigint, path string, "
+        "ticker string, event_date date, file_id bigint, path string, received_at timestamp, "
         "page_count int, text string, error_message string",
     )
 
 
+def with_problem(extracted: DataFrame) -> DataFrame:
+    """Add ``market_date`` and the ``problem``: ``no_content`` for a sound PDF without text, else ``corrupt``."""
+    error = F.col("error_message")
+    problem = F.when(error == pdf.NO_TEXT, "no_content").when(error.isNotNull(), "corrupt")
+    return extracted.withColumns({"market_date": F.col("event_date"), "problem": problem})
+
+
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
     """Import texts that were extracted elsewhere and lie in ``ticker=T/date=D/content.txt``."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="content.txt").load(root)

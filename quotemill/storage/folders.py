@@ -1,7 +1,6 @@
 """The few file operations that Spark has no DataFrame call for, on any file system that Hadoop supports."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +14,6 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(root).toString()
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> "Folder":
-        """The location of a percent-encoded URI, as ``DataFrame.inputFiles`` gives."""
-        return cls(spark, unquote(uri))
-
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -37,17 +31,14 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or ())
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern; Hadoop lists matches in order."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def size(self, name: str = "") -> int:
-        """Bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def status(self, name: str) -> tuple[int, int]:
+        """A file's size, and the millisecond at which it was last modified."""
+        status = self._fs.getFileStatus(self._child(name))
+        return status.getLen(), status.getModificationTime()
 
     def move(self, source: str, target: str) -> None:
-        """Rename an entry to a name that is not taken."""
+        """Rename an entry to a name that is not taken, making the folders above it."""
+        self.make(target.rpartition("/")[0])
         if self.exists(target) or not self._fs.rename(self._child(source), self._child(target)):
             raise FileExistsError(f"cannot move {source} to {target} in {self.path}")
 

@@ -1,16 +1,15 @@
-"""A folder of Parquet tables whose changes become visible together or not at all.
+"""A folder of plain Parquet tables, which any reader of Hive-style folders can use.
 
-Overwriting Parquet in place loses the table if the job dies halfway, and cannot read the table that
-it rewrites. So Spark writes every change to a new folder, and a small JSON file under ``_versions``
-then lists the folders that make up each table. Nothing is overwritten or deleted.
+A dated table has a folder per period, and an append-only one a folder per load. A job writes aside and then
+renames its folders into place, so that nothing half-written is ever seen. One marker file lists the renames
+while they are under way; if the job dies just then, the next one finishes them. What gets replaced is set aside
+under ``_changes`` and never deleted.
 """
 
-import copy
 import datetime as dt
 import json
 import threading
 import uuid
-from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
@@ -23,215 +22,179 @@ from quotemill.schemas import Table
 from quotemill.storage.folders import Folder
 from quotemill.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 
-# The periods that tables can be partitioned by, each with the size of table from which it is the best choice.
-PERIODS = {"day": 2**38, "month": 2**33, "year": 0}
+PERIODS = ("day", "month", "year")
+DEFAULT_PERIOD = "year"
 
-_publishing = threading.Lock()
+_PENDING = "_pending.json"
+_renaming = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same table or mark first. Nothing was published; run the job again."""
+    """Another job made the same progress first. Nothing was published; run the job again."""
 
 
-class Snapshot:
-    """The tables and marks of a store at one moment. Marks are small notes of a job's progress."""
+class Store:
+    """One layer of the lake, such as Bronze.
+
+    Dated tables that name no period of their own are partitioned by ``period``, which is fixed when the store is
+    first written. An upsert rewrites the partitions that it touches, so large tables want a short one.
+    """
 
-    def __init__(self, spark: SparkSession, folder: Folder, listing: dict):
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {', '.join(PERIODS)}, got {period!r}")
         self.spark = spark
-        self.folder = folder
-        self.listing = listing
+        self.folder = Folder(spark, path)
+        self.period = self.mark("period") or period
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str, period: str = DEFAULT_PERIOD) -> "Store":
+        """An empty store that lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, label).path, period)
+
+    def path_of(self, table: Table) -> str:
+        return f"{self.folder.path}/{table.name}"
 
     def has(self, table: Table) -> bool:
-        return table.name in self.listing["tables"]
+        return self.folder.exists(table.name)
 
     def mark(self, name: str) -> str | int | None:
-        return self.listing["marks"].get(name)
+        """A small note of a job's progress."""
+        return json.loads(self.folder.read_text(f"_marks/{name}")) if self.folder.exists(f"_marks/{name}") else None
 
     def read(self, table: Table, periods: Collection[dt.date] | None = None) -> DataFrame:
-        """A table's rows, or only some partitions of it. An absent table reads as empty."""
-        paths = self._paths(table)
-        if periods is not None:
-            wanted = tuple(f"/period={period}" for period in periods)
-            paths = [path for path in paths if path.endswith(wanted)]
-        if not paths:
-            return no_rows(self.spark, table)
-        schema = f"{table.ddl}, write string, period date" if table.partition_date else table.ddl
-        options = {"basePath": self._root(table)} if table.partition_date else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).selectExpr(*table.columns)
+        """A table's rows, or those of some periods, whose folders alone are listed. An absent table reads as empty."""
+        if periods is None:
+            return self._scan(table, [table.name])
+        return self._scan(table, [f"{table.name}/period={period}" for period in periods])
+
+    def read_between(self, table: Table, start: Day, end: Day) -> DataFrame:
+        """A dated table's rows in a range, ends included. Spark prunes the other partitions."""
+        overlaps = F.col("period").between(self.period_of(table, F.lit(as_date(start))), as_date(end))
+        return self._scan(table, [table.name], overlaps).where(within(table.partition_date, start, end))
 
     def read_as_written(self, table: Table) -> DataFrame:
         """A table with the columns that its files really have, where ``read`` would fill missing ones with nulls."""
-        paths = self._paths(table)
-        return self.spark.read.parquet(*paths) if paths else no_rows(self.spark, table)
+        if table.partition_date and not self.folder.count(f"{table.name}/period=*"):
+            return no_rows(self.spark, table)
+        return self.spark.read.parquet(self.path_of(table)).drop("period")
 
-    def read_between(self, table: Table, start: Day, end: Day) -> DataFrame:
-        """A partitioned table's rows in a date range, ends included. Other partitions are not even listed."""
-        periods = sorted({as_date(folder.rpartition("=")[2]) for folder in self._folders(table)})
-        first = max(bisect_right(periods, as_date(start)) - 1, 0)
-        overlapping = periods[first : bisect_right(periods, as_date(end))]
-        return self.read(table, overlapping).where(within(table.partition_date, start, end))
+    def stream(self, table: Table) -> DataFrame:
+        """The rows of an append-only table as a stream. Each load comes once, when it is published."""
+        self.folder.make(table.name)
+        return self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(self.path_of(table))
+
+    def period_of(self, table: Table, date: Column) -> Column:
+        """The first day of the table's partition for a date."""
+        unit = table.period or self.period
+        return date if unit == "day" else F.trunc(date, unit)
 
     def periods_of(self, table: Table, rows: DataFrame) -> list[dt.date] | None:
         """The partitions that rows fall into, at most one per calendar day; ``None`` if the table has none."""
         if not table.partition_date:
             return None
-        return [row.period for row in rows.select(self._period(table)).distinct().collect()]
-
-    def _folders(self, table: Table) -> list[str]:
-        return self.listing["tables"].get(table.name, [])
+        return [row[0] for row in rows.select(self.period_of(table, F.col(table.partition_date))).distinct().collect()]
 
-    def _paths(self, table: Table) -> list[str]:
-        """Attached data is listed by its full URI, and the store's own folders relative to the table."""
-        return [folder if ":/" in folder else f"{self._root(table)}/{folder}" for folder in self._folders(table)]
-
-    def _root(self, table: Table) -> str:
-        return f"{self.folder.path}/{table.name}"
-
-    def _period(self, table: Table) -> Column:
-        date, unit = F.col(table.partition_date), self.listing["period"]
-        return (date if unit == "day" else F.trunc(date, unit)).alias("period")
+    @contextmanager
+    def change(self) -> Iterator["Change"]:
+        """Collect writes, and publish them together if the block ends without an error.
 
+        A DataFrame that was read from a folder before it is replaced must not be used afterwards.
+        """
+        with _renaming:
+            self._finish_renames()
+        change = Change(self, f"_changes/{uuid.uuid4().hex}")
+        yield change
+        if change.entries:
+            self._publish(change)
 
-class Change(Snapshot):
-    """Writes that are not yet published. Reads see them. Different tables may be written from different threads."""
+    def _scan(self, table: Table, names: list[str], partitions: Column | str = "true") -> DataFrame:
+        paths = [f"{self.folder.path}/{name}" for name in names if self.folder.exists(name)]
+        if not paths:
+            return no_rows(self.spark, table)
+        reader = self.spark.read.schema(f"{table.ddl}, period date" if table.partition_date else table.ddl)
+        return reader.parquet(*paths, basePath=self.path_of(table)).where(partitions).selectExpr(*table.columns)
+
+    def _publish(self, change: "Change") -> None:
+        with _renaming:
+            self._finish_renames()
+            if overtaken := [name for name, seen in change.marks_seen.items() if self.mark(name) != seen]:
+                raise ConcurrentChange(f"{overtaken[0]} in {self.folder.path} was changed by another job")
+            if self.mark("period") is None:
+                change.set_mark("period", self.period)
+            self.folder.write_text(_PENDING, json.dumps([change.name, change.entries]))
+            self._finish_renames()
+
+    def _finish_renames(self) -> None:
+        if not self.folder.exists(_PENDING):
+            return
+        change, entries = json.loads(self.folder.read_text(_PENDING))
+        for entry in entries:
+            if self.folder.exists(f"{change}/new/{entry}"):
+                if self.folder.exists(entry):
+                    self.folder.move(entry, f"{change}/old/{entry}")
+                self.folder.move(f"{change}/new/{entry}", entry)
+        self.folder.move(_PENDING, f"{change}/published.json")
+
+
+class Change:
+    """Writes that are not yet published, one per table; ``staged`` reads them. Threads may write different tables."""
+
+    def __init__(self, store: Store, name: str):
+        self.store, self.name = store, name
+        self.staged = Store(store.spark, f"{store.folder.path}/{name}/new", store.period)
+        self.entries: list[str] = []
+        self.marks_seen: dict[str, str | int | None] = {}
 
-    @property
-    def number(self) -> int:
-        """Counts the changes to this store, from 1."""
-        return self.listing["version"] + 1
+    def mark(self, name: str) -> str | int | None:
+        """A mark that this change builds on. It is not published if another job moves the mark meanwhile."""
+        return self.marks_seen.setdefault(name, self.store.mark(name))
 
     def set_mark(self, name: str, value: str | int) -> None:
-        self.listing["marks"][name] = value
-
-    def create(self, table: Table) -> None:
-        """Make the table exist, without rows if it is new."""
-        self.listing["tables"].setdefault(table.name, [])
-
-    def attach(self, table: Table, path: str) -> None:
-        """Count Parquet data that lies elsewhere as part of an unpartitioned table, without copying it."""
-        location = Folder(self.spark, path).path
-        if location not in self._folders(table):
-            self.listing["tables"][table.name] = [*self._folders(table), location]
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.listing["tables"][table.name] = self._folders(table) + self._write(table, rows)
-
-    def replace(self, table: Table, rows: DataFrame, *, unless_empty: bool = False) -> None:
-        """Make ``rows`` the whole table; with ``unless_empty``, no rows leave it as it is."""
-        before = self._folders(table)
-        self.listing["tables"][table.name] = self._write(table, rows)
-        if unless_empty and before and self.read(table).isEmpty():
-            self.listing["tables"][table.name] = before
-
-    def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[dt.date] | None:
-        """Rewrite only the partitions that ``rows`` fall into, as ``combine(stored, rows)``, and name them."""
-        periods = self.periods_of(table, rows)
-        touched = tuple(f"/period={period}" for period in periods) if table.partition_date else ("",)
-        kept = [folder for folder in self._folders(table) if not folder.endswith(touched)]
-        merged = combine(self.read(table, periods), rows)
-        self.listing["tables"][table.name] = kept + (self._write(table, merged) if touched else [])
-        return periods
+        self.staged.folder.write_text(f"_marks/{name}", json.dumps(value))
+        self.entries.append(f"_marks/{name}")
+
+    def append(self, table: Table, rows: DataFrame, load: Column | None = None) -> None:
+        """Add rows to an append-only table, in a new folder for each value of ``load``."""
+        names = F.lit(uuid.uuid4().hex) if load is None else load
+        self._writer(table, conform(rows, table).withColumn("load", names)).partitionBy("load").save()
+        self.entries += self._staged_folders(table, "load")
+
+    def replace(self, table: Table, rows: DataFrame, *, unless_empty: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table; with ``unless_empty``, no rows leave it as it is. Returns its coming rows."""
+        self._write(table, rows)
+        written = self.staged.read(table)
+        if unless_empty and self.store.has(table) and written.isEmpty():
+            return self.store.read(table)
+        self.entries.append(table.name)
+        return written
+
+    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that ``rows`` fall into, as ``combine(stored, rows)``, which keeps every key."""
+        self._write(table, combine(self.store.read(table, self.store.periods_of(table, rows)), rows))
+        self.entries += self._staged_folders(table, "period") if table.partition_date else [table.name]
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, one per key, in place of any stored row with the same key."""
         rows = conform(rows, table)
         self.merge(table, rows, lambda stored, new: without_keys(stored, new, table.key).unionByName(new))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have left in small files. A ``stream`` of it would see all rows anew."""
-        self.replace(table, self.read(table).hint("rebalance"))
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        name = f"write={uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame) -> None:
         rows = conform(rows, table)
-        options = SMALL_ROW_GROUPS if table.holds_documents else {}
         if not table.partition_date:
-            rows.write.options(**options).parquet(f"{self._root(table)}/{name}")
-            return [name]
-        arranged = rows.select("*", self._period(table))
-        if self.listing["period"] != "year":
-            # Otherwise each task would leave a small file in every period. A large period still gets many tasks.
-            arranged = arranged.hint("rebalance", "period")
-        arranged = arranged.sortWithinPartitions("period", *table.key)
-        arranged.write.options(**options).partitionBy("period").parquet(f"{self._root(table)}/{name}")
-        return [f"{name}/{period}" for period in self.folder.names(f"{table.name}/{name}/period=*")]
-
-
-class Store:
-    """One layer of the lake, such as Bronze.
-
-    Dated tables are partitioned by ``period``, which is fixed when the store is first written. An upsert
-    rewrites the partitions that it touches, so large tables want a short one; see ``period_for``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {', '.join(PERIODS)}, got {period!r}")
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self._period = period
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str, period: str = "month") -> "Store":
-        """An empty store that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, label).path, period)
-
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.folder, self._latest())
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as published now; later changes do not affect the result."""
-        return self.snapshot().read(table)
-
-    def stream(self, table: Table) -> DataFrame:
-        """The rows appended to an unpartitioned table, as a stream. A load that was retried may come twice."""
-        self.folder.make(table.name)
-        reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/{table.name}")
-
-    @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Collect writes, and publish them together if the block ends without an error."""
-        before = self._latest()
-        change = Change(self.spark, self.folder, copy.deepcopy(before))
-        yield change
-        if change.listing != before:
-            self._publish(before, change.listing)
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """A table's folders that the current version does not use, for a retention job to expire.
+            self._writer(table, rows).save()
+            return
+        # Rebalancing keeps each task from leaving a small file in every period. A large one still gets many tasks.
+        dated = rows.withColumn("period", self.store.period_of(table, F.col(table.partition_date)))
+        arranged = dated.hint("rebalance", "period").sortWithinPartitions("period", *table.key)
+        self._writer(table, arranged).partitionBy("period").save()
+
+    def _writer(self, table: Table, rows: DataFrame):
+        options = SMALL_ROW_GROUPS if table.holds_documents else {}
+        return rows.write.format("parquet").options(**options, path=self.staged.path_of(table))
 
-        Running jobs may still be reading or writing some of them, so expire only those older than the longest job.
-        """
-        used = {folder.split("/")[0] for folder in self._latest()["tables"].get(table.name, [])}
-        written = self.folder.names(f"{table.name}/write=*")
-        return [f"{self.folder.path}/{table.name}/{name}" for name in written if name not in used]
-
-    def _latest(self) -> dict:
-        name = self.folder.last_name("_versions/*.json")
-        if name is None:
-            return {"version": 0, "period": self._period, "tables": {}, "marks": {}}
-        return json.loads(self.folder.read_text(f"_versions/{name}"))
-
-    def _publish(self, before: dict, after: dict) -> None:
-        with _publishing:
-            latest = self._latest()
-            for section in ("tables", "marks"):
-                for name, value in after[section].items():
-                    if value == before[section].get(name):
-                        continue
-                    if latest[section].get(name) != before[section].get(name):
-                        raise ConcurrentChange(f"{name} in {self.folder.path} was changed by another job")
-                    latest[section][name] = value
-            latest["version"] += 1
-            self.folder.write_text(f"_versions/{latest['version']:012d}.json", json.dumps(latest))
-
-
-def period_for(table_bytes: int) -> str:
-    """The shortest period that still gives partitions of some hundred megabytes, for a few years of data."""
-    return next(period for period, from_bytes in PERIODS.items() if table_bytes >= from_bytes)
+    def _staged_folders(self, table: Table, column: str) -> list[str]:
+        return [f"{table.name}/{name}" for name in self.staged.folder.names(f"{table.name}/{column}=*")]
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

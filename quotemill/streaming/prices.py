@@ -1,7 +1,7 @@
 """Tables kept current from the stream of received price rows.
 
 The newest version of every ticker and day is as large as Silver and never expires, so it lives in a
-partitioned table rather than in Spark's state store. A batch rewrites only the periods that it touches.
+partitioned table rather than in Spark's state store. A batch rewrites only the days that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ _COUNTED_PRICES = schemas.Table(
     {name: schemas.LIVE_PRICES.columns[name] for name in (*schemas.PRICE_KEY, *VERSION_ORDER, "close", "volume")},
     schemas.PRICE_KEY,
     partition_date="date",
+    period="day",
 )
 
 
@@ -41,7 +42,7 @@ def start_silver_prices(silver: Store, received: DataFrame, poll_seconds: float
 
 
 def start_market_summary(gold: Store, received: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
-    """Keep ``LIVE_MARKET_SUMMARY``. The touched periods are recounted, which takes back superseded versions."""
+    """Keep ``LIVE_MARKET_SUMMARY``. The touched days are recounted, which takes back superseded versions."""
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return latest_prices(stored.unionByName(batch))
@@ -51,8 +52,8 @@ def start_market_summary(gold: Store, received: DataFrame, poll_seconds: float |
         return first_per_key(days, ["trade_date"], [F.desc_nulls_last("is_recount")])
 
     def apply(change: Change, batch: DataFrame) -> None:
-        periods = change.merge(_COUNTED_PRICES, batch, combine)
-        change.merge(schemas.LIVE_MARKET_SUMMARY, market_totals(change.read(_COUNTED_PRICES, periods)), prefer_recount)
+        change.merge(_COUNTED_PRICES, batch, combine)
+        change.merge(schemas.LIVE_MARKET_SUMMARY, market_totals(change.staged.read(_COUNTED_PRICES)), prefer_recount)
 
     return runner.start(conform(received, _COUNTED_PRICES), gold, "market_summary", apply, poll_seconds)
 
@@ -60,16 +61,12 @@ def start_market_summary(gold: Store, received: DataFrame, poll_seconds: float |
 def start_quality_alerts(silver: Store, received: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
     """Append an alert for each implausible row; Spark's file sink sees to it that none is raised twice."""
     alerts = runner.writer(price_alerts(received), silver, "quality_alerts", poll_seconds)
-    return alerts.format("parquet").start(_alerts_path(silver))
+    return alerts.format("parquet").start(silver.path_of(schemas.LIVE_ALERTS))
 
 
 def read_alerts(silver: Store) -> DataFrame:
     """The alerts raised so far."""
-    return silver.spark.read.schema(schemas.LIVE_ALERTS.ddl).parquet(_alerts_path(silver))
-
-
-def _alerts_path(silver: Store) -> str:
-    return f"{silver.folder.path}/{schemas.LIVE_ALERTS.name}"
+    return silver.spark.read.schema(schemas.LIVE_ALERTS.ddl).parquet(silver.path_of(schemas.LIVE_ALERTS))
 
 
 def start_feed_monitor(silver: Store, received: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:

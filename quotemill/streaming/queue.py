@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.jobs.bronze import append_numbered, inspect_deliveries, load, recognized_deliveries
+from quotemill.jobs.bronze import inspect_deliveries, load, loading, receipts_of, recognized_deliveries
 from quotemill.operators.keys import first_per_key, with_keys
+from quotemill.operators.ranks import with_rank
 from quotemill.schemas import QUEUE_OUTCOMES
 from quotemill.session import shuffle_partitions
 from quotemill.sources.landing import Landing
@@ -26,37 +27,36 @@ def start_queue_consumer(
     bronze: Store,
     messages: DataFrame,
     open_landing: Callable[[], Landing],
-    batch_size: int | None = 100,
+    batch_size: int = 100,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Handle a stream of messages, ``batch_size`` at a time, or with ``None`` all that have arrived at once.
+    """Handle a stream of messages as ``consume`` does.
 
-    ``open_landing`` is called for each batch, so that it finds the files that have landed since the last.
+    ``open_landing`` is called whenever messages arrive, so that it finds the files that have landed meanwhile.
     """
-    if batch_size is not None and batch_size < 1:
+    if batch_size < 1:
         raise ValueError(f"batch_size must be positive, got {batch_size}")
 
     def drain(arrived: DataFrame, _batch_id: int) -> None:
-        while consume(bronze, arrived, open_landing(), batch_size) == batch_size:
-            pass
+        consume(bronze, arrived, open_landing(), batch_size)
 
     pending = messages.where("status = 'PENDING'")
     return runner.writer(pending, bronze, "queue", poll_seconds).foreachBatch(drain).start()
 
 
-def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: int | None = 100) -> int:
-    """Handle the oldest pending messages that have no outcome yet, and return how many there were.
+def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: int = 100) -> int:
+    """Handle the pending messages that have no outcome yet, and return how many there were.
 
-    Outcomes are published together with the loaded rows, so no message is ever handled twice.
+    They are put in order once, and each ``batch_size`` of them, oldest first, become one Bronze load. The file
+    tables are searched once for all batches. Outcomes are published together with the loaded rows, so no
+    message is ever handled twice.
     """
-    with bronze.change() as change:
-        pending = messages.where("status = 'PENDING'").join(change.read(QUEUE_OUTCOMES).select("id"), "id", "left_anti")
-        if batch_size is not None:
-            pending = pending.orderBy("created_at", "id").limit(batch_size)
+    with loading(bronze) as change:
+        pending = messages.where("status = 'PENDING'").join(bronze.read(QUEUE_OUTCOMES).select("id"), "id", "left_anti")
         with staged(_notices(pending), "notices") as notices:
             count = notices.count()
             if count:
-                _handle(change, notices, landing, few=count <= _MAX_BROADCAST_NOTICES)
+                _handle(change, notices, landing, batch_size, few=count <= _MAX_BROADCAST_NOTICES)
     return count
 
 
@@ -81,19 +81,20 @@ def _notices(messages: DataFrame) -> DataFrame:
     filepath = "IF(parsed.is_whole AND size(parsed.bodies) = 1, parsed.bodies[0].filepath, NULL)"
     return messages.withColumn("parsed", parsed).select(
         F.col("id").alias("message_id"),
+        "created_at",
         "msg_type",
         F.try_element_at(sources, F.col("msg_type")).alias("source"),
         F.expr(f"IF(schema_of_variant({filepath}) = 'STRING', string({filepath}), NULL) AS path"),
     )
 
 
-def _handle(change: Change, notices: DataFrame, landing: Landing, few: bool) -> None:
+def _handle(change: Change, notices: DataFrame, landing: Landing, batch_size: int, few: bool) -> None:
     """Load the newest delivery of each notice's file, and record the outcomes.
 
     A file is parsed once however many notices name it. Those are salted over many tasks, and the file's
     receipt is copied only to the salts that occur.
     """
-    salted = notices.withColumn("salt", F.pmod(F.hash("message_id"), F.lit(shuffle_partitions(change.spark))))
+    salted = notices.withColumn("salt", F.pmod(F.hash("message_id"), F.lit(shuffle_partitions(change.store.spark))))
     wanted = salted.select(*_FILE_KEY, "salt").distinct()
     listing = landing.without_content().union()
     if few:
@@ -101,10 +102,12 @@ def _handle(change: Change, notices: DataFrame, landing: Landing, few: bool) ->
     newest = first_per_key(listing, _FILE_KEY, [F.desc("modified_at"), F.desc("file_id")])
     with staged(wanted.join(newest, _FILE_KEY), "found") as found:
         named = landing.map(lambda source, files: with_keys(files, found.where(F.col("source") == source), ["file_id"]))
-        copies = found.join(inspect_deliveries(named).drop("path", "modified_at"), ["source", "file_id"], "left")
-        with staged(salted.join(copies, [*_FILE_KEY, "salt"], "left"), "receipts") as handled:
-            load(change, handled.where("status IS NOT NULL"), "message_id")
-            append_numbered(change, {QUEUE_OUTCOMES: _outcomes(handled)})
+        with staged(inspect_deliveries(named), "inspected") as inspected:
+            copies = found.join(receipts_of(inspected).drop("path", "modified_at"), ["source", "file_id"], "left")
+            in_order = with_rank(salted, "place", [], ["created_at", "message_id"])
+            batched = in_order.withColumn("batch", F.expr(f"place div {batch_size:d}"))
+            with staged(batched.join(copies, [*_FILE_KEY, "salt"], "left").hint("rebalance", "batch"), "receipts") as handled:
+                load(change, inspected, handled.where("status IS NOT NULL"), {QUEUE_OUTCOMES: _outcomes(handled)})
 
 
 def _outcomes(handled: DataFrame) -> DataFrame:
@@ -116,6 +119,7 @@ def _outcomes(handled: DataFrame) -> DataFrame:
     )
     return handled.withColumn("reason", reason).selectExpr(
         "message_id AS id",
+        "batch",
         "msg_type",
         "path AS filepath",
         "IF(reason IS NULL, 'DONE', 'FAILED') AS status",

@@ -1,13 +1,11 @@
 """Replaying a stored table through a streaming job, to build the job's tables from history."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.session import run_together
 from quotemill.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 
 WAVES = 3
@@ -24,22 +22,20 @@ class Replay:
         # The limits travel as text, since not every time survives the trip through Python.
         drawn = rows.select(arrival).orderBy(F.rand(0)).limit(WAVES * _DRAWS_PER_WAVE)
         values = drawn.selectExpr(f"CAST(sort_array(collect_list({arrival})) AS array<string>)").first()[0] or [None]
-        self._has_begun = [F.lit(True)]
-        for wave in range(1, WAVES):
-            limit = F.lit(values[len(values) * wave // WAVES]).cast(rows.schema[arrival].dataType)
-            self._has_begun.append(self._has_begun[-1] & (F.col(arrival) >= limit))
-        self._has_begun.append(F.lit(False))
+        limits = (F.lit(values[len(values) * wave // WAVES]).cast(rows.schema[arrival].dataType) for wave in range(1, WAVES))
+        wave = sum((F.col(arrival) >= limit).cast("int") for limit in limits)
+        rows.withColumn("wave", wave).write.options(**SMALL_ROW_GROUPS).partitionBy("wave").parquet(f"{self._folder.path}/held")
+        self._folder.make("released")
 
     def release(self, wave: int) -> None:
         """Put a wave's rows where the stream finds them."""
-        in_wave = self._has_begun[wave] & ~self._has_begun[wave + 1]
-        self._rows.where(in_wave).write.options(**SMALL_ROW_GROUPS).parquet(f"{self._folder.path}/{wave}")
+        if self._folder.exists(f"held/wave={wave}"):
+            self._folder.move(f"held/wave={wave}", f"released/{wave}")
 
     def stream(self) -> DataFrame:
-        """The released rows, about a wave per batch."""
-        files_per_wave = max(1, *(self._folder.count(f"{wave}/part-*") for wave in range(WAVES)))
-        reader = self.spark.readStream.schema(self._rows.schema)
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_wave).parquet(self._folder.path)
+        """The released rows."""
+        reader = self.spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self._folder.path}/released")
 
     def close(self) -> None:
         """Free the space that the waves take."""
@@ -47,10 +43,10 @@ class Replay:
 
 
 def replay_through(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
-    """Run ``start(*streams)`` over all waves: it stops before the last one, and is started again to finish."""
-    for waves in (range(WAVES - 1), [WAVES - 1]):
-        for wave in waves:
-            run_together(replays[0].spark, (partial(replay.release, wave) for replay in replays))
+    """Run ``start(*streams)`` over all waves: it stops after each, and is started again for the next."""
+    for wave in range(WAVES):
+        for replay in replays:
+            replay.release(wave)
         start(*(replay.stream() for replay in replays)).awaitTermination()
     for replay in replays:
         replay.close()

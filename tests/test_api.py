@@ -4,11 +4,14 @@ import datetime as dt
 
 import pytest
 
-from quotemill import plans
+from quotemill import plans, schemas
 from quotemill.api import get_statements
 from quotemill.gold import EXPECTED_COLUMNS
+from quotemill.jobs.silver import build_fundamentals
 from quotemill.plans.inputs import Inputs
-from tests.support import column, day, defined_result, rows
+from quotemill.session import small_frame
+from quotemill.sources import statements
+from tests.support import column, day, defined_result, deliveries, rows
 
 
 @pytest.fixture(scope="module")
@@ -72,12 +75,12 @@ def test_sql_parameters_are_only_data(inputs):
 
 
 def test_wide_statements_hide_periods_after_the_cutoff(inputs):
-    wide = get_statements(inputs.fundamentals, inputs.listed, "ZQXA", cutoff="2023-06-30")
+    wide = get_statements(inputs.fundamentals, inputs.statement_verdicts.limit(0), inputs.listed, "ZQXA", cutoff="2023-06-30")
     long = [row for row in defined_result(inputs.data_dir, "fundamentals_as_of").to_pylist() if row["ticker"] == "ZQXA"]
     assert wide.columns[2:] == sorted({str(row["period_date"]) for row in long}, reverse=True)
     lines = {(line.report_type, line.metric): line for line in wide.collect()}
     assert all(lines[row["report_type"], row["metric"]][str(row["period_date"])] == row["value"] for row in long)
-    assert len(get_statements(inputs.fundamentals, inputs.listed, "ZQXA").columns) > len(wide.columns)
+    assert len(get_statements(inputs.fundamentals, inputs.statement_verdicts.limit(0), inputs.listed, "ZQXA").columns) > len(wide.columns)
 
 
 @pytest.mark.parametrize(
@@ -86,4 +89,21 @@ def test_wide_statements_hide_periods_after_the_cutoff(inputs):
 )
 def test_wide_statements_reject_bad_arguments(inputs, arguments, message):
     with pytest.raises(ValueError, match=message):
-        get_statements(inputs.fundamentals, inputs.listed, *arguments)
+        get_statements(inputs.fundamentals, inputs.statement_verdicts.limit(0), inputs.listed, *arguments)
+
+
+def test_a_request_fails_on_a_corrupt_statement_but_not_on_an_absent_or_empty_one(spark, store):
+    # Made-up statements; the annual one is damaged on purpose.
+    files = deliveries(
+        spark,
+        schemas.STATEMENT_FILES,
+        ("fundamentals/A/income_quarterly.csv", ",2023-12-31\nTotalRevenue,5"),
+        ("fundamentals/A/balance_quarterly.csv", ",2023-12-31"),
+        ("fundamentals/A/income_annual.csv", ",2023-12-31\nTotalRevenue,5,6"),
+    )
+    build_fundamentals(store, statements.index_rows(statements.inspect(files)), files)
+    listed = small_frame(spark, [("A",)], "ticker string")
+    stored = store.read(schemas.SILVER_FUNDAMENTALS), store.read(schemas.UNREADABLE_STATEMENTS), listed
+    assert rows(get_statements(*stored, "A")) == [("income", "TotalRevenue", "5")]
+    with pytest.raises(statements.CorruptStatement, match="fundamentals/A/income_annual.csv"):
+        get_statements(*stored, "A", "annual")

@@ -12,6 +12,7 @@ from quotemill.plans.inputs import Inputs
 from quotemill.sources.landing import Landing
 from quotemill.sources.scan import stream_table
 from quotemill.storage.store import Change, Store
+from quotemill.streaming import prices
 from quotemill.streaming.ingest import start_folder_watch, start_ingestion
 from quotemill.streaming.queue import consume, start_queue_consumer
 from tests.support import assert_same_rows, column, defined_result, deliveries, frame, hour, rows
@@ -44,20 +45,48 @@ def test_a_scan_loads_new_and_edited_files_once(spark, store, tmp_path):
     assert rows(store.read(schemas.INGESTION_AUDIT), "load_no") == [(1,)] * 3 + [(2,)] * 2
 
 
-def test_a_load_that_dies_halfway_is_repeated_without_duplicates(spark, store, monkeypatch):
-    landing = Landing(deliveries(spark, schemas.PRICE_FILES, ("price_2024-01-02.csv", "Ticker\nA")))
+def test_files_without_content_are_audited_and_indexed(spark, store, tmp_path):
+    root = tmp_path / "odd name 100%"
+    for path in ("prices/price_2024-01-02.csv", "fundamentals/A B/income_annual.csv", "transcripts/É%_2024-01-02.pdf"):
+        deliver(root, path, "", at=100)
+    deliver(root, "transcripts/A B_2024-01-02.pdf", "some bytes", at=100)
+    assert [bronze.ingest_available(store, Landing.from_folder(spark, str(root))) for _ in range(2)] == [(4, 1, 3), (0, 0, 0)]
+    assert rows(store.read(schemas.BRONZE_TRANSCRIPTS), "ticker") == [("A B",), ("É%",)]
+
+
+def test_a_load_that_dies_halfway_is_repeated_and_streamed_without_duplicates(spark, store, tmp_path, monkeypatch):
+    landing = Landing(deliveries(spark, schemas.PRICE_FILES, ("price_2024-01-02.csv", "Ticker,Close\nA,-1")))
+    live = Store(spark, str(tmp_path / "live"))
+
+    def catch_up() -> None:
+        for start in (prices.start_quality_alerts, prices.start_feed_monitor, prices.start_silver_prices):
+            start(live, store.stream(schemas.BRONZE_PRICES)).awaitTermination()
+
     append = Change.append
 
-    def fail_at_the_audit(change, table, added):
+    def fail_at_the_audit(change, table, *added):
         if table is schemas.INGESTION_AUDIT:
             raise OSError("storage is away")
-        append(change, table, added)
+        append(change, table, *added)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Change, "append", fail_at_the_audit)
         bronze.ingest_available(store, landing)
+    catch_up()
+    assert live.read(schemas.LIVE_PRICES).isEmpty()
     assert bronze.ingest_available(store, landing).rows_loaded == 1
-    assert store.read(schemas.BRONZE_PRICES).count() == 1
+    catch_up()
+    assert store.read(schemas.BRONZE_PRICES).count() == prices.read_alerts(live).count() == 1
+    assert column(live.read(schemas.LIVE_FEED_HOURS), "rows_received") == [1]
+    assert column(live.read(schemas.LIVE_PRICES), "versions") == [1]
+
+
+def test_a_log_that_bronze_starts_from_reaches_the_live_jobs_once(spark, store, tmp_path, awkward_dir):
+    live = Store(spark, str(tmp_path / "live"))
+    for _ in range(2):
+        bronze.create_bronze(store, f"{awkward_dir}/raw_price_stream.parquet")
+        prices.start_feed_monitor(live, store.stream(schemas.BRONZE_PRICES)).awaitTermination()
+    assert_same_rows(live.read(schemas.LIVE_FEED_HOURS), defined_result(awkward_dir, "stream_feed_monitor"))
 
 
 def test_the_folder_watch_catches_up_sees_edits_and_resumes(spark, store, tmp_path):
@@ -94,7 +123,7 @@ def test_messages_are_taken_oldest_first_and_each_loads_its_file(spark, store):
     landing = Landing(deliveries(spark, schemas.PRICE_FILES, ("price_2024-01-02.csv", "Ticker\nA\nB")))
     notice = {"msg_type": "price_file", "payload": '{"filepath": "price_2024-01-02.csv"}', "status": "PENDING"}
     messages = frame(spark, schemas.QUEUE_MESSAGES, [{**notice, "id": n, "created_at": hour(-n)} for n in (1, 2, 3)])
-    assert [consume(store, messages, landing, batch_size=2) for _ in range(3)] == [2, 1, 0]
+    assert [consume(store, messages, landing, batch_size=2) for _ in range(2)] == [3, 0]
     outcomes = store.read(schemas.QUEUE_OUTCOMES)
     assert rows(outcomes, "id", "status", "load_no") == [(1, "DONE", 2), (2, "DONE", 1), (3, "DONE", 1)]
     assert None not in column(outcomes, "consumed_at")
@@ -137,5 +166,21 @@ def test_backfill_resumes_after_its_mark_and_skips_what_is_loaded(spark, store,
     bronze.ingest_available(store, inputs.landing.only("fundamental", "transcript"))
     ranges = ("2023-01-01", "2024-01-10"), ("2024-02-01", "2024-12-31"), ("2023-01-01", "2024-06-30")
     assert [bronze.backfill(store, inputs.archive, inputs.landing, *days) for days in ranges] == [True, True, False]
-    assert store.snapshot().mark(bronze.BACKFILL_MARK) == "2024-12-31"
+    assert store.mark(bronze.BACKFILL_MARK) == "2024-12-31"
     assert_same_rows(*(bronze.load_summary(loaded).drop("run_no") for loaded in (store, at_once)))
+
+
+@pytest.mark.parametrize("order", [("backfill", "scan", "backfill"), ("scan", "backfill", "scan")])
+def test_backfill_and_scan_give_the_same_lake_in_either_order(spark, store, awkward_dir, order):
+    inputs = Inputs(spark, awkward_dir)
+    for step in order:
+        if step == "scan":
+            bronze.ingest_available(store, inputs.landing)
+        else:
+            bronze.backfill(store, inputs.archive, inputs.landing, "2004-01-02", "2024-12-30")
+    summary = bronze.handover_summary(store, latest_prices(store.read(schemas.BRONZE_PRICES)))
+    assert_same_rows(summary, defined_result(awkward_dir, "backfill_handover"))
+    audit = store.read(schemas.INGESTION_AUDIT).drop("error_message", "logged_at", "load_no")
+    assert_same_rows(audit, defined_result(awkward_dir, "delivery_verdicts"))
+    for table, name in ((schemas.BRONZE_STATEMENTS, "fundamental"), (schemas.BRONZE_TRANSCRIPTS, "transcript")):
+        assert_same_rows(store.read(table).drop("load_no"), defined_result(awkward_dir, f"index_{name}_files"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import plans, schemas
+from quotemill.api import MarketQueries
 from quotemill.gold import EXPECTED_COLUMNS, Gold
 from quotemill.jobs import gold, health, merge, silver
 from quotemill.jobs.lake import Lake, StageFailed, landing_to_gold
@@ -77,6 +78,31 @@ def test_only_the_newest_pdf_is_extracted_and_scored(spark, reissued_pdfs):
     assert rows(scored, "ticker", "sentiment_polarity") == [("KEPT", -0.25), ("NEW", 0), ("REDONE", 1)]
 
 
+def test_unreadable_files_are_the_newest_with_a_problem(spark, tmp_path, reissued_pdfs):
+    # Made-up statements, most of them damaged on purpose.
+    files = [
+        ("EMPTY", "\n\r\n"),
+        ("HEADER", ",2023-12-31\n"),
+        ("MENDED", ",2023-12-31\nA,1,2"),
+        ("MENDED", ",2023-12-31\nA\nB,text"),
+        ("QUOTE", ',2023-12-31,"open'),
+        ("WIDE", ",2023-12-31\nA,1"),
+        ("WIDE", ",2023-12-31\nA,1,2"),
+    ]
+    records = [(n, f"fundamentals/{name}/income_annual.csv", hour(n), text) for n, (name, text) in enumerate(files)]
+    awkward.write_table(tmp_path, schemas.STATEMENT_FILES, records)
+    report = plans.layers.unreadable_files(spark, reissued_pdfs)
+    assert rows(report, "source", "file_id", "ticker", "market_date", "received_at", "problem") == [
+        ("fundamental", 0, "EMPTY", None, hour(0), "corrupt"),
+        ("fundamental", 1, "HEADER", day(-1), hour(1), "no_content"),
+        ("fundamental", 4, "QUOTE", day(-1), hour(4), "corrupt"),
+        ("fundamental", 6, "WIDE", day(-1), hour(6), "corrupt"),
+        ("transcript", 4, "SPOILT", day(0), hour(24 * 360), "corrupt"),
+        ("transcript", 6, "BLANK", day(0), hour(24 * 360), "no_content"),
+    ]
+    assert None not in column(report, "error_message")
+
+
 def test_a_stored_text_survives_a_broken_reissue(spark, reissued_pdfs):
     assert rows(plans.layers.store_transcript_text(spark, reissued_pdfs), "ticker", "text", "action") == [
         ("KEPT", "it was not good", "kept"),
@@ -155,6 +181,17 @@ def test_a_refresh_reaches_across_a_long_pause_and_leaves_the_distant_past_alone
     assert_same_rows(store.read(schemas.FACT_DAILY_PRICE), daily_returns(prices))
 
 
+def test_an_old_correction_of_one_ticker_leaves_the_past_of_the_others_alone(spark, store):
+    prices = closes(spark, OLD=range(1, 201), NEW=range(1, 201))
+    # A wrong return is planted in the distant past: recomputing that stretch would mend it.
+    planted = F.expr("IF(ticker = 'NEW' AND close = 60, 9D, daily_return)")
+    with store.change() as change:
+        change.replace(schemas.FACT_DAILY_PRICE, daily_returns(prices).withColumn("daily_return", planted))
+    corrections = prices.where("close = IF(ticker = 'OLD', 50, 200)").withColumn("close", F.col("close") * 2)
+    changes = merge.refresh_daily_returns(store, corrections)
+    assert rows(changes.where("ticker = 'NEW'"), "date") == [(day(194),), (day(198),), (day(199),)]
+
+
 def test_late_and_repeated_company_records_give_the_same_history(store, inputs):
     records = inputs.table(schemas.PROFILE_HISTORY)
     for arrived in ("report_date >= '2023-12-01'", "report_date < '2023-12-01'", "ticker = '007'"):
@@ -169,7 +206,7 @@ def test_the_whole_system_gives_the_same_lake_on_a_second_run(spark, tmp_path, i
     for _ in range(2):
         outcomes = landing_to_gold(lake, inputs.landing, inputs.lexicon, inputs.profiles, inputs.listed, price_log)
         assert [outcome[:2] for outcome in outcomes] == [("bronze", "OK"), ("silver", "OK"), ("gold", "OK")]
-        snapshots.append(Gold.stored(lake.gold.snapshot()))
+        snapshots.append({name: Gold.stored(lake.gold)[name].toArrow() for name in EXPECTED_COLUMNS})
     assert outcomes[0].detail.startswith("0 rows from 0 files")
     merged = defined_result(inputs.data_dir, "merge_silver_prices").drop(["action"])
     assert_same_rows(lake.silver.read(schemas.SILVER_PRICES), merged)
@@ -206,7 +243,7 @@ def test_the_run_stops_at_the_first_failed_stage(spark, tmp_path, inputs):
     with pytest.raises(StageFailed) as failure:
         landing_to_gold(lake, inputs.landing, inputs.lexicon.drop("polarity"), inputs.profiles, inputs.listed)
     assert [outcome.status for outcome in failure.value.outcomes] == ["OK", "FAILED", "SKIPPED"]
-    assert gold.verify_gold(lake.gold.snapshot()).failures == list(EXPECTED_COLUMNS)
+    assert gold.verify_gold(lake.gold).failures == list(EXPECTED_COLUMNS)
 
 
 def test_gold_needs_some_silver_but_not_all(spark, tmp_path, inputs):
@@ -219,11 +256,30 @@ def test_gold_needs_some_silver_but_not_all(spark, tmp_path, inputs):
     assert (status["dim_ticker"], status["fact_ar1_results"], report.failures) == ("OK", "EMPTY", [])
 
 
+def test_stored_gold_is_served_alone_and_only_the_wanted_partitions_are_read(spark, tmp_path, inputs):
+    lake = Lake.at(spark, str(tmp_path), "month")
+    silver.build_prices(lake.silver, closes(spark, A=[100 + n % 7 for n in range(100)], B=[5] * 100))
+    with pytest.raises(LookupError, match="has not been built"):
+        MarketQueries.open(spark, str(tmp_path / "gold")).get_daily_facts(day(95), day(99))
+    gold.build_gold(lake.gold, lake.silver, inputs.profiles, inputs.listed)
+    for file in (*tmp_path.glob("silver/**/*.parquet"), *tmp_path.glob("gold/*/period=2024-0[123]-01/*.parquet")):
+        file.write_text("damaged for the test, to show that it is not read")
+    files = sorted(tmp_path.rglob("*"))
+
+    queries = MarketQueries.open(spark, str(tmp_path / "gold"))
+    facts = queries.get_daily_facts(day(98), day(99), "A")
+    assert rows(facts, "date", "close", "momentum_20d") == [(day(98), 100, -0.009901), (day(99), 101, -0.009804)]
+    assert None not in column(facts, "beta_ar1") + column(facts, "annualized_vol_20d")
+    assert queries.get_daily_facts(day(95), day(99)).count() == 10
+    assert queries.get_risk_history("B", day(95), day(99)).count() == queries.get_daily_summary(day(95), day(99)).count()
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_verification_notices_a_column_that_the_files_lack(spark, store):
     older_layout = schemas.Table("dim_ticker", {"ticker": "string", "company_name": "string", "sector": "string"})
     with store.change() as change:
         change.replace(older_layout, closes(spark, A=[1]))
-    check = gold.verify_gold(store.snapshot()).checks[0]
+    check = gold.verify_gold(store).checks[0]
     assert check == ("dim_ticker", 1, "OK", "industry,valid_from,valid_to,is_current", False)
 
 

@@ -78,3 +78,25 @@ def test_only_needed_rows_and_columns_are_read(plan_of):
     assert "content" not in plan_of("list_transcripts")
     assert "GreaterThanOrEqual(date,2023-01-01)" in plan_of("market_period_kpis")
     assert "StringStartsWith(line,2024-01-16,ZQXA,)" in plan_of("price_lookup")
+
+
+@pytest.mark.parametrize("name", ["earnings_reaction", "earnings_event_study"])
+def test_calls_join_prices_on_both_ticker_and_day(plan_of, name):
+    assert re.search(r"Join \[ticker#\d+, (event_)?date#\d+\], \[_right_ticker#\d+, (event_)?date#\d+\]", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["market_beta", "momentum_quintile_returns", "earnings_event_study"])
+def test_what_is_needed_twice_is_read_from_its_stored_copy(plan_of, name):
+    assert "raw_price_stream" not in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["silver_coverage", "reconcile_price_archive"])
+def test_versions_are_chosen_once_and_other_scans_of_the_log_read_only_keys(plan_of, name):
+    plan = plan_of(name)
+    assert sorted("received_at" in line for line in plan.splitlines() if "raw_price_stream" in line)[-2:] == [False, True]
+    assert "price_archive" not in plan
+
+
+@pytest.mark.parametrize("name", ["dim_ticker", "sector_rotation"])
+def test_statements_are_checked_at_the_scan_when_only_their_tickers_are_wanted(plan_of, name):
+    assert not re.search(r"hashpartitioning\(file_id", plan_of(name))

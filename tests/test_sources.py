@@ -27,7 +27,7 @@ def test_one_bad_line_fails_its_file_and_no_other(spark):
     contents = ["Ticker,Close\nA,1\nB,halted", "Ticker\nA\nB,1", 'Ticker\nA\n"B', "Close\n1", "", "Ticker", "Ticker\nC"]
     files = deliveries(spark, schemas.PRICE_FILES, *(("price_2024-01-02.csv", content) for content in contents))
     inspected = price_files.inspect(files)
-    assert rows(inspected, "file_id", "ticker", "error_message") == [
+    assert rows(price_files.verdicts(inspected), "file_id", "ticker", "error_message") == [
         (1, "A", "data line 2 has a value that is not a number or is too large"),
         (2, "A", "data line 2 has more cells than the header"),
         (3, "A", "a quote is never closed"),

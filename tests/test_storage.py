@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.schemas import BRONZE_PRICES, CALL_LIBRARY, SILVER_PRICES
+from quotemill.storage.folders import Folder
 from quotemill.storage.scratch import materialize, scratch_folder, staged
-from quotemill.storage.store import ConcurrentChange, Store, period_for
+from quotemill.storage.store import ConcurrentChange, Store
 from tests.support import assert_same_rows, closes, day, frame, rows
 
 
@@ -18,29 +19,33 @@ def replace(store, prices, **options):
         change.replace(SILVER_PRICES, prices, **options)
 
 
-@pytest.mark.parametrize(("period", "partitions", "files_each"), [("day", 35, 1), ("month", 2, 1), ("year", 1, 3)])
-def test_partitioned_tables_read_back_intact(spark, tmp_path, period, partitions, files_each):
-    """Short periods are gathered into one file each; years are written without a shuffle, a file per task."""
+@pytest.mark.parametrize(("period", "partitions"), [("day", 35), ("month", 2), ("year", 1)])
+def test_tables_are_plain_parquet_with_a_file_per_period(spark, tmp_path, period, partitions):
     prices = closes(spark, **{"007": range(35)}).repartition(3)
     replace(Store(spark, str(tmp_path), period), prices)
     reopened = Store(spark, str(tmp_path))
-    assert len(list(tmp_path.glob("price/*/period=*"))) == partitions
+    assert len(list(tmp_path.glob("price/period=*/*.parquet"))) == partitions
     assert_same_rows(reopened.read(SILVER_PRICES), prices)
-    last_days = reopened.snapshot().read_between(SILVER_PRICES, day(34), day(99))
-    assert (rows(last_days, "date"), len(last_days.inputFiles())) == ([(day(34),)], files_each)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "price")).drop("period"), prices)
 
+    for file in sorted(tmp_path.glob("price/period=*/*.parquet"))[:-1]:
+        file.write_text("damaged for the test, to show that it is not read")
+    assert rows(reopened.read_between(SILVER_PRICES, day(34), day(99)), "date") == [(day(34),)]
 
-def test_upsert_rewrites_only_the_periods_it_touches(spark, store):
+
+def test_upsert_rewrites_only_the_periods_it_touches_and_deletes_nothing(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "month")
     replace(store, frame(spark, SILVER_PRICES, [{"date": day(number), "close": 1} for number in (0, 40, 41)]))
-    before = store.read(SILVER_PRICES)
+    files_before = set(store.read(SILVER_PRICES).inputFiles())
     with store.change() as change:
         change.upsert(
             SILVER_PRICES, frame(spark, SILVER_PRICES, [{"date": day(number), "close": 2} for number in (40, 70)])
         )
     after = store.read(SILVER_PRICES)
     assert rows(after, "date", "close") == [(day(0), 1), (day(40), 2), (day(41), 1), (day(70), 2)]
-    assert ["2024-01-01" in file for file in set(before.inputFiles()) & set(after.inputFiles())] == [True]
-    assert rows(before, "close") == [(1,)] * 3
+    assert ["2024-01-01" in file for file in files_before & set(after.inputFiles())] == [True]
+    (set_aside,) = tmp_path.glob("_changes/*/old/price/period=*")
+    assert rows(spark.read.parquet(str(set_aside)), "date", "close") == [(day(40), 1), (day(41), 1)]
 
 
 def test_a_failed_change_publishes_nothing(spark, store):
@@ -50,18 +55,45 @@ def test_a_failed_change_publishes_nothing(spark, store):
         change.set_mark("progress", 1)
         raise ZeroDivisionError
     assert rows(store.read(SILVER_PRICES), "ticker") == [("A",)]
-    assert store.snapshot().mark("progress") is None
-    assert len(store.superseded_folders(SILVER_PRICES)) == 1
+    assert store.mark("progress") is None
+
+
+@pytest.mark.parametrize("last_step", ["old/price", "price", "_marks/progress"])
+def test_renames_that_a_job_left_unfinished_are_finished_by_the_next(spark, store, monkeypatch, last_step):
+    replace(store, closes(spark, A=[1]))
+    move = Folder.move
 
+    def move_and_die(folder, source, target):
+        move(folder, source, target)
+        if folder is store.folder and target.split("/", 2 * target.startswith("_changes"))[-1] == last_step:
+            raise OSError("lost between two renames")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError), store.change() as change:
+        change.replace(SILVER_PRICES, closes(spark, B=[2]))
+        change.set_mark("progress", 1)
+        patch.setattr(Folder, "move", move_and_die)
+    with store.change() as change:
+        assert (rows(store.read(SILVER_PRICES), "ticker"), change.mark("progress")) == ([("B",)], 1)
+
+
+def test_of_two_changes_that_build_on_one_mark_the_second_is_refused(spark, store):
+    def advance(change, ticker):
+        change.set_mark("progress", (change.mark("progress") or 0) + 1)
+        change.append(BRONZE_PRICES, closes(spark, **{ticker: [1]}))
 
-def test_changes_conflict_only_on_the_same_table(spark, store):
-    with store.change() as slow:
-        slow.append(BRONZE_PRICES, closes(spark, A=[1]))
-        replace(store, closes(spark, B=[2]))
     with pytest.raises(ConcurrentChange), store.change() as slow:
-        slow.replace(SILVER_PRICES, closes(spark, C=[3]))
-        replace(store, closes(spark, D=[4]))
-    assert rows(store.read(BRONZE_PRICES), "ticker") + rows(store.read(SILVER_PRICES), "ticker") == [("A",), ("D",)]
+        advance(slow, "A")
+        with store.change() as fast:
+            advance(fast, "B")
+            replace(store, closes(spark, C=[2]))
+    assert rows(store.read(BRONZE_PRICES), "ticker") + rows(store.read(SILVER_PRICES), "ticker") == [("B",), ("C",)]
+
+
+def test_an_append_renames_one_folder_however_many_came_before(spark, store):
+    for close in (1, 1, 2):
+        with store.change() as change:
+            change.append(BRONZE_PRICES, closes(spark, A=[close]))
+    assert (rows(store.read(BRONZE_PRICES), "close"), len(change.entries)) == ([(1,), (1,), (2,)], 1)
 
 
 def test_no_rows_replace_a_table_unless_told_not_to(spark, store):
@@ -72,16 +104,6 @@ def test_no_rows_replace_a_table_unless_told_not_to(spark, store):
     assert store.read(SILVER_PRICES).count() == 0
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
-    for close in (1, 1, 2):
-        with store.change() as change:
-            change.append(BRONZE_PRICES, closes(spark, A=[close]))
-    with store.change() as change:
-        change.compact(BRONZE_PRICES)
-    compacted = store.read(BRONZE_PRICES)
-    assert (rows(compacted, "close"), len(compacted.inputFiles())) == ([(1,), (1,), (2,)], 1)
-
-
 def test_documents_are_stored_in_row_groups_that_fit_a_reader(spark, store):
     documents = spark.range(600, numPartitions=1).selectExpr(
         "array_join(transform(sequence(1, 1500), word -> md5(string(word))), ' ') AS text"
@@ -92,8 +114,7 @@ def test_documents_are_stored_in_row_groups_that_fit_a_reader(spark, store):
         assert pq.read_metadata(urlparse(table.inputFiles()[0]).path).row_group(0).num_rows < 300
 
 
-def test_periods_shorten_as_tables_grow(spark, tmp_path):
-    assert [period_for(size) for size in (0, 10**11, 10**14)] == ["year", "month", "day"]
+def test_an_unknown_period_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="period"):
         Store(spark, str(tmp_path), "week")
 

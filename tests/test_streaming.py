@@ -42,6 +42,13 @@ def test_a_late_correction_wins_and_an_older_version_never_does(store, feed):
     assert rows(store.read(schemas.LIVE_PRICES), "id", "close", "versions") == [(2, None, 3)]
 
 
+def test_a_one_row_correction_rewrites_one_day(store, feed):
+    receive(prices.start_silver_prices, store, feed, *(quote(n, 99, 5) | {"date": day(n)} for n in range(3)))
+    before = set(store.read(schemas.LIVE_PRICES).inputFiles())
+    receive(prices.start_silver_prices, store, feed, quote(9, 100, 6))
+    assert ["period=2024-01-01" in file for file in set(store.read(schemas.LIVE_PRICES).inputFiles()) - before] == [True]
+
+
 def test_a_batch_replayed_after_a_crash_counts_once(store, feed, monkeypatch):
     publish = store._publish
 
@@ -122,5 +129,5 @@ def test_a_replay_brings_each_row_once_in_several_batches_across_a_restart(spark
         return collecting.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
 
     replay_through(start, Replay(spark.range(100), "id"))
-    assert [len(batches) for batches in runs] == [2, 1]
+    assert [len(batches) for batches in runs] == [1, 1, 1]
     assert sorted(row for batches in runs for batch in batches for row in batch) == rows(spark.range(100))
