@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import digest, doc_id, once_per_worker, per_block, text_bytes, with_sum_before
+from quotemill.llm.frames import digest, doc_id, once_per_worker, per_block, text_bytes
 from quotemill.llm.kernels.arrays import to_lists, to_structs
 from quotemill.llm.kernels.matching import ShardSearch
 from quotemill.llm.kernels.text import AT_PUNCTUATION, Words, blocks
+from quotemill.operators.ranks import with_sum_before
 from quotemill.session import shuffle_partitions
 
 DEFAULT_WINDOW = 10

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import digest, doc_id, saved, text_bytes, total, whole_text, with_sum_before
-from quotemill.operators.keys import look_up, with_slice
+from quotemill.llm.frames import digest, doc_id, saved, text_bytes, total, whole_text
+from quotemill.operators.keys import look_up
+from quotemill.operators.ranks import with_rank, with_sum_before
 from quotemill.session import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,10 +40,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def cycling_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the values of ``cycle`` in turn, for the sources by code point and null last."""
-    sources = sizes.select("source").distinct().withColumns({"all": F.lit(0), "is_null": F.isnull("source")})
-    order = ["is_null", "source"]
-    sliced = saved(with_slice(saved(sources, "sources"), ["all"], order), "source-slices")
-    ranked = with_sum_before(sliced, "rank", F.lit(1), [], F.col("slice"), order)
+    sources = saved(sizes.select("source").distinct().withColumn("is_null", F.isnull("source")), "sources")
+    ranked = with_rank(sources, "rank", [], ["is_null", "source"])
     weights = F.lit([float(weight) for weight in cycle])
     return ranked.select("source", F.get(weights, (F.col("rank") % len(cycle)).cast("int")).alias("weight"))
 

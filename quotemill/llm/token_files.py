@@ -14,11 +14,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import doc_id, once_per_worker, text_bytes, with_sum_before, write_table
+from quotemill.llm.frames import doc_id, once_per_worker, text_bytes, write_table
 from quotemill.llm.kernels import files
 from quotemill.llm.kernels.text import BLOCK_BYTES, blocks, to_binaries
 from quotemill.llm.kernels.token_file import TokenFile, TokenFileWriter
 from quotemill.llm.kernels.tokenizing import JsonTokenizer, read_vocabulary
+from quotemill.operators.ranks import with_sum_before
 from quotemill.session import shuffle_partitions
 from quotemill.storage.folders import Folder
 
