@@ -88,7 +88,9 @@ def block_bounds(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
     return pairwise([*np.flatnonzero(run_heads(starts[:-1] // even_size)).tolist(), len(texts)])
 
 
-def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Batches cut by the bytes of a column, so that a task's memory does not depend on the batch size."""
     for batch in batches:
         for start, end in block_bounds(batch[column], size):

@@ -146,7 +146,9 @@ def look_up(trie: Trie, trigrams: list[np.ndarray], unigrams: Unigrams, layout:
     return [*values[pair_of].T, trie.values(2, trie.children(2, pairs[pair_of], third), [_NONE])[:, 0]]
 
 
-def log_probabilities(tokens: np.ndarray, counts: np.ndarray, values: list[np.ndarray], unigrams: Unigrams) -> np.ndarray:
+def log_probabilities(
+    tokens: np.ndarray, counts: np.ndarray, values: list[np.ndarray], unigrams: Unigrams
+) -> np.ndarray:
     """The log10 probability of each token, from its count and what ``look_up`` gave for the trigram around it."""
     seen_bigram, left_share, own_share = (_DECODED[codes] for codes in values)
     context = np.append(unigrams.counts[BOUNDARY], counts[:-1])

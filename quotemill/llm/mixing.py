@@ -79,9 +79,10 @@ def schedule(sizes: DataFrame, targets: DataFrame, block_words: int = 2048, seed
     sources = _numbered_blocks(targets, block_words)
     slots = _slots(sources)
     stream_end = "least(start + size, words)"
+    first_block, last_block = (F.expr(f"{word} div {block_words}") for word in ("start", f"({stream_end} - 1)"))
     pieces = (
         _streams(sizes, sources, seed)
-        .withColumn("block", F.expr(f"explode(sequence(start div {block_words}, ({stream_end} - 1) div {block_words}))"))
+        .withColumn("block", F.explode(F.sequence(first_block, last_block)))
         .withColumn("piece_start", F.expr(f"greatest(start, block * {block_words})"))
     )
     return pieces.join(slots, ["first_point", "block"]).selectExpr(

@@ -3,6 +3,8 @@
 ``data_dir`` holds ``documents.parquet`` and, where they are needed, ``labels.parquet`` and ``benchmark.parquet``.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from quotemill.llm import (
 from quotemill.sources.scan import table_path
 from quotemill.storage.scratch import scratch_folder
 
+PARAGRAPH_END = re.compile(r"\n\s*")
 COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -37,8 +40,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and how they fall to its paragraphs."""
-    paragraphs = token_counts.sections_after(r"\n\s*", "paragraph")
-    return token_counts.attribute_tokens(table(spark, data_dir), paragraphs, COUNTING_TOKENIZER)
+    return token_counts.attribute_tokens(table(spark, data_dir), PARAGRAPH_END, COUNTING_TOKENIZER)
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> quality.RuleEnsemble:

@@ -34,7 +34,8 @@ def candidates(docs: DataFrame, repository: Column | str, owner: Column | str) -
     # A generator keeps the optimizer from copying the searches into each expression that uses them.
     searched = docs.select(*keys, *holders, whole_text()).withColumn("matches", F.explode(F.array(matches)))
     described = [_described(F.col("matches")[kind], kind, *pattern) for kind, pattern in enumerate(patterns)]
-    return saved(searched.select("row", "doc_id", "repository", "owner", F.concat(*described).alias("found")), "secrets")
+    found = F.concat(*described).alias("found")
+    return saved(searched.select("row", "doc_id", "repository", "owner", found), "secrets")
 
 
 def ownership(found: DataFrame, min_example_owners: int = 3, min_example_repositories: int = 5) -> DataFrame:

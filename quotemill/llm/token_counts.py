@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import doc_id, once_per_worker, per_block, whole_text
+from quotemill.llm.frames import doc_id, once_per_worker, per_block, text_bytes
 from quotemill.llm.kernels.arrays import offsets_of, owners, ranges, row_sums, to_lists, to_structs
 from quotemill.llm.kernels.tokenizing import read_vocabulary, tokenizer_class
 
@@ -30,10 +30,13 @@ _COUNTS = """n_tokens long, n_outside long,
     sections array<struct<name string, start long, end long, tokens double, n_crossing long>>"""
 
 
-def attribute_tokens(docs: DataFrame, sections: Column, tokenizer_path: str, rule: str = "middle") -> DataFrame:
+def attribute_tokens(
+    docs: DataFrame, sections: Column | re.Pattern, tokenizer_path: str, rule: str = "middle"
+) -> DataFrame:
     """Count each whole text's tokens, and allocate them to its ``sections`` by one of the ``RULES``.
 
-    ``sections`` is an array of (name, start, end) in code points, from 0 and without the end. Returns ``doc_id``,
+    ``sections`` is an array of (name, start, end) in code points, from 0 and without the end. Or it is a pattern,
+    and then nameless sections tile the text, each ending with a match or with the text. Returns ``doc_id``,
     ``n_tokens``, ``n_outside`` (those that touch no section) and the ``sections`` with their ``tokens`` and
     ``n_crossing`` (tokens that lie partly inside). Sections that tile a text add up to ``n_tokens``.
 
@@ -43,10 +46,12 @@ def attribute_tokens(docs: DataFrame, sections: Column, tokenizer_path: str, rul
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}, not {rule!r}")
     deciding_span = RULES[rule]
+    separator, given = (sections, []) if isinstance(sections, re.Pattern) else (None, [sections.cast(_SECTIONS)])
     tokenizer = once_per_worker(docs.sparkSession, tokenizer_class(tokenizer_path), read_vocabulary(tokenizer_path))
 
-    def attribute(texts: pa.Array, sections: pa.Array) -> pa.Array:
-        texts = _decoded(texts)
+    def attribute(texts: pa.Array, sections: pa.Array | None = None) -> pa.Array:
+        texts = [text.decode(errors="replace") for text in texts.to_pylist()]
+        sections = _tiled(texts, separator) if separator else sections
         lengths = np.array([len(text) for text in texts])
         spans = [tokenizer().spans(text) for text in texts]
         # All texts of the block lie on one axis, a place apart, so that one join serves them all.
@@ -65,40 +70,35 @@ def attribute_tokens(docs: DataFrame, sections: Column, tokenizer_path: str, rul
         crosses = (starts[token] < lower[section]) | (ends[token] > upper[section])
         pairs = np.searchsorted(section, np.arange(len(text) + 1))
         counted = to_structs(
-            name=names, start=bounds[0], end=bounds[1], tokens=row_sums(shares, pairs), n_crossing=row_sums(crosses, pairs)
+            name=names,
+            start=bounds[0],
+            end=bounds[1],
+            tokens=row_sums(shares, pairs),
+            n_crossing=row_sums(crosses, pairs),
         )
         outside = row_sums(np.bincount(token, minlength=len(starts)) == 0, offsets_of(n_tokens))
         return to_structs(n_tokens=n_tokens, n_outside=outside, sections=to_lists(counted, offsets_of(n_sections)))
 
-    counts = per_block(attribute, _COUNTS, size=1 << 19)(whole_text(), sections.cast(_SECTIONS))
+    counts = per_block(attribute, _COUNTS, size=1 << 19)(text_bytes(), *given)
     return docs.select(doc_id(), counts.alias("counts")).select("doc_id", "counts.*")
 
 
-def sections_after(separator: str, name: str) -> Column:
-    """Sections that tile a row's ``text``, each ending with a match of a Python regular expression or with the text."""
-    pattern = re.compile(separator)
-
-    def cut(texts: pa.Array) -> pa.Array:
-        borders = [sorted({0, len(text), *(found.end() for found in pattern.finditer(text))}) for text in _decoded(texts)]
-        starts, ends = np.array([pair for each in borders for pair in pairwise(each)], np.int64).reshape(-1, 2).T
-        sections = to_structs(name=pa.repeat(name, len(starts)), start=starts, end=ends)
-        return to_lists(sections, offsets_of([len(each) - 1 for each in borders]))
-
-    return per_block(cut, _SECTIONS)(whole_text())
-
-
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n\n") -> DataFrame:
     """``doc_id``, a ``text`` made of some columns, and ``sections`` that say where each lies. Null is empty."""
     values = [F.coalesce(F.col(field).cast("string"), F.lit("")) for field in fields]
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), (start + F.length(value)).alias("end")))
-        start = start + F.length(value) + len(separator)
+        end = start + F.length(value)
+        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        start = end + len(separator)
     return rows.select(doc_id(), F.concat_ws(separator, *values).alias("text"), F.array(*sections).alias("sections"))
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+def _tiled(texts: list[str], separator: re.Pattern) -> pa.Array:
+    borders = [sorted({0, len(text), *(found.end() for found in separator.finditer(text))}) for text in texts]
+    starts, ends = np.array([pair for each in borders for pair in pairwise(each)], np.int64).reshape(-1, 2).T
+    sections = to_structs(name=pa.nulls(len(starts), pa.string()), start=starts, end=ends)
+    return to_lists(sections, offsets_of([len(each) - 1 for each in borders]))
 
 
 def _interval_join(lower: np.ndarray, upper: np.ndarray, starts: np.ndarray, ends: np.ndarray):

@@ -70,7 +70,8 @@ def test_hits_and_removal_in_one_lot_or_many(spark, lot_bytes):
 
 def test_all_maximal_matches_and_the_longest_of_each_item(spark):
     draw = random.Random(3)
-    records, items = ([(n, " ".join(draw.choices("abc", k=draw.randrange(4, 40)))) for n in range(12)] for _ in range(2))
+    texts = [" ".join(draw.choices("abc", k=draw.randrange(4, 40))) for _ in range(24)]
+    records, items = list(enumerate(texts[:12])), list(enumerate(texts[12:]))
     items += [(20, f"z {records[0][1]} z"), (21, "y z y z")]
     expected = set()
     for doc_id, words in ((doc_id, text.split()) for doc_id, text in records):

@@ -17,7 +17,8 @@ END = " "
 
 class PlainModel:
     def __init__(self, records):
-        self.counts = Counter(gram[skip:] for _, text in records for gram in self.grams(text) for skip in range(len(gram)))
+        grams = (gram for _, text in records for gram in self.grams(text))
+        self.counts = Counter(gram[skip:] for gram in grams for skip in range(len(gram)))
         unigrams = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.n_tokens, self.distinct = sum(unigrams), len(unigrams)
 

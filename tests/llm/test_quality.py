@@ -23,7 +23,8 @@ def labels(spark, pairs):
 
 def test_statistics_by_hand(spark):
     docs = documents(spark, [(1, "A b a b,\n#é 1 a b"), (2, None), (3, "")])
-    found = {row["doc_id"]: row["measured"] for row in listed(docs.select("doc_id", text_statistics().alias("measured")))}
+    measured = listed(docs.select("doc_id", text_statistics().alias("measured")))
+    found = {row["doc_id"]: row["measured"] for row in measured}
     shares = {"upper": 1, "digit": 1, "space": 7, "stop": 1, "symbol": 1, "non_ascii": 2}
     assert found[1] == pytest.approx({
         **{f"{name}_share": count / 18 for name, count in shares.items()},

@@ -31,7 +31,8 @@ def test_positions_of_all_matches_in_random_and_odd_texts(spark):
     pieces = ["token", "PassWord", "API_key", "ſecret", *"=:\"' \n😀é", ": ", "abc", "AKIA", "Q7W8E9R0", "0f1e2d3c4b5a"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=120)) for _ in range(200)]
-    texts += ["token: token: abcdefg", "AKIA" + "7" * 15, "a" * 23, "a" * 24, f"{prose(1, 9)} secret=k3y{'f' * 30} " * 3000]
+    texts += ["token: token: abcdefg", "AKIA" + "7" * 15, "a" * 23, "a" * 24]
+    texts.append(f"{prose(1, 9)} secret=k3y{'f' * 30} " * 3000)
     records = with_odd_rows(texts)
     result = find_secrets(documents(spark, records))
     found = Counter(

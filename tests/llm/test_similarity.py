@@ -20,7 +20,7 @@ def shingles(text: str | None, size: int) -> frozenset:
 
 def all_links(records, rule: Similarity) -> dict[tuple[int, int], Fraction]:
     sets = sorted(((doc_id, shingles(text, rule.shingle_words)) for doc_id, text in records if doc_id is not None))
-    overlaps = ((a, b, len(first & second), len(first) + len(second)) for (a, first), (b, second) in combinations(sets, 2))
+    overlaps = ((a, b, len(of_a & of_b), len(of_a) + len(of_b)) for (a, of_a), (b, of_b) in combinations(sets, 2))
     indexes = (((a, b), Fraction(common, both - common)) for a, b, common, both in overlaps if common)
     return {pair: index for pair, index in indexes if index >= rule.ratio}
 

@@ -1,12 +1,14 @@
 """Token attribution, against testing every token with every section."""
 
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotemill.llm import queries
 from quotemill.llm.kernels.tokenizing import read_vocabulary
-from quotemill.llm.token_counts import RULES, attribute_tokens, join_fields, sections_after
+from quotemill.llm.token_counts import RULES, attribute_tokens, join_fields
 from quotemill.session import small_frame
 from tests.llm.corpus import documents, listed, sample_documents, with_odd_rows
 from tests.support import data_dir
@@ -33,12 +35,14 @@ def by_testing(spans: list, rule: str) -> dict:
     return {
         "n_tokens": len(spans),
         "n_outside": sum(all(True not in flags for flags in token) for token in zip(*inside)),
-        "tokens": pytest.approx([sum(sum(at in s for at in places) / len(places) for places in chosen) for s in sections]),
+        "tokens": pytest.approx([sum(fmean(at in part for at in places) for places in chosen) for part in sections]),
         "n_crossing": [flags.count({True, False}) for flags in inside],
     }
 
 
-@pytest.mark.parametrize("rule, name", [*((rule, "byte_bpe_50k.tiktoken") for rule in RULES), ("last", "word_bpe_49k.json")])
+@pytest.mark.parametrize(
+    "rule, name", [*((rule, "byte_bpe_50k.tiktoken") for rule in RULES), ("last", "word_bpe_49k.json")]
+)
 def test_each_rule_on_overlapping_and_odd_sections(spark, spans_of, rule, name):
     sections = F.array(*(F.struct(F.lit("part"), *(F.lit(at).cast("long") for at in bounds)) for bounds in BOUNDS))
     result, texts = listed(attribute_tokens(documents(spark, RECORDS), sections, name, rule)), dict(RECORDS)
@@ -47,7 +51,8 @@ def test_each_rule_on_overlapping_and_odd_sections(spark, spans_of, rule, name):
     for row in result:
         text, counted = texts[row.pop("doc_id")], row.pop("sections")
         spans = words.encode(text or "").offsets if name.endswith(".json") else spans_of(text)
-        assert row | {key: [part[key] for part in counted] for key in ("tokens", "n_crossing")} == by_testing(spans, rule)
+        by_section = {key: [part[key] for part in counted] for key in ("tokens", "n_crossing")}
+        assert row | by_section == by_testing(spans, rule)
 
 
 def test_a_token_across_two_fields_is_counted_once(spark):
@@ -60,9 +65,11 @@ def test_a_token_across_two_fields_is_counted_once(spark):
 
 def test_no_sections_no_documents_and_an_unknown_rule(spark):
     name, docs = "byte_bpe_50k.tiktoken", documents(spark, [(1, "two words")])
-    assert listed(attribute_tokens(docs, F.lit(None), name)) == [{"doc_id": 1, "n_tokens": 2, "n_outside": 2, "sections": []}]
-    assert listed(attribute_tokens(documents(spark, []), sections_after("\n", "line"), name)) == []
-    assert listed(attribute_tokens(documents(spark, [(1, None)]), sections_after("\n", "line"), name))[0]["sections"] == []
+    (row,) = listed(attribute_tokens(docs, F.lit(None), name))
+    assert row == {"doc_id": 1, "n_tokens": 2, "n_outside": 2, "sections": []}
+    assert listed(attribute_tokens(documents(spark, []), queries.PARAGRAPH_END, name)) == []
+    (row,) = listed(attribute_tokens(documents(spark, [(1, None)]), queries.PARAGRAPH_END, name))
+    assert row == {"doc_id": 1, "n_tokens": 0, "n_outside": 0, "sections": []}
     with pytest.raises(ValueError, match="rule must be"):
         attribute_tokens(docs, F.lit(None), name, "nearest")
 

@@ -77,9 +77,11 @@ def test_no_documents_and_no_second_write(spark, tmp_path):
 
 
 def test_only_empty_texts(spark):
-    assert rows(queries.written_token_ids(documents(spark, [(2, None), (1, "")])), "start", "n_tokens") == [(0, 1), (1, 1)]
+    stored = queries.written_token_ids(documents(spark, [(2, None), (1, "")]))
+    assert rows(stored, "start", "n_tokens") == [(0, 1), (1, 1)]
 
 
 def test_the_report_on_the_sample_tables(spark):
-    expected = [(*place, zlib.crc32(ids)) for *place, ids in encoded("word_bpe_49k.json", sample_documents("sf0.01"), 1)]
+    stored = encoded("word_bpe_49k.json", sample_documents("sf0.01"), 1)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in stored]
     assert rows(queries.packed_token_ids(spark, data_dir("sf0.01"))) == expected
