@@ -173,7 +173,8 @@ def get_statements(
     figures = fundamentals.fundamentals_as_of(statements.where(F.col("ticker") == ticker), chosen, freq, cutoff)
     if chosen.isEmpty():
         raise ValueError(f"ticker {ticker!r} not found in the ticker list")
-    requested = (F.col("ticker") == ticker) & (F.col("freq") == freq) & F.col("report_type").isin(*fundamentals.REPORT_TYPES)
+    is_statement = F.col("report_type").isin(*fundamentals.REPORT_TYPES)
+    requested = (F.col("ticker") == ticker) & (F.col("freq") == freq) & is_statement
     if corrupt := unreadable.where(requested).where("problem = 'corrupt'").orderBy("path").first():
         raise CorruptStatement(f"{corrupt.path} is corrupt: {corrupt.error_message}")
     wide = figures.groupBy("report_type", "metric").pivot("period_date").agg(F.first("value"))

@@ -62,7 +62,9 @@ def refresh_daily_returns(gold: Store, new_prices: DataFrame) -> DataFrame:
             .selectExpr("* EXCEPT (new)", *(f"IF(new IS NULL, old.{c}, new.{c}) AS {c}" for c in QUOTE_COLUMNS))
         )
         # What looks back cannot have changed before the first new price, and its own past may not have been read.
-        looking_back = {name: F.expr(f"IF(date < earliest, old.{name}, {name})") for name in ("prev_close", "daily_return")}
+        looking_back = {
+            name: F.expr(f"IF(date < earliest, old.{name}, {name})") for name in ("prev_close", "daily_return")
+        }
         changed = materialize(with_returns(days).withColumns(looking_back).where(_differs(_FACT_VALUES)), "changed")
         change.upsert(FACT_DAILY_PRICE, changed)
     return changed.where(_differs(_REPORTED_VALUES)).selectExpr(

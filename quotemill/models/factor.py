@@ -36,7 +36,7 @@ def leading_factor(returns: DataFrame, min_returns: int = 60, vectors_per_pass:
 
 
 def _leading_eigenpair(series: SeriesTable, vectors_per_pass: int) -> tuple[float, np.ndarray]:
-    """Block Lanczos: each pass widens the basis by the last product. It is exact at the latest once it spans all days."""
+    """Block Lanczos: each pass widens the basis by the last product. Once that spans all days, it is exact."""
     days = len(series.axis)
     basis = products = np.empty((days, 0))
     product = np.random.default_rng(0).normal(size=(days, vectors_per_pass))

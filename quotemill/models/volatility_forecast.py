@@ -93,5 +93,8 @@ def forecast_errors(forecasts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     errors = {"model_error": "forecast_vol", "trailing_error": "trailing_vol"}
     return forecasts.select(
         F.count("*").alias("forecasts"),
-        *(F.percentile_approx(F.abs(F.col(of) - F.col("realized_vol")), 0.5, accuracy).alias(n) for n, of in errors.items()),
+        *(
+            F.expr(f"percentile_approx(abs({estimate} - realized_vol), 0.5, {accuracy:d}) AS {name}")
+            for name, estimate in errors.items()
+        ),
     )

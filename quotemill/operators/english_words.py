@@ -81,7 +81,8 @@ NOUNS = {
     (-0.4, 0.45): """
         burden complaint concern confusion deficit difficulty disruption error headwind impairment loss mistake
         obstacle outage pressure problem shortage shortfall slowdown uncertainty""",
-    (-0.55, 0.6): "anxiety breach defect deterioration downturn failure flaw lawsuit layoff pain setback trouble weakness",
+    (-0.55, 0.6): """
+        anxiety breach defect deterioration downturn failure flaw lawsuit layoff pain setback trouble weakness""",
     (-0.75, 0.75): "anger bankruptcy chaos crisis despair disappointment fraud frustration mess misery panic scandal",
     (-0.9, 0.9): "catastrophe debacle disaster disgrace fiasco horror nightmare tragedy",
 }
@@ -92,7 +93,9 @@ INTENSIFIERS = {
     0.5: "fewer marginally mildly minor slight slightly smaller",
     0.75: "fairly moderately rather relatively somewhat",
     1.25: "bigger greater larger much particularly quite really significant significantly so too truly very",
-    1.6: "absolutely completely deeply exceptionally extremely highly huge incredibly massive totally unusually utterly",
+    1.6: """
+        absolutely completely deeply exceptionally extremely highly huge incredibly massive totally unusually
+        utterly""",
 }
 NEGATORS = "barely cannot hardly neither never no nobody none nor not nothing rarely scarcely seldom without"
 

@@ -77,7 +77,9 @@ def incremental_backfill(
     return bronze.load_summary(store)
 
 
-def backfill_handover(spark: SparkSession, data_dir: str, start: str = "2004-01-02", end: str = "2024-12-30") -> DataFrame:
+def backfill_handover(
+    spark: SparkSession, data_dir: str, start: str = "2004-01-02", end: str = "2024-12-30"
+) -> DataFrame:
     """Start a lake from the archive and then from the landing zone, build Silver's prices, and account for both."""
     inputs, loaded, cleaned = Inputs(spark, data_dir), Store.scratch(spark, "bronze"), Store.scratch(spark, "silver")
     bronze.backfill(loaded, inputs.archive, inputs.landing, start, end)

@@ -34,14 +34,16 @@ def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily market totals, with corrections in place of what they corrected in earlier batches."""
     inputs = Inputs(spark, data_dir)
     store = Store.scratch(spark, "gold")
-    replay_through(partial(prices.start_market_summary, store), Replay(inputs.price_log.select(*_CLOSES), "received_at"))
+    history = Replay(inputs.price_log.select(*_CLOSES), "received_at")
+    replay_through(partial(prices.start_market_summary, store), history)
     return store.read(schemas.LIVE_MARKET_SUMMARY)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many rows arrived and how many were late or unusable."""
     store = Store.scratch(spark, "silver")
-    prices.start_feed_monitor(store, stream_table(spark, data_dir, schemas.PRICE_LOG).select(*_CLOSES)).awaitTermination()
+    received = stream_table(spark, data_dir, schemas.PRICE_LOG).select(*_CLOSES)
+    prices.start_feed_monitor(store, received).awaitTermination()
     return store.read(schemas.LIVE_FEED_HOURS)
 
 

@@ -106,7 +106,8 @@ def _handle(change: Change, notices: DataFrame, landing: Landing, batch_size: in
             copies = found.join(receipts_of(inspected).drop("path", "modified_at"), ["source", "file_id"], "left")
             in_order = with_rank(salted, "place", [], ["created_at", "message_id"])
             batched = in_order.withColumn("batch", F.expr(f"place div {batch_size:d}"))
-            with staged(batched.join(copies, [*_FILE_KEY, "salt"], "left").hint("rebalance", "batch"), "receipts") as handled:
+            receipts = batched.join(copies, [*_FILE_KEY, "salt"], "left").hint("rebalance", "batch")
+            with staged(receipts, "receipts") as handled:
                 load(change, inspected, handled.where("status IS NOT NULL"), {QUEUE_OUTCOMES: _outcomes(handled)})
 
 

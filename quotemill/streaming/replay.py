@@ -22,9 +22,11 @@ class Replay:
         # The limits travel as text, since not every time survives the trip through Python.
         drawn = rows.select(arrival).orderBy(F.rand(0)).limit(WAVES * _DRAWS_PER_WAVE)
         values = drawn.selectExpr(f"CAST(sort_array(collect_list({arrival})) AS array<string>)").first()[0] or [None]
-        limits = (F.lit(values[len(values) * wave // WAVES]).cast(rows.schema[arrival].dataType) for wave in range(1, WAVES))
+        kind = rows.schema[arrival].dataType
+        limits = (F.lit(values[len(values) * wave // WAVES]).cast(kind) for wave in range(1, WAVES))
         wave = sum((F.col(arrival) >= limit).cast("int") for limit in limits)
-        rows.withColumn("wave", wave).write.options(**SMALL_ROW_GROUPS).partitionBy("wave").parquet(f"{self._folder.path}/held")
+        writer = rows.withColumn("wave", wave).write.options(**SMALL_ROW_GROUPS)
+        writer.partitionBy("wave").parquet(f"{self._folder.path}/held")
         self._folder.make("released")
 
     def release(self, wave: int) -> None:

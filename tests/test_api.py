@@ -75,12 +75,13 @@ def test_sql_parameters_are_only_data(inputs):
 
 
 def test_wide_statements_hide_periods_after_the_cutoff(inputs):
-    wide = get_statements(inputs.fundamentals, inputs.statement_verdicts.limit(0), inputs.listed, "ZQXA", cutoff="2023-06-30")
+    tables = inputs.fundamentals, inputs.statement_verdicts.limit(0), inputs.listed
+    wide = get_statements(*tables, "ZQXA", cutoff="2023-06-30")
     long = [row for row in defined_result(inputs.data_dir, "fundamentals_as_of").to_pylist() if row["ticker"] == "ZQXA"]
     assert wide.columns[2:] == sorted({str(row["period_date"]) for row in long}, reverse=True)
     lines = {(line.report_type, line.metric): line for line in wide.collect()}
     assert all(lines[row["report_type"], row["metric"]][str(row["period_date"])] == row["value"] for row in long)
-    assert len(get_statements(inputs.fundamentals, inputs.statement_verdicts.limit(0), inputs.listed, "ZQXA").columns) > len(wide.columns)
+    assert len(get_statements(*tables, "ZQXA").columns) > len(wide.columns)
 
 
 @pytest.mark.parametrize(

@@ -66,7 +66,8 @@ SENTENCES = {
 def test_the_signs_of_varied_sentences(spark):
     expected = {line.strip(): sign for sign, lines in SENTENCES.items() for line in lines.strip().splitlines()}
     takes = [(text, day(0), number, text) for number, text in enumerate(expected)]
-    scores = english.score_english(small_frame(spark, takes, "ticker string, event_date date, call_id long, text string"))
+    takes = small_frame(spark, takes, "ticker string, event_date date, call_id long, text string")
+    scores = english.score_english(takes)
     assert len(expected) >= 50
     assert {text: (score > 0) - (score < 0) for text, score in rows(scores, "ticker", "sentiment_polarity")} == expected
 

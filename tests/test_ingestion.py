@@ -50,7 +50,8 @@ def test_files_without_content_are_audited_and_indexed(spark, store, tmp_path):
     for path in ("prices/price_2024-01-02.csv", "fundamentals/A B/income_annual.csv", "transcripts/É%_2024-01-02.pdf"):
         deliver(root, path, "", at=100)
     deliver(root, "transcripts/A B_2024-01-02.pdf", "some bytes", at=100)
-    assert [bronze.ingest_available(store, Landing.from_folder(spark, str(root))) for _ in range(2)] == [(4, 1, 3), (0, 0, 0)]
+    scans = [bronze.ingest_available(store, Landing.from_folder(spark, str(root))) for _ in range(2)]
+    assert scans == [(4, 1, 3), (0, 0, 0)]
     assert rows(store.read(schemas.BRONZE_TRANSCRIPTS), "ticker") == [("A B",), ("É%",)]
 
 

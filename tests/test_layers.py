@@ -271,7 +271,8 @@ def test_stored_gold_is_served_alone_and_only_the_wanted_partitions_are_read(spa
     assert rows(facts, "date", "close", "momentum_20d") == [(day(98), 100, -0.009901), (day(99), 101, -0.009804)]
     assert None not in column(facts, "beta_ar1") + column(facts, "annualized_vol_20d")
     assert queries.get_daily_facts(day(95), day(99)).count() == 10
-    assert queries.get_risk_history("B", day(95), day(99)).count() == queries.get_daily_summary(day(95), day(99)).count()
+    assert queries.get_risk_history("B", day(95), day(99)).count() == 5
+    assert queries.get_daily_summary(day(95), day(99)).count() == 5
     assert sorted(tmp_path.rglob("*")) == files
 
 

@@ -93,7 +93,8 @@ def test_what_is_needed_twice_is_read_from_its_stored_copy(plan_of, name):
 @pytest.mark.parametrize("name", ["silver_coverage", "reconcile_price_archive"])
 def test_versions_are_chosen_once_and_other_scans_of_the_log_read_only_keys(plan_of, name):
     plan = plan_of(name)
-    assert sorted("received_at" in line for line in plan.splitlines() if "raw_price_stream" in line)[-2:] == [False, True]
+    reads_versions = ["received_at" in line for line in plan.splitlines() if "raw_price_stream" in line]
+    assert sorted(reads_versions)[-2:] == [False, True]
     assert "price_archive" not in plan
 
 

@@ -46,7 +46,8 @@ def test_a_one_row_correction_rewrites_one_day(store, feed):
     receive(prices.start_silver_prices, store, feed, *(quote(n, 99, 5) | {"date": day(n)} for n in range(3)))
     before = set(store.read(schemas.LIVE_PRICES).inputFiles())
     receive(prices.start_silver_prices, store, feed, quote(9, 100, 6))
-    assert ["period=2024-01-01" in file for file in set(store.read(schemas.LIVE_PRICES).inputFiles()) - before] == [True]
+    new_files = set(store.read(schemas.LIVE_PRICES).inputFiles()) - before
+    assert ["period=2024-01-01" in file for file in new_files] == [True]
 
 
 def test_a_batch_replayed_after_a_crash_counts_once(store, feed, monkeypatch):

@@ -26,7 +26,7 @@ def test_versions_follow_resends_restatements_and_unreadable_files(spark):
         (8, "annual", "TotalRevenue,1"),
     ]
     records = [
-        {"file_id": n, "path": f"archive/A_income_{freq}.csv", "modified_at": hour(at), "content": f",2023-12-31\n{line}"}
+        dict(file_id=n, path=f"archive/A_income_{freq}.csv", modified_at=hour(at), content=f",2023-12-31\n{line}")
         for n, (at, freq, line) in enumerate(arrivals)
     ]
     vintages = statement_vintages(open_deliveries(frame(spark, schemas.STATEMENT_FILES, records)))

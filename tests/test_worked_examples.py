@@ -50,7 +50,8 @@ def test_market_beta(spark):
 def test_sector_heatmap_moves_a_company_on_its_day(spark):
     moves = [("A", "Old", 0), ("A", "New", 2), ("B", "Old", 0)]
     records = [{"record_id": n, "ticker": t, "sector": s, "report_date": day(on)} for n, (t, s, on) in enumerate(moves)]
-    found = sectors.sector_heatmap(closes(spark, A=[10, 11, 22], B=[10, 13, 6.5]), frame(spark, schemas.PROFILE_HISTORY, records))
+    history = frame(spark, schemas.PROFILE_HISTORY, records)
+    found = sectors.sector_heatmap(closes(spark, A=[10, 11, 22], B=[10, 13, 6.5]), history)
     assert rows(found) == [("New", day(0), approx(1), 1, 1), ("Old", day(0), approx(1.2 * 0.5 - 1), 2, 2)]
 
 
@@ -119,7 +120,8 @@ def test_reconciliation_keeps_to_the_common_tickers_and_span(spark):
 
 
 def test_trend_regimes(spark):
-    days = [("A", day(on), close, label) for on, (close, label) in enumerate([(10, "UP"), (15, "UP"), (9, "DOWN"), (12, "UP")])]
+    labelled = [(10, "UP"), (15, "UP"), (9, "DOWN"), (12, "UP")]
+    days = [("A", day(on), close, label) for on, (close, label) in enumerate(labelled)]
     signals = small_frame(spark, days, "ticker string, date date, close int, trend_signal string")
     assert [row[1:] for row in rows(momentum.trend_regimes(signals))] == [
         (day(0), day(1), "UP", 2, 0.5, "DOWN"),
@@ -129,7 +131,8 @@ def test_trend_regimes(spark):
 
 
 def test_silver_coverage(spark):
-    parts = closes(spark, A=[1, 2], B=[3]), cells(spark, ("Any", day(0), 1, 0)), scores(spark, ("A", 0, 0.1), ("C", 0, None))
+    calls = scores(spark, ("A", 0, 0.1), ("C", 0, None))
+    parts = closes(spark, A=[1, 2], B=[3]), cells(spark, ("Any", day(0), 1, 0)), calls
     assert rows(coverage.silver_coverage(*parts)) == [
         ("all", None, 3, 2, 2, 1, 2, 1),
         ("ticker", "A", 2, 1, 2, 1, 1, 1),
@@ -152,6 +155,7 @@ def test_calendar_coverage_spans_prices_from_before_the_date_dimension(spark):
 def test_unannounced_files(spark):
     names = "price_2024-01-01.csv", "price_2024-01-02.csv", "price_2024-01-02.csv", "notes.txt"
     notices = [("price_file", names[0]), ("transcript_file", names[1])]
-    messages = [{"id": n, "msg_type": kind, "payload": f'{{"filepath": "{path}"}}'} for n, (kind, path) in enumerate(notices)]
+    records = [{"msg_type": kind, "payload": f'{{"filepath": "{path}"}}'} for kind, path in notices]
+    messages = frame(spark, schemas.QUEUE_MESSAGES, records)
     landing = Landing(deliveries(spark, schemas.PRICE_FILES, *((name, "") for name in names)))
-    assert rows(unannounced_files(frame(spark, schemas.QUEUE_MESSAGES, messages), landing)) == [("price", names[1], 2, hour(3))]
+    assert rows(unannounced_files(messages, landing)) == [("price", names[1], 2, hour(3))]
