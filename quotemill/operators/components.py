@@ -4,11 +4,13 @@ The number of steps grows with the logarithm of a component's size, however long
 step is an aggregation and a join, so no task gathers the neighbours of a node.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.keys import per_key
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Those least nodes have no row themselves.
     """
     links = links.where("node != parent").selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-    while True:
-        links = materialize(links.distinct(), "links")
-        if _are_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    with ExitStack() as tables:
+        while True:
+            # Each step's table is removed once the next is stored.
+            with tables.pop_all():
+                links = tables.enter_context(staged(links.distinct(), "links"))
+            if _are_stars(links):
+                return materialize(links, "components")
+            links = _small_star(_large_star(links))
 
 
 def _are_stars(links: DataFrame) -> bool:
