@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 from quotemill.llm.kernels.arrays import offsets_of, ranges
 from quotemill.llm.kernels.text import AT_SPACES_KEEPING_CASE, Words
 
-# The pattern that cuts text into pieces for the byte-level rank files.
-RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern that cuts text into pieces for the byte-level rank files. Long runs of white space are matched in
+# strides, which gives the same pieces and does not overflow the matcher's stack.
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
 MAX_VOCABULARY_BYTES = 256 * 1024 * 1024
 _MAX_REMEMBERED_BYTES = 96 * 1024 * 1024
 _BYTES_PER_REMEMBERED_WORD = 130

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotemill.llm import queries
-from quotemill.llm.kernels.tokenizing import read_vocabulary
+from quotemill.llm.kernels.tokenizing import RankTokenizer, read_vocabulary
 from quotemill.llm.token_counts import RULES, attribute_tokens, join_fields
 from quotemill.session import small_frame
 from tests.llm.corpus import documents, listed, sample_documents, with_odd_rows
@@ -63,6 +63,12 @@ def test_a_token_across_two_fields_is_counted_once(spark):
     assert row["n_tokens"] == 2 and counted == [("title", 1, 1), ("note", 0, 0), ("text", 1, 1)]
 
 
+def test_a_run_of_a_million_spaces(spans_of):
+    tokenizer, mixed = RankTokenizer(read_vocabulary("byte_bpe_50k.tiktoken")), "a" + "\n" * 513 + " b" + "\n" * 258
+    assert list(zip(*tokenizer.spans(mixed))) == spans_of(mixed)
+    assert len(tokenizer.spans(" " * 1_200_000 + "x")[0]) == 1_200_000
+
+
 def test_no_sections_no_documents_and_an_unknown_rule(spark):
     name, docs = "byte_bpe_50k.tiktoken", documents(spark, [(1, "two words")])
     (row,) = listed(attribute_tokens(docs, F.lit(None), name))
