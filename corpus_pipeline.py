@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.llm import decontamination, mixing, quality, queries, similarity
 from quotemill.llm.frames import saved
 
+TOKEN_FOLDER_SETTING = "spark.quotemill.tokenFolder"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that rules learnt from the labels reject. Without any labelled document, all stay."""
@@ -32,8 +34,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, to bit-packed token files, and report each as it is read back."""
-    return queries.written_token_ids(docs)
+    """Write every row, repeats too, to bit-packed token files, and report each as it is read back.
+
+    The files go to the folder that the setting ``TOKEN_FOLDER_SETTING`` names, or else last only as long as the
+    application.
+    """
+    return queries.written_token_ids(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
