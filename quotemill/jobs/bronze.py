@@ -3,8 +3,6 @@
 import datetime as dt
 import hashlib
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -45,28 +43,25 @@ def create_bronze(bronze: Store, price_log: str | None = None) -> None:
         return
     location = Folder(bronze.spark, price_log).path
     mark = f"imported-{hashlib.sha256(location.encode()).hexdigest()}"
-    with loading(bronze) as change:
+    with bronze.change() as change:
         if change.mark(mark) is None:
             append_numbered(change, {BRONZE_PRICES: bronze.spark.read.schema(BRONZE_PRICES.ddl).parquet(location)})
             change.set_mark(mark, location)
 
 
-@contextmanager
-def loading(bronze: Store) -> Iterator[Change]:
-    """A change that is refused if another load gets in first, since both may have picked the same deliveries."""
-    with bronze.change() as change:
-        change.mark(_LAST_LOAD)
-        yield change
+def last_load(change: Change) -> int:
+    """The number of the last load. From now on the change is refused if another gets in first with the same files."""
+    return change.mark(_LAST_LOAD) or 0
 
 
 def ingest_available(bronze: Store, landing: Landing) -> LoadReport:
     """Load and audit every delivery that the audit does not have yet."""
-    with loading(bronze) as change:
+    with bronze.change() as change:
         return _load_new(change, landing, {})
 
 
 def _load_new(change: Change, landing: Landing, also: dict[Table, DataFrame]) -> LoadReport:
-    if change.mark(_LAST_LOAD):
+    if last_load(change):
         landing = recognized_deliveries(landing).map(partial(_unaudited, change.store.read(INGESTION_AUDIT)))
     if not landing.sources():
         append_numbered(change, also)
@@ -135,7 +130,7 @@ def load(
 
 def append_numbered(change: Change, additions: dict[Table, DataFrame]) -> None:
     """Append to several tables as the next load. Rows with a ``batch``, counted from 0, make one load for each."""
-    last = change.mark(_LAST_LOAD) or 0
+    last = last_load(change)
 
     def append(table: Table, rows: DataFrame) -> list[str]:
         batch = F.col("batch") if "batch" in rows.columns else F.lit(0)
@@ -143,8 +138,9 @@ def append_numbered(change: Change, additions: dict[Table, DataFrame]) -> None:
         return change.staged.folder.names(f"{table.name}/load=*")
 
     written = run_together(change.store.spark, (partial(append, *addition) for addition in additions.items()))
-    if numbers := [int(name.removeprefix("load=")) for names in written for name in names]:
-        change.set_mark(_LAST_LOAD, max(numbers))
+    if additions:
+        numbers = (int(name.removeprefix("load=")) for names in written for name in names)
+        change.set_mark(_LAST_LOAD, max(numbers, default=last + 1))
 
 
 def backfill(bronze: Store, archive: DataFrame, landing: Landing, start: Day, end: Day) -> bool:
@@ -154,7 +150,7 @@ def backfill(bronze: Store, archive: DataFrame, landing: Landing, start: Day, en
     statements. Files are audited as in a scan, so whichever of the two comes second skips them. An archived
     price counts as received when its day began in UTC, so Silver does not depend on the order of loading.
     """
-    with loading(bronze) as change:
+    with bronze.change() as change:
         mark = change.mark(BACKFILL_MARK)
         start = as_date(start) if mark is None else as_date(mark) + dt.timedelta(days=1)
         end = as_date(end)

@@ -41,7 +41,7 @@ ADJECTIVES = {
         adverse afraid anxious arrogant bearish broken careless dangerous defective dirty dissatisfied faulty flawed
         foolish gloomy greedy guilty harmful harsh hostile illegal inferior lazy lonely pessimistic poor rude selfish
         sick sloppy sorry stressful unfair unfavorable unfavourable unfortunate unhappy unhealthy unhelpful unlucky
-        unpleasant unreliable unsafe unsatisfactory unsuccessful upset wasteful worrisome worse wrong""",
+        unpleasant unreliable unsafe unsatisfactory unsuccessful upset wasteful weak worrisome worse wrong""",
     (-0.75, 0.75): """
         absurd angry ashamed bad bankrupt bleak boring brutal chaotic corrupt cruel desperate dire dishonest filthy
         fraudulent grim hopeless incompetent insolvent lousy miserable nasty negligent offensive painful pointless
@@ -99,15 +99,17 @@ INTENSIFIERS = {
 }
 NEGATORS = "barely cannot hardly neither never no nobody none nor not nothing rarely scarcely seldom without"
 
-# Adjectives that are compared with -er and -est, verbs that double their last letter, and forms that no rule gives.
+# Adjectives with -er and -est or without -ly, verbs that double their last letter, and forms that no rule gives.
 _GRADED = frozenset("""
     angry bleak brave bright calm clever dirty dull easy fresh friendly gloomy happy harsh healthy lazy lovely lucky
     messy nasty nice noisy poor risky rude safe shaky slow smart smooth soft strong sturdy sweet tasty tough ugly
     weak wise""".split())
+_WITHOUT_ADVERB = frozenset("""
+    afraid bankrupt best better broken difficult dull favorite favourite fun good lackluster mediocre okay overdue
+    stellar upbeat upset volatile worse worst worthwhile""".split())
 _DOUBLING = frozenset({"excel", "lag"})
 _IRREGULAR = {
     "crisis": "crises",
-    "good": "",
     "great": "greatest",
     "grow": "grows grew grown growing",
     "hurt": "hurts hurting",
@@ -141,7 +143,8 @@ def _with_ending(word: str, ending: str) -> str:
 
 
 def _adjective(word: str) -> list[str]:
-    return [_with_ending(word, ending) for ending in (("ly", "er", "est") if word in _GRADED else ("ly",))]
+    has_adverb = word not in _WITHOUT_ADVERB and not word.endswith(("ly", "ed"))
+    return [_with_ending(word, ending) for ending in ("ly",) * has_adverb + ("er", "est") * (word in _GRADED)]
 
 
 def _verb(word: str) -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.keys import MAX_BROADCAST_ROWS
 from quotemill.schemas import Table
+from quotemill.session import shuffle_partitions
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,10 +28,12 @@ def with_content(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Give each index entry the ``content`` of its delivery, or null if that is gone.
 
     Both sides carry the ticker, so that a filter on it reaches both scans. The hint keeps the contents from
-    being sorted, and from being broadcast because they compress well.
+    being sorted, and from being broadcast because they compress well. The partition count is explicit because
+    adaptive coalescing goes by bytes, and files are costly to parse for their size.
     """
     key = ["file_id", "ticker"]
-    return entries.hint("shuffle_hash").join(files.select(*key, "content"), key, "left")
+    contents = files.select(*key, "content").repartition(shuffle_partitions(files.sparkSession), *key)
+    return entries.hint("shuffle_hash").join(contents, key, "left")
 
 
 def narrowed_to(files: DataFrame, entries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.jobs.bronze import ingest_available, inspect_deliveries, load, receipts_of
+from quotemill.jobs.bronze import ingest_available, inspect_deliveries, last_load, load, receipts_of
 from quotemill.schemas import INGESTION_AUDIT
 from quotemill.sources.landing import Landing
 from quotemill.storage.scratch import staged
@@ -15,8 +15,9 @@ def start_ingestion(bronze: Store, deliveries: Landing, poll_seconds: float | No
     """Load streams of deliveries. One that the audit has, from an earlier batch or from a scan, is skipped."""
 
     def apply(change: Change, inspected: DataFrame) -> None:
-        audited = bronze.read(INGESTION_AUDIT).select("source", "file_id")
-        with staged(inspected.join(audited, ["source", "file_id"], "left_anti"), "inspected") as new:
+        if last_load(change):
+            inspected = inspected.join(bronze.read(INGESTION_AUDIT), ["source", "file_id"], "left_anti")
+        with staged(inspected, "inspected") as new:
             load(change, new, receipts_of(new))
 
     return runner.start(inspect_deliveries(deliveries), bronze, "ingestion", apply, poll_seconds)

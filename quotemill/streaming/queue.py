@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.jobs.bronze import inspect_deliveries, load, loading, receipts_of, recognized_deliveries
+from quotemill.jobs.bronze import inspect_deliveries, last_load, load, receipts_of, recognized_deliveries
 from quotemill.operators.keys import first_per_key, with_keys
 from quotemill.operators.ranks import with_rank
 from quotemill.schemas import QUEUE_OUTCOMES
@@ -51,8 +51,10 @@ def consume(bronze: Store, messages: DataFrame, landing: Landing, batch_size: in
     tables are searched once for all batches. Outcomes are published together with the loaded rows, so no
     message is ever handled twice.
     """
-    with loading(bronze) as change:
-        pending = messages.where("status = 'PENDING'").join(bronze.read(QUEUE_OUTCOMES).select("id"), "id", "left_anti")
+    with bronze.change() as change:
+        pending = messages.where("status = 'PENDING'")
+        if last_load(change):
+            pending = pending.join(bronze.read(QUEUE_OUTCOMES).select("id"), "id", "left_anti")
         with staged(_notices(pending), "notices") as notices:
             count = notices.count()
             if count:
