@@ -2,6 +2,7 @@
 
 import base64
 import os
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -18,7 +19,7 @@ from quotemill.llm.kernels.text import AT_SPACES_KEEPING_CASE, Words
 # strides, which gives the same pieces and does not overflow the matcher's stack.
 RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
 MAX_VOCABULARY_BYTES = 256 * 1024 * 1024
-_MAX_REMEMBERED_BYTES = 96 * 1024 * 1024
+_MAX_REMEMBERED_BYTES = 128 * 1024 * 1024
 _BYTES_PER_REMEMBERED_WORD = 130
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = "It's 12 o'clock,\tsaid  Zoë.\n\ńNext\r\n(line)\x0b\x0cend "
@@ -50,8 +51,22 @@ class JsonTokenizer:
     @cached_property
     def _drops_spaces(self) -> bool:
         """Whether white space only separates, so that a text's ids are those of its words in a row."""
-        whole, *words = (self._encode(text).ids for text in (_SPACING_PROBE, *_SPACING_PROBE.split()))
-        return whole == list(chain.from_iterable(words))
+        return self._is_sum_of(_SPACING_PROBE, _SPACING_PROBE.split())
+
+    @cached_property
+    def _closing_marks(self) -> bytes:
+        """The punctuation before which the tokenizer always ends a piece. Cutting there makes fewer distinct words."""
+        splitter = self._tokenizer.pre_tokenizer
+        in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+
+        def closes(mark: str) -> bool:
+            alike = (self._is_sum_of(f"word{mark}{rest}", ["word", mark + rest]) for rest in ("", mark, "s", "1"))
+            return mark not in in_added_tokens and len(splitter.pre_tokenize_str(f"word{mark}")) > 1 and all(alike)
+
+        return "".join(filter(closes, string.punctuation if splitter else "")).encode()
+
+    def _is_sum_of(self, whole: str, parts: list[str]) -> bool:
+        return self._encode(whole).ids == list(chain.from_iterable(self._encode(part).ids for part in parts))
 
     @property
     def greatest_id(self) -> int:
@@ -70,7 +85,7 @@ class JsonTokenizer:
         if not self._drops_spaces:
             each = [np.array(self._encode(text.decode(errors="replace")).ids, np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
-        words = Words.of(texts, AT_SPACES_KEEPING_CASE)
+        words = Words.of(texts, AT_SPACES_KEEPING_CASE, self._closing_marks)
         encoded = self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64) // 4
         lengths = sizes[words.codes]
