@@ -1,10 +1,6 @@
--- All days of the date dimension and of the prices, with their holidays.
+-- The days of three centuries, with their holidays.
 WITH days AS (
-    SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date
-    FROM (
-        SELECT least(min(date), DATE '2000-01-01') AS first_day, greatest(max(date), DATE '2100-12-31') AS last_day
-        FROM raw_price_stream
-    )
+    SELECT unnest(generate_series(DATE '1900-01-01', DATE '2199-12-31', INTERVAL 1 DAY))::DATE AS date
 ), named AS (
     SELECT date, strftime(date, '%m-%d') AS month_day,
            CASE WHEN month_day = '01-01' THEN 'New Year''s Day'
