@@ -1,13 +1,20 @@
-"""Many small records as one compressed value, so that a shuffle moves arrays and not a row for each."""
+"""Many small records as one value, so that a shuffle moves arrays and not a row for each.
+
+The larger a corpus, the more addresses a block writes to, and the fewer records each gets. So only large parcels
+are compressed one by one; they have an odd length. Small ones are plain 64-bit records, handled all at once.
+"""
 
 import io
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from quotemill.llm.kernels.arrays import bit_length, owners, run_heads
+from quotemill.llm.kernels.arrays import bit_length, offsets_of, owners, ranges, run_heads
+from quotemill.llm.kernels.text import flat_bytes, to_binaries
+
+_WORTH_COMPRESSING = 128
 
 
 def compress(*columns: np.ndarray) -> bytes:
@@ -37,15 +44,31 @@ def decompress(packed: bytes) -> list[np.ndarray]:
 def parcels(addresses: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Each run of records with equal addresses as one parcel. Returns the parcels' addresses and contents."""
     firsts = np.flatnonzero(run_heads(addresses))
-    bounds = pairwise([*firsts.tolist(), len(addresses)])
-    contents = [compress(*(column[start:end] for column in columns)) for start, end in bounds]
-    return addresses[firsts], pa.array(contents, pa.binary())
+    sizes = np.diff(firsts, append=len(addresses))
+    is_large = sizes >= _WORTH_COMPRESSING
+    in_small = np.repeat(~is_large, sizes)
+    records = np.column_stack([column[in_small].astype("<i8") for column in columns])
+    plain = to_binaries(records.tobytes(), offsets_of(sizes * ~is_large) * 8 * len(columns))
+    large = zip(firsts[is_large], sizes[is_large])
+    compressed = (compress(*(column[first : first + size] for column in columns)) for first, size in large)
+    of_odd_length = pa.array([content + bytes(1 - len(content) % 2) for content in compressed], pa.binary())
+    return addresses[firsts], pc.replace_with_mask(plain, pa.array(is_large), of_odd_length)
 
 
-def opened(contents: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+def opened(contents: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """The records of some parcels of ``width`` columns, after a column with the number of each one's parcel."""
-    each = [decompress(content.as_buffer()) for content in contents] or [[np.empty(0, np.int64)] * width]
-    return [owners([len(columns[0]) for columns in each]), *map(np.concatenate, zip(*each))]
+    contents = contents.combine_chunks() if isinstance(contents, pa.ChunkedArray) else contents
+    lengths = pc.binary_length(contents).to_numpy()
+    is_large, sizes = lengths % 2 == 1, lengths // (8 * width)
+    large = [decompress(content.as_buffer()) for content in contents.filter(is_large)]
+    sizes[is_large] = [len(columns[0]) for columns in large]
+    offsets = offsets_of(sizes)
+    records = np.empty((width, offsets[-1]), np.int64)
+    plain = np.frombuffer(flat_bytes(contents.filter(~is_large))[0], "<i8").reshape(-1, width)
+    records[:, ranges(offsets[:-1][~is_large], sizes[~is_large])] = plain.T
+    for first, end in zip(offsets[:-1][is_large][::-1], offsets[1:][is_large][::-1]):
+        records[:, first:end] = large.pop()
+    return [owners(sizes), *records]
 
 
 def pack_rows(rows: pa.RecordBatch) -> bytes:

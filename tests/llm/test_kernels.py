@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from quotemill.llm.kernels import bits, files
 from quotemill.llm.kernels.arrays import pair_ranks
 from quotemill.llm.kernels.elias_fano import EliasFano
-from quotemill.llm.kernels.parcels import compress, decompress
+from quotemill.llm.kernels.parcels import compress, decompress, opened, parcels
 from quotemill.llm.kernels.rules import lasso_logistic
 from quotemill.llm.kernels.segments import Segments
 from quotemill.llm.kernels.suffixes import common_prefixes, suffix_array
@@ -60,6 +60,17 @@ def test_compressed_columns_come_back(values):
     assert [column.tolist() for column in decompress(compress(*columns))] == [column.tolist() for column in columns]
 
 
+@unhurried
+@given(st.lists(st.sampled_from([1, 2, 127, 128, 500]), max_size=6))
+def test_small_and_large_parcels_open_in_their_order(sizes):
+    numbers = np.repeat(np.arange(len(sizes)), sizes)
+    keys = np.random.default_rng(0).integers(2**64, size=len(numbers), dtype=np.uint64)
+    addresses, contents = parcels(numbers * 7, keys, numbers.astype(np.uint8))
+    assert addresses.tolist() == list(range(0, 7 * len(sizes), 7))
+    for given_as in (contents, pa.chunked_array([contents[:1], contents[1:]][: len(sizes)], pa.binary())):
+        assert np.array_equal(opened(given_as, 2), [numbers, keys.view(np.int64), numbers])
+
+
 @unhurried
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**31, 2**62])] * 2), max_size=30))
 def test_pairs_of_any_size_are_ranked(pairs):
