@@ -20,8 +20,8 @@ BOUNDARY = 0
 PRIOR_SCALE = 8.0
 PRIOR_GROWTH = 0.75
 
-# Probabilities are stored in a byte, as steps of their logarithm. The last code means none at all.
-_LOG10_STEP = 0.04
+# Probabilities are stored in a byte, as steps of their logarithm down to 1e-14. The last code means none at all.
+_LOG10_STEP = 0.055
 _NONE, _ALL = 255, 0
 _DECODED = np.append(10 ** (-_LOG10_STEP * np.arange(_NONE)), 0.0)
 

@@ -38,7 +38,7 @@ class PlainModel:
 
     def scores(self, text) -> dict:
         def in_a_byte(share: float) -> float:
-            return share and 10 ** (round(math.log10(share) / 0.04) * 0.04)
+            return share and 10 ** (round(math.log10(share) / 0.055) * 0.055)
 
         grams = self.grams(text)
         return {
