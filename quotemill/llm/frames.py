@@ -1,10 +1,10 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.kernels.text import BLOCK_BYTES, block_bounds
@@ -97,20 +97,16 @@ def total(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
-def with_sum_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], slices: Column, order: Sequence[Column | str]
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the same keys, by ``slices`` and then by ``order``.
-
-    A window runs only within a slice or over the totals of a key's slices, so one key may hold all rows.
-    Keys and slices must not be null. ``rows`` are read twice.
-    """
-    sliced = rows.withColumns({"_slice": slices, "_value": value.cast("long")})
+def task_per_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column that counts from 0, each group in a task of its own. Hashing would pile some up."""
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(groups, number).groupBy(number)
 
-    def sum_before(window) -> Column:
-        return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_value")
 
-    totals = sliced.groupBy(*keys, "_slice").agg(F.sum("_value").alias("_value"))
-    bases = totals.select(*keys, "_slice", sum_before(Window.partitionBy(*keys).orderBy("_slice")).alias("_base"))
-    within = sum_before(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return sliced.join(bases, [*keys, "_slice"]).select(*rows.columns, (F.col("_base") + within).alias(name))
+def map_blocks(
+    blocks: DataFrame, answers: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give ``apply`` each stored row of ``blocks`` with the ``answers`` to that ``block``, in about a task each."""
+    tasks = max(blocks.count(), 1)
+    # Both sides may stem from one table, and ``toDF`` makes their columns distinct.
+    left, right = (side.toDF(*side.columns).repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    return left.cogroup(right).applyInArrow(apply, schema)

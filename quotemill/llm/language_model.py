@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Scratch, doc_id, saved, text_bytes, total, with_sum_before, write_table
+from quotemill.llm.frames import Scratch, doc_id, saved, text_bytes, total, write_table
 from quotemill.llm.kernels import files, trigrams
 from quotemill.llm.kernels.arrays import offsets_of, row_sums, to_lists, to_structs
 from quotemill.llm.kernels.elias_fano import Trie
 from quotemill.llm.kernels.parcels import compress, decompress, opened, parcels
 from quotemill.llm.kernels.text import AT_SPACES, Words, blocks
 from quotemill.llm.kernels.trigrams import BOUNDARY, Layout, Unigrams
+from quotemill.operators.ranks import with_sum_before
 from quotemill.session import shuffle_partitions
 from quotemill.storage.folders import Folder
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Scratch, digest, doc_id, per_block, saved, text_bytes, total
+from quotemill.llm.frames import Scratch, digest, doc_id, per_block, saved, task_per_group, text_bytes, total
 from quotemill.llm.kernels.arrays import owners, to_lists, to_structs
 from quotemill.llm.kernels.segments import Segments, repeated_ranges
 from quotemill.llm.kernels.text import flat_bytes, to_binaries
@@ -68,14 +68,14 @@ def _covered(texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd
     ordinary, crowded = segments.where("NOT crowded"), segments.where("crowded")
     shards = max(total(ordinary, "size") // SHARD_BYTES, 2 * shuffle_partitions(texts.sparkSession))
     sharded = ordinary.select("key", "start", "anchor", "segment", F.pmod("anchor", shards).alias("shard"))
-    covered = sharded.groupBy("shard").applyInArrow(search, "key binary, start long, end long")
+    covered = task_per_group(sharded, "shard", shards).applyInArrow(search, "key binary, start long, end long")
     if crowded.isEmpty():
         return covered
     # Two copies of a segment show all that any number of them would.
     at_most_twice = crowded.groupBy("segment").count().select(
         digest(F.col("segment")).alias("key"), F.expr("explode(array_repeat(segment, int(least(count, 2)))) AS text")
     )
-    within = _covered(at_most_twice, window, longer, crowd, scratch).toDF("part", "from", "to")
+    within = _covered(at_most_twice, window, longer, crowd, scratch).toDF("part", "from", "to").distinct()
     places = crowded.select("key", "start", digest(F.col("segment")).alias("part")).distinct()
     return covered.union(places.join(within, "part").selectExpr("key", "start + `from`", "start + `to`"))
 

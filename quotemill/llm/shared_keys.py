@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Scratch, total
+from quotemill.llm.frames import Scratch, map_blocks, task_per_group, total
 from quotemill.llm.kernels.arrays import find, run_heads
 from quotemill.llm.kernels.parcels import opened, pack_rows, parcels, unpack_rows
 from quotemill.llm.kernels.text import blocks
@@ -55,7 +55,8 @@ def map_with_shared_keys(
     packed = rows.mapInArrow(pack, "size long, rows binary").withColumn("block", F.monotonically_increasing_id())
     packed = scratch.saved(packed, "blocks")
     wanted = int(total(packed, "size") / bytes_per_key / KEYS_PER_RANGE)
-    range_width = np.uint64((2**64 - 1) // max(wanted, shuffle_partitions(rows.sparkSession), 2) + 1)
+    n_ranges = max(wanted, shuffle_partitions(rows.sparkSession), 2)
+    range_width = np.uint64((2**64 - 1) // n_ranges + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,6 +78,6 @@ def map_with_shared_keys(
         order = np.argsort(keys.view(np.uint64))
         return use(unpack_rows(block["rows"][0]), SharedKeys(keys.view(np.uint64)[order], counts[order]))
 
-    asked = packed.mapInArrow(ask, "range long, block long, parcel binary")
-    answered = scratch.saved(asked.groupBy("range").applyInArrow(answer, "block long, parcel binary"), "shared-keys")
-    return packed.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(apply, schema)
+    asked = task_per_group(packed.mapInArrow(ask, "range long, block long, parcel binary"), "range", n_ranges)
+    answered = scratch.saved(asked.applyInArrow(answer, "block long, parcel binary"), "shared-keys")
+    return map_blocks(packed, answered, apply, schema)
