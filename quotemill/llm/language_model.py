@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Scratch, doc_id, saved, text_bytes, total, write_table
+from quotemill.llm.frames import Scratch, doc_id, map_blocks, saved, task_per_group, text_bytes, total, write_table
 from quotemill.llm.kernels import files, trigrams
 from quotemill.llm.kernels.arrays import offsets_of, row_sums, to_lists, to_structs
 from quotemill.llm.kernels.elias_fano import Trie
@@ -102,7 +102,7 @@ def _train(docs: DataFrame, folder: str, tokens_per_shard: int, scratch: Scratch
 
     every_shard = spark.range(model.layout.shards).selectExpr("id", "CAST(NULL AS BINARY)")
     counted = encoded.mapInArrow(count, "shard long, parcel binary").union(every_shard)
-    scratch.saved(counted.groupBy("shard").applyInArrow(build, "shard long"), "shards")
+    scratch.saved(task_per_group(counted, "shard", model.layout.shards).applyInArrow(build, "shard int"), "shards")
     target.write_text("model.json", json.dumps([vars(unigrams), vars(model.layout)], default=np.ndarray.tolist))
     return model, encoded
 
@@ -111,7 +111,7 @@ def _score(encoded: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFra
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, tokens in _token_blocks(batches):
             shards, distinct, _ = trigrams.by_shard(tokens, model.layout)
-            shards, contents = parcels(shards, *distinct)
+            shards, contents = parcels(shards.astype(np.int32), *distinct)
             yield pa.record_batch({"shard": shards, "block": pa.repeat(block, len(shards)), "parcel": contents})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +137,10 @@ def _score(encoded: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFra
             "held_out": pa.repeat(block["block"][0].as_py() < 0, len(offsets) - 1),
         })
 
-    addressed = "shard long, block long, parcel binary"
-    answers = scratch.saved(encoded.mapInArrow(ask, addressed).groupBy("shard").applyInArrow(answer, addressed), "answers")
-    together = encoded.groupBy("block").cogroup(answers.groupBy("block"))
-    return saved(together.applyInArrow(add_up, f"{_SCORES}, held_out boolean"), "scores")
+    addressed = "shard int, block long, parcel binary"
+    asked = task_per_group(encoded.mapInArrow(ask, addressed), "shard", model.layout.shards)
+    answers = scratch.saved(asked.applyInArrow(answer, addressed), "answers")
+    return saved(map_blocks(encoded, answers, add_up, f"{_SCORES}, held_out boolean"), "scores")
 
 
 def _split_into_words(docs: DataFrame) -> DataFrame:
@@ -164,7 +164,8 @@ def _split_into_words(docs: DataFrame) -> DataFrame:
 def _write_vocabulary(split: DataFrame, folder: str, scratch: Scratch) -> Unigrams:
     """Number the words from 1 by falling count. Only the distinct counts come to the application's own process."""
     spark = split.sparkSession
-    words = scratch.saved(split.selectExpr("inline(words)").groupBy("word").agg(F.sum("count").alias("count")), "counts")
+    words = split.selectExpr("inline(words)").groupBy("word").agg(F.sum("count").alias("count"))
+    words = scratch.saved(words, "counts")
     runs = words.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
     first_ids = 1 + offsets_of(runs["size"].to_numpy())
     starts = spark.createDataFrame(pa.table({"count": runs["count"], "first_id": first_ids[:-1]}))
@@ -185,10 +186,9 @@ def _with_word_ids(split: DataFrame, folder: str, unigrams: Unigrams) -> DataFra
         return block.select(["block", "doc_ids"]).append_column("tokens", [[compress(ids[codes])]])
 
     vocabulary = split.sparkSession.read.schema("word binary, id long").parquet(f"{folder}/vocabulary")
-    known = split.selectExpr("block", "posexplode(words.word) AS (pos, word)").join(vocabulary, "word")
-    known = known.selectExpr("block AS asker", "pos", "id")
-    together = split.drop("words").groupBy("block").cogroup(known.groupBy("asker"))
-    return together.applyInArrow(translate, "block long, doc_ids array<long>, tokens binary")
+    asked = split.selectExpr("block", "posexplode(words.word) AS (pos, word)")
+    known = asked.join(vocabulary.hint("shuffle_hash"), "word").drop("word")
+    return map_blocks(split.drop("words"), known, translate, "block long, doc_ids array<long>, tokens binary")
 
 
 def _encoded(docs: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
