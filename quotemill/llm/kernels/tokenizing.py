@@ -22,7 +22,7 @@ MAX_VOCABULARY_BYTES = 256 * 1024 * 1024
 _MAX_REMEMBERED_BYTES = 128 * 1024 * 1024
 _BYTES_PER_REMEMBERED_WORD = 130
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = "It's 12 o'clock,\tsaid  Zoë.\n\ńNext\r\n(line)\x0b\x0cend "
+_SPACING_PROBE = "It's 12 o'clock,\tsaid  Zoë.\n\n\u0301Next\r\n(line)\x0b\x0cend "
 
 
 def read_vocabulary(path: str) -> str:

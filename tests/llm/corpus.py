@@ -16,7 +16,7 @@ CLASHING_COLUMNS = (
     "row key id digest identity score predicted found matches size count start end block set label "
     "statistics sections counts times col term kind owner repository _slice _value"
 ).split()
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "x", "Ünï ÇODE 文字 😀 joined too \x00 nul", "ONE two\nThree, four!")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "x", "Ünï ÇODE 文字 😀\u00a0joined\u2003too \x00 nul", "ONE two\nThree, four!")
 
 
 def prose(seed: int, words: int, vocabulary: int = 3000) -> str:

@@ -21,7 +21,7 @@ from tests.support import data_dir, rows
 
 RECORDS = with_odd_rows([
     *(prose(seed, 50) for seed in range(30)),
-    "It's ΟΔΟΣ İstanbul é ́e 1234 can 't a\x1cb\x85c <|endoftext|> x<|startoftext|>y",
+    "It's ΟΔΟΣ İstanbul e\u0301 \u0301e 1234 can 't a\x1cb\x85c <|endoftext|> x<|startoftext|>y",
 ])
 
 
