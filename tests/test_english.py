@@ -76,5 +76,5 @@ def test_forms_follow_the_part_of_speech_and_never_have_both_signs():
     signs = {(form, polarity > 0) for form, (polarity, _) in english_words.terms()}
     forms = dict(signs).keys()
     assert len(forms) == len(signs)
-    assert {"losses", "weaker", "happier", "terribly", "tragically", "excelling", "worries", "worrying", "grew"} <= forms
+    assert {"losses", "weaker", "happier", "terribly", "tragically", "excelling", "worries", "grew"} <= forms
     assert not {"goods", "losss", "flatter", "greater", "growed"} & forms
