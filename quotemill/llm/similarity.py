@@ -24,7 +24,7 @@ from quotemill.llm.kernels.arrays import row_sums
 from quotemill.llm.kernels.shingles import describe_set, least_overlap, shingle_sets
 from quotemill.llm.shared_keys import SharedKeys, map_with_shared_keys
 from quotemill.operators.components import connected_components
-from quotemill.operators.keys import first_per_key
+from quotemill.operators.keys import first_per_key, per_key
 
 SETS_PER_SLICE = 1024
 _BYTES_PER_WORD = 6
@@ -51,9 +51,9 @@ class Similarity:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def is_reached(self, overlap: Column) -> Column:
-        """Whether the sets ``a`` and ``b`` link if they have so many shingles in common."""
-        union = F.col("a.n_shingles") + F.col("b.n_shingles") - overlap
+    def is_reached(self, overlap: Column, size: str = "a.n_shingles", other_size: str = "b.n_shingles") -> Column:
+        """Whether two sets of these sizes link if they have so many shingles in common."""
+        union = F.col(size) + F.col(other_size) - overlap
         return overlap.cast("long") * self.ratio.denominator >= union * self.ratio.numerator
 
 
@@ -118,10 +118,12 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) ->
     schema = f"doc_id long, n_shingles long, set struct<{_SET}>"
     with Scratch(docs.sparkSession) as passing:
         texts = docs.select(doc_id(), text_bytes())
-        rows = scratch.saved(map_with_shared_keys(texts, shingles_of, _BYTES_PER_WORD, describe, schema, passing), "sets")
+        described = map_with_shared_keys(texts, shingles_of, _BYTES_PER_WORD, describe, schema, passing)
+        rows = scratch.saved(described, "sets")
     may_link = F.expr("doc_id IS NOT NULL AND set.digest IS NOT NULL")
     linkable = rows.where(may_link).select("doc_id", "n_shingles", "set.*")
-    sets = scratch.saved(first_per_key(linkable, ["digest"], [F.col("doc_id")]).withColumnRenamed("doc_id", "id"), "sets")
+    firsts = first_per_key(linkable, ["digest"], [F.col("doc_id")])
+    sets = scratch.saved(firsts.withColumnRenamed("doc_id", "id"), "sets")
     members = linkable.join(sets.select("digest", "id"), "digest").select("doc_id", "n_shingles", "id")
     return members.union(rows.where(~may_link).select("doc_id", "n_shingles", "doc_id")), sets
 
@@ -135,9 +137,12 @@ def _postings(sets: DataFrame) -> DataFrame:
 def _components(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """``id`` and ``parent``, the least id of its component, for all sets that have a link."""
     postings = scratch.saved(_postings(sets).select("shingle", "id", "n_shingles", "left", "commonness"), "postings")
-    most_typical = F.max(F.struct("commonness", "id", "n_shingles", "left"))
-    pivots = postings.groupBy("shingle").agg(most_typical.alias("b"), F.count("*").alias("size")).where("size > 1")
-    others = scratch.saved(postings.join(pivots, "shingle").where("id != b.id"), "postings")
+    most_typical = F.max(F.struct("commonness", "id", "n_shingles", "left")).alias("b")
+    pivots = per_key(postings, "shingle", most_typical, F.expr("count(*) AS size"), F.expr("min(n_shingles) AS fewest"))
+    # A set that has too little left even for the smallest of its group, such as a quote with a long comment, is out.
+    has_a_chance = similarity.is_reached(F.col("left"), "n_shingles", "fewest")
+    others = postings.join(pivots.where("size > 1"), "shingle").where("id != b.id").where(has_a_chance)
+    others = scratch.saved(others, "postings")
 
     to_pivots = others.alias("a").where(similarity.is_reached(F.least("a.left", "b.left"))).select("a.id", "b.id")
     stars = _verified(to_pivots.toDF("id", "pivot").distinct(), sets, similarity)
@@ -155,14 +160,15 @@ def _pairs_across_labels(postings: DataFrame, similarity: Similarity, scratch: S
 
     The sets of a shingle are cut into slices, so that its pairs are tested in many tasks.
     """
-    by_label = postings.groupBy("shingle", "label").count()
-    mixed = by_label.groupBy("shingle").agg(
+    mixed = per_key(
+        postings.groupBy("shingle", "label").count(),
+        "shingle",
         F.count("*").alias("labels"),
         F.max_by("label", F.struct("count", "label")).alias("commonest"),
         F.ceil(F.sum("count") / SETS_PER_SLICE).alias("slices"),
     )
-    postings = postings.select("shingle", "id", "n_shingles", "left", "label").join(mixed.where("labels > 1"), "shingle")
-    postings = scratch.saved(postings, "postings")
+    postings = postings.select("shingle", "id", "n_shingles", "left", "label")
+    postings = scratch.saved(postings.join(mixed.where("labels > 1"), "shingle"), "postings")
     probes = postings.where("label != commonest").withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
     sliced = postings.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
     return (
