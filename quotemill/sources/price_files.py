@@ -7,9 +7,11 @@ from quotemill.functions import csv
 from quotemill.functions.dates import iso_date
 from quotemill.functions.text import extract, file_name, matches
 from quotemill.schemas import PRICE_HEADER, QUOTE_COLUMNS
+from quotemill.session import shuffle_partitions
 from quotemill.sources import price_values
 
 _FILE_NAME = r"(?s)\Aprice_(.*)\.csv\z"
+_LINES_PER_PIECE = 4096
 
 
 def recognized(files: DataFrame) -> DataFrame:
@@ -21,7 +23,8 @@ def inspect(files: DataFrame) -> DataFrame:
     """Parse each price file by its own header, into a row for the file and one for each data line.
 
     The file's row has a null ``line_no``, the first line's ticker and the number of ``lines``. Any row may have an
-    ``error_message``. The trading day comes from the file's name, never from its ``Date`` column.
+    ``error_message``. The trading day comes from the file's name, never from its ``Date`` column. One task
+    cuts a file into lines, and many check and convert them.
     """
 
     def place(name: str) -> str:
@@ -49,6 +52,7 @@ def inspect(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{csv.once(header)} AS header")
         .selectExpr("*", f"{csv.once(whole)} AS whole")
         .selectExpr(*delivery, "header", "whole", "posexplode_outer(records) AS (position, record)")
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", F.expr(f"position div {_LINES_PER_PIECE}"))
         .selectExpr("*", "nullif(position, 0) AS line_no", f"{csv.once(csv.cells('record'))} AS cells")
         .selectExpr("*", f"{quote} AS quote")
         .selectExpr(
