@@ -6,6 +6,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from quotemill.llm.kernels.text import BLOCK_BYTES, block_bounds
 from quotemill.storage.folders import TemporaryFolder
@@ -102,11 +103,15 @@ def task_per_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
     return rows.withColumn(number, F.col(number).cast("int")).repartitionById(groups, number).groupBy(number)
 
 
+def cogrouped(left: DataFrame, right: DataFrame, key: str, tasks: int) -> PandasCogroupedOps:
+    """Two tables grouped together by a column, in a fixed number of tasks."""
+    # Both sides may stem from one table, and ``toDF`` makes their columns distinct.
+    first, second = (side.toDF(*side.columns).repartition(tasks, key).groupBy(key) for side in (left, right))
+    return first.cogroup(second)
+
+
 def map_blocks(
     blocks: DataFrame, answers: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Give ``apply`` each stored row of ``blocks`` with the ``answers`` to that ``block``, in about a task each."""
-    tasks = max(blocks.count(), 1)
-    # Both sides may stem from one table, and ``toDF`` makes their columns distinct.
-    left, right = (side.toDF(*side.columns).repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
-    return left.cogroup(right).applyInArrow(apply, schema)
+    return cogrouped(blocks, answers, "block", max(blocks.count(), 1)).applyInArrow(apply, schema)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+_CHUNK_ROWS = 1 << 15
+
 
 def offsets_of(lengths) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -50,9 +52,27 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if bit_length(keys) + position_bits > 64:
         order = np.argsort(keys)
         return keys[order], order
-    both = keys.astype(np.uint64) << position_bits | np.arange(len(keys), dtype=np.uint64)
+    both = keys.astype(np.uint64)
+    both <<= position_bits
+    both |= np.arange(len(keys), dtype=np.uint64)
     both.sort()
-    return (both >> position_bits).view(np.int64), (both & ((1 << position_bits) - 1)).view(np.int64)
+    order = both & ((1 << position_bits) - 1)
+    both >>= position_bits
+    return both.view(np.int64), order.view(np.int64)
+
+
+def inverse(order: np.ndarray) -> np.ndarray:
+    """Where each position stands in a permutation."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def run_numbers(heads: np.ndarray) -> np.ndarray:
+    """The run that each value belongs to, counted from 0, given the ``run_heads``."""
+    numbers = heads.astype(np.int64)
+    numbers[:1] = 0
+    return np.cumsum(numbers, out=numbers)
 
 
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,15 +80,27 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered, order = sort_with_order(keys)
     heads = run_heads(ordered)
     ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(heads) - 1
-    return ranks, order[heads]
+    ranks[order] = run_numbers(heads)
+    return ranks, order.compress(heads)
+
+
+def pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """One integer for each pair of non-negative integers, which sorts as the pair does."""
+    minor_bits = bit_length(minor)
+    if bit_length(major) + minor_bits > 63:
+        return pair_keys(dense_ranks(major)[0], dense_ranks(minor)[0])
+    return major << minor_bits | minor
 
 
 def pair_ranks(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``dense_ranks`` of pairs of non-negative integers."""
-    if bit_length(major) + bit_length(minor) > 63:
-        major, minor = dense_ranks(major)[0], dense_ranks(minor)[0]
-    return dense_ranks(major << bit_length(minor) | minor)
+    return dense_ranks(pair_keys(major, minor))
+
+
+def in_chunks(compute: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """``compute(*columns)``, which works row by row, on so few rows at a time that they stay in the CPU's cache."""
+    starts = range(0, max(len(columns[0]), 1), _CHUNK_ROWS)
+    return np.concatenate([compute(*(column[start : start + _CHUNK_ROWS] for column in columns)) for start in starts])
 
 
 def find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -84,16 +116,19 @@ def bisect(low: np.ndarray, high: np.ndarray, is_before: Callable[[np.ndarray, n
 
     ``is_before`` gets the places to probe and the numbers of the searches that they belong to.
     """
-    low, high = low.astype(np.int64), high.astype(np.int64)
-    open_searches = np.flatnonzero(low < high)
-    while len(open_searches):
-        lower, upper = low[open_searches], high[open_searches]
-        middle = (lower + upper) >> 1
-        before = is_before(middle, open_searches)
-        lower, upper = np.where(before, middle + 1, lower), np.where(before, upper, middle)
-        low[open_searches], high[open_searches] = lower, upper
-        open_searches = open_searches[lower < upper]
-    return low
+    found = low.astype(np.int64)
+    searches = np.flatnonzero(low < high)
+    lower = found[searches]
+    sizes = high[searches] - lower
+    while len(searches):
+        half = sizes >> 1
+        before = is_before(lower + half, searches)
+        lower += before * (half + 1)
+        sizes = (sizes - before) >> 1
+        found[searches] = lower
+        still_open = np.flatnonzero(sizes > 0)
+        searches, lower, sizes = searches[still_open], lower[still_open], sizes[still_open]
+    return found
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

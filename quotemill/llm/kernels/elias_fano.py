@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from quotemill.llm.kernels import bits
-from quotemill.llm.kernels.arrays import bisect, offsets_of, run_heads
+from quotemill.llm.kernels.arrays import bisect, offsets_of, run_heads, run_numbers
 
 _HEADER_BYTES = 24
 
@@ -42,10 +42,13 @@ class EliasFano:
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return self._select[1][places].astype(np.int64) << self._width | bits.read(self._low, self._width, places)
 
-    def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The place of the first value that is not less than each target, or ``size``."""
+    def successor(self, targets: np.ndarray, first: np.ndarray | int = 0, last: np.ndarray | None = None) -> np.ndarray:
+        """The place of the first value that is not less than each target, or ``size``.
+
+        A search that is held to the places from ``first`` to ``last`` ends at the nearest of those.
+        """
         buckets, low = targets >> self._width, targets & ((1 << self._width) - 1)
-        starts, ends = (self._select[0].take(buckets + side, mode="clip") for side in (0, 1))
+        starts, ends = (self._select[0].take(buckets + side, mode="clip").clip(first, last) for side in (0, 1))
         return bisect(starts, ends, lambda places, at: bits.read(self._low, self._width, places) < low[at])
 
 
@@ -80,18 +83,18 @@ class Trie:
         pointers, stored = self._pointers[level], self._ids[level]
         asked = np.flatnonzero(parents >= 0)
         heads = run_heads(parents[asked])
-        contexts, context_of = parents[asked[heads]], np.cumsum(heads) - 1
-        targets = stored[pointers[contexts]][context_of] + ids[asked] + 1
-        places = stored.successor(targets)
-        inside = np.flatnonzero(places <= pointers[contexts + 1][context_of])
-        found = inside[stored[places[inside]] == targets[inside]]
+        contexts, context_of = parents[asked.compress(heads)], run_numbers(heads)
+        before, last = pointers[contexts], pointers[contexts + 1][context_of]
+        targets = stored[before][context_of] + ids[asked] + 1
+        places = stored.successor(targets, before[context_of] + 1, last)
+        found = np.flatnonzero(stored[places] == targets)
         nodes = np.full(len(parents), -1)
         nodes[asked[found]] = places[found] - 1
         return nodes
 
     def values(self, level: int, nodes: np.ndarray, absent: Sequence[int]) -> np.ndarray:
         """A row of values for each node, and ``absent`` for -1."""
-        stored = self._values[level].reshape(-1, len(absent))
-        values = np.tile(np.uint8(absent), (len(nodes), 1))
-        values[nodes >= 0] = stored[nodes[nodes >= 0]]
+        stored = self._values[level] if len(self._values[level]) else np.uint8(absent)
+        values = stored.reshape(-1, len(absent)).take(nodes, axis=0)
+        values[np.flatnonzero(nodes < 0)] = absent
         return values

@@ -22,10 +22,11 @@ def compress(*columns: np.ndarray) -> bytes:
     stream = io.BytesIO()
     stream.write(len(columns[0]).to_bytes(8, "little"))
     for column in columns:
-        unsigned = column.astype("<u8")
+        unsigned = np.ascontiguousarray(column, "<i8").view("<u8")
         width = (bit_length(unsigned) + 7) // 8
-        stream.write(bytes([width]) + unsigned.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    return zstandard.compress(stream.getvalue(), 1)
+        stream.write(bytes([width]))
+        stream.writelines(unsigned.view(np.uint8)[plane :: unsigned.itemsize].copy() for plane in range(width))
+    return zstandard.compress(stream.getbuffer(), 1)
 
 
 def decompress(packed: bytes) -> list[np.ndarray]:

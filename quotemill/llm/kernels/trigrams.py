@@ -9,10 +9,20 @@ context's count, so a shard can finish its probabilities without seeing the cont
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-from quotemill.llm.kernels.arrays import find, pair_ranks, run_heads, scramble, sort_with_order
+from quotemill.llm.kernels.arrays import (
+    find,
+    in_chunks,
+    inverse,
+    pair_keys,
+    run_heads,
+    run_numbers,
+    scramble,
+    sort_with_order,
+)
 from quotemill.llm.kernels.elias_fano import Trie
 
 # The id that ends every text, and stands before it as the first context.
@@ -95,15 +105,53 @@ def trigrams_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.append(BOUNDARY, tokens[:-1]), tokens, np.append(tokens[1:], BOUNDARY) * (tokens != BOUNDARY)
 
 
-def by_shard(tokens: np.ndarray, layout: Layout) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """A block's distinct trigrams by shard and then by ids: the shards, the trigrams, and each token's place."""
-    first, second, third = trigrams_of(tokens)
-    ranks, places = pair_ranks(pair_ranks(first, second)[0], third)
-    trigrams = [words[places] for words in (first, second, third)]
-    shards, order = sort_with_order(layout.shard_of(*trigrams))
-    new_places = np.empty_like(order)
-    new_places[order] = np.arange(len(order))
-    return shards, [words[order] for words in trigrams], new_places[ranks]
+@dataclass(frozen=True)
+class Distinct:
+    """The distinct ones of some trigrams, by ids. ``order`` sorts the given ones, and ``heads`` marks the new."""
+
+    trigrams: list[np.ndarray]
+    order: np.ndarray
+    heads: np.ndarray
+
+    @classmethod
+    def of(cls, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> "Distinct":
+        pairs, by_pair = sort_with_order(pair_keys(first, second))
+        keys, within_pairs = sort_with_order(pair_keys(run_numbers(run_heads(pairs)), third.take(by_pair)))
+        order, heads = by_pair.take(within_pairs), run_heads(keys)
+        places = order.compress(heads)
+        return cls([words.take(places) for words in (first, second, third)], order, heads)
+
+    def counts(self) -> np.ndarray:
+        """How often each was given."""
+        return np.diff(np.flatnonzero(self.heads), append=len(self.heads))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each given trigram to their sum for each distinct one."""
+        return np.bincount(run_numbers(self.heads), values.take(self.order))
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From a row of values for each distinct trigram to one for each given trigram."""
+        ranks = np.empty(len(self.order), np.int32)
+        ranks[self.order] = run_numbers(self.heads)
+        return values.take(ranks, axis=0)
+
+
+class Block:
+    """A block's distinct trigrams, in the order in which they travel: by ``shards`` and then by ids."""
+
+    def __init__(self, tokens: np.ndarray, layout: Layout):
+        self._distinct = Distinct.of(*trigrams_of(tokens))
+        self.shards, self._order = sort_with_order(in_chunks(layout.shard_of, *self._distinct.trigrams))
+
+    def trigrams(self) -> list[np.ndarray]:
+        return [words.take(self._order) for words in self._distinct.trigrams]
+
+    def counts(self) -> np.ndarray:
+        return self._distinct.counts().take(self._order)
+
+    def by_token(self, values: np.ndarray) -> np.ndarray:
+        """From a row of values for each trigram to one for each token."""
+        return self._distinct.spread(values.take(inverse(self._order), axis=0))
 
 
 def _pair_values(first: np.ndarray, second: np.ndarray, counts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
@@ -115,42 +163,45 @@ def _pair_values(first: np.ndarray, second: np.ndarray, counts: np.ndarray, unig
 
 
 def write_shard(stream, trigrams: list[np.ndarray], counts: np.ndarray, unigrams: Unigrams, layout: Layout) -> None:
-    """Add up the blocks' counts of a shard's trigrams, and write their trie."""
-    first, second, third = trigrams
-    pair_of, pair_places = pair_ranks(first, second)
-    first, second = first[pair_places], second[pair_places]
+    """Write the trie of a shard's distinct trigrams, which are in order. Those with a count of 0 are left out."""
+    seen = np.flatnonzero(counts > 0)
+    first, second, third, counts = (column.take(seen) for column in (*trigrams, counts))
+    new_pair = run_heads(first) | run_heads(second)
+    first, second, pair_of = first.compress(new_pair), second.compress(new_pair), run_numbers(new_pair)
     pair_counts = np.maximum(np.bincount(pair_of, counts), layout.crowded_count(first, second))
-    ranks, places = pair_ranks(pair_of, third)
-    own_shares = np.bincount(ranks, counts) / (pair_counts + _prior(pair_counts))[pair_of[places]]
+    own_shares = counts / (pair_counts + _prior(pair_counts)).take(pair_of)
     heads = run_heads(first)
     levels = [
         (np.zeros_like(first[heads]), first[heads], np.empty(0, np.uint8)),
-        (np.cumsum(heads) - 1, second, _pair_values(first, second, pair_counts, unigrams)),
-        (pair_of[places], third[places], quantised(own_shares)),
+        (run_numbers(heads), second, in_chunks(partial(_pair_values, unigrams=unigrams), first, second, pair_counts)),
+        (pair_of, third, in_chunks(quantised, own_shares)),
     ]
     Trie.write(stream, levels)
 
 
-def look_up(trie: Trie, trigrams: list[np.ndarray], unigrams: Unigrams, layout: Layout) -> list[np.ndarray]:
-    """For each trigram, the two values of its first pair and its own share, all quantised."""
-    first, second, third = trigrams
-    new_pair = run_heads(first) | run_heads(second)
-    first, second, pair_of = first[new_pair], second[new_pair], np.cumsum(new_pair) - 1
-    new_word = run_heads(first)
-    words = trie.children(0, np.zeros_like(first[new_word]), first[new_word])
-    pairs = trie.children(1, words[np.cumsum(new_word) - 1], second)
-    values = trie.values(1, pairs, [_NONE, _ALL])
-    # A crowded pair has a node only in the shards that hold some of its followers.
-    counts = layout.crowded_count(first, second)
-    values[counts > 0] = _pair_values(first[counts > 0], second[counts > 0], counts[counts > 0], unigrams)
-    return [*values[pair_of].T, trie.values(2, trie.children(2, pairs[pair_of], third), [_NONE])[:, 0]]
-
-
-def log_probabilities(
-    tokens: np.ndarray, counts: np.ndarray, values: list[np.ndarray], unigrams: Unigrams
-) -> np.ndarray:
+def look_up(trie: Trie, trigrams: list[np.ndarray], unigrams: Unigrams, layout: Layout) -> np.ndarray:
+    """A row for each trigram: the two values of its first pair and its own share, all quantised."""
+
+    def descend(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        new_pair = run_heads(first) | run_heads(second)
+        first, second, pair_of = first.compress(new_pair), second.compress(new_pair), run_numbers(new_pair)
+        new_word = run_heads(first)
+        words = trie.children(0, np.zeros(new_word.sum(), np.int64), first.compress(new_word))
+        pairs = trie.children(1, words[run_numbers(new_word)], second)
+        values = trie.values(1, pairs, [_NONE, _ALL])
+        # A crowded pair has a node only in the shards that hold some of its followers.
+        counts = layout.crowded_count(first, second)
+        crowded = np.flatnonzero(counts > 0)
+        values[crowded] = _pair_values(first[crowded], second[crowded], counts[crowded], unigrams)
+        own_shares = trie.values(2, trie.children(2, pairs[pair_of], third), [_NONE])
+        return np.column_stack((*values.take(pair_of, axis=0).T, own_shares))
+
+    return in_chunks(descend, *trigrams)
+
+
+def log_probabilities(tokens: np.ndarray, counts: np.ndarray, values: np.ndarray, unigrams: Unigrams) -> np.ndarray:
     """The log10 probability of each token, from its count and what ``look_up`` gave for the trigram around it."""
-    seen_bigram, left_share, own_share = (_DECODED[codes] for codes in values)
+    seen_bigram, left_share, own_share = (_DECODED.take(codes) for codes in values.T)
     context = np.append(unigrams.counts[BOUNDARY], counts[:-1])
     prior = _prior(context)
     probability = np.where(seen_bigram > 0, seen_bigram, prior / (context + prior) * unigrams.probability(counts))

@@ -16,18 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Scratch, doc_id, map_blocks, saved, task_per_group, text_bytes, total, write_table
+from quotemill.llm.frames import Scratch, map_blocks, saved, task_per_group, total, write_table
 from quotemill.llm.kernels import files, trigrams
-from quotemill.llm.kernels.arrays import offsets_of, row_sums, to_lists, to_structs
+from quotemill.llm.kernels.arrays import offsets_of, row_sums
 from quotemill.llm.kernels.elias_fano import Trie
-from quotemill.llm.kernels.parcels import compress, decompress, opened, parcels
-from quotemill.llm.kernels.text import AT_SPACES, Words, blocks
+from quotemill.llm.kernels.parcels import decompress, opened, parcels
+from quotemill.llm.kernels.text import blocks
 from quotemill.llm.kernels.trigrams import BOUNDARY, Layout, Unigrams
+from quotemill.llm.vocabulary import split_into_words, with_word_ids, word_counts
 from quotemill.operators.ranks import with_sum_before
 from quotemill.session import shuffle_partitions
 from quotemill.storage.folders import Folder
 
 TOKENS_PER_SHARD = 1_000_000
+_PARCELS = "shard int, block long, parcel binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -50,7 +52,9 @@ def train(docs: DataFrame, folder: str, tokens_per_shard: int = TOKENS_PER_SHARD
     the shards does not alter any score.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return _train(docs, folder, tokens_per_shard, scratch)[0]
+        model, encoded = _prepare(docs, folder, tokens_per_shard, scratch)
+        _write_tries(encoded, model, scratch, answer=False)
+        return model
 
 
 def load(spark: SparkSession, folder: str) -> TrigramModel:
@@ -69,64 +73,87 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
     ``score`` is the model's and ``base_score`` that of its add-one unigrams alone. Every row gets a row.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return _score(_encoded(docs, model, scratch), model, scratch).drop("held_out")
+        encoded = _encoded(docs, model, scratch)
+        return _scores(encoded, _ask_tries(encoded, model, scratch), model).drop("held_out")
 
 
 def train_and_score(
     training: DataFrame, held_out: DataFrame, folder: str, tokens_per_shard: int = TOKENS_PER_SHARD
 ) -> tuple[TrigramModel, DataFrame]:
-    """``train``, then ``score`` both tables, with a flag ``held_out``. The training texts are encoded only once."""
+    """``train``, then ``score`` both tables, with a flag ``held_out``. The trigrams travel to the shards only once."""
     with Scratch(training.sparkSession) as scratch:
-        model, encoded = _train(training, folder, tokens_per_shard, scratch)
-        return model, _score(encoded.union(_encoded(held_out, model, scratch)), model, scratch)
+        model, encoded = _prepare(training, folder, tokens_per_shard, scratch)
+        encoded = encoded.union(_encoded(held_out, model, scratch))
+        return model, _scores(encoded, _write_tries(encoded, model, scratch, answer=True), model)
 
 
-def _train(docs: DataFrame, folder: str, tokens_per_shard: int, scratch: Scratch) -> tuple[TrigramModel, DataFrame]:
+def _prepare(docs: DataFrame, folder: str, tokens_per_shard: int, scratch: Scratch) -> tuple[TrigramModel, DataFrame]:
+    """Store the vocabulary. Returns the model, which still lacks its tries, and the encoded blocks."""
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     with Scratch(spark) as passing:
-        split = passing.saved(_split_into_words(docs), "words")
+        split = passing.saved(split_into_words(docs), "words")
         unigrams = _write_vocabulary(split, target.path, passing)
         encoded = scratch.saved(_with_word_ids(split, target.path, unigrams), "tokens")
-    model = TrigramModel(target.path, unigrams, _layout(encoded, unigrams, tokens_per_shard))
+    return TrigramModel(target.path, unigrams, _layout(encoded, unigrams, tokens_per_shard)), encoded
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _token_blocks(batches):
-            shards, distinct, places = trigrams.by_shard(tokens, model.layout)
-            yield pa.record_batch(list(parcels(shards, *distinct, np.bincount(places))), ["shard", "parcel"])
 
-    def build(shard: pa.Table) -> pa.Table:
-        _, *distinct, counts = opened(shard["parcel"].drop_null(), 4)
-        with files.created(model.trie_path(shard["shard"][0].as_py())) as stream:
-            trigrams.write_shard(stream, distinct, counts, model.unigrams, model.layout)
-        return shard.select(["shard"])[:1]
+def _addressed(encoded: DataFrame, layout: Layout) -> DataFrame:
+    """Each block's distinct trigrams with their counts, in a parcel per shard. Those only to be scored count 0."""
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, tokens in _token_blocks(batches):
+            block = trigrams.Block(tokens, layout)
+            shards, contents = parcels(block.shards, *block.trigrams(), block.counts() * (number.as_py() >= 0))
+            sender = pa.repeat(number, len(shards))
+            yield pa.record_batch({"shard": shards.astype(np.int32), "block": sender, "parcel": contents})
 
-    every_shard = spark.range(model.layout.shards).selectExpr("id", "CAST(NULL AS BINARY)")
-    counted = encoded.mapInArrow(count, "shard long, parcel binary").union(every_shard)
-    scratch.saved(task_per_group(counted, "shard", model.layout.shards).applyInArrow(build, "shard int"), "shards")
-    target.write_text("model.json", json.dumps([vars(unigrams), vars(model.layout)], default=np.ndarray.tolist))
-    return model, encoded
+    return encoded.select("block", "tokens").mapInArrow(address, _PARCELS)
 
 
-def _score(encoded: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, tokens in _token_blocks(batches):
-            shards, distinct, _ = trigrams.by_shard(tokens, model.layout)
-            shards, contents = parcels(shards.astype(np.int32), *distinct)
-            yield pa.record_batch({"shard": shards, "block": pa.repeat(block, len(shards)), "parcel": contents})
+def _write_tries(encoded: DataFrame, model: TrigramModel, scratch: Scratch, *, answer: bool) -> DataFrame:
+    """Complete the model. With ``answer``, each shard then gives what ``_ask_tries`` would, from its stored trie."""
+
+    def build(shard: pa.Table) -> pa.Table:
+        path, sent = model.trie_path(shard["shard"][0].as_py()), shard.drop_null()
+        senders, *words, counts = opened(sent["parcel"], 4)
+        distinct = trigrams.Distinct.of(*words)
+        with files.created(path) as stream:
+            trigrams.write_shard(stream, distinct.trigrams, distinct.sums(counts), model.unigrams, model.layout)
+        if not answer:
+            return sent[:0]
+        values = trigrams.look_up(Trie(files.mapped(path)), distinct.trigrams, model.unigrams, model.layout)
+        return sent.drop_columns("parcel").append_column("parcel", parcels(senders, *distinct.spread(values).T)[1])
+
+    spark, shards = encoded.sparkSession, model.layout.shards
+    every_shard = spark.range(shards).selectExpr("int(id) AS shard")
+    counted = _addressed(encoded, model.layout).unionByName(every_shard, allowMissingColumns=True)
+    answers = scratch.saved(task_per_group(counted, "shard", shards).applyInArrow(build, _PARCELS), "answers")
+    description = json.dumps([vars(model.unigrams), vars(model.layout)], default=np.ndarray.tolist)
+    Folder(spark, model.folder).write_text("model.json", description)
+    return answers
+
+
+def _ask_tries(encoded: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
+    """For each of the blocks' parcels of trigrams, a parcel of their quantised probabilities."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = None
         for asked in batches:
             trie = trie or Trie(files.mapped(model.trie_path(asked["shard"][0].as_py())))
             for lot in blocks([asked], size=1 << 20, column="parcel"):
-                senders, *distinct = opened(lot["parcel"], 3)
-                _, contents = parcels(senders, *trigrams.look_up(trie, distinct, model.unigrams, model.layout))
+                senders, *words, _ = opened(lot["parcel"], 4)
+                _, contents = parcels(senders, *trigrams.look_up(trie, words, model.unigrams, model.layout).T)
                 yield pa.record_batch({"shard": lot["shard"], "block": lot["block"], "parcel": contents})
 
+    asked = task_per_group(_addressed(encoded, model.layout), "shard", model.layout.shards)
+    return scratch.saved(asked.applyInArrow(answer, _PARCELS), "answers")
+
+
+def _scores(encoded: DataFrame, answers: DataFrame, model: TrigramModel) -> DataFrame:
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         (tokens,) = decompress(block["tokens"][0].as_buffer())
-        places = trigrams.by_shard(tokens, model.layout)[2]
-        values = [codes.astype(np.uint8)[places] for codes in opened(answers.sort_by("shard")["parcel"], 3)[1:]]
+        codes = [column.astype(np.uint8) for column in opened(answers.sort_by("shard")["parcel"], 3)[1:]]
+        values = trigrams.Block(tokens, model.layout).by_token(np.column_stack(codes))
         counts, offsets = model.unigrams.count_of(tokens), np.append(0, np.flatnonzero(tokens == BOUNDARY) + 1)
         return pa.table({
             "doc_id": block["doc_ids"][0].values,
@@ -137,35 +164,13 @@ def _score(encoded: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFra
             "held_out": pa.repeat(block["block"][0].as_py() < 0, len(offsets) - 1),
         })
 
-    addressed = "shard int, block long, parcel binary"
-    asked = task_per_group(encoded.mapInArrow(ask, addressed), "shard", model.layout.shards)
-    answers = scratch.saved(asked.applyInArrow(answer, addressed), "answers")
     return saved(map_blocks(encoded, answers, add_up, f"{_SCORES}, held_out boolean"), "scores")
 
 
-def _split_into_words(docs: DataFrame) -> DataFrame:
-    """A row per ``block`` of documents. Its ``tokens`` are 0 for an end, and else count its ``words`` from 1."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words = Words.of(block["text"], AT_SPACES)
-            counted = to_structs(word=words.vocabulary, count=np.bincount(words.codes))
-            yield pa.record_batch({
-                "doc_ids": to_lists(block["doc_id"], [0, len(block)]),
-                "words": to_lists(counted, [0, len(counted)]),
-                "tokens": [compress(np.insert(words.codes + 1, words.offsets[1:], BOUNDARY))],
-            })
-
-    schema = "doc_ids array<long>, words array<struct<word binary, count long>>, tokens binary"
-    texts = docs.select(doc_id(), text_bytes())
-    return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
-
-
 def _write_vocabulary(split: DataFrame, folder: str, scratch: Scratch) -> Unigrams:
     """Number the words from 1 by falling count. Only the distinct counts come to the application's own process."""
     spark = split.sparkSession
-    words = split.selectExpr("inline(words)").groupBy("word").agg(F.sum("count").alias("count"))
-    words = scratch.saved(words, "counts")
+    words = scratch.saved(word_counts(split), "counts")
     runs = words.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
     first_ids = 1 + offsets_of(runs["size"].to_numpy())
     starts = spark.createDataFrame(pa.table({"count": runs["count"], "first_id": first_ids[:-1]}))
@@ -177,24 +182,14 @@ def _write_vocabulary(split: DataFrame, folder: str, scratch: Scratch) -> Unigra
 
 
 def _with_word_ids(split: DataFrame, folder: str, unigrams: Unigrams) -> DataFrame:
-    """The blocks, with ``tokens`` as the vocabulary's ids. A word is looked up once for each block that has it."""
-
-    def translate(block: pa.Table, known: pa.Table) -> pa.Table:
-        (codes,) = decompress(block["tokens"][0].as_buffer())
-        ids = np.append(BOUNDARY, np.full(codes.max(), unigrams.unknown_id))
-        ids[known["pos"].to_numpy() + 1] = known["id"].to_numpy()
-        return block.select(["block", "doc_ids"]).append_column("tokens", [[compress(ids[codes])]])
-
     vocabulary = split.sparkSession.read.schema("word binary, id long").parquet(f"{folder}/vocabulary")
-    asked = split.selectExpr("block", "posexplode(words.word) AS (pos, word)")
-    known = asked.join(vocabulary.hint("shuffle_hash"), "word").drop("word")
-    return map_blocks(split.drop("words"), known, translate, "block long, doc_ids array<long>, tokens binary")
+    return with_word_ids(split, vocabulary, unigrams.unknown_id)
 
 
 def _encoded(docs: DataFrame, model: TrigramModel, scratch: Scratch) -> DataFrame:
     """Texts that are only to be scored. Their blocks get negative numbers, to stand beside those of training."""
     with Scratch(docs.sparkSession) as passing:
-        split = passing.saved(_split_into_words(docs).withColumn("block", -1 - F.col("block")), "words")
+        split = passing.saved(split_into_words(docs).withColumn("block", -1 - F.col("block")), "words")
         return scratch.saved(_with_word_ids(split, model.folder, model.unigrams), "tokens")
 
 

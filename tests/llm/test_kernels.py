@@ -19,6 +19,7 @@ from quotemill.llm.kernels.segments import Segments
 from quotemill.llm.kernels.suffixes import common_prefixes, suffix_array
 from quotemill.llm.kernels.text import AT_PUNCTUATION, AT_SPACES, Words, block_bounds
 from quotemill.llm.kernels.token_file import TokenFile, TokenFileWriter
+from quotemill.llm.kernels.trigrams import Distinct
 from tests.llm.corpus import plain_words, spaced_words
 
 unhurried = settings(deadline=None)
@@ -88,6 +89,25 @@ def test_elias_fano_gives_values_and_successors(values, targets):
     assert sequence.successor(np.array(targets, np.int64)).tolist() == [bisect_left(values, at) for at in targets]
 
 
+@unhurried
+@given(st.lists(st.integers(0, 300), min_size=1, max_size=50), st.data())
+def test_a_successor_search_keeps_to_its_places(values, data):
+    values, targets = sorted(values), np.arange(310)
+    first, last = sorted(data.draw(st.tuples(*[st.integers(0, len(values) - 1)] * 2)))
+    found = EliasFano(EliasFano.encode(np.array(values))).successor(targets, first, np.full_like(targets, last))
+    assert found.tolist() == [bisect_left(values, target, first, last) for target in targets]
+
+
+@unhurried
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**33, 2**62])] * 3), max_size=40))
+def test_distinct_trigrams_are_counted_and_lead_back_to_the_given_ones(grams):
+    distinct = Distinct.of(*np.array(grams, np.int64).reshape(-1, 3).T)
+    expected = sorted(set(grams))
+    assert list(zip(*distinct.trigrams)) == expected
+    assert distinct.counts().tolist() == distinct.sums(np.ones(len(grams))).tolist() == list(map(grams.count, expected))
+    assert list(map(tuple, distinct.spread(np.column_stack(distinct.trigrams)))) == grams
+
+
 def test_elias_fano_is_near_its_bound():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 * 256, 10_000))
     assert len(EliasFano.encode(values)) * 8 / len(values) < 2 + 8 + 0.1
