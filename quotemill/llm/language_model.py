@@ -4,7 +4,8 @@ Nothing is pruned, so the model grows with the corpus and is never broadcast. Bl
 distinct trigrams to the shards as packed arrays. To train, a shard adds them up and writes its trie; to score,
 it maps the trie into memory and answers with quantised probabilities. See ``kernels.trigrams`` for the smoothing.
 
-Words are separated by ASCII white space, A-Z are lower-cased, and each text has an end token.
+Words are separated by ASCII white space, A-Z are lower-cased, and each text has an end token. See ``vocabulary``
+for how words are counted and get their ids.
 """
 
 import json
