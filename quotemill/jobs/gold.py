@@ -39,7 +39,7 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
         written = Gold.stored(change.staged)
 
         def write(entry: GoldTable) -> None:
-            change.replace(entry.table, entry.derive(sources, written))
+            change.replace(entry.table, entry.derive(sources, written), balanced=True)
 
         for later in (False, True):
             run_together(gold.spark, (partial(write, entry) for entry in TABLES.values() if entry.needs_daily == later))

@@ -76,7 +76,7 @@ def build_silver(
 def build_prices(silver: Store, price_log: DataFrame, *, check_quality: bool = True) -> None:
     """Replace the prices with the log's newest versions, and their quality issues too. An empty log changes nothing."""
     with silver.change() as change:
-        prices = change.replace(schemas.SILVER_PRICES, latest_prices(price_log), unless_empty=True)
+        prices = change.replace(schemas.SILVER_PRICES, latest_prices(price_log), unless_empty=True, balanced=True)
         if check_quality:
             change.replace(schemas.PRICE_ISSUES, _logged_issues(prices))
 

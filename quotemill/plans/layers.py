@@ -123,7 +123,7 @@ def _stored_gold(inputs: Inputs) -> tuple[Store, health.HealthReport]:
             schemas.SILVER_FUNDAMENTALS: inputs.fundamentals,
             schemas.SILVER_SENTIMENT: inputs.sentiment,
         }
-        run_together(spark, (partial(change.replace, table, rows) for table, rows in datasets.items()))
+        run_together(spark, (partial(change.replace, table, rows, balanced=True) for table, rows in datasets.items()))
     return layers.gold, gold.build_gold(layers.gold, layers.silver, inputs.profiles, inputs.listed)
 
 

@@ -26,6 +26,8 @@ PERIODS = ("day", "month", "year")
 DEFAULT_PERIOD = "year"
 
 _PENDING = "_pending.json"
+# Snappy hardly shrinks doubles. Zstandard does, the more so if a page may hold a whole megabyte of them.
+_COMPACT_PAGES = {"compression": "zstd", "parquet.page.row.count.limit": 128 * 1024}
 _renaming = threading.Lock()
 
 
@@ -160,9 +162,15 @@ class Change:
         self._writer(table, conform(rows, table).withColumn("load", names)).partitionBy("load").save()
         self.entries += self._staged_folders(table, "load")
 
-    def replace(self, table: Table, rows: DataFrame, *, unless_empty: bool = False) -> DataFrame:
-        """Make ``rows`` the whole table; with ``unless_empty``, no rows leave it as it is. Returns its coming rows."""
-        self._write(table, rows)
+    def replace(
+        self, table: Table, rows: DataFrame, *, unless_empty: bool = False, balanced: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table; with ``unless_empty``, no rows leave it as it is. Returns its coming rows.
+
+        Rows are ``balanced`` if a shuffle has just dealt them evenly to tasks. Those tasks then write yearly
+        partitions themselves. Shorter periods would cut their rows into too many files, and are still regrouped.
+        """
+        self._write(table, rows, balanced)
         written = self.staged.read(table)
         if unless_empty and self.store.has(table) and written.isEmpty():
             return self.store.read(table)
@@ -179,18 +187,19 @@ class Change:
         rows = conform(rows, table)
         self.merge(table, rows, lambda stored, new: without_keys(stored, new, table.key).unionByName(new))
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, rows: DataFrame, balanced: bool = False) -> None:
         rows = conform(rows, table)
         if not table.partition_date:
             self._writer(table, rows).save()
             return
-        # Rebalancing keeps each task from leaving a small file in every period. A large one still gets many tasks.
         dated = rows.withColumn("period", self.store.period_of(table, F.col(table.partition_date)))
-        arranged = dated.hint("rebalance", "period").sortWithinPartitions("period", *table.key)
-        self._writer(table, arranged).partitionBy("period").save()
+        if not balanced or (table.period or self.store.period) != "year":
+            # Rebalancing keeps each task from leaving a small file in every period. A large one still gets many tasks.
+            dated = dated.hint("rebalance", "period")
+        self._writer(table, dated.sortWithinPartitions("period", *table.key)).partitionBy("period").save()
 
     def _writer(self, table: Table, rows: DataFrame):
-        options = SMALL_ROW_GROUPS if table.holds_documents else {}
+        options = _COMPACT_PAGES | (SMALL_ROW_GROUPS if table.holds_documents else {})
         return rows.write.format("parquet").options(**options, path=self.staged.path_of(table))
 
     def _staged_folders(self, table: Table, column: str) -> list[str]:
