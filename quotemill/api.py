@@ -15,11 +15,15 @@ from quotemill.functions.dates import Day, within
 from quotemill.gold import EXPECTED_COLUMNS, Gold
 from quotemill.operators import fundamentals, market, sectors
 from quotemill.operators.companies import with_current_sector
-from quotemill.operators.keys import look_up
 from quotemill.schemas import PRICE_KEY
 from quotemill.sources.statements import CorruptStatement
 from quotemill.storage.store import Store
 
+_DAILY_FACT_VALUES = (
+    *("close", "daily_return", "annualized_vol_20d", "momentum_20d", "trend_signal", "beta_ar1"),
+    *("fiscal_date", "revenue", "sentiment_polarity"),
+)
+
 
 class MarketQueries:
     """The query methods over a Gold layer, stored or derived."""
@@ -74,7 +78,11 @@ class MarketQueries:
         return both.withColumn("close", F.coalesce("close", "fit_close")).drop("fit_close").orderBy("date")
 
     def get_daily_facts(self, start: Day, end: Day, ticker: str | None = None) -> DataFrame:
-        """Each price day of one ticker or all, with its sector, risk, trend, latest revenue and call sentiment."""
+        """Each price day of one ticker or all, with its sector, risk, trend, latest revenue and call sentiment.
+
+        Each fact has at most one row per ticker and day. They are stacked and folded into one row per day, so
+        that they share the shuffle by ticker that the statements and the sector need.
+        """
 
         def days(name: str, *columns: str) -> DataFrame:
             return self._ticker_days(name, ticker, start, end).select(*PRICE_KEY, *columns)
@@ -82,17 +90,22 @@ class MarketQueries:
         def of_ticker(name: str) -> DataFrame:
             return self.gold[name].where(_is_or_any("ticker", ticker))
 
-        known = fundamentals.fundamental_history(days("fact_daily_price"), of_ticker("fact_quarterly_fundamentals"))
-        beside = (
+        facts = (
+            days("fact_daily_price", "close", "daily_return").withColumn("has_price", F.lit(True)),
             days("fact_rolling_volatility", "annualized_vol_20d"),
             days("fact_momentum_signals", "momentum_20d", "trend_signal"),
             days("fact_ar1_results", "beta_ar1"),
-            known.selectExpr("ticker", "price_date AS date", "fiscal_date", "revenue"),
             of_ticker("fact_earnings_transcript").selectExpr("ticker", "event_date AS date", "sentiment_polarity"),
         )
-        facts = with_current_sector(days("fact_daily_price", "close", "daily_return"), of_ticker("dim_ticker"))
-        facts = facts.select(*PRICE_KEY, "sector", "close", "daily_return")
-        return reduce(lambda rows, other: look_up(rows, other, PRICE_KEY), beside, facts)
+        stacked = reduce(lambda rows, other: rows.unionByName(other, allowMissingColumns=True), facts)
+        periods, values = of_ticker("fact_quarterly_fundamentals"), stacked.drop(*PRICE_KEY).columns
+        folded = (
+            fundamentals.fundamental_history(stacked, periods, carry=values)
+            .groupBy("ticker", F.col("price_date").alias("date"))
+            .agg(*(F.max(name).alias(name) for name in ("has_price", *_DAILY_FACT_VALUES)))
+            .where("has_price")
+        )
+        return with_current_sector(folded, of_ticker("dim_ticker")).select(*PRICE_KEY, "sector", *_DAILY_FACT_VALUES)
 
     def get_snapshot(self, ticker: str | None = None) -> DataFrame:
         """The most recent key figures of one ticker, or of each."""

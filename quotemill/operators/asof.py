@@ -13,7 +13,7 @@ def asof_join(
 
     The fact is attached whole, so its nulls are not filled from older ones. Rows without a fact get
     nulls, and a null key matches nothing. Both sides are merged into one timeline per key: one shuffle
-    and one sort, with no pairs of rows. Both should have at most one row per key and time.
+    and one sort, with no pairs of rows. A key and time should have at most one fact, and few rows.
     """
     timeline = facts.where(F.col(key).isNotNull()).select(
         key, known_from.alias(time), F.struct(*columns).alias("_fact"), F.lit(False).alias("_is_row")

@@ -66,14 +66,16 @@ def fundamental_snapshot(periods: DataFrame) -> DataFrame:
     )
 
 
-def fundamental_history(prices: DataFrame, periods: DataFrame, publication_lag_days: int = 0) -> DataFrame:
-    """For every price day, the latest period that was known on it.
+def fundamental_history(
+    prices: DataFrame, periods: DataFrame, publication_lag_days: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
+    """For every price day, with its ``carry`` columns, the latest period that was known on it.
 
     By default a period counts as known on its last day, before its results are really published. Pass
     ``publication_lag_days`` to keep that look-ahead out of a backtest.
     """
     return asof_join(
-        prices.selectExpr("ticker", "date AS price_date"),
+        prices.selectExpr("ticker", "date AS price_date", *carry),
         periods,
         key="ticker",
         time="price_date",

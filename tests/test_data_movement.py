@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quotemill import schemas
-from quotemill.gold import TABLES
+from quotemill.api import MarketQueries
+from quotemill.gold import TABLES, Gold
 from quotemill.jobs import gold, silver
 from quotemill.jobs.lake import Lake
 from quotemill.session import small_frame
 from quotemill.storage.store import Change, Store
-from tests.support import closes, day, frame
+from tests.support import closes, day, frame, rows
 
 DAILY_FACTS = [name for name, entry in TABLES.items() if entry.table.partition_date]
 
@@ -58,3 +59,27 @@ def test_loads_and_tables_are_stored_with_zstandard(spark, tmp_path):
         change.replace(schemas.SILVER_PRICES, closes(spark, A=[1]))
     codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")]
     assert codecs == ["ZSTD", "ZSTD"]
+
+
+def test_served_facts_share_one_shuffle_and_the_companies_take_the_other(spark, built):
+    lake, _ = built
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = MarketQueries.open(session, lake.gold.folder.path).get_daily_facts(day(360), day(380))
+    assert plan_of(facts).count("Exchange") == 2
+
+
+def test_only_price_days_are_served_and_the_null_ticker_keeps_its_own_facts(spark):
+    records = {
+        "dim_ticker": [{"ticker": ticker, "sector": "Retail", "is_current": True} for ticker in ("A", None)],
+        "fact_daily_price": [{"ticker": "A", "date": day(1)}, {"date": day(1), "close": 2}],
+        "fact_ar1_results": [{"ticker": "A", "date": day(2), "beta_ar1": 0.5}, {"date": day(1), "beta_ar1": -0.5}],
+        "fact_quarterly_fundamentals": [{"ticker": key, "period_date": day(-9), "revenue": 7.0} for key in ("A", None)],
+        "fact_earnings_transcript": [{"ticker": "A", "event_date": day(n), "sentiment_polarity": 0.25} for n in (1, 3)],
+    }
+    queries = MarketQueries(Gold(spark, lambda entry: frame(spark, entry.table, records.get(entry.table.name, []))))
+    facts = queries.get_daily_facts(day(0), day(5))
+    assert rows(facts, "ticker", "date", "sector", "close", "beta_ar1", "revenue", "sentiment_polarity") == [
+        (None, day(1), None, 2, -0.5, None, None),
+        ("A", day(1), "Retail", None, None, 7.0, 0.25),
+    ]
