@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from quotemill.gold import EXPECTED_COLUMNS, TABLES, Gold, GoldTable
 from quotemill.jobs.health import HealthReport, check_tables
-from quotemill.schemas import SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
+from quotemill.operators.keys import thinned_to_keys
+from quotemill.operators.returns import daily_returns
+from quotemill.schemas import FACT_EARNINGS, PRICE_KEY, SILVER_FUNDAMENTALS, SILVER_PRICES, SILVER_SENTIMENT
 from quotemill.session import run_together
 from quotemill.storage.store import Store
 
@@ -39,7 +41,8 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
         written = Gold.stored(change.staged)
 
         def write(entry: GoldTable) -> None:
-            change.replace(entry.table, entry.derive(sources, written), balanced=True)
+            needed = Gold(gold.spark, lambda daily: _needed_by(entry, written[daily.table.name], sentiment))
+            change.replace(entry.table, entry.derive(sources, needed), balanced=True)
 
         for later in (False, True):
             run_together(gold.spark, (partial(write, entry) for entry in TABLES.values() if entry.needs_daily == later))
@@ -50,6 +53,17 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
     return report
 
 
+def _needed_by(entry: GoldTable, daily: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """The stored daily price fact, in the form that sends the least through the shuffle of a fact built on it.
+
+    Calls need only their own days. The rolling facts sort the closes by ticker anyway, so their returns are
+    taken again after the shuffle: returns hardly compress, and would double its size.
+    """
+    if entry.table is FACT_EARNINGS:
+        return thinned_to_keys(daily, sentiment.withColumnRenamed("event_date", "date"), PRICE_KEY)
+    return daily_returns(daily.drop("prev_close", "daily_return", "next_1d_return", "next_5d_return"))
+
+
 def verify_gold(gold: Store) -> HealthReport:
     """Check that all fifteen objects can be read and have their columns, and count their rows."""
     return check_tables(gold.spark, Gold.stored(gold, as_written=True).__getitem__, EXPECTED_COLUMNS)

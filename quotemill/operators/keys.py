@@ -53,6 +53,20 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match(rows, others, keys, "left_anti")
 
 
+def thinned_to_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """All rows whose key occurs in ``others``, and a few more, chosen without a shuffle ahead of an exact join.
+
+    Each key of ``others`` sets one bit, and at most ``words`` 64-bit words are broadcast however many keys
+    there are. More keys only let more surplus rows through.
+    """
+    code = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({code}, 6), {words})", f"shiftleft(1L, int({code} & 63))"
+    bitmap = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), "left_semi")
+
+
 def only_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """The rows of some tickers, chosen after any deduplication that ``rows`` hold.
 

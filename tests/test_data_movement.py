@@ -1,5 +1,7 @@
 """How much data the layers shuffle and write. All prices and calls are made up for the tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
@@ -9,9 +11,10 @@ from quotemill.api import MarketQueries
 from quotemill.gold import TABLES, Gold
 from quotemill.jobs import gold, silver
 from quotemill.jobs.lake import Lake
+from quotemill.operators import earnings, keys, momentum, risk
 from quotemill.session import small_frame
 from quotemill.storage.store import Change, Store
-from tests.support import closes, day, frame, rows
+from tests.support import assert_same_rows, closes, column, day, frame, rows
 
 DAILY_FACTS = [name for name, entry in TABLES.items() if entry.table.partition_date]
 
@@ -83,3 +86,33 @@ def test_only_price_days_are_served_and_the_null_ticker_keeps_its_own_facts(spar
         (None, day(1), None, 2, -0.5, None, None),
         ("A", day(1), "Retail", None, None, 7.0, 0.25),
     ]
+
+
+@pytest.mark.parametrize(
+    ("table", "derive"),
+    [
+        (schemas.FACT_VOLATILITY, risk.rolling_volatility),
+        (schemas.FACT_MOMENTUM, momentum.momentum_signals),
+        (schemas.FACT_AR1, risk.rolling_ar1),
+    ],
+)
+def test_rolling_facts_shuffle_only_closes_and_agree_with_the_stored_returns(built, table, derive):
+    lake, plans = built
+    assert re.findall(r"ReadSchema: struct<(.*)>", plans[table.name]) == ["ticker:string,date:date,close:decimal(18,6)"]
+    assert rows(lake.gold.read(table)) == rows(derive(lake.gold.read(schemas.FACT_DAILY_PRICE))) != []
+
+
+def test_days_without_a_call_are_dropped_at_the_scan_and_no_call_is_lost(built):
+    lake, plans = built
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n(?!.*Exchange)", plans[schemas.FACT_EARNINGS.name])
+    calls, daily = lake.silver.read(schemas.SILVER_SENTIMENT), lake.gold.read(schemas.FACT_DAILY_PRICE)
+    reactions = lake.gold.read(schemas.FACT_EARNINGS)
+    assert_same_rows(reactions, earnings.earnings_reaction(calls, daily))
+    assert rows(reactions, "event_date", "close_on_event") == [(day(370), 106), (day(500), None)]
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5000), (100, 250)])
+def test_thinning_keeps_every_wanted_key_however_small_the_bitmap(spark, words, most):
+    kept = column(keys.thinned_to_keys(spark.range(5000), spark.range(0, 5000, 50), ["id"], words), "id")
+    assert set(kept) >= set(range(0, 5000, 50))
+    assert len(set(kept)) == len(kept) <= most
