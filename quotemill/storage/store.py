@@ -199,7 +199,7 @@ class Change:
         self._writer(table, dated.sortWithinPartitions("period", *table.key)).partitionBy("period").save()
 
     def _writer(self, table: Table, rows: DataFrame):
-        options = _COMPACT_PAGES | (SMALL_ROW_GROUPS if table.holds_documents else {})
+        options = SMALL_ROW_GROUPS if table.holds_documents else _COMPACT_PAGES
         return rows.write.format("parquet").options(**options, path=self.staged.path_of(table))
 
     def _staged_folders(self, table: Table, column: str) -> list[str]:
