@@ -1,5 +1,6 @@
 """Building and verifying the Gold layer."""
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ from quotemill.schemas import FACT_EARNINGS, PRICE_KEY, SILVER_FUNDAMENTALS, SIL
 from quotemill.session import run_together
 from quotemill.storage.store import Store
 
+# Closes compress so well that a task sized by its shuffled bytes gets more rows than it can sort in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 class GoldBuildError(RuntimeError):
     """Gold could not be built; the layer is as it was before."""
@@ -27,21 +31,26 @@ class _Sources(NamedTuple):
     listed: DataFrame
 
 
-def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFrame) -> HealthReport:
+def build_gold(
+    gold: Store, silver: Store, profiles: DataFrame, listed: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> HealthReport:
     """Replace all Gold tables from the stored Silver, and register them and the views in the session.
 
     The daily price fact is written first, and the facts that build on it read just the columns they need from
-    it. All tables are verified before they are published, so a failed build leaves the old layer.
+    it. All tables are verified before they are published, so a failed build leaves the old layer. Tickers are
+    dealt to as many tasks as it takes to give each about ``rows_per_task`` price days at most.
     """
     prices, fundamentals, sentiment = map(silver.read, (SILVER_PRICES, SILVER_FUNDAMENTALS, SILVER_SENTIMENT))
     if all(dataset.isEmpty() for dataset in (prices, fundamentals, sentiment)):
         raise GoldBuildError(f"there is no Silver data in {silver.folder.path}")
+    tasks = max(math.ceil(prices.count() / rows_per_task), gold.spark.sparkContext.defaultParallelism)
+    prices = prices.repartition(tasks, "ticker")
     sources = _Sources(prices, fundamentals, fundamentals.select("ticker"), sentiment, profiles, listed)
     with gold.change() as change:
         written = Gold.stored(change.staged)
 
         def write(entry: GoldTable) -> None:
-            needed = Gold(gold.spark, lambda daily: _needed_by(entry, written[daily.table.name], sentiment))
+            needed = Gold(gold.spark, lambda daily: _needed_by(entry, written[daily.table.name], sentiment, tasks))
             change.replace(entry.table, entry.derive(sources, needed), balanced=True)
 
         for later in (False, True):
@@ -53,7 +62,7 @@ def build_gold(gold: Store, silver: Store, profiles: DataFrame, listed: DataFram
     return report
 
 
-def _needed_by(entry: GoldTable, daily: DataFrame, sentiment: DataFrame) -> DataFrame:
+def _needed_by(entry: GoldTable, daily: DataFrame, sentiment: DataFrame, tasks: int) -> DataFrame:
     """The stored daily price fact, in the form that sends the least through the shuffle of a fact built on it.
 
     Calls need only their own days. The rolling facts sort the closes by ticker anyway, so their returns are
@@ -61,7 +70,8 @@ def _needed_by(entry: GoldTable, daily: DataFrame, sentiment: DataFrame) -> Data
     """
     if entry.table is FACT_EARNINGS:
         return thinned_to_keys(daily, sentiment.withColumnRenamed("event_date", "date"), PRICE_KEY)
-    return daily_returns(daily.drop("prev_close", "daily_return", "next_1d_return", "next_5d_return"))
+    prices = daily.drop("prev_close", "daily_return", "next_1d_return", "next_5d_return")
+    return daily_returns(prices.repartition(tasks, "ticker"))
 
 
 def verify_gold(gold: Store) -> HealthReport:

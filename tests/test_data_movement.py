@@ -36,7 +36,7 @@ def built(spark, tmp_path_factory):
         silver.build_prices(lake.silver, prices.repartition(2), check_quality=False)
         with lake.silver.change() as change:
             change.replace(schemas.SILVER_SENTIMENT, frame(spark, schemas.SILVER_SENTIMENT, calls))
-        gold.build_gold(lake.gold, lake.silver, profiles, prices.select("ticker").distinct())
+        gold.build_gold(lake.gold, lake.silver, profiles, prices.select("ticker").distinct(), rows_per_task=120)
     return lake, plans
 
 
@@ -116,3 +116,9 @@ def test_thinning_keeps_every_wanted_key_however_small_the_bitmap(spark, words,
     kept = column(keys.thinned_to_keys(spark.range(5000), spark.range(0, 5000, 50), ["id"], words), "id")
     assert set(kept) >= set(range(0, 5000, 50))
     assert len(set(kept)) == len(kept) <= most
+
+
+@pytest.mark.parametrize("name", DAILY_FACTS)
+def test_daily_facts_get_their_tasks_by_rows_and_not_by_compressed_bytes(built, name):
+    _, plans = built
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, 7\), REPARTITION_BY_NUM", plans[name])
